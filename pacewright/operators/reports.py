@@ -1,0 +1,68 @@
+"""The daily, weekly and monthly reports, each a set of tables and one message per account."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from pacewright.config import DAILY, LABELS, WEEKLY, Labels, ReportKind
+from pacewright.operators import calendars, curves, gross, messages, targets, tracking
+from pacewright.operators.extract import cohort_rows, daily_rows, period_rows, same_period_rows
+
+
+@dataclass(frozen=True)
+class Report:
+    """One kind of report for all accounts. Nothing in it has been computed yet.
+
+    Attributes:
+        periods: The `period_start` and `period_label` of each account that gets a report.
+        tables: The report's tables by name, each with an `account_id`.
+        outbox: The message that announces each account's report.
+        shared: Results that several tables build on, worth caching while those are written.
+    """
+
+    periods: DataFrame
+    tables: dict[str, DataFrame]
+    outbox: DataFrame
+    shared: list[DataFrame]
+
+
+def build_report(
+    kind: ReportKind,
+    extract: DataFrame,
+    plan: DataFrame,
+    accounts: DataFrame,
+    run_date: date,
+    labels: Labels = LABELS,
+) -> Report:
+    """Lay out a report from its extract. One run may mix open and finished months."""
+    calendar = calendars.report_calendar(extract, kind)
+    periods = calendars.with_period(calendar, kind, run_date).drop("as_of", "train_mode")
+    curve = curves.month_curve(extract, calendar, kind, labels)
+    pace = curves.expected_pace(curve, calendar)
+    month_curve = curve.select("account_id", "dates", *curves.CURVE_COLUMNS)
+
+    if kind == DAILY:
+        tables = {
+            "gross_summary": gross.daily_summary(extract, pace, plan, labels),
+            "daily_detail": daily_rows(extract),
+            "weekly_cohorts": cohort_rows(extract, kind),
+            "month_curve": month_curve,
+            "plan_vs_actual": tracking.plan_vs_actual(extract, calendar, plan, labels),
+        }
+        digest = messages.daily_digest(extract, pace, plan, accounts, run_date, labels)
+        outbox = messages.outbox_rows(digest, "digest")
+    else:
+        lines = targets.in_as_of_month(targets.plan_lines(plan, labels), calendar)
+        tables = {
+            "gross_summary": gross.two_month_summary(extract, pace, plan, kind, labels),
+            "same_period_totals": same_period_rows(extract),
+            "period_daily": period_rows(extract),
+            "month_curve": month_curve,
+            "plan_lines": lines.drop("week_roi", "as_of"),
+        }
+        outbox = messages.outbox_rows(messages.notices(periods, accounts, kind, run_date), "notice")
+    if kind == WEEKLY:
+        tables["weekly_targets"] = targets.weekly_targets(calendar, plan, labels)
+        tables["weekly_cohorts"] = cohort_rows(extract, kind)
+    return Report(periods, tables, outbox, shared=[calendar, curve])

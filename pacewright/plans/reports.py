@@ -1,0 +1,167 @@
+"""Jobs that publish the three reports, word their messages and follow up on both."""
+
+import uuid
+from contextlib import ExitStack
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pacewright.config import DAILY, DEFAULTS, MONTHLY, REPORT_KINDS, WEEKLY, ReportKind, Settings
+from pacewright.operators import archive, calendars, gross, messages
+from pacewright.operators.joins import lookup
+from pacewright.operators.reports import Report, build_report
+from pacewright.plans.inputs import Inputs, for_each_kind
+from pacewright.session import cached
+from pacewright.sinks.outputs import Outputs
+
+
+def daily_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the daily report's five tables and its digest under `reports/daily`."""
+    return _publish(spark, data_dir, settings, DAILY)
+
+
+def weekly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the weekly report's seven tables and its notice under `reports/weekly`."""
+    return _publish(spark, data_dir, settings, WEEKLY)
+
+
+def monthly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the monthly report's five tables and its notice under `reports/monthly`."""
+    return _publish(spark, data_dir, settings, MONTHLY)
+
+
+def write_report_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, kind: ReportKind = DAILY
+) -> DataFrame:
+    """Export a report's tables as CSV for spreadsheets, to a new folder under `exports`.
+
+    Returns the number of rows per account and table, counted in the exported files.
+    """
+    report, outputs = _build(spark, data_dir, settings, kind), Outputs(spark, settings)
+    folder = f"exports/{kind.name}-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:8]}"
+    with _sharing(report):
+        exported = {
+            name: outputs.export_csv(f"{folder}/{name}", _filed(rows, report))
+            for name, rows in report.tables.items()
+        }
+    return _row_counts(exported)
+
+
+def gross_summary_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the daily report's headline: gross revenue, its target and completion, and the pace."""
+    inputs = Inputs(spark, data_dir, settings)
+    return gross.daily_summary(inputs.extract(), inputs.pace(), inputs.plan(), settings.labels)
+
+
+def gross_summary_two_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the weekly and monthly reports' headlines, for last month and for this month."""
+    inputs = Inputs(spark, data_dir, settings)
+
+    def summary(kind: ReportKind) -> DataFrame:
+        extract, pace = inputs.extract(kind), inputs.pace(kind)
+        return gross.two_month_summary(extract, pace, inputs.plan(), kind, settings.labels)
+
+    return for_each_kind([WEEKLY, MONTHLY], summary)
+
+
+def daily_digest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Word each account's eleven-line daily chat message."""
+    inputs = Inputs(spark, data_dir, settings)
+    accounts = inputs.table("ad_accounts")
+    return messages.daily_digest(
+        inputs.extract(), inputs.pace(), inputs.plan(), accounts, settings.run_date, settings.labels
+    )
+
+
+def digest_month_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Word the digest's month-to-date lines: gross revenue, ROI, revenue and spend."""
+    inputs = Inputs(spark, data_dir, settings)
+    return messages.month_lines(inputs.extract(), inputs.plan(), settings.labels)
+
+
+def digest_day_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Word the digest's latest-day lines: revenue, spend, device mix and the core region."""
+    return messages.day_lines(Inputs(spark, data_dir, settings).extract(), settings.labels)
+
+
+def message_outbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Preview the messages that the three reports put into their outboxes when they publish."""
+
+    def outbox(kind: ReportKind) -> DataFrame:
+        report = _build(spark, data_dir, settings, kind)
+        return report.periods.join(report.outbox, "account_id")
+
+    return for_each_kind(REPORT_KINDS, outbox)
+
+
+def previous_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the saved report that each due report follows on, and whether it is saved already."""
+    inputs = Inputs(spark, data_dir, settings)
+
+    def due(kind: ReportKind) -> DataFrame:
+        periods = calendars.with_period(inputs.calendar(kind), kind, settings.run_date)
+        return archive.with_predecessors(periods, kind)
+
+    return archive.previous_reports(for_each_kind(REPORT_KINDS, due), inputs.table("report_archive"))
+
+
+def message_delivery_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read from each of the chat service's answers whether the message was delivered."""
+    return messages.delivery_outcomes(Inputs(spark, data_dir, settings).table("message_receipts"))
+
+
+def unannounced_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the saved reports whose message never got through, so that it can be sent again."""
+    saved = Inputs(spark, data_dir, settings).table("report_archive")
+    return archive.unannounced_reports(saved, message_delivery_status(spark, data_dir, settings))
+
+
+def _store(report: Report, outputs: Outputs, folder: str) -> DataFrame:
+    """Store a report's tables and then its messages, and count the rows stored for it.
+
+    Each account's report replaces the one with the same period label and leaves all others alone.
+    The outbox comes last, so a message never announces tables that failed to be written.
+    """
+    published = {}
+    with _sharing(report):
+        for name, rows in (report.tables | {"outbox": report.outbox}).items():
+            table = outputs.table(f"{folder}/{name}", partition_by=["period_start"])
+            table.upsert(_filed(rows, report), keys=report.periods)
+            published[name] = table
+        touched = table.partitions_of(report.periods)
+    counts = _row_counts({name: table.read(touched) for name, table in published.items()})
+    return counts.join(report.periods, ["account_id", "period_label"], "left_semi")
+
+
+def _publish(spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind) -> DataFrame:
+    report = _build(spark, data_dir, settings, kind)
+    return _store(report, Outputs(spark, settings), f"reports/{kind.name}")
+
+
+def _build(spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind) -> Report:
+    inputs = Inputs(spark, data_dir, settings)
+    extract, accounts = inputs.extract(kind, keep_extras=True), inputs.table("ad_accounts")
+    return build_report(kind, extract, inputs.plan(), accounts, settings.run_date, settings.labels)
+
+
+def _sharing(report: Report) -> ExitStack:
+    """Cache what the tables have in common, so that every series is fitted only once."""
+    stack = ExitStack()
+    for rows in report.shared:
+        stack.enter_context(cached(rows))
+    return stack
+
+
+def _filed(rows: DataFrame, report: Report) -> DataFrame:
+    """The rows of the accounts that get a report, with the period that it is filed under."""
+    return lookup(rows, report.periods, ["account_id"])
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    named = [
+        rows.select("account_id", "period_label", F.lit(name).alias("table_name"))
+        for name, rows in tables.items()
+    ]
+    rows = reduce(DataFrame.unionByName, named)
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))

@@ -1,0 +1,43 @@
+"""Small metadata files on whichever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def children(self, name: str) -> list[str]:
+        """The names inside a subfolder; none if it does not exist."""
+        folder = self._resolve(name)
+        if not self._files.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(folder)]
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. It must not exist yet."""
+        target = self._resolve(name)
+        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
