@@ -12,7 +12,6 @@ _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _ELAPSED_DAYS = r"\A([0-9]{1,2})(\.0)?\z"
 _WEEK = r"\A[0-9]{8}-[0-9]{8}\z"
 _SECONDS_PER_DAY = 86_400
-# Spark fails on a year that its dates cannot hold.
 _LAST_YEAR = 5_000_000
 
 
@@ -22,16 +21,26 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
+def is_valid_day(text: ColumnOrName) -> Column:
+    """Whether `parse_day` gives a date. Once rows are filtered on this, a plain cast will do."""
+    text = as_column(text)
+    return text.rlike(_DAY) & text.try_cast("date").isNotNull()
+
+
 def parse_elapsed_days(text: ColumnOrName) -> Column:
     """A count of days written as "21", or as "21.0" by a spreadsheet; otherwise null."""
     return F.regexp_extract(text, _ELAPSED_DAYS, 1).try_cast("int")
 
 
+def is_month_sheet(year: ColumnOrName, sheet_name: ColumnOrName) -> Column:
+    """Whether a plan sheet is named exactly after a month, of a year that a date can hold."""
+    return as_column(sheet_name).isin(MONTH_SHEETS) & as_column(year).between(-_LAST_YEAR, _LAST_YEAR)
+
+
 def sheet_month(year: ColumnOrName, sheet_name: ColumnOrName) -> Column:
-    """The first day of the month that a plan sheet is named after; null for any other name."""
-    month = F.array_position(F.lit(MONTH_SHEETS), as_column(sheet_name)).cast("int")
-    is_date = (month > 0) & as_column(year).between(-_LAST_YEAR, _LAST_YEAR)
-    return F.when(is_date, F.make_date(year, month, F.lit(1)))
+    """The first day of the month that a plan sheet is named after; null for any other sheet."""
+    month = F.substring_index(sheet_name, "月", 1).cast("int")
+    return F.when(is_month_sheet(year, sheet_name), F.make_date(year, month, F.lit(1)))
 
 
 def month_start(day: ColumnOrName) -> Column:

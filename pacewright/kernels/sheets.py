@@ -12,8 +12,8 @@ from collections.abc import Collection, Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# The cells that hold a value, by column position.
-Rows = Iterator[tuple[int, dict[int, str]]]
+# Each row's number and cells. A cell without a value is empty text.
+Rows = Iterator[tuple[int, list[str]]]
 
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -40,7 +40,7 @@ def csv_rows(content: bytes) -> Rows:
         header_width = header_width or len(record)
         if len(record) > header_width:
             raise ValueError(f"record {row_no} is longer than the header")
-        yield row_no, {position: field for position, field in enumerate(record) if field}
+        yield row_no, record
 
 
 def workbook_sheets(content: bytes, names: Collection[str] | None) -> Iterator[tuple[str, Rows]]:
@@ -71,23 +71,22 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, shared_texts: list[Text]) -> R
         # A row or cell without an address follows the one before it.
         row_number = int(row.get("r", row_number + 1))
         namespace = row.tag.removesuffix("row")
-        cells, column = {}, 0
+        cells = []
         for cell in row.findall(namespace + "c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            if value := _cell_value(cell, namespace, shared_texts):
-                cells[column] = value
-        if cells:
+            cells += [""] * (_column_number(cell.get("r", "")) - 1 - len(cells))
+            cells.append(_cell_value(cell, namespace, shared_texts))
+        if any(cells):
             yield row_number - 1, cells
 
 
-def _cell_value(cell: Element, namespace: str, shared_texts: list[Text]) -> str | None:
+def _cell_value(cell: Element, namespace: str, shared_texts: list[Text]) -> str:
     """A formula gives its stored result, and an error such as #DIV/0! gives nothing."""
     cell_type = cell.get("t", "n")
     if cell_type == "inlineStr":
-        return next(map(_text, cell.findall(namespace + "is")), None)
+        return next(map(_text, cell.findall(namespace + "is")), "")
     stored = cell.findtext(namespace + "v")
     if not stored or cell_type == "e":
-        return None
+        return ""
     if cell_type == "n":
         # The shortest form of a double is what was typed: 2.675 for 2.6749999999999998.
         return stored if stored.isdigit() else repr(float(stored)).removesuffix(".0")
@@ -103,7 +102,7 @@ def _text(item: Element) -> Text:
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in address[:3].rstrip("0123456789"):
         number = 26 * number + ord(letter) - ord("A") + 1
     return number
 

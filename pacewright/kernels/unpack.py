@@ -1,7 +1,7 @@
 """Turn Arrow batches of whole files into Arrow batches of their rows."""
 
 from collections.abc import Collection, Iterator
-from itertools import islice
+from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -64,17 +64,17 @@ def _read(
         found = [(None, sheets.csv_rows(content))]
 
     for sheet_name, rows in found:
-        positions = {}
+        found_headers = []
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             row_numbers, cells = zip(*chunk)
             if row_numbers[0] == 0:
-                # If a header occurs twice, the leftmost counts.
-                positions = {header: place for place, header in reversed(cells[0].items())}
-            columns = [[None] * len(chunk), [sheet_name] * len(chunk), row_numbers]
+                found_headers = cells[0]
+            # If a header occurs twice, the leftmost counts.
+            by_header = dict(reversed(list(zip(found_headers, zip_longest(*cells)))))
+            nothing = [None] * len(chunk)
+            columns = [nothing, [sheet_name] * len(chunk), row_numbers]
             for name, header in headers.items():
-                place = positions.get(header)
-                values = [row.get(place) for row in cells]
-                if is_workbook and name in numeric:
-                    values = [None if isinstance(value, sheets.Text) else value for value in values]
-                columns.append(values)
+                ignored = sheets.Text if name in numeric else None
+                values = by_header.get(header, nothing)
+                columns.append([value if value and type(value) is not ignored else None for value in values])
             yield pa.record_batch(columns, schema=row_schema(headers))

@@ -45,18 +45,12 @@ def grain_name(grains: Mapping[str, Iterable[str]], dimensions: Sequence[str]) -
 
 def segment_totals(extract: DataFrame) -> DataFrame:
     """`totals_by` for all of `GRAINS` in one pass. The grand total is the sum of the types."""
-    # Summing over campaigns first leaves fewer rows to copy into the eight grouping sets.
-    cells = (
-        daily_rows(extract)
-        .groupBy("account_id", *DIMENSIONS)
-        .agg(*measure_totals(*MEASURES))
-        .withColumn("has_type", F.when(F.col("channel_type").isNotNull(), True))
-    )
+    rows = daily_rows(extract).withColumn("has_type", F.when(F.col("channel_type").isNotNull(), True))
     grains = GRAINS | {"total": ["has_type"]}
     keys = [*DIMENSIONS, "has_type"]
     lacks_key = F.greatest(*((F.grouping(key) == 0) & F.col(key).isNull() for key in keys))
     return (
-        cells.groupingSets([["account_id", *kept] for kept in grains.values()], "account_id", *keys)
+        rows.groupingSets([["account_id", *kept] for kept in grains.values()], "account_id", *keys)
         .agg(
             grain_name(grains, keys).alias("grain"),
             lacks_key.alias("lacks_key"),
@@ -70,11 +64,10 @@ def segment_totals(extract: DataFrame) -> DataFrame:
 def spend_movers(extract: DataFrame, top: int = 5) -> DataFrame:
     """Each account's campaigns whose spend moved most between its last two days; ties all stay."""
     rows = dated_daily_rows(extract)
+    # A set of days is bounded by the calendar, whatever the number of rows.
     newest_first = F.sort_array(F.collect_set("dates"), asc=False)
     last_two_days = (
-        rows.select("account_id", "dates")
-        .distinct()
-        .groupBy("account_id")
+        rows.groupBy("account_id")
         .agg(F.get(newest_first, 0).alias("as_of"), F.get(newest_first, 1).alias("prev_date"))
         .where(F.col("prev_date").isNotNull())
         .withColumn("dates", F.explode(F.array("as_of", "prev_date")))

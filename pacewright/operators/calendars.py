@@ -20,12 +20,13 @@ def report_calendar(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
     tells whether it sent a revenue history, so that the rest of its month is to be forecast.
     """
     reported_day = F.when(in_category(*kind.dated_categories), dates.parse_day("dates"))
+    # Whichever columns a caller uses and however it joins, the two null checks keep this part of
+    # its plan the same, so Spark computes the calendar once per query.
     return (
-        # Inner joins infer the null check anyway. Stating it makes every use share one scan.
         extract.where(in_category(*kind.dated_categories, "price") & F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.max(reported_day).alias("as_of"), F.bool_or(in_category("price")).alias("train_mode"))
-        .where(F.col("as_of").isNotNull())
+        .dropna()
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, LABELS, Labels, ReportKind
-from pacewright.functions.dates import day_range, month_start, parse_day
+from pacewright.functions.dates import day_range, month_start
 from pacewright.functions.numbers import (
     as_money,
     money_total,
@@ -14,7 +14,7 @@ from pacewright.functions.numbers import (
     sum_where,
 )
 from pacewright.operators import series
-from pacewright.operators.extract import in_category
+from pacewright.operators.extract import in_category, on_valid_days
 from pacewright.operators.forecast import with_forecast
 from pacewright.operators.targets import with_month_targets
 
@@ -73,15 +73,15 @@ def actual_curve(
     paid = F.col("channel_type") == labels.paid_type
     organic = F.col("channel_type") == labels.organic_type
     days = (
-        extract.where(in_category(kind.actuals_category) & (paid | organic))
-        .groupBy("account_id", parse_day("dates").alias("dates"))
+        on_valid_days(extract.where(in_category(kind.actuals_category) & (paid | organic)))
+        .groupBy("account_id", "dates")
         .agg(
             F.bool_or(paid).alias("has_paid_rows"),
             sum_where("spending", paid).alias("actual_spend"),
             sum_where("price", paid).alias("actual_ad_price"),
             sum_where("price", organic).alias("actual_or_price"),
         )
-        .where(F.col("has_paid_rows") & F.col("dates").isNotNull())
+        .where("has_paid_rows")
         .join(calendar.where(~F.col("train_mode")), "account_id")
     )
     nothing_forecast = {f"forecast_{name}": F.lit(0.0) for name in DAILY_COLUMNS}

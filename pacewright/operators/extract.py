@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import COMPARED_MONTHS, DAILY, WEEKLY, ReportKind
-from pacewright.functions.dates import is_week_label, parse_day, parse_elapsed_days
+from pacewright.functions.dates import is_valid_day, is_week_label, parse_day, parse_elapsed_days
 from pacewright.functions.numbers import money_total
 from pacewright.sources.schemas import COHORT_COLUMNS
 
@@ -23,15 +23,19 @@ def differs_from(column: str, label: str) -> Column:
     return ~F.col(column).eqNullSafe(label)
 
 
+def on_valid_days(rows: DataFrame) -> DataFrame:
+    """The rows whose `dates` is a valid day, with that as a date."""
+    return rows.where(is_valid_day("dates")).withColumn("dates", F.col("dates").try_cast("date"))
+
+
 def daily_rows(extract: DataFrame) -> DataFrame:
     """Each campaign's measures per day, from a daily extract."""
-    rows = extract.where(in_category("daily")).drop("category", *COHORT_COLUMNS)
-    return rows.withColumn("dates", parse_day("dates"))
+    return _detail(extract).withColumn("dates", parse_day("dates"))
 
 
 def dated_daily_rows(extract: DataFrame) -> DataFrame:
     """The `daily_rows` that can be placed on a day."""
-    return daily_rows(extract).where(F.col("dates").isNotNull())
+    return on_valid_days(_detail(extract))
 
 
 def cohort_rows(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
@@ -110,3 +114,7 @@ def category_census(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
             F.count_if(~F.col("fits")).alias("bad_dates"),
         )
     )
+
+
+def _detail(extract: DataFrame) -> DataFrame:
+    return extract.where(in_category("daily")).drop("category", *COHORT_COLUMNS)

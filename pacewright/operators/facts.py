@@ -6,15 +6,13 @@ newest version wins whatever the order of arrival, so applying an update twice c
 deleted cell stays behind as a marker, which stops an older update from reviving it.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
 from pacewright.functions.dates import month_start, parse_day
 from pacewright.functions.numbers import as_money, measure_totals, money_total, or_zero, ratio, total
-from pacewright.operators.extract import dated_daily_rows
+from pacewright.operators.extract import dated_daily_rows, on_valid_days
 from pacewright.operators.targets import with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
 
@@ -37,21 +35,17 @@ def extract_versions(extract: DataFrame) -> DataFrame:
 
 def update_versions(updates: DataFrame) -> DataFrame:
     """The cell version that each update with a readable day stands for. Null measures are 0."""
-    return (
-        updates.withColumn("dates", parse_day("dates"))
-        .where(F.col("dates").isNotNull())
-        .select(
-            *CELL,
-            as_money(or_zero("spending")).alias("spending"),
-            or_zero("num_dev").alias("num_dev"),
-            or_zero("num_rech_dev").alias("num_rech_dev"),
-            as_money(or_zero("price")).alias("price"),
-            "updated_at",
-            "update_id",
-            F.col("is_deleted").eqNullSafe(True).alias("is_deleted"),
-            F.lit(False).alias("in_extract"),
-            month_start("dates").alias("month_start"),
-        )
+    return on_valid_days(updates).select(
+        *CELL,
+        as_money(or_zero("spending")).alias("spending"),
+        or_zero("num_dev").alias("num_dev"),
+        or_zero("num_rech_dev").alias("num_rech_dev"),
+        as_money(or_zero("price")).alias("price"),
+        "updated_at",
+        "update_id",
+        F.col("is_deleted").eqNullSafe(True).alias("is_deleted"),
+        F.lit(False).alias("in_extract"),
+        month_start("dates").alias("month_start"),
     )
 
 
@@ -61,17 +55,29 @@ def without_valid_day(rows: DataFrame) -> DataFrame:
     return rows.where(parse_day("dates").isNull()).withColumn("reason", reason)
 
 
-def newest(*versions: DataFrame) -> DataFrame:
+def newest(versions: DataFrame) -> DataFrame:
     """One row per cell: its version with the latest `updated_at`, then the highest `update_id`."""
     winner = F.max(F.struct("updated_at", "update_id", "is_deleted", *MEASURES))
     return (
-        reduce(DataFrame.unionByName, versions)
-        .groupBy(CELL)
+        versions.groupBy(CELL)
         .agg(winner.alias("winner"), F.bool_or("in_extract").alias("in_extract"))
         .select(*CELL, "winner.*", "in_extract", month_start("dates").alias("month_start"))
     )
 
 
+def apply_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Bring a table with one row per cell up to date with further `versions`.
+
+    Only the cells that may have a new version are regrouped. They are picked out by a hash, which
+    is far smaller than the key; a collision merely regroups a cell that did not need it.
+    """
+    cell_hash = F.xxhash64(*CELL).alias("cell_hash")
+    stored, changed = facts.select("*", cell_hash), versions.select(cell_hash).distinct()
+    untouched = stored.join(changed, "cell_hash", "left_anti").drop("cell_hash")
+    contested = stored.join(changed, "cell_hash", "left_semi").drop("cell_hash")
+    return untouched.unionByName(newest(contested.unionByName(versions)))
+
+
 def live_cells(facts: DataFrame) -> DataFrame:
     """The cells that are not deleted, with the `action` that the updates had on each."""
     action = (

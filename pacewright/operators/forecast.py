@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from pacewright.config import MODELS, SeriesModel
 from pacewright.functions.dates import day_range, days_left, previous_month_start
-from pacewright.functions.numbers import array_money_total, array_total, finite, zero_below
+from pacewright.functions.numbers import array_money_total, array_total, finite, ratio, zero_below
 from pacewright.kernels import series as kernel
 from pacewright.operators.series import SERIES
 
@@ -23,7 +23,10 @@ Models = Mapping[str, SeriesModel]
 
 
 def decompose(packed: DataFrame, models: Models = MODELS) -> DataFrame:
-    """Each day of the series that are long enough, split into season, trend and remainder."""
+    """Each day of the series that are long enough, split into season, trend and remainder.
+
+    `spread` is the root mean square of all the series' remainders.
+    """
     first_day = F.date_sub("as_of", F.size("amounts") - 1)
     components = _run_kernel(kernel.decompose, kernel.COMPONENTS, F.col("amounts"), models)
     arrays = packed.where(_is_long_enough(models)).select(
@@ -32,25 +35,23 @@ def decompose(packed: DataFrame, models: Models = MODELS) -> DataFrame:
         F.col("amounts").alias("amount"),
         components.alias("components"),
     )
+    squares = F.transform("components.remainder", lambda remainder: remainder * remainder)
+    spread = F.sqrt(array_total(squares) / F.size("amount")).alias("spread")
     days = F.arrays_zip("dates", "amount", *kernel.COMPONENTS.names)
-    return arrays.select("*", "components.*").select(*SERIES, F.inline(days))
+    return arrays.select("*", "components.*", spread).select(*SERIES, F.inline(days), "spread")
 
 
 def outliers(decomposed: DataFrame, spreads: float = 3.0, tolerance: float = 0.01) -> DataFrame:
-    """The days whose remainder exceeds `tolerance` and `spreads` times the series' typical one."""
+    """The days whose remainder exceeds both `tolerance` and `spreads` times the series' spread."""
     remainder = F.col("remainder")
-    spread = F.sqrt(F.avg(remainder * remainder).over(Window.partitionBy(SERIES)))
-    return (
-        decomposed.withColumn("spread", spread)
-        .where(F.abs(remainder) > F.greatest(spreads * F.col("spread"), F.lit(tolerance)))
-        .select(
-            *SERIES,
-            "dates",
-            "amount",
-            "remainder",
-            (remainder / F.col("spread")).alias("score"),
-            F.when(remainder > 0, "high").otherwise("low").alias("direction"),
-        )
+    is_outlier = (F.abs(remainder) > spreads * F.col("spread")) & (F.abs(remainder) > tolerance)
+    return decomposed.where(is_outlier).select(
+        *SERIES,
+        "dates",
+        "amount",
+        "remainder",
+        ratio(remainder, "spread").alias("score"),
+        F.when(remainder > 0, "high").otherwise("low").alias("direction"),
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
-from pacewright.functions.dates import day_range, month_start, parse_day
+from pacewright.functions.dates import day_range, month_start
 from pacewright.functions.numbers import as_money, money_total
-from pacewright.operators.extract import in_category
+from pacewright.operators.extract import in_category, on_valid_days
 from pacewright.session import task_count
 
 SERIES = ["account_id", "series"]
@@ -26,8 +26,8 @@ def history(extract: DataFrame, calendar: DataFrame, labels: Labels = LABELS) ->
     )
     amount = F.when(is_spend, F.col("spending")).otherwise(F.col("price"))
     days = (
-        extract.where(in_category("spending", "price") & name.isNotNull())
-        .groupBy("account_id", name.alias("series"), parse_day("dates").alias("dates"))
+        on_valid_days(extract.where(in_category("spending", "price") & name.isNotNull()))
+        .groupBy("account_id", name.alias("series"), "dates")
         .agg(money_total(amount).alias("amount"), F.count("*").alias("source_rows"))
     )
     # The join, the gap filling and the model fits all run on this one partitioning.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
-from pacewright.functions.dates import MONTH_SHEETS, month_start, sheet_month
+from pacewright.functions.dates import MONTH_SHEETS, is_month_sheet, month_start, sheet_month
 from pacewright.functions.numbers import as_money, finite, first_by_row, money_total, ratio, total
 from pacewright.operators.calendars import as_of_months, trailing_weeks
 from pacewright.operators.extract import differs_from
@@ -43,8 +43,8 @@ def year_and_month() -> list[Column]:
 def month_sheets(plan_rows: DataFrame) -> DataFrame:
     """The rows of the sheets that are named after a month, which leaves out notes and drafts."""
     plan_month = sheet_month("plan_year", "sheet_name").alias("plan_month")
-    rows = plan_rows.select("account_id", plan_month, "row_no", *PLAN_SHEET)
-    return rows.where(F.col("plan_month").isNotNull())
+    sheets = plan_rows.where(is_month_sheet("plan_year", "sheet_name"))
+    return sheets.select("account_id", plan_month, "row_no", *PLAN_SHEET)
 
 
 def plan_lines(plan: DataFrame, labels: Labels = LABELS) -> DataFrame:

@@ -30,7 +30,7 @@ def daily_fact_upsert(spark: SparkSession, data_dir: str, settings: Settings = D
     updates = inputs.table("daily_updates")
     undated = facts.without_valid_day(updates).distinct()
     outputs.table("quarantine/daily_updates").upsert(undated, keys=undated.select("update_id"))
-    stored.merge(facts.update_versions(updates), facts.newest)
+    stored.merge(facts.update_versions(updates), facts.apply_versions)
     return facts.live_cells(stored.read()).select(*facts.CELL, *MEASURES, "action", "update_id")
 
 

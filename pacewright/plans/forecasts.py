@@ -26,12 +26,12 @@ def extract_reconciliation(spark: SparkSession, data_dir: str, settings: Setting
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split every history of at least 62 days into a 31-day pattern, trend and remainder."""
-    return forecast.decompose(Inputs(spark, data_dir, settings).packed_series())
+    return forecast.decompose(Inputs(spark, data_dir, settings).packed_series()).drop("spread")
 
 
 def series_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag days that depart sharply from trend and season, and so may distort the forecast."""
-    return forecast.outliers(seasonal_decomposition(spark, data_dir, settings))
+    return forecast.outliers(forecast.decompose(Inputs(spark, data_dir, settings).packed_series()))
 
 
 def forecast_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.config import DEFAULTS, MONTHLY, WEEKLY, Settings
 from pacewright.operators import breakdowns, cohorts, kpis, periods, targets, tracking
 from pacewright.plans.inputs import Inputs
+from pacewright.session import cached
 from pacewright.sinks.outputs import Outputs
 
 
@@ -33,7 +34,8 @@ def kpi_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     inputs = Inputs(spark, data_dir, settings)
     days = kpis.month_to_date_by_day(inputs.day_totals(), inputs.plan(), settings.labels)
     stored = Outputs(spark, settings).table("kpi_history", partition_by=["as_of"])
-    stored.upsert(days, keys=days.select("account_id", "as_of"))
+    with cached(days):
+        stored.upsert(days, keys=days.select("account_id", "as_of"))
     return stored.read()
 
 

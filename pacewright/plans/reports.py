@@ -1,18 +1,14 @@
 """Jobs that publish the three reports, word their messages and follow up on both."""
 
 import uuid
-from contextlib import ExitStack
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, DEFAULTS, MONTHLY, REPORT_KINDS, WEEKLY, ReportKind, Settings
 from pacewright.operators import archive, calendars, gross, messages
-from pacewright.operators.joins import lookup
 from pacewright.operators.reports import Report, build_report
 from pacewright.plans.inputs import Inputs, for_each_kind
-from pacewright.session import cached
+from pacewright.sinks import publishing
 from pacewright.sinks.outputs import Outputs
 
 
@@ -40,12 +36,7 @@ def write_report_tables(
     """
     report, outputs = _build(spark, data_dir, settings, kind), Outputs(spark, settings)
     folder = f"exports/{kind.name}-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-    with _sharing(report):
-        exported = {
-            name: outputs.export_csv(f"{folder}/{name}", _filed(rows, report))
-            for name, rows in report.tables.items()
-        }
-    return _row_counts(exported)
+    return publishing.export_csv(report, outputs, folder)
 
 
 def gross_summary_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,51 +108,12 @@ def unannounced_reports(spark: SparkSession, data_dir: str, settings: Settings =
     return archive.unannounced_reports(saved, message_delivery_status(spark, data_dir, settings))
 
 
-def _store(report: Report, outputs: Outputs, folder: str) -> DataFrame:
-    """Store a report's tables and then its messages, and count the rows stored for it.
-
-    Each account's report replaces the one with the same period label and leaves all others alone.
-    The outbox comes last, so a message never announces tables that failed to be written.
-    """
-    published = {}
-    with _sharing(report):
-        for name, rows in (report.tables | {"outbox": report.outbox}).items():
-            table = outputs.table(f"{folder}/{name}", partition_by=["period_start"])
-            table.upsert(_filed(rows, report), keys=report.periods)
-            published[name] = table
-        touched = table.partitions_of(report.periods)
-    counts = _row_counts({name: table.read(touched) for name, table in published.items()})
-    return counts.join(report.periods, ["account_id", "period_label"], "left_semi")
-
-
 def _publish(spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind) -> DataFrame:
     report = _build(spark, data_dir, settings, kind)
-    return _store(report, Outputs(spark, settings), f"reports/{kind.name}")
+    return publishing.publish(report, Outputs(spark, settings), f"reports/{kind.name}")
 
 
 def _build(spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind) -> Report:
     inputs = Inputs(spark, data_dir, settings)
     extract, accounts = inputs.extract(kind, keep_extras=True), inputs.table("ad_accounts")
     return build_report(kind, extract, inputs.plan(), accounts, settings.run_date, settings.labels)
-
-
-def _sharing(report: Report) -> ExitStack:
-    """Cache what the tables have in common, so that every series is fitted only once."""
-    stack = ExitStack()
-    for rows in report.shared:
-        stack.enter_context(cached(rows))
-    return stack
-
-
-def _filed(rows: DataFrame, report: Report) -> DataFrame:
-    """The rows of the accounts that get a report, with the period that it is filed under."""
-    return lookup(rows, report.periods, ["account_id"])
-
-
-def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    named = [
-        rows.select("account_id", "period_label", F.lit(name).alias("table_name"))
-        for name, rows in tables.items()
-    ]
-    rows = reduce(DataFrame.unionByName, named)
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))

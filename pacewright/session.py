@@ -1,12 +1,17 @@
-"""Starting a Spark session, sizing its stages and caching within it."""
+"""Starting a Spark session and running work on it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which supplies it.
@@ -43,10 +48,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions in this block. Lost partitions are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def run_side_by_side(
+    action: Callable[[str, DataFrame], Result], tables: Mapping[str, DataFrame]
+) -> dict[str, Result]:
+    """Run an action on several tables at once, so that small ones do not leave the cluster idle.
+
+    Returns only when all have ended, and raises if any of them failed.
+    """
+    with ThreadPoolExecutor(len(tables)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
+            for name, rows in tables.items()
+        }
+    return {name: task.result() for name, task in running.items()}

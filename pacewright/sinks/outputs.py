@@ -23,8 +23,8 @@ class Outputs:
         self.path = settings.output_dir or _new_shared_folder(spark)
         logger.info("writing to %s", self.path)
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self._spark, f"{self.path}/{name}", partition_by, self._buckets)
+    def table(self, name: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> Table:
+        return Table(self._spark, f"{self.path}/{name}", partition_by, self._buckets, rebalance)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write CSV files that a spreadsheet can open to a new folder, and read them back."""

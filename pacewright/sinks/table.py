@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewright.operators.joins import without_keys
-from pacewright.session import cached, no_rows
+from pacewright.session import no_rows
 from pacewright.sinks.folder import Folder
 
 # Name this among a table's partition columns to divide it by a hash of `account_id`.
@@ -49,14 +49,22 @@ class Table:
         path: Its folder, on storage that all executors share.
         partition_by: Date or integer columns that divide it. Only writers need to give them.
         buckets: The number of account buckets, if the table is new.
+        rebalance: Shuffle rows by partition before writing, which gives a small partition one file
+            and spreads a large one over many tasks. Not worth it if a write has few partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), buckets: int = 1
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        buckets: int = 1,
+        rebalance: bool = True,
     ):
         self.path = path
         self._spark = spark
         self._partition_by = list(partition_by)
+        self._rebalance = rebalance and bool(partition_by)
         self._folder = Folder(spark, path)
         self._commit = self._latest_commit() or _Commit(buckets)
 
@@ -97,9 +105,10 @@ class Table:
     ) -> None:
         """Replace every partition that `rows` has a row in, and clear the others of `emptied`."""
         folder = f"write_id=w{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = self._with_bucket(rows).hint("rebalance", *self._partition_by)
-        balanced.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+        placed = self._with_bucket(rows)
+        if self._rebalance:
+            placed = placed.hint("rebalance", *self._partition_by)
+        placed.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
 
         before = self._commit
         kept = {name: place for name, place in before.folders.items() if name not in emptied}
@@ -127,12 +136,11 @@ class Table:
         Returns:
             The touched partitions, also for a skipped batch.
         """
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            is_new_batch = batch_id is None or batch_id > self._commit.last_batch_id
-            if is_new_batch and (touched or not self.exists):
-                stored = self.read(touched) if self.exists else no_rows(self._spark, changes.schema)
-                self.replace_partitions(combine(stored, changes), touched, batch_id)
+        touched = self.partitions_of(changes)
+        if not self.exists:
+            self.replace_partitions(combine(no_rows(self._spark, changes.schema), changes), (), batch_id)
+        elif touched and (batch_id is None or batch_id > self._commit.last_batch_id):
+            self.replace_partitions(combine(self.read(touched), changes), touched, batch_id)
         return touched
 
     def upsert(self, rows: DataFrame, keys: DataFrame, seed: DataFrame | None = None) -> None:

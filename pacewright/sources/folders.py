@@ -27,9 +27,9 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, kind: ReportKind = DAILY) -> DataFrame:
     """An extract from CSV files of any size that share one header, through Spark's own reader.
 
-    The files must hold `account_id` and `row_no`. Columns are matched by name: absent ones are
-    null, and unknown ones are kept as text. A file with another header fails the job, as does a
-    record whose length differs from the header's.
+    The files must hold `account_id` and `row_no`. Columns are matched by name. As in uploads,
+    absent columns and empty fields are null; unknown columns are kept as text. A file with another
+    header fails the job, as does a malformed record.
     """
     texts = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST").csv(path)
     missing = {"account_id", "row_no", "category", "dates"} - set(texts.columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
@@ -29,35 +29,53 @@ def weekly_totals(extract: DataFrame) -> DataFrame:
     )
 
 
-def hourly_lateness(updates: DataFrame) -> DataFrame:
-    """Per UTC hour: the distinct updates made in it, and how many days back they reach.
+def update_lags(updates: DataFrame) -> DataFrame:
+    """Each update's UTC day and hour, and how many days back it reaches; null without a valid day."""
+    return updates.select(
+        "update_id",
+        utc_day("updated_at").alias("updated_on"),
+        F.window("updated_at", "1 hour")["start"].alias("hour_start"),
+        "is_deleted",
+        F.datediff(utc_day("updated_at"), parse_day("dates")).alias("lag_days"),
+    )
 
-    An update is late if it missed the report of the morning after its day.
-    """
+
+def add_update_lags(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine two results of `update_lags`, keeping one copy of a redelivered update."""
+    return stored.unionByName(new).distinct()
+
+
+def hourly_lateness(lags: DataFrame) -> DataFrame:
+    """Count distinct `update_lags` per hour. One is late if it missed the next morning's report."""
     lag = F.col("lag_days")
-    return (
-        updates.select(
-            "update_id",
-            F.window("updated_at", "1 hour")["start"].alias("hour_start"),
-            "is_deleted",
-            F.datediff(utc_day("updated_at"), parse_day("dates")).alias("lag_days"),
-        )
-        # An aggregation sheds copies before the shuffle, but a stream may only have one.
-        .dropDuplicates(["update_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if("is_deleted").alias("deletions"),
-            F.count_if(lag.isNull()).alias("bad_days"),
-            F.count_if(lag > 1).alias("late_updates"),
-            F.max(lag).alias("max_lag_days"),
-        )
+    return lags.groupBy("updated_on", "hour_start").agg(
+        F.count("*").alias("updates"),
+        F.count_if("is_deleted").alias("deletions"),
+        F.count_if(lag.isNull()).alias("bad_days"),
+        F.count_if(lag > 1).alias("late_updates"),
+        F.max(lag).alias("max_lag_days"),
     )
 
 
-def latest_days(extract: DataFrame) -> DataFrame:
+def day_lines(extract: DataFrame) -> DataFrame:
+    """The lines and columns that `latest_days` needs."""
+    return dated_daily_rows(extract).select("account_id", "dates", *_TOTALS)
+
+
+def latest_days(lines: DataFrame) -> DataFrame:
     """Each account's latest day and its change, with the `prev_` totals of the day before it."""
-    return _last_two(dated_daily_rows(extract))
+    newest_first = Window.partitionBy("account_id").orderBy(F.desc("dates"))
+    days = lines.groupBy("account_id", "dates").agg(*measure_totals(*_TOTALS)).withColumnsRenamed(_TOTALS)
+    ranked = days.select(
+        "account_id",
+        F.col("dates").alias("as_of"),
+        F.lead("dates").over(newest_first).alias("prev_date"),
+        *_TOTALS.values(),
+        *(F.lead(name).over(newest_first).alias(f"prev_{name}") for name in _TOTALS.values()),
+        F.row_number().over(newest_first).alias("recency"),
+    )
+    changes = {f"{name}_pct": relative_change(name, f"prev_{name}") for name in ("spend_all", "num_dev_all")}
+    return ranked.where(F.col("recency") == 1).drop("recency").withColumns(changes)
 
 
 def add_latest_days(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -66,45 +84,30 @@ def add_latest_days(stored: DataFrame, new: DataFrame) -> DataFrame:
     Lines are only ever added, so a day that has dropped out of the last two cannot return.
     """
 
-    def day(date_column: str, prefix: str):
+    def day(date_column: str, prefix: str) -> Column:
         totals = [F.col(prefix + name).alias(measure) for measure, name in _TOTALS.items()]
         return F.struct(F.col(date_column).alias("dates"), *totals)
 
     both = F.array(day("as_of", ""), day("prev_date", "prev_"))
     days = stored.unionByName(new).select("account_id", F.inline(both))
-    return _last_two(days.where(F.col("dates").isNotNull()))
+    return latest_days(days.where(F.col("dates").isNotNull()))
 
 
-def _last_two(rows: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("account_id").orderBy(F.desc("dates"))
-    days = rows.groupBy("account_id", "dates").agg(*measure_totals(*_TOTALS)).withColumnsRenamed(_TOTALS)
-    latest = days.select(
-        "account_id",
-        F.col("dates").alias("as_of"),
-        F.lead("dates").over(newest_first).alias("prev_date"),
-        *_TOTALS.values(),
-        *(F.lead(name).over(newest_first).alias(f"prev_{name}") for name in _TOTALS.values()),
-        F.row_number().over(newest_first).alias("recency"),
-    ).where(F.col("recency") == 1)
-    return latest.drop("recency").withColumns(
-        {f"{name}_pct": relative_change(name, f"prev_{name}") for name in ("spend_all", "num_dev_all")}
-    )
+def spend_lines(extract: DataFrame, labels: Labels = LABELS) -> DataFrame:
+    """The lines that count against a channel's budget."""
+    is_budgeted = (F.col("channel_type") == labels.paid_type) & F.col("channel_name").isNotNull()
+    lines = dated_daily_rows(extract).where(is_budgeted).withColumn("month_start", month_start("dates"))
+    return lines.select(*_CHANNEL_MONTH, "dates", "spending")
 
 
-def channel_spend(extract: DataFrame, labels: Labels = LABELS) -> DataFrame:
-    """Paid spend per account, channel and day."""
-    is_budgeted = (F.col("channel_type") == labels.paid_type) & F.col("channel_name").isNotNull()
-    rows = dated_daily_rows(extract).where(is_budgeted).withColumn("month_start", month_start("dates"))
-    return _spend_per_day(rows)
+def channel_spend(lines: DataFrame) -> DataFrame:
+    """Sum `spend_lines` per account, channel and day."""
+    return lines.groupBy(*_CHANNEL_MONTH, "dates").agg(*measure_totals("spending"))
 
 
 def add_channel_spend(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Combine two results of `channel_spend`."""
-    return _spend_per_day(stored.unionByName(new))
-
-
-def _spend_per_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_CHANNEL_MONTH, "dates").agg(*measure_totals("spending"))
+    return channel_spend(stored.unionByName(new))
 
 
 def budget_alerts(

@@ -4,6 +4,7 @@ Run one again with the same `output_dir` and it takes in only the files that wer
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings =
     def take_in(updates: DataFrame, batch_id: int) -> None:
         undated = facts.without_valid_day(updates).withColumn("batch_id", F.lit(batch_id))
         quarantine.replace_partitions(undated)
-        cells.merge(facts.update_versions(updates), facts.newest, batch_id)
+        cells.merge(facts.update_versions(updates), facts.apply_versions, batch_id)
 
     job.run(job.read("daily_updates"), take_in)
     measures = [F.col(name).cast(data_type) for name, data_type in MEASURES.items()]
@@ -47,11 +48,11 @@ def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Sett
     if not cells.exists:
         cells.replace_all(facts.extract_versions(inputs.extract()))
 
-    def take_in(updates: DataFrame, batch_id: int) -> None:
-        touched = cells.merge(facts.update_versions(updates), facts.newest, batch_id)
-        _refresh(kpis, cells, touched, lambda rows: facts.month_kpis(rows, inputs.plan(), settings.labels))
+    def take_in(versions: DataFrame, batch_id: int) -> None:
+        touched = cells.merge(versions, facts.apply_versions, batch_id)
+        _refresh(kpis, cells, touched, partial(facts.month_kpis, plan=inputs.plan(), labels=settings.labels))
 
-    job.run(job.read("daily_updates"), take_in)
+    job.run(facts.update_versions(job.read("daily_updates")), take_in)
     return kpis.read()
 
 
@@ -66,11 +67,12 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str, settings: Settings
     alerts = job.table("alerts", BY_MONTH_AND_ACCOUNT)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
-        new_spend = increments.channel_spend(lines, settings.labels)
-        touched = spend.merge(new_spend, increments.add_channel_spend, batch_id)
-        _refresh(alerts, spend, touched, lambda rows: increments.budget_alerts(rows, inputs.plan(), settings.labels))
+        with cached(increments.channel_spend(lines)) as new_spend:
+            touched = spend.merge(new_spend, increments.add_channel_spend, batch_id)
+        raise_alerts = partial(increments.budget_alerts, plan=inputs.plan(), labels=settings.labels)
+        _refresh(alerts, spend, touched, raise_alerts)
 
-    job.run(job.read("daily_extract"), take_in)
+    job.run(increments.spend_lines(job.read("daily_extract"), settings.labels), take_in)
     return alerts.read()
 
 
@@ -80,9 +82,10 @@ def stream_latest_day(spark: SparkSession, data_dir: str, settings: Settings = D
     snapshot = job.table("snapshot", [ACCOUNT_BUCKET])
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
-        snapshot.merge(increments.latest_days(lines), increments.add_latest_days, batch_id)
+        with cached(increments.latest_days(lines)) as new_days:
+            snapshot.merge(new_days, increments.add_latest_days, batch_id)
 
-    job.run(job.read("daily_extract"), take_in)
+    job.run(increments.day_lines(job.read("daily_extract")), take_in)
     return snapshot.read().drop("prev_spend_all", "prev_num_dev_all", "prev_price_all")
 
 
@@ -90,16 +93,32 @@ def stream_weekly_totals(spark: SparkSession, data_dir: str, settings: Settings
     """Total spend, devices and revenue per Sunday-to-Saturday week as extract lines stream in."""
     job = StreamJob(spark, data_dir, settings, "weekly_totals")
     weeks = job.table("weeks", ["week_start"])
-    job.run(increments.weekly_totals(job.read("daily_extract")), _upsert_into(weeks, increments.WEEK))
+
+    # Spark keeps the sums and hands over the changed ones whole, so a replayed batch does no harm.
+    def take_in(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            weeks.upsert(changed, keys=changed.select(increments.WEEK))
+
+    job.run(increments.weekly_totals(job.read("daily_extract")), take_in)
     return weeks.read()
 
 
 def stream_update_lateness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Monitor the correction feed by the hour: how many updates come, and how far back they go."""
+    """Monitor the correction feed by the hour: how many updates come, and how far back they go.
+
+    The updates seen are stored by the day they were made. A copy has the same day, so it is found
+    there however late it comes, without holding every id in memory.
+    """
     job = StreamJob(spark, data_dir, settings, "update_lateness")
-    hours = job.table("hours", [])
-    job.run(increments.hourly_lateness(job.read("daily_updates")), _upsert_into(hours, ["hour_start"]))
-    return hours.read()
+    seen = job.table("seen", ["updated_on"])
+    hours = job.table("hours", ["updated_on"])
+
+    def take_in(lags: DataFrame, batch_id: int) -> None:
+        touched = seen.merge(lags, increments.add_update_lags, batch_id)
+        _refresh(hours, seen, touched, increments.hourly_lateness)
+
+    job.run(increments.update_lags(job.read("daily_updates")), take_in)
+    return hours.read().drop("updated_on")
 
 
 def _refresh(view: Table, source: Table, touched: set[str], derive: Callable[[DataFrame], DataFrame]) -> None:
@@ -108,13 +127,3 @@ def _refresh(view: Table, source: Table, touched: set[str], derive: Callable[[Da
         view.replace_all(derive(source.read()))
     elif touched:
         view.replace_partitions(derive(source.read(touched)), emptied=touched)
-
-
-def _upsert_into(table: Table, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """Store an aggregation's changed groups. They are whole values, so a replay does no harm."""
-
-    def take_in(groups: DataFrame, batch_id: int) -> None:
-        with cached(groups):
-            table.upsert(groups, keys=groups.select(key))
-
-    return take_in

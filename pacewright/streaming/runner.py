@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.config import Settings
+from pacewright.session import no_rows
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.table import Table
 from pacewright.sources.tables import stream_table
@@ -27,16 +28,19 @@ class StreamJob:
         self._settings = settings
         self._outputs = Outputs(spark, settings)
         self._folder = f"streams/{name}"
+        self._tables: list[Table] = []
 
     def read(self, table_name: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table_name, self._settings.files_per_batch)
 
     def table(self, name: str, partition_by: list[str]) -> Table:
-        return self._outputs.table(f"{self._folder}/{name}", partition_by)
+        self._tables.append(self._outputs.table(f"{self._folder}/{name}", partition_by))
+        return self._tables[-1]
 
     def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch's new or changed rows to `on_batch`, resuming from the checkpoint.
 
+        Select and filter in `stream`: nothing that `on_batch` does is pushed down to the files.
         Returns once the stream has caught up, unless the settings ask it to keep running.
         """
         interval = self._settings.stream_interval
@@ -52,6 +56,9 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not all(table.exists for table in self._tables):
+            # No file has arrived yet. Readers should find empty tables, not missing ones.
+            on_batch(no_rows(self._spark, stream.schema), -1)
 
 
 @contextmanager

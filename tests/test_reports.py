@@ -1,0 +1,158 @@
+"""Publishing reports and the other jobs that keep tables."""
+
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from pacewright import Settings
+from pacewright.operators import reports as report_layout
+from pacewright.plans import corrections, extracts, forecasts, media_plan, performance, reports
+from pacewright.sinks.table import Table
+from tests.tables import assert_same_table, daily, history, moment, plan_line, values, write_data
+
+
+@pytest.fixture
+def settings(tmp_path) -> Settings:
+    return Settings(output_dir=str(tmp_path / "out"))
+
+
+@pytest.fixture
+def stored(spark, settings):
+    return lambda name: Table(spark, f"{settings.output_dir}/{name}").read()
+
+
+def test_daily_report_stores_what_the_single_jobs_return(spark, messy_dir, settings, stored):
+    counts = reports.daily_report(spark, messy_dir, settings)
+    reported = performance.latest_day_snapshot(spark, messy_dir).select("account_id")
+    for name, job in {
+        "gross_summary": reports.gross_summary_daily,
+        "daily_detail": extracts.daily_detail,
+        "weekly_cohorts": extracts.weekly_cohorts,
+        "plan_vs_actual": performance.plan_vs_actual,
+    }.items():
+        expected = job(spark, messy_dir).join(reported, "account_id").toArrow()
+        assert_same_table(stored(f"reports/daily/{name}").drop("period_start", "period_label").toArrow(), expected)
+        assert sum(values(counts.where(F.col("table_name") == name), "row_count")) == expected.num_rows
+
+    columns = ["account_id", "dates", "cum_price"]
+    finished = forecasts.month_curve_actual(spark, messy_dir).where("report_kind = 'daily'").select(columns)
+    curves = forecasts.month_curve_forecast(spark, messy_dir).select(columns).union(finished)
+    assert_same_table(stored("reports/daily/month_curve").select(columns).toArrow(), curves.toArrow())
+    assert values(stored("reports/daily/outbox"), "content") == values(reports.daily_digest(spark, messy_dir), "digest")
+
+
+def period_extract(as_of: str, account_id: int = 1, open_month: bool = True) -> list[dict]:
+    rows = [
+        {"category": "month_amount", "dates": "20.0", "channel_type": "this_month", "price": 200},
+        {"category": "month_amount", "dates": "31", "channel_type": "last_year_month", "price": 1},
+        {"category": "month_amount", "dates": "31", "channel_type": "last_month", "price": 310},
+        {"category": "month_amount", "dates": "30", "channel_type": "last_month", "price": 2},
+        {"category": "now_month", "dates": "this_month"},
+        {"category": "weekly", "dates": "20240114-20240120"},
+        daily(as_of, category="this_month", spending=5),
+        *(history("spend", [1] * 20, as_of) + history("ad_price", [1] * 10, as_of) if open_month else []),
+    ]
+    return [row | {"account_id": account_id} for row in rows]
+
+
+def test_two_month_summary_reaches_into_last_year(spark, tmp_path):
+    plan = [
+        plan_line("月流水", "1月", month_price=400),
+        plan_line("月流水", "12月", month_price=300, plan_year=2023),
+        plan_line("月流水", "12月", month_price=999),
+    ]
+    extract = period_extract("2024-01-20")
+    data = write_data(tmp_path, weekly_extract=extract, monthly_extract=extract, plan_rows=plan)
+    summary = reports.gross_summary_two_months(spark, data).drop("account_id", "plan_roi_complete")
+    assert values(summary, *summary.columns) == [
+        ("monthly", "last_month", 31, 31, 310, None, None, None),
+        ("monthly", "this_month", 31, 20, 200, 400, 20 / 31, 10 / 21),
+        ("weekly", "last_month", 31, 31, 310, 300, None, None),
+        ("weekly", "this_month", 31, 20, 200, 400, 20 / 31, 10 / 21),
+    ]
+
+
+def test_weekly_report_has_seven_tables_and_passes_extra_columns(spark, tmp_path, settings, stored):
+    plan = [plan_line("Alpha", "1月", spend_daily=10.0, week_roi=0.5), plan_line("Beta", "2月")]
+    data = write_data(tmp_path, weekly_extract=period_extract("2024-01-20"), plan_rows=plan)
+    extract = pq.read_table(f"{data}/weekly_extract.parquet")
+    pq.write_table(extract.append_column("remark", pa.repeat("kept", len(extract))), f"{data}/weekly_extract.parquet")
+
+    assert dict(values(reports.weekly_report(spark, data, settings), "table_name", "row_count")) == {
+        "gross_summary": 2,
+        "same_period_totals": 1,
+        "period_daily": 1,
+        "month_curve": 31,
+        "plan_lines": 1,
+        "weekly_targets": 5,
+        "weekly_cohorts": 1,
+        "outbox": 1,
+    }
+    assert values(stored("reports/weekly/weekly_cohorts"), "period_label", "remark") == [("20240114-20240120", "kept")]
+    assert values(stored("reports/weekly/plan_lines"), "channel_name", "week_ad_price") == [("Alpha", 35)]
+    targets = media_plan.weekly_targets(spark, data)
+    assert_same_table(stored("reports/weekly/weekly_targets").select(targets.columns).toArrow(), targets.toArrow())
+
+
+def test_rerun_replaces_only_the_same_accounts_same_report(spark, tmp_path, settings, stored):
+    first = [row for account_id in (1, 2, 3) for row in period_extract("2024-01-20", account_id)]
+    reports.monthly_report(spark, write_data(tmp_path / "first", monthly_extract=first), settings)
+    without_totals = [row for row in period_extract("2024-01-25") if row["category"] != "now_month"]
+    second = without_totals + period_extract("2024-01-31", 2, open_month=False) + period_extract("2024-02-20", 3)
+    reports.monthly_report(spark, write_data(tmp_path / "second", monthly_extract=second), settings)
+
+    assert values(stored("reports/monthly/period_daily"), "account_id", "dates", "period_label") == [
+        (1, date(2024, 1, 25), "2024年01月不完整"),
+        (2, date(2024, 1, 20), "2024年01月不完整"),
+        (2, date(2024, 1, 31), "2024年01月整月"),
+        (3, date(2024, 1, 20), "2024年01月不完整"),
+        (3, date(2024, 2, 20), "2024年02月不完整"),
+    ]
+    assert values(stored("reports/monthly/same_period_totals"), "account_id") == [2, 2, 3, 3]
+    assert values(stored("reports/monthly/outbox"), "account_id") == [1, 2, 2, 3, 3]
+
+
+def test_failed_table_keeps_the_message_back(spark, tmp_path, settings, stored, monkeypatch):
+    monkeypatch.setattr(report_layout, "period_rows", lambda rows: rows.where(F.assert_true(F.lit(False)).isNull()))
+    data = write_data(tmp_path, monthly_extract=period_extract("2024-01-20"))
+    with pytest.raises(PySparkException):
+        reports.monthly_report(spark, data, settings)
+    with pytest.raises(FileNotFoundError):
+        stored("reports/monthly/outbox")
+
+
+def test_csv_export_keeps_rows_with_quotes_and_line_breaks(spark, tmp_path, settings):
+    data = write_data(tmp_path, daily_extract=[daily("2024-03-20", campaign='a, "b"\nc\\')] * 3)
+    counts = reports.write_report_tables(spark, data, settings)
+    assert values(counts, *counts.columns) == [(1, "20240321", "daily_detail", 3), (1, "20240321", "gross_summary", 1)]
+    exported = "".join(path.read_text() for path in tmp_path.glob("out/exports/*/daily_detail/*.csv"))
+    assert exported.count('"a, ""b""\nc\\"') == 3
+
+
+def test_backfill_replaces_its_days_and_keeps_earlier_ones(spark, tmp_path, settings):
+    first = [daily("2024-02-29", spending=1), daily("2024-03-01", spending=2)]
+    performance.kpi_backfill(spark, write_data(tmp_path / "first", daily_extract=first), settings)
+    second = [daily("2024-03-01", spending=4), daily("2024-03-03", spending=8)]
+    result = performance.kpi_backfill(spark, write_data(tmp_path / "second", daily_extract=second), settings)
+
+    assert values(result, "as_of", "cumulate_spend") == [(date(2024, 2, 29), 1), (date(2024, 3, 1), 4), (date(2024, 3, 3), 12)]
+    assert list(tmp_path.glob("out/kpi_history/*/as_of=2024-03-03"))
+
+
+def test_applying_corrections_twice_changes_nothing(spark, messy_dir, settings, stored):
+    first = corrections.daily_fact_upsert(spark, messy_dir, settings).toArrow()
+    quarantined = stored("quarantine/daily_updates").toArrow()
+    assert_same_table(corrections.daily_fact_upsert(spark, messy_dir, settings).toArrow(), first)
+    assert_same_table(stored("quarantine/daily_updates").toArrow(), quarantined)
+
+
+def test_rows_without_a_day_are_quarantined(spark, tmp_path, settings, stored):
+    update = {"update_id": 4, "updated_at": moment("2024-03-21 10:00"), "dates": "2024-02-30"}
+    data = write_data(tmp_path, daily_extract=[daily(None), {"category": "weekly"}], daily_updates=[update] * 2)
+    assert corrections.daily_fact_upsert(spark, data, settings).isEmpty()
+    assert values(stored("quarantine/daily_rows"), "row_no", "reason") == [(1, "missing day")]
+    assert values(stored("quarantine/daily_updates"), "update_id", "reason") == [(4, "unreadable day")]
