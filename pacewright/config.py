@@ -30,12 +30,14 @@ class ReportKind:
     Attributes:
         name: How the report is called in tables and file names.
         title: How it is called in messages and report folders.
+        interval_days: How often it is due.
         dated_categories: The rows whose latest day is the report's as-of day.
         actuals_category: The rows that make up the curve of a month that is not forecast.
     """
 
     name: str
     title: str
+    interval_days: int
     dated_categories: tuple[str, ...]
     actuals_category: str
 
@@ -44,9 +46,9 @@ class ReportKind:
         return f"{self.name}_extract"
 
 
-DAILY = ReportKind("daily", "日报", ("daily",), "spending")
-WEEKLY = ReportKind("weekly", "周报", COMPARED_MONTHS, "this_month")
-MONTHLY = ReportKind("monthly", "月报", COMPARED_MONTHS, "this_month")
+DAILY = ReportKind("daily", "日报", 1, ("daily",), "spending")
+WEEKLY = ReportKind("weekly", "周报", 7, COMPARED_MONTHS, "this_month")
+MONTHLY = ReportKind("monthly", "月报", 31, COMPARED_MONTHS, "this_month")
 REPORT_KINDS = (DAILY, WEEKLY, MONTHLY)
 
 

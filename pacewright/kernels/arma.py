@@ -19,6 +19,8 @@ FLAT_RANGE = 0.001
 
 _BOUND = 0.999
 _REFINEMENTS = 5
+# Thetas are tried a few at a time if all at once would take more memory than this many days.
+_MAX_CELLS = 500_000
 
 
 class Fit(NamedTuple):
@@ -47,7 +49,15 @@ def fit(series: np.ndarray, lag: int) -> Fit:
     return Fit(mean + mu, phi, theta, sigma2, np.where(flat, np.nan, best.log_likelihood))
 
 
-def shocks(series: np.ndarray, lag: int, model: Fit) -> np.ndarray:
+def forecast(series: np.ndarray, lag: int, model: Fit, days: int) -> np.ndarray:
+    """The expected values of the `days` that follow each row."""
+    mu, phi, theta = model.mu[:, None], model.phi[:, None], model.theta[:, None]
+    next_step = phi * (series[:, -lag:] - mu) + theta * _shocks(series, lag, model)[:, -lag:]
+    steps, chain = np.divmod(np.arange(days), lag)
+    return mu + phi**steps * next_step[:, chain]
+
+
+def _shocks(series: np.ndarray, lag: int, model: Fit) -> np.ndarray:
     """The expected value of every e[t], given the whole series."""
     count, length = series.shape
     phi, theta = model.phi[:, None, None], model.theta[:, None, None]
@@ -61,17 +71,13 @@ def shocks(series: np.ndarray, lag: int, model: Fit) -> np.ndarray:
     return (residuals - fade * past).reshape(count, -1)[:, :length]
 
 
-def forecast(series: np.ndarray, lag: int, model: Fit, days: int) -> np.ndarray:
-    """The expected values of the `days` that follow each row."""
-    mu, phi, theta = model.mu[:, None], model.phi[:, None], model.theta[:, None]
-    next_step = phi * (series[:, -lag:] - mu) + theta * shocks(series, lag, model)[:, -lag:]
-    steps, chain = np.divmod(np.arange(days), lag)
-    return mu + phi**steps * next_step[:, chain]
-
-
 def _best(centred: np.ndarray, lag: int, phis: np.ndarray, thetas: np.ndarray) -> Fit:
     """For each row, the most likely combination of its candidates for phi and for theta."""
     count, length = centred.shape
+    if thetas.shape[1] > 1 and thetas.size * length > _MAX_CELLS:
+        low, high = (_best(centred, lag, phis, half) for half in np.array_split(thetas, 2, axis=1))
+        return Fit(*np.where(high.log_likelihood > low.log_likelihood, high, low))
+
     phi = phis.clip(-_BOUND, _BOUND)[:, None, :]
     theta = thetas.clip(-_BOUND, _BOUND)[:, :, None]
     observed = _chains(np.ones(length), lag)

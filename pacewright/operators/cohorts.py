@@ -85,23 +85,24 @@ def first_week_vs_plan(
     )
 
 
-def project_week5(extract: DataFrame, prior_cohorts: float = 5.0) -> DataFrame:
+def project_week5(extract: DataFrame, prior_cohorts: float = 2.0) -> DataFrame:
     """Predict each cohort's five-week revenue as a multiple of its first week's.
 
     The multiple is the account's own, pulled towards that of all accounts as if `prior_cohorts`
     average cohorts had been added to it. It is learned from matured cohorts, except those of each
-    account's newest matured week, which `split` marks as the test set.
+    account's newest matured week, which `split` marks as the test set. A prediction is never below
+    the first week's revenue, and equals it if there is nothing to learn from.
     """
     week1, week5 = F.col("cum_price_week1"), F.col("cum_price_week5")
     cohorts = cohort_rows(extract).where(week1.isNotNull() & is_week_label("act_weeks"))
-    has_grown = week1 > 0
+    has_revenue = week1 > 0
     weeks = (
         cohorts.where(week5.isNotNull() & F.col("account_id").isNotNull())
         .groupBy("account_id", "act_weeks")
         .agg(
-            F.count_if(has_grown).alias("cohorts"),
-            money_total(week1, has_grown).alias("early"),
-            money_total(week5, has_grown).alias("late"),
+            F.count_if(has_revenue).alias("cohorts"),
+            money_total(week1, has_revenue).alias("early"),
+            money_total(week5, has_revenue).alias("late"),
         )
     )
     training_sums = [
@@ -109,9 +110,9 @@ def project_week5(extract: DataFrame, prior_cohorts: float = 5.0) -> DataFrame:
     ]
     accounts = weeks.groupBy("account_id").agg(F.max("act_weeks").alias("test_week"), *training_sums)
 
-    overall = F.coalesce(accounts.agg(ratio(F.sum("late"), F.sum("early"))).scalar(), F.lit(1.0))
-    own_evidence = or_zero(F.col("cohorts") * ratio("late", "early"))
-    multiple = (own_evidence + prior_cohorts * overall) / (or_zero("cohorts") + prior_cohorts)
+    prior = [(prior_cohorts * ratio(F.sum(name), F.sum("cohorts"))).alias(name) for name in ("early", "late")]
+    added = accounts.agg(F.struct(*prior)).scalar()
+    multiple = ratio(or_zero("late") + added["late"], or_zero("early") + added["early"])
     split = (
         F.when(week5.isNull(), "open")
         .when(F.col("act_weeks") == F.col("test_week"), "test")

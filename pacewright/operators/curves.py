@@ -137,6 +137,25 @@ def month_end_projection(curve: DataFrame, plan: DataFrame, labels: Labels = LAB
     )
 
 
+def target_days(curve: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
+    """The first days on which each account's curve uses up its budget and reaches its revenue target.
+
+    A day is null if that does not happen this month or nothing is planned, and a forecast if it
+    comes after `as_of`.
+    """
+
+    def first_day(cumulated: str, target: str) -> Column:
+        return F.min(F.when((F.col(cumulated) >= F.col(target)) & (F.col(target) > 0), F.col("dates")))
+
+    days = with_month_targets(curve, plan, labels).withColumnsRenamed(
+        {"month_spend_target": "spend_target", "month_price_target": "price_target"}
+    )
+    return days.groupBy("account_id", "as_of", "spend_target", "price_target").agg(
+        first_day("cum_spend", "spend_target").alias("budget_spent_on"),
+        first_day("cum_price", "price_target").alias("target_reached_on"),
+    )
+
+
 def _accumulate(days: DataFrame) -> DataFrame:
     """Turn each series' actual and forecast parts into its daily value and running total.
 

@@ -1,9 +1,9 @@
-"""Jobs that show what the extracts hold: their dates and the tables stacked inside them."""
+"""Jobs that show what the extracts hold: their dates, their tables and their faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.config import DEFAULTS, MONTHLY, REPORT_KINDS, WEEKLY, ReportKind, Settings
-from pacewright.operators import calendars, extract
+from pacewright.operators import calendars, extract, quality
 from pacewright.plans.inputs import Inputs, for_each_kind
 
 
@@ -55,3 +55,25 @@ def gross_revenue_rows(spark: SparkSession, data_dir: str, settings: Settings =
     """Give the gross payers and revenue that each extract states for this month and last month."""
     inputs = Inputs(spark, data_dir, settings)
     return for_each_kind(REPORT_KINDS, lambda kind: extract.gross_rows(inputs.extract(kind), kind))
+
+
+def report_readiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell for every account and report whether its inputs are ready, or else what is missing."""
+    inputs = Inputs(spark, data_dir, settings)
+
+    def check(kind: ReportKind) -> DataFrame:
+        accounts = inputs.table("ad_accounts")
+        return quality.readiness(inputs.extract(kind), inputs.plan(), accounts, kind, settings.run_date)
+
+    return for_each_kind(REPORT_KINDS, check)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find detail lines that were exported more than once, and by how much they inflate the KPIs."""
+    return quality.repeated_lines(Inputs(spark, data_dir, settings).extract())
+
+
+def misspelt_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find types, channels and regions that miss their figures over a stray space or capital."""
+    inputs = Inputs(spark, data_dir, settings)
+    return quality.misspelt_labels(inputs.extract(), inputs.plan(), settings.labels)

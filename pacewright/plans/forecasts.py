@@ -95,6 +95,13 @@ def month_end_projection(spark: SparkSession, data_dir: str, settings: Settings
     return curves.month_end_projection(curve, inputs.plan(), settings.labels)
 
 
+def target_reach_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast the days on which each account runs out of budget and reaches its revenue target."""
+    inputs = Inputs(spark, data_dir, settings)
+    curve = curves.forecast_curve(inputs.packed_series(), inputs.calendar())
+    return curves.target_days(curve, inputs.plan(), settings.labels)
+
+
 def target_hit_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each account an 80% range for month-end revenue and the chance of reaching its plan."""
     inputs = Inputs(spark, data_dir, settings)

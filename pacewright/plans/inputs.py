@@ -29,11 +29,19 @@ class Inputs:
         self._spark = spark
         self._data_dir = data_dir
         self._settings = settings
+        self._opened: dict[tuple[str, bool], DataFrame] = {}
 
     def table(self, name: str, keep_extras: bool = False) -> DataFrame:
-        if self._data_dir is None:
-            return no_rows(self._spark, StructType.fromDDL(ddl(TABLES[name])))
-        return read_table(self._spark, self._data_dir, name, keep_extras)
+        """A table is opened once, so all parts of a job see the same files."""
+        if (name, keep_extras) not in self._opened:
+            if merged := self._merged(name):
+                rows = merged.read()
+            elif self._data_dir is None:
+                rows = no_rows(self._spark, StructType.fromDDL(ddl(TABLES[name])))
+            else:
+                rows = read_table(self._spark, self._data_dir, name, keep_extras)
+            self._opened[name, keep_extras] = rows
+        return self._opened[name, keep_extras]
 
     def landing_files(self) -> DataFrame:
         if self._settings.landing_dir:
@@ -41,8 +49,7 @@ class Inputs:
         return self.table("landing_files")
 
     def extract(self, kind: ReportKind = DAILY, keep_extras: bool = False) -> DataFrame:
-        merged = self._merged(kind.table)
-        return merged.read() if merged else self.table(kind.table, keep_extras)
+        return self.table(kind.table, keep_extras)
 
     def plan(self) -> DataFrame:
         merged = self._merged(MERGED_PLAN)

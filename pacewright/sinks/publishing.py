@@ -13,6 +13,9 @@ from pacewright.session import cached, run_side_by_side
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.table import Table
 
+# Within an account, a table is sorted by the first of these columns that it has.
+_READING_ORDER = ["row_no", "dates", "week_no", "month_category"]
+
 
 def publish(report: Report, outputs: Outputs, folder: str) -> DataFrame:
     """Store a report's tables, divided by period, and then its messages.
@@ -53,8 +56,10 @@ def _sharing(report: Report) -> Iterator[None]:
 
 
 def _with_period(rows: DataFrame, report: Report) -> DataFrame:
-    """The rows of the accounts that get a report, with the period that it is filed under."""
-    return lookup(rows, report.periods, ["account_id"])
+    """The rows of the accounts that get a report, with its period and in reading order."""
+    order = [name for name in _READING_ORDER if name in rows.columns]
+    filed = lookup(rows, report.periods, ["account_id"])
+    return filed.sortWithinPartitions("period_start", "account_id", *order[:1])
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:

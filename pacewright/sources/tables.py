@@ -15,7 +15,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that are in it now or are added later."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    # Going through the batch reader makes a missing table an error and not an empty stream.
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # By default a file is skipped if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:

@@ -16,7 +16,7 @@ from pacewright.plans import forecasts, media_plan, reports
 from pacewright.plans.inputs import Inputs
 from pacewright.sinks.table import Table
 from tests import brute_force
-from tests.tables import ORGANIC, PAID, daily, history, only_row, values, write_data
+from tests.tables import ORGANIC, PAID, daily, history, only_row, plan_line, values, write_data
 
 FORECAST_JOBS = {
     "spend": (forecasts.forecast_spend, "pred_spend"),
@@ -244,6 +244,25 @@ def test_partitioning_does_not_change_a_forecast(spark, sample_dir):
     assert first == second
 
 
+def test_targets_are_reached_on_past_or_forecast_days(spark, tmp_path):
+    targets = [(250, 42), (311, 0)]
+    extract = []
+    for account_id in range(3):
+        extract.append(daily("2024-03-21", account_id=account_id))
+        extract += history("spend", [10] * 30, "2024-03-21", account_id)
+        extract += history("or_price", [4] * 30, "2024-03-21", account_id)
+    plan = [
+        plan_line("Alpha", account_id=account_id, month_spend=spend, month_price=revenue)
+        for account_id, (spend, revenue) in enumerate(targets)
+    ]
+    result = forecasts.target_reach_dates(spark, write_data(tmp_path, daily_extract=extract, plan_rows=plan))
+    assert values(result, "account_id", "budget_spent_on", "target_reached_on") == [
+        (0, date(2024, 3, 25), date(2024, 3, 11)),
+        (1, None, None),
+        (2, None, None),
+    ]
+
+
 def test_finished_month_keeps_its_gaps(spark, tmp_path):
     def actual(day: int, channel_type: str, **measures) -> dict:
         return daily(f"2024-02-{day}", channel_type, category="spending", **measures)

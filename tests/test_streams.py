@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from pacewright import Settings
 from pacewright.catalog import JOBS
@@ -122,3 +122,8 @@ def test_hours_are_utc_in_any_time_zone(spark, messy_dir):
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     result = jobs.stream_update_lateness(elsewhere, messy_dir)
     assert_same_table(result.toArrow(), run_sql(job_statements()["stream_update_lateness"], messy_dir))
+
+
+def test_missing_table_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="daily_updates"):
+        jobs.stream_daily_facts(spark, str(tmp_path))
