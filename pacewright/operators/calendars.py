@@ -74,6 +74,11 @@ def with_period(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFr
     return calendar.withColumns({"period_start": start, "period_label": label})
 
 
+def report_periods(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:
+    """The key of each account's report: the account and its period."""
+    return with_period(calendar, kind, run_date).select("account_id", "period_start", "period_label")
+
+
 def with_month_bounds(calendar: DataFrame) -> DataFrame:
     """Add the bounds of this month, last month and the reported week, and the forecast horizon."""
     last_month = dates.previous_month_start("as_of")

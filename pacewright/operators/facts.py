@@ -6,13 +6,14 @@ newest version wins whatever the order of arrival, so applying an update twice c
 deleted cell stays behind as a marker, which stops an older update from reviving it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
 from pacewright.functions.dates import month_start, parse_day
 from pacewright.functions.numbers import as_money, measure_totals, money_total, or_zero, ratio, total
 from pacewright.operators.extract import dated_daily_rows, on_valid_days
+from pacewright.operators.joins import lookup
 from pacewright.operators.targets import with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
 
@@ -66,13 +67,8 @@ def newest(versions: DataFrame) -> DataFrame:
 
 
 def apply_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Bring a table with one row per cell up to date with further `versions`.
-
-    Only the cells that may have a new version are regrouped. They are picked out by a hash, which
-    is far smaller than the key; a collision merely regroups a cell that did not need it.
-    """
-    cell_hash = F.xxhash64(*CELL).alias("cell_hash")
-    stored, changed = facts.select("*", cell_hash), versions.select(cell_hash).distinct()
+    """Bring a table with one row per cell up to date, regrouping only cells that have `versions`."""
+    stored, changed = facts.select("*", _cell_hash()), versions.select(_cell_hash()).distinct()
     untouched = stored.join(changed, "cell_hash", "left_anti").drop("cell_hash")
     contested = stored.join(changed, "cell_hash", "left_semi").drop("cell_hash")
     return untouched.unionByName(newest(contested.unionByName(versions)))
@@ -111,20 +107,25 @@ def month_kpis(facts: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> Da
 def restated_days(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """The days whose spend, devices or revenue the updates change, with both sets of totals."""
     totals = {"spending": money_total, "num_dev": total, "price": money_total}
-    is_live = ~F.col("is_deleted")
-    winners = newest(update_versions(updates)).select(
-        *CELL, *(or_zero(F.when(is_live, F.col(name))).alias(f"new_{name}") for name in totals)
-    )
+    labels = F.struct(*CAMPAIGN_LABELS)
+    versions = update_versions(updates)
+    new_values = [or_zero(F.when(~F.col("is_deleted"), F.col(name))).alias(f"new_{name}") for name in totals]
+    winners = newest(versions).select("account_id", "dates", labels.alias("cell"), *new_values)
+
+    # A day's rows without an update stay as they are, so they can be summed as one cell.
+    changed = versions.groupBy(_cell_hash()).agg(F.lit(True).alias("has_update"))
+    rows = lookup(dated_daily_rows(extract).select("*", _cell_hash()), changed, ["cell_hash"], "left")
     cells = (
-        dated_daily_rows(extract)
+        rows.withColumn("cell", F.when(F.col("has_update"), labels))
         .unionByName(winners, allowMissingColumns=True)
-        .groupBy(CELL)
+        .groupBy("account_id", "dates", "cell")
         .agg(
-            F.count("row_no").alias("extract_rows"),
+            F.count("cell_hash").alias("extract_rows"),
             *(F.sum(name).alias(name) for name in totals),
             *(F.max(f"new_{name}").alias(f"new_{name}") for name in totals),
         )
     )
+
     sides = []
     for name, summed in totals.items():
         sides.append(summed(name).alias(f"{name}_before"))
@@ -134,4 +135,12 @@ def restated_days(extract: DataFrame, updates: DataFrame) -> DataFrame:
         F.count("new_num_dev").alias("cells_updated"),
         (F.sum("extract_rows") == 0).alias("is_new_day"),
     )
-    return days.where(F.greatest(*(F.col(f"{name}_before") != F.col(f"{name}_after") for name in totals)))
+    return days.where(" OR ".join(f"{name}_before <> {name}_after" for name in totals))
+
+
+def _cell_hash() -> Column:
+    """A stand-in for the key that is small enough to be broadcast for a feed of some size.
+
+    It only picks out candidates. A collision costs a little work and never changes a result.
+    """
+    return F.xxhash64(*CELL).alias("cell_hash")

@@ -37,7 +37,7 @@ def build_report(
 ) -> Report:
     """Lay out a report from its extract. One run may mix open and finished months."""
     calendar = calendars.report_calendar(extract, kind)
-    periods = calendars.with_period(calendar, kind, run_date).drop("as_of", "train_mode")
+    periods = calendars.report_periods(calendar, kind, run_date)
     curve = curves.month_curve(extract, calendar, kind, labels)
     pace = curves.expected_pace(curve, calendar)
     month_curve = curve.select("account_id", "dates", *curves.CURVE_COLUMNS)

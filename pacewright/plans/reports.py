@@ -1,4 +1,7 @@
-"""Jobs that publish the three reports, word their messages and follow up on both."""
+"""Jobs that publish the three reports, word their messages and follow up on both.
+
+A report job returns how many rows each account now has in each table, for the periods it wrote.
+"""
 
 import uuid
 
@@ -78,10 +81,16 @@ def digest_day_lines(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def message_outbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview the messages that the three reports put into their outboxes when they publish."""
+    inputs = Inputs(spark, data_dir, settings)
 
     def outbox(kind: ReportKind) -> DataFrame:
-        report = _build(spark, data_dir, settings, kind)
-        return report.periods.join(report.outbox, "account_id")
+        periods = calendars.report_periods(inputs.calendar(kind), kind, settings.run_date)
+        if kind == DAILY:
+            rows = messages.outbox_rows(daily_digest(spark, data_dir, settings), "digest")
+        else:
+            notices = messages.notices(periods, inputs.table("ad_accounts"), kind, settings.run_date)
+            rows = messages.outbox_rows(notices, "notice")
+        return periods.join(rows, "account_id")
 
     return for_each_kind(REPORT_KINDS, outbox)
 

@@ -4,7 +4,8 @@ WITH sums AS (
     FROM (SELECT 'actual' AS side, account_id, channel_name, spending, num_dev, price
           FROM {{detail_rows}} JOIN {{daily_as_of}} USING (account_id)
           UNION ALL
-          SELECT 'plan', account_id, channel_name, month_spend, month_ndev, month_price FROM {{current_lines}})
+          SELECT 'plan', account_id, channel_name, month_spend, month_ndev, month_price
+          FROM {{current_lines}})
     WHERE channel_name IS NOT NULL
     GROUP BY ALL
 ), mix AS (
@@ -17,4 +18,5 @@ WITH sums AS (
 SELECT account_id, channel_name, a.cpi, a.roi, a.spend_share, a.ndev_share, a.price_share,
        p.cpi AS plan_cpi, p.roi AS plan_roi, p.spend_share AS plan_spend_share,
        p.ndev_share AS plan_ndev_share, p.price_share AS plan_price_share
-FROM (FROM mix WHERE side = 'actual') a FULL JOIN (FROM mix WHERE side = 'plan') p USING (account_id, channel_name)
+FROM (FROM mix WHERE side = 'actual') a
+FULL JOIN (FROM mix WHERE side = 'plan') p USING (account_id, channel_name)

@@ -7,7 +7,8 @@ WITH ages AS (
     FROM {{weekly_cohorts}} WHERE act_weeks IS NOT NULL AND channel_name IS NOT NULL
 ), sums AS (
     SELECT account_id, act_weeks, channel_name, age_week,
-           coalesce(sum(spending), 0)::DECIMAL(28, 2) AS spending, coalesce(sum(num_dev), 0)::BIGINT AS num_dev,
+           coalesce(sum(spending), 0)::DECIMAL(28, 2) AS spending,
+           coalesce(sum(num_dev), 0)::BIGINT AS num_dev,
            coalesce(sum(payers), 0)::BIGINT AS cum_payers, sum(revenue)::DECIMAL(28, 2) AS cum_price
     FROM ages WHERE revenue IS NOT NULL GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 WITH running AS (
     SELECT DISTINCT account_id, day AS as_of, date_trunc('month', day)::DATE AS plan_month,
            coalesce(sum(spending) FILTER (channel_type = '广告') OVER w, 0)::DECIMAL(28, 2) AS cumulate_spend,
-           coalesce(sum(price) FILTER (channel_type IS NOT NULL) OVER w, 0)::DECIMAL(28, 2) AS cumulate_all_price
+           coalesce(sum(price) FILTER (channel_type IS NOT NULL) OVER w,
+                    0)::DECIMAL(28, 2) AS cumulate_all_price
     FROM {{detail_rows}}
     WHERE day IS NOT NULL
     WINDOW w AS (PARTITION BY account_id, date_trunc('month', day) ORDER BY day)

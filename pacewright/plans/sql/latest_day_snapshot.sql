@@ -5,7 +5,8 @@ WITH mix AS (
            coalesce(sum(num_dev) FILTER (channel_type = '自然'), 0)::BIGINT AS num_dev_or,
            coalesce(sum(num_dev) FILTER (channel_name = '商务'), 0)::BIGINT AS num_dev_bu,
            coalesce(sum(num_dev) FILTER (region = '中东T1'), 0)::BIGINT AS num_dev_core,
-           coalesce(sum(num_dev) FILTER (region = '中东T1' AND channel_type = '自然'), 0)::BIGINT AS num_dev_or_core
+           coalesce(sum(num_dev) FILTER (region = '中东T1' AND channel_type = '自然'),
+                    0)::BIGINT AS num_dev_or_core
     FROM {{detail_rows}} JOIN {{daily_as_of}} USING (account_id)
     WHERE day = as_of
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT DISTINCT *, CASE WHEN http_status = 200 AND json_valid(response_body) THEN response_body END AS answer
+    SELECT DISTINCT *,
+           CASE WHEN http_status = 200 AND json_valid(response_body) THEN response_body END AS answer
     FROM message_receipts
 )
 SELECT receipt_id, account_id, report_kind, period_label, sent_at, http_status,

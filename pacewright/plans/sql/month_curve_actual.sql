@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT report_kind, account_id, day AS dates, channel_type, sum(spending) AS spend, sum(price) AS revenue
     FROM {{extract_rows}} JOIN {{as_of_days}} USING (report_kind, account_id)
-    WHERE NOT train_mode AND day IS NOT NULL AND category = if(report_kind = 'daily', 'spending', 'this_month')
+    WHERE NOT train_mode AND day IS NOT NULL
+      AND category = if(report_kind = 'daily', 'spending', 'this_month')
     GROUP BY ALL
 )
 SELECT report_kind, account_id, dates, a.spend::DOUBLE AS pred_spend, a.revenue::DOUBLE AS ad_pred_price,

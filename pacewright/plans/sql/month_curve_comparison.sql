@@ -4,7 +4,8 @@ WITH dated AS (
 ), running AS (
     SELECT account_id, day_of_month, month_category,
            coalesce(sum(price) FILTER (own_day <= day_of_month), 0)::DECIMAL(28, 2) AS revenue,
-           revenue::DOUBLE / nullif(sum(spending) FILTER (own_day <= day_of_month AND channel_type = '广告'), 0) AS roi
+           revenue::DOUBLE
+               / nullif(sum(spending) FILTER (own_day <= day_of_month AND channel_type = '广告'), 0) AS roi
     FROM (SELECT DISTINCT account_id, own_day AS day_of_month FROM dated) JOIN dated USING (account_id)
     GROUP BY account_id, day_of_month, month_category
     HAVING day_of_month <= max(own_day)

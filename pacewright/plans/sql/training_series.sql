@@ -9,6 +9,7 @@ WITH source AS (
     SELECT account_id, series, unnest(generate_series(min(dates), max(as_of), INTERVAL 1 DAY))::DATE AS dates
     FROM source GROUP BY account_id, series
 )
-SELECT account_id, series, dates, coalesce(sum(value), 0)::DECIMAL(28, 2) AS amount, count(as_of) AS source_rows
+SELECT account_id, series, dates, coalesce(sum(value), 0)::DECIMAL(28, 2) AS amount,
+       count(as_of) AS source_rows
 FROM every_day LEFT JOIN source USING (account_id, series, dates)
 GROUP BY ALL

@@ -8,7 +8,8 @@ WITH lines AS {{current_lines}}, actuals AS (
 SELECT account_id, channel_name, region,
        CASE WHEN month_no IS NULL THEN 'no_plan'
             WHEN channel_name IS NULL OR region IS NULL THEN 'missing_label'
-            WHEN NOT EXISTS (FROM lines l WHERE l.account_id = a.account_id AND l.channel_name = a.channel_name)
+            WHEN NOT EXISTS (FROM lines l
+                             WHERE l.account_id = a.account_id AND l.channel_name = a.channel_name)
                 THEN 'unplanned_channel'
             ELSE 'unplanned_region' END AS reason,
        row_count, spending, num_dev, price

@@ -42,7 +42,7 @@ def task_count(spark: SparkSession) -> int:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).limit(0).select(*nulls)
+    return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
 @contextmanager

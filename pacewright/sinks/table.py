@@ -14,7 +14,7 @@ A failed job leaves only files that no commit names. A table takes one writer at
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class _Commit:
+    partition_by: list[str]
     buckets: int
     number: int = 0
     last_batch_id: int = -1
@@ -47,8 +48,8 @@ class Table:
     Args:
         spark: The session that reads and writes it.
         path: Its folder, on storage that all executors share.
-        partition_by: Date or integer columns that divide it. Only writers need to give them.
-        buckets: The number of account buckets, if the table is new.
+        partition_by: The date or integer columns that divide it, if it is new.
+        buckets: Its number of account buckets, if it is new.
         rebalance: Shuffle rows by partition before writing, which gives a small partition one file
             and spreads a large one over many tasks. Not worth it if a write has few partitions.
     """
@@ -63,10 +64,9 @@ class Table:
     ):
         self.path = path
         self._spark = spark
-        self._partition_by = list(partition_by)
-        self._rebalance = rebalance and bool(partition_by)
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
-        self._commit = self._latest_commit() or _Commit(buckets)
+        self._commit = self._latest_commit() or _Commit(list(partition_by), buckets)
 
     @property
     def exists(self) -> bool:
@@ -89,11 +89,12 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to. Only their names are collected."""
+        columns = self._commit.partition_by
         steps = [
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self._partition_by
+            for name in columns
         ]
-        values = self._with_bucket(rows).select(*self._partition_by).distinct()
+        values = self._with_bucket(rows).select(*columns).distinct()
         return {partition for (partition,) in values.select(F.concat_ws("/", *steps)).collect()}
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -104,16 +105,15 @@ class Table:
         self, rows: DataFrame, emptied: Collection[str] = (), batch_id: int | None = None
     ) -> None:
         """Replace every partition that `rows` has a row in, and clear the others of `emptied`."""
-        folder = f"write_id=w{uuid.uuid4().hex}"
+        before, folder = self._commit, f"write_id={uuid.uuid4()}"
         placed = self._with_bucket(rows)
-        if self._rebalance:
-            placed = placed.hint("rebalance", *self._partition_by)
-        placed.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+        if self._rebalance and before.partition_by:
+            placed = placed.hint("rebalance", *before.partition_by)
+        placed.write.parquet(f"{self.path}/{folder}", partitionBy=before.partition_by)
 
-        before = self._commit
         kept = {name: place for name, place in before.folders.items() if name not in emptied}
-        after = _Commit(
-            buckets=before.buckets,
+        after = replace(
+            before,
             number=before.number + 1,
             last_batch_id=before.last_batch_id if batch_id is None else batch_id,
             schema=rows.schema.toNullable().jsonValue(),
@@ -136,10 +136,11 @@ class Table:
         Returns:
             The touched partitions, also for a skipped batch.
         """
-        touched = self.partitions_of(changes)
         if not self.exists:
             self.replace_partitions(combine(no_rows(self._spark, changes.schema), changes), (), batch_id)
-        elif touched and (batch_id is None or batch_id > self._commit.last_batch_id):
+            return set(self._commit.folders)
+        touched = self.partitions_of(changes)
+        if touched and (batch_id is None or batch_id > self._commit.last_batch_id):
             self.replace_partitions(combine(self.read(touched), changes), touched, batch_id)
         return touched
 
@@ -157,6 +158,19 @@ class Table:
             rows = without_keys(stored, keys.distinct()).unionByName(rows, allowMissingColumns=True)
         self.replace_partitions(rows, touched)
 
+    def derive_from(
+        self, source: "Table", touched: Collection[str], derive: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Keep this table equal to `derive(source)` by redoing the partitions just `touched` there.
+
+        It is divided like the source, so `derive` must not mix rows of different partitions.
+        """
+        if not self.exists:
+            self._commit = _Commit(source._commit.partition_by, source._commit.buckets)
+            self.replace_all(derive(source.read()))
+        elif touched:
+            self.replace_partitions(derive(source.read(touched)), emptied=touched)
+
     def unused_folders(self) -> list[str]:
         """Write folders with no current partition, for a retention job to remove between runs."""
         in_use = {_COMMITS, *self._commit.folders.values()}
@@ -171,7 +185,7 @@ class Table:
 
     def _partitions_in(self, folder: str) -> list[str]:
         paths = [[]]
-        for column in self._partition_by:
+        for column in self._commit.partition_by:
             paths = [
                 [*path, child]
                 for path in paths
@@ -181,6 +195,6 @@ class Table:
         return ["/".join(path) for path in paths]
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if ACCOUNT_BUCKET not in self._partition_by:
+        if ACCOUNT_BUCKET not in self._commit.partition_by:
             return rows
         return rows.withColumn(ACCOUNT_BUCKET, F.pmod(F.xxhash64("account_id"), self._commit.buckets))

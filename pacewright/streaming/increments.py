@@ -48,7 +48,7 @@ def add_update_lags(stored: DataFrame, new: DataFrame) -> DataFrame:
 def hourly_lateness(lags: DataFrame) -> DataFrame:
     """Count distinct `update_lags` per hour. One is late if it missed the next morning's report."""
     lag = F.col("lag_days")
-    return lags.groupBy("updated_on", "hour_start").agg(
+    return lags.groupBy("hour_start").agg(
         F.count("*").alias("updates"),
         F.count_if("is_deleted").alias("deletions"),
         F.count_if(lag.isNull()).alias("bad_days"),

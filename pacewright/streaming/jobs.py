@@ -3,7 +3,6 @@
 Run one again with the same `output_dir` and it takes in only the files that were added since.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pacewright.operators import facts
 from pacewright.plans.corrections import BY_MONTH_AND_ACCOUNT
 from pacewright.plans.inputs import Inputs
 from pacewright.session import cached
-from pacewright.sinks.table import ACCOUNT_BUCKET, Table
+from pacewright.sinks.table import ACCOUNT_BUCKET
 from pacewright.sources.schemas import MEASURES
 from pacewright.streaming import increments
 from pacewright.streaming.runner import StreamJob
@@ -44,13 +43,14 @@ def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Sett
     inputs = Inputs(spark, data_dir, settings)
     job = StreamJob(spark, data_dir, settings, "month_to_date_kpis")
     cells = job.table("cells", BY_MONTH_AND_ACCOUNT)
-    kpis = job.table("kpis", BY_MONTH_AND_ACCOUNT)
+    kpis = job.table("kpis")
     if not cells.exists:
         cells.replace_all(facts.extract_versions(inputs.extract()))
 
     def take_in(versions: DataFrame, batch_id: int) -> None:
         touched = cells.merge(versions, facts.apply_versions, batch_id)
-        _refresh(kpis, cells, touched, partial(facts.month_kpis, plan=inputs.plan(), labels=settings.labels))
+        month_kpis = partial(facts.month_kpis, plan=inputs.plan(), labels=settings.labels)
+        kpis.derive_from(cells, touched, month_kpis)
 
     job.run(facts.update_versions(job.read("daily_updates")), take_in)
     return kpis.read()
@@ -64,13 +64,13 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str, settings: Settings
     inputs = Inputs(spark, data_dir, settings)
     job = StreamJob(spark, data_dir, settings, "budget_alerts")
     spend = job.table("channel_spend", BY_MONTH_AND_ACCOUNT)
-    alerts = job.table("alerts", BY_MONTH_AND_ACCOUNT)
+    alerts = job.table("alerts")
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         with cached(increments.channel_spend(lines)) as new_spend:
             touched = spend.merge(new_spend, increments.add_channel_spend, batch_id)
         raise_alerts = partial(increments.budget_alerts, plan=inputs.plan(), labels=settings.labels)
-        _refresh(alerts, spend, touched, raise_alerts)
+        alerts.derive_from(spend, touched, raise_alerts)
 
     job.run(increments.spend_lines(job.read("daily_extract"), settings.labels), take_in)
     return alerts.read()
@@ -111,19 +111,12 @@ def stream_update_lateness(spark: SparkSession, data_dir: str, settings: Setting
     """
     job = StreamJob(spark, data_dir, settings, "update_lateness")
     seen = job.table("seen", ["updated_on"])
-    hours = job.table("hours", ["updated_on"])
+    hours = job.table("hours")
 
     def take_in(lags: DataFrame, batch_id: int) -> None:
         touched = seen.merge(lags, increments.add_update_lags, batch_id)
-        _refresh(hours, seen, touched, increments.hourly_lateness)
+        with cached(increments.hourly_lateness(seen.read(touched))) as recounted:
+            hours.upsert(recounted, keys=recounted.select("hour_start"))
 
     job.run(increments.update_lags(job.read("daily_updates")), take_in)
-    return hours.read().drop("updated_on")
-
-
-def _refresh(view: Table, source: Table, touched: set[str], derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring a table that is derived from `source`, and divided like it, up to date."""
-    if not view.exists:
-        view.replace_all(derive(source.read()))
-    elif touched:
-        view.replace_partitions(derive(source.read(touched)), emptied=touched)
+    return hours.read()

@@ -1,6 +1,6 @@
 """Run a stream into stored tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ class StreamJob:
     def read(self, table_name: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table_name, self._settings.files_per_batch)
 
-    def table(self, name: str, partition_by: list[str]) -> Table:
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         self._tables.append(self._outputs.table(f"{self._folder}/{name}", partition_by))
         return self._tables[-1]
 

@@ -3,7 +3,8 @@ WITH budgets AS (
     FROM {{sheet_rows}} WHERE is_line GROUP BY ALL
 ), running AS (
     SELECT DISTINCT account_id, date_trunc('month', day)::DATE AS month_start, channel_name, day,
-           sum(spending) OVER (PARTITION BY account_id, date_trunc('month', day), channel_name ORDER BY day) AS spent
+           sum(spending) OVER (PARTITION BY account_id, date_trunc('month', day), channel_name
+                               ORDER BY day) AS spent
     FROM {{detail_rows}} WHERE channel_type = '广告' AND day IS NOT NULL
 )
 SELECT account_id, month_start, channel_name, threshold_pct, budget, min(day) AS reached_on,

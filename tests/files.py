@@ -59,7 +59,8 @@ def workbook(sheets: dict[str, Sequence[Sequence]], inline_text: bool = False) -
         parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
         tabs += f'<sheet name={quoteattr(name)} sheetId="{tab + 1}" r:id="tab{tab}"/>'
         links += f'<Relationship Id="tab{tab}" Type="{_LINKS}/worksheet" Target="{target}"/>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+    namespaces = f'xmlns="{_MAIN}" xmlns:r="{_LINKS}"'
+    parts["xl/workbook.xml"] = f"<workbook {namespaces}><sheets>{tabs}</sheets></workbook>"
     parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="{_PACKAGE_LINKS}">{links}</Relationships>'
     items = "".join(f"<si>{text}</si>" for text in texts)
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{items}</sst>'

@@ -9,7 +9,7 @@ from pacewright.sources.schemas import COHORT_WEEKS
 from tests.tables import ORGANIC, PAID, moment, write_data
 
 # Month ends, a leap day, a year's first day, Sundays, and days whose weeks straddle months.
-AS_OF_DAYS = ["2024-03-21", "2024-02-29", "2023-12-31", "2024-01-01", "2024-03-03", "2024-01-30", "2024-02-04"]
+AS_OF_DAYS = "2024-03-21 2024-02-29 2023-12-31 2024-01-01 2024-03-03 2024-01-30 2024-02-04".split()
 BAD_DAYS = [None, "", "2024-02-30", "2024-3-1", " 2024-03-01", "2024-03-01\n", "２０２４-03-01", "0000-01-01"]
 ACCOUNTS = 28
 
@@ -159,12 +159,12 @@ def _report_events(dice: _Dice, as_of: date):
             ("monthly", f"{month:%Y}年{month:%m}月{dice.pick('不完整', '整月')}"),
         )
         time = moment(f"{as_of} 0{dice.randrange(3)}:00")
-        bodies = ['{"errcode": 0}', '{"errcode": 310000, "errmsg": "no"}', '{"errcode": 7}', '{"errcode": 0, "e']
+        bodies = ['{"errcode": 0}', '{"errcode": 310000, "errmsg": "no"}', '{"errcode": 7}']
         yield {
             "report_kind": kind,
             "period_label": label,
             "saved_at": dice.mostly(time, None),
             "sent_at": time,
             "http_status": dice.pick(200, 200, 200, 404, 500, None),
-            "response_body": dice.pick(*bodies, "{}", "[]", "<html>", "", None),
+            "response_body": dice.pick(*bodies, '{"errcode": 0, "e', "{}", "[]", "<html>", "", None),
         }

@@ -73,10 +73,12 @@ def test_decomposition_covers_every_long_series(run, series):
 def test_outliers_are_the_large_remainders(run):
     days = run(forecasts.seasonal_decomposition)
     spread = np.sqrt((days["remainder"] ** 2).groupby([days["account_id"], days["series"]]).transform("mean"))
-    expected = days.assign(score=days["remainder"] / spread, direction=np.where(days["remainder"] > 0, "high", "low"))
+    direction = np.where(days["remainder"] > 0, "high", "low")
+    expected = days.assign(score=days["remainder"] / spread, direction=direction)
     expected = expected[days["remainder"].abs() > np.maximum(3 * spread, 0.01)].reset_index(drop=True)
     assert len(expected) > 0
-    pd.testing.assert_frame_equal(run(forecasts.series_outliers), expected.drop(columns=["seasonal", "trend"]))
+    flagged = run(forecasts.series_outliers)
+    pd.testing.assert_frame_equal(flagged, expected.drop(columns=["seasonal", "trend"]))
 
 
 def test_stored_models_state_their_exact_likelihood(run, series):
@@ -106,7 +108,8 @@ def test_forecasts_follow_their_model_to_month_end(run, series, name):
             z = amounts.to_numpy() - seasonal
             level = z[-1]
             if name != "spend":
-                level = brute_force.expected_future(z, *models.loc[key][["model_lag", "mu", "phi", "theta"]], days)
+                parameters = models.loc[key][["model_lag", "mu", "phi", "theta"]]
+                level = brute_force.expected_future(z, *parameters, days)
             method, expected = "model", level + seasonal[-31:][:days]
 
         rows = by_account.pop(key[0])
@@ -129,11 +132,14 @@ def test_curve_is_actuals_followed_by_forecasts(run, series):
     for account_id, curve in curves.items():
         as_of = accounts.as_of[account_id]
         days = [as_of.replace(day=day + 1) for day in range(month_length(as_of))]
-        daily_values = np.array([[known[account_id, column, day] for _, column in FORECAST_JOBS.values()] for day in days])
+        columns = [column for _, column in FORECAST_JOBS.values()]
+        daily_values = np.array([[known[account_id, column, day] for column in columns] for day in days])
         daily_values = np.column_stack([daily_values, daily_values[:, 1:].sum(axis=1)])
         assert list(curve["dates"]) == days
-        assert list(curve["is_forecast"]) == list(curve["actual_price"].isna()) == [day > as_of for day in days]
-        assert_close(curve.loc[:, "pred_spend":], np.hstack([daily_values, daily_values.cumsum(axis=0)]), daily_values)
+        assert list(curve["is_forecast"]) == [day > as_of for day in days]
+        assert list(curve["is_forecast"]) == list(curve["actual_price"].isna())
+        expected = np.hstack([daily_values, daily_values.cumsum(axis=0)])
+        assert_close(curve.loc[:, "pred_spend":], expected, daily_values)
         assert_close(curve["actual_price"].dropna().astype(float), daily_values[: as_of.day, 3], daily_values)
 
 
@@ -142,7 +148,8 @@ def test_pace_and_projection_are_read_off_the_curve(run):
     curves = pd.concat([run(forecasts.month_curve_forecast), finished]).set_index(["account_id", "dates"])
 
     def totals_on(accounts: pd.DataFrame, days: pd.Series) -> np.ndarray:
-        return curves[["cum_spend", "cum_price"]].reindex(list(zip(accounts["account_id"], days))).to_numpy().T
+        keys = list(zip(accounts["account_id"], days))
+        return curves[["cum_spend", "cum_price"]].reindex(keys).to_numpy().T
 
     def month_end(accounts: pd.DataFrame) -> np.ndarray:
         return totals_on(accounts, accounts["as_of"].map(lambda day: day.replace(day=month_length(day))))
@@ -153,23 +160,27 @@ def test_pace_and_projection_are_read_off_the_curve(run):
     pace = run(forecasts.expected_pace)
     shares = divide(totals_on(pace, pace["as_of"]), month_end(pace))
     for result in (pace, run(reports.gross_summary_daily)):
-        np.testing.assert_allclose(result.loc[:, "plan_spend_complete":].T, [*shares, divide(shares[1], shares[0])])
+        actual = result.loc[:, "plan_spend_complete":].T
+        np.testing.assert_allclose(actual, [*shares, divide(shares[1], shares[0])])
 
     projection = run(forecasts.month_end_projection)
     months = [(row.account_id, row.as_of.year, row.as_of.month) for row in projection.itertuples()]
     plans = run(media_plan.plan_targets).set_index(["account_id", "plan_year", "month_no"]).reindex(months)
     targets = plans[["month_spend_target", "month_price_target"]].astype(float).to_numpy().T
     ends = month_end(projection)
-    expected = [*totals_on(projection, projection["as_of"]), *targets, *ends, divide(ends[1], ends[0]), *divide(ends, targets)]
+    so_far = totals_on(projection, projection["as_of"])
+    expected = [*so_far, *targets, *ends, divide(ends[1], ends[0]), *divide(ends, targets)]
     assert list(projection["account_id"]) == list(pace.query("train_mode")["account_id"])
     np.testing.assert_allclose(projection.loc[:, "actual_spend":].astype(float).T, expected)
 
 
 def test_backtest_scores_the_forecast_of_a_shortened_history(spark, tmp_path):
     amounts = np.random.default_rng(1).integers(-20, 200, 120).astype(float)
-    full = [daily("2024-03-21"), *history("or_price", amounts, "2024-03-21"), *history("spend", [1] * 91, "2024-03-21")]
+    one_day_too_short = history("spend", [1] * 91, "2024-03-21")
+    full = [daily("2024-03-21"), *history("or_price", amounts, "2024-03-21"), *one_day_too_short]
     shortened = [daily("2024-02-20"), *full[1:]]
-    predicted = forecasts.forecast_organic_revenue(spark, write_data(tmp_path / "then", daily_extract=shortened))
+    data_then = write_data(tmp_path / "then", daily_extract=shortened)
+    predicted = forecasts.forecast_organic_revenue(spark, data_then)
     predicted = np.array([value for _, value in values(predicted, "dates", "or_pred_price")])
     actual = amounts[90:99]
 
@@ -218,7 +229,8 @@ def test_exact_patterns_continue(spark, tmp_path):
 
 
 def test_mistyped_year_makes_a_long_series_not_a_failure(spark, tmp_path):
-    extract = [daily("2024-03-30"), *history("or_price", [5], "1024-03-30"), *history("or_price", [9] * 70, "2024-03-30")]
+    typo = history("or_price", [5], "1024-03-30")
+    extract = [daily("2024-03-30"), *typo, *history("or_price", [9] * 70, "2024-03-30")]
     row = only_row(forecasts.forecast_organic_revenue(spark, write_data(tmp_path, daily_extract=extract)))
     assert (row["history_days"], row["method"]) == (365_244, "model")
     assert row["or_pred_price"] == pytest.approx(9, rel=0.1)
@@ -285,4 +297,5 @@ def test_finished_month_keeps_its_gaps(spark, tmp_path):
         (date(2024, 2, 28), None, 30, None),
         (date(2024, 2, 29), 3, 60, 44),
     ]
-    assert values(forecasts.expected_pace(spark, data), "account_id", "plan_roi_complete") == [(1, 1), (2, None)]
+    pace = forecasts.expected_pace(spark, data)
+    assert values(pace, "account_id", "plan_roi_complete") == [(1, 1), (2, None)]

@@ -20,7 +20,8 @@ def evaluate(spark, inputs: list, data_type: str, *expressions) -> list:
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.from_regex(r"[ +-]?\d{3,5}[-/][0-3]?[0-9]-[0-3][0-9T ]?\n?", fullmatch=True), min_size=30))
-@example([*BAD_DAYS, "2024-02-29", "2023-02-29", "0001-01-01", "9999-12-31", "2024-03-1 ", "2024-03-01 00:00"])
+@example([*BAD_DAYS, "2024-03-1 ", "2024-03-01 00:00"])
+@example(["2024-02-29", "2023-02-29", "0001-01-01", "9999-12-31"])
 def test_only_exact_real_days_are_parsed(spark, texts):
     def strictly(text: str | None) -> date | None:
         try:
@@ -82,4 +83,5 @@ def test_missing_numbers_stay_missing(spark):
     inputs = [-2.0, 0.0, None]
     actual = evaluate(spark, inputs, "double", numbers.ratio(F.lit(1), "x"), numbers.zero_below("x"))
     assert actual == [(-0.5, 0), (None, 0), (None, None)]
-    assert evaluate(spark, ["NaN", "-Infinity", "1e308"], "double", numbers.finite("x")) == [None, None, 1e308]
+    extremes = ["NaN", "-Infinity", "1e308"]
+    assert evaluate(spark, extremes, "double", numbers.finite("x")) == [None, None, 1e308]

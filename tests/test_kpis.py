@@ -82,12 +82,14 @@ def test_each_grain_equals_its_own_grouping(spark, messy_dir):
 def test_tied_movers_all_stay(spark, tmp_path):
     changes = [9, 8, 7, 6, 5, -5, 4, 0]
     extract = [daily("2024-03-05", campaign=str(change), spending=change) for change in changes]
-    result = performance.spend_movers(spark, write_data(tmp_path, daily_extract=[daily("2024-03-01"), *extract]))
+    data = write_data(tmp_path, daily_extract=[daily("2024-03-01"), *extract])
+    result = performance.spend_movers(spark, data)
     assert values(result, "rank_no", "spend_change") == [(1, 9), (2, 8), (3, 7), (4, 6), (5, -5), (5, 5)]
 
 
 def test_tied_laggards_are_cut_by_account_id(spark, tmp_path):
     extract = [daily("2024-04-15", account_id=account_id) for account_id in range(7)]
     plan = [plan_line("Alpha", "4月", account_id=account_id, month_price=0.01) for account_id in range(7)]
-    result = portfolio.accounts_behind_plan(spark, write_data(tmp_path, daily_extract=extract, plan_rows=plan))
+    data = write_data(tmp_path, daily_extract=extract, plan_rows=plan)
+    result = portfolio.accounts_behind_plan(spark, data)
     assert values(result, "account_id", "rank_no") == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]

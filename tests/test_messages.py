@@ -74,7 +74,8 @@ def test_digest_in_full(spark, tmp_path):
         plan_line("自然渠道", month_price=1200),
         plan_line("月流水", month_price=40_000),
     ]
-    data = write_data(tmp_path, daily_extract=extract, plan_rows=plan, ad_accounts=[{"report_folder": "a\\b"}])
+    accounts = [{"report_folder": "a\\b"}]
+    data = write_data(tmp_path, daily_extract=extract, plan_rows=plan, ad_accounts=accounts)
     assert only_row(reports.daily_digest(spark, data))["digest"].split("\n") == [
         "[2024-03-22] 早安~打工人",
         "截至03-20，时间进度 64.5%，计划ROI完成度 132.1%，计划充值金额完成度 64.5%，计划花费完成度 48.8%;",
@@ -92,7 +93,8 @@ def test_digest_in_full(spark, tmp_path):
 
 def test_missing_figures_do_not_suppress_the_digest(spark, tmp_path):
     data = write_data(tmp_path, daily_extract=[daily("2024-03-20")])
-    lines = only_row(reports.daily_digest(spark, data, Settings(run_date=date(2025, 1, 2))))["digest"].split("\n")
+    digest = reports.daily_digest(spark, data, Settings(run_date=date(2025, 1, 2)))
+    lines = only_row(digest)["digest"].split("\n")
     assert lines[0] == "[2025-01-02] 早安~打工人"
     assert lines[2] == "累计月流水$n/a，完成度n/a;"
     assert lines[7] == "昨日花费$ 0.00k，环比n/a;"
@@ -123,4 +125,5 @@ def test_outbox_holds_a_ready_payload_per_report(spark, tmp_path):
     assert messages["monthly"].content.endswith("市场月报已更新至：reports/月报/2024年03月不完整")
     assert (messages["daily"].period_label, messages["daily"].content.count("\n")) == ("20240321", 10)
     for message in messages.values():
-        assert json.loads(message.payload) == {"msgtype": "text", "text": {"content": message.content}, "isAtAll": True}
+        expected = {"msgtype": "text", "text": {"content": message.content}, "isAtAll": True}
+        assert json.loads(message.payload) == expected

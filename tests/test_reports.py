@@ -35,14 +35,16 @@ def test_daily_report_stores_what_the_single_jobs_return(spark, messy_dir, setti
         "plan_vs_actual": performance.plan_vs_actual,
     }.items():
         expected = job(spark, messy_dir).join(reported, "account_id").toArrow()
-        assert_same_table(stored(f"reports/daily/{name}").drop("period_start", "period_label").toArrow(), expected)
+        published = stored(f"reports/daily/{name}").drop("period_start", "period_label")
+        assert_same_table(published.toArrow(), expected)
         assert sum(values(counts.where(F.col("table_name") == name), "row_count")) == expected.num_rows
 
     columns = ["account_id", "dates", "cum_price"]
     finished = forecasts.month_curve_actual(spark, messy_dir).where("report_kind = 'daily'").select(columns)
     curves = forecasts.month_curve_forecast(spark, messy_dir).select(columns).union(finished)
     assert_same_table(stored("reports/daily/month_curve").select(columns).toArrow(), curves.toArrow())
-    assert values(stored("reports/daily/outbox"), "content") == values(reports.daily_digest(spark, messy_dir), "digest")
+    digests = values(reports.daily_digest(spark, messy_dir), "digest")
+    assert values(stored("reports/daily/outbox"), "content") == digests
 
 
 def period_extract(as_of: str, account_id: int = 1, open_month: bool = True) -> list[dict]:
@@ -80,7 +82,8 @@ def test_weekly_report_has_seven_tables_and_passes_extra_columns(spark, tmp_path
     plan = [plan_line("Alpha", "1月", spend_daily=10.0, week_roi=0.5), plan_line("Beta", "2月")]
     data = write_data(tmp_path, weekly_extract=period_extract("2024-01-20"), plan_rows=plan)
     extract = pq.read_table(f"{data}/weekly_extract.parquet")
-    pq.write_table(extract.append_column("remark", pa.repeat("kept", len(extract))), f"{data}/weekly_extract.parquet")
+    with_remark = extract.append_column("remark", pa.repeat("kept", len(extract)))
+    pq.write_table(with_remark, f"{data}/weekly_extract.parquet")
 
     assert dict(values(reports.weekly_report(spark, data, settings), "table_name", "row_count")) == {
         "gross_summary": 2,
@@ -92,17 +95,20 @@ def test_weekly_report_has_seven_tables_and_passes_extra_columns(spark, tmp_path
         "weekly_cohorts": 1,
         "outbox": 1,
     }
-    assert values(stored("reports/weekly/weekly_cohorts"), "period_label", "remark") == [("20240114-20240120", "kept")]
+    cohorts = stored("reports/weekly/weekly_cohorts")
+    assert values(cohorts, "period_label", "remark") == [("20240114-20240120", "kept")]
     assert values(stored("reports/weekly/plan_lines"), "channel_name", "week_ad_price") == [("Alpha", 35)]
     targets = media_plan.weekly_targets(spark, data)
-    assert_same_table(stored("reports/weekly/weekly_targets").select(targets.columns).toArrow(), targets.toArrow())
+    published = stored("reports/weekly/weekly_targets").select(targets.columns)
+    assert_same_table(published.toArrow(), targets.toArrow())
 
 
 def test_rerun_replaces_only_the_same_accounts_same_report(spark, tmp_path, settings, stored):
     first = [row for account_id in (1, 2, 3) for row in period_extract("2024-01-20", account_id)]
     reports.monthly_report(spark, write_data(tmp_path / "first", monthly_extract=first), settings)
     without_totals = [row for row in period_extract("2024-01-25") if row["category"] != "now_month"]
-    second = without_totals + period_extract("2024-01-31", 2, open_month=False) + period_extract("2024-02-20", 3)
+    finished = period_extract("2024-01-31", 2, open_month=False)
+    second = without_totals + finished + period_extract("2024-02-20", 3)
     reports.monthly_report(spark, write_data(tmp_path / "second", monthly_extract=second), settings)
 
     assert values(stored("reports/monthly/period_daily"), "account_id", "dates", "period_label") == [
@@ -117,7 +123,8 @@ def test_rerun_replaces_only_the_same_accounts_same_report(spark, tmp_path, sett
 
 
 def test_failed_table_keeps_the_message_back(spark, tmp_path, settings, stored, monkeypatch):
-    monkeypatch.setattr(report_layout, "period_rows", lambda rows: rows.where(F.assert_true(F.lit(False)).isNull()))
+    failure = F.assert_true(F.lit(False)).isNull()
+    monkeypatch.setattr(report_layout, "period_rows", lambda rows: rows.where(failure))
     data = write_data(tmp_path, monthly_extract=period_extract("2024-01-20"))
     with pytest.raises(PySparkException):
         reports.monthly_report(spark, data, settings)
@@ -128,7 +135,10 @@ def test_failed_table_keeps_the_message_back(spark, tmp_path, settings, stored,
 def test_csv_export_keeps_rows_with_quotes_and_line_breaks(spark, tmp_path, settings):
     data = write_data(tmp_path, daily_extract=[daily("2024-03-20", campaign='a, "b"\nc\\')] * 3)
     counts = reports.write_report_tables(spark, data, settings)
-    assert values(counts, *counts.columns) == [(1, "20240321", "daily_detail", 3), (1, "20240321", "gross_summary", 1)]
+    assert values(counts, *counts.columns) == [
+        (1, "20240321", "daily_detail", 3),
+        (1, "20240321", "gross_summary", 1),
+    ]
     exported = "".join(path.read_text() for path in tmp_path.glob("out/exports/*/daily_detail/*.csv"))
     assert exported.count('"a, ""b""\nc\\"') == 3
 
@@ -139,7 +149,11 @@ def test_backfill_replaces_its_days_and_keeps_earlier_ones(spark, tmp_path, sett
     second = [daily("2024-03-01", spending=4), daily("2024-03-03", spending=8)]
     result = performance.kpi_backfill(spark, write_data(tmp_path / "second", daily_extract=second), settings)
 
-    assert values(result, "as_of", "cumulate_spend") == [(date(2024, 2, 29), 1), (date(2024, 3, 1), 4), (date(2024, 3, 3), 12)]
+    assert values(result, "as_of", "cumulate_spend") == [
+        (date(2024, 2, 29), 1),
+        (date(2024, 3, 1), 4),
+        (date(2024, 3, 3), 12),
+    ]
     assert list(tmp_path.glob("out/kpi_history/*/as_of=2024-03-03"))
 
 
@@ -152,7 +166,8 @@ def test_applying_corrections_twice_changes_nothing(spark, messy_dir, settings,
 
 def test_rows_without_a_day_are_quarantined(spark, tmp_path, settings, stored):
     update = {"update_id": 4, "updated_at": moment("2024-03-21 10:00"), "dates": "2024-02-30"}
-    data = write_data(tmp_path, daily_extract=[daily(None), {"category": "weekly"}], daily_updates=[update] * 2)
+    extract = [daily(None), {"category": "weekly"}]
+    data = write_data(tmp_path, daily_extract=extract, daily_updates=[update] * 2)
     assert corrections.daily_fact_upsert(spark, data, settings).isEmpty()
     assert values(stored("quarantine/daily_rows"), "row_no", "reason") == [(1, "missing day")]
     assert values(stored("quarantine/daily_updates"), "update_id", "reason") == [(4, "unreadable day")]

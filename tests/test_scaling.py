@@ -57,7 +57,9 @@ def test_kpis_read_only_their_rows_and_columns(large, sample_dir):
     assert columns == ["account_id", "category", "dates", "channel_type", "spending", "price"]
 
 
-@pytest.mark.parametrize("name", ["daily_digest", "forecast_ad_revenue", "series_outliers", "forecast_backtest"])
+@pytest.mark.parametrize(
+    "name", ["daily_digest", "forecast_ad_revenue", "series_outliers", "forecast_backtest"]
+)
 def test_series_are_fitted_once_and_the_calendar_is_scanned_once(spark, messy_dir, name):
     result = JOBS[name](spark, messy_dir)
     result.collect()

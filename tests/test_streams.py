@@ -17,7 +17,6 @@ from pacewright.sinks.folder import Folder
 from pacewright.sinks.table import Table
 from pacewright.streaming import jobs
 from tests.tables import (
-    PAID,
     arrow_table,
     assert_same_table,
     daily,
@@ -81,7 +80,7 @@ def test_crash_after_a_commit_loses_and_repeats_nothing(spark, messy_dir, tmp_pa
 
 
 def update(update_id: int, time: str, dates: str = "2024-03-20", **columns) -> dict:
-    return {"update_id": update_id, "updated_at": moment(time), "dates": dates, "channel_type": PAID, **columns}
+    return daily(dates, update_id=update_id, updated_at=moment(time), **columns)
 
 
 def test_older_update_does_not_revive_a_deleted_cell(spark, tmp_path):
@@ -98,9 +97,11 @@ def test_older_update_does_not_revive_a_deleted_cell(spark, tmp_path):
 def test_month_without_cells_leaves_the_kpis(spark, tmp_path):
     extract = [daily("2024-02-29", spending=1), daily("2024-03-20", spending=2)]
     feed = Feed(write_data(tmp_path / "data", daily_extract=extract), "daily_updates", tmp_path)
-    assert values(jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings), "cumulate_spend") == [1, 2]
+    kpis = jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings)
+    assert values(kpis, "cumulate_spend") == [1, 2]
     feed.deliver([update(1, "2024-03-21 10:00", is_deleted=True)])
-    assert values(jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings), "cumulate_spend") == [1]
+    kpis = jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings)
+    assert values(kpis, "cumulate_spend") == [1]
 
 
 def test_late_lines_move_and_withdraw_alerts(spark, tmp_path):

@@ -38,7 +38,8 @@ def amounts(spark, table) -> list[int]:
 
 def test_reader_gets_columns_in_order_and_null_partitions(spark, table):
     stored = Table(spark, table.path).read()
-    assert values(stored, *stored.columns) == [(1, FEBRUARY, 10), (1, MARCH, 20), (2, MARCH, 30), (3, None, 40)]
+    expected = [(1, FEBRUARY, 10), (1, MARCH, 20), (2, MARCH, 30), (3, None, 40)]
+    assert values(stored, *stored.columns) == expected
 
 
 def test_merge_rewrites_only_touched_partitions(spark, rows, table):
@@ -51,7 +52,8 @@ def test_merge_rewrites_only_touched_partitions(spark, rows, table):
 
 
 def test_upsert_can_empty_a_partition(spark, rows, table):
-    table.upsert(rows((2, MARCH, 5), (2, MARCH, 6)), keys=rows((2, MARCH, 0), (1, FEBRUARY, 0)).drop("amount"))
+    keys = rows((2, MARCH, 0), (1, FEBRUARY, 0)).drop("amount")
+    table.upsert(rows((2, MARCH, 5), (2, MARCH, 6)), keys)
     assert amounts(spark, table) == [5, 6, 20, 40]
 
 

@@ -1,5 +1,6 @@
 """Reading, checking and merging uploaded files. The damaged files are made up for these tests."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -69,7 +70,8 @@ def test_csv_quirks(spark, tmp_path):
         '待定,c,,daily,-2.675,5" screen\r\n'
         "1e3,d"
     )
-    result = ingest.scan_csv(spark, write_data(tmp_path, landing_files=[upload("data_daily.csv", text.encode())]))
+    data = write_data(tmp_path, landing_files=[upload("data_daily.csv", text.encode())])
+    result = ingest.scan_csv(spark, data)
     assert values(result, "row_no", "num_dev", "dates", "spending", "campaign", "region") == [
         (1, 12, "2024-03-01", Decimal("1.01"), long_name, None),
         (2, None, " 2024-03-02", None, 'say "hi" now', None),
@@ -145,17 +147,19 @@ def test_audit_gives_every_file_a_status(spark, tmp_path):
 
 def test_audit_counts_the_rows_that_scans_return(spark, sample_dir):
     scans = [ingest.scan_csv(spark, sample_dir), ingest.scan_workbooks(spark, sample_dir)]
-    counted = dict(pair for scan in scans for pair in values(scan.groupBy("file_id").count(), "file_id", "count"))
+    counted = Counter(file_id for scan in scans for file_id in values(scan, "file_id"))
     exports = ingest.landing_file_audit(spark, sample_dir).where("status = 'ok' AND file_role <> 'plan'")
     audited = values(exports, "file_id", "data_rows")
     assert audited and all(counted[file_id] == rows for file_id, rows in audited)
 
 
 def test_plan_workbook_cells(spark, tmp_path):
-    rich = RawCell(' t="inlineStr"><is><r><t>月</t></r><r><rPr><b/></rPr><t>流水</t></r><rPh><t>x</t></rPh></is>')
+    runs = "<r><t>月</t></r><r><rPr><b/></rPr><t>流水</t></r><rPh><t>x</t></rPh>"
+    rich = RawCell(f' t="inlineStr"><is>{runs}</is>')
+    formula = RawCell("><f>1/4</f><v>0.25</v>")
     sheet = [
         ["周ROI", "备注", "月导量", "渠道", "月预算", " 月ROI"],
-        [RawCell("><f>1/4</f><v>0.25</v>"), "note", 30.0, " Alpha ", RawCell("><v>2.6749999999999998</v>"), 1],
+        [formula, "note", 30.0, " Alpha ", RawCell("><v>2.6749999999999998</v>"), 1],
         [],
         [RawCell(' t="e"><v>#DIV/0!</v>'), None, 30.5, rich, "100"],
         [None, "only a note", "待定", "", None],
@@ -248,8 +252,9 @@ def test_weekly_and_monthly_exports_need_a_dated_period_row(spark, tmp_path):
         upload("data_monthly.csv", csv_file(export(6, category="daily"))),
     ]
     stored = [{"category": "last_month", "dates": "2024-02-02", "spending": 7}]
-    result = ingest.period_extract_merge(spark, write_data(tmp_path, monthly_extract=stored, landing_files=files))
-    assert values(result, "report_kind", "action", "spending") == [("monthly", "kept", 7), ("weekly", "inserted", 5)]
+    data = write_data(tmp_path, monthly_extract=stored, landing_files=files)
+    result = values(ingest.period_extract_merge(spark, data), "report_kind", "action", "spending")
+    assert result == [("monthly", "kept", 7), ("weekly", "inserted", 5)]
 
 
 def test_folder_of_uploads_is_enough_for_kpis(spark, tmp_path):
@@ -272,6 +277,8 @@ def test_folder_of_uploads_is_enough_for_kpis(spark, tmp_path):
 
 def test_extract_survives_bulk_csv(spark, messy_dir, tmp_path):
     extract = read_table(spark, messy_dir, "daily_extract").withColumn("remark", F.lit("kept"))
-    extract.select(sorted(extract.drop("num_dev").columns)).write.options(**CSV_DIALECT).csv(f"{tmp_path}/csv")
+    reordered = extract.select(sorted(extract.drop("num_dev").columns))
+    reordered.write.options(**CSV_DIALECT).csv(f"{tmp_path}/csv")
     expected = extract.withColumn("num_dev", F.lit(None).cast("bigint")).replace("", None)
-    assert_same_table(read_csv_extract(spark, f"{tmp_path}/csv").select(extract.columns).toArrow(), expected.toArrow())
+    read_back = read_csv_extract(spark, f"{tmp_path}/csv").select(extract.columns)
+    assert_same_table(read_back.toArrow(), expected.toArrow())
