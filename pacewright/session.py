@@ -27,6 +27,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # One report generates more classes than the default of 100, and they recur between tables.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python call site of every expression slows down building a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
