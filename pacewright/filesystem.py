@@ -1,4 +1,4 @@
-"""Small metadata files on whichever file system Spark is configured for."""
+"""Listings and small metadata files on whichever file system Spark is configured for."""
 
 import uuid
 
@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The path as Spark reports it for files: absolute and with its scheme."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def children(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it does not exist."""
         folder = self._resolve(name)

@@ -8,7 +8,7 @@ from pacewright.operators.extract import in_category
 from pacewright.plans.inputs import Inputs
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.table import ACCOUNT_BUCKET
-from pacewright.sources.schemas import MEASURES
+from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES
 
 # Corrections to the open month leave the closed ones, and those of other accounts, untouched.
 BY_MONTH_AND_ACCOUNT = ["month_start", ACCOUNT_BUCKET]
@@ -23,7 +23,7 @@ def daily_fact_upsert(spark: SparkSession, data_dir: str, settings: Settings = D
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
     stored = outputs.table("daily_facts", BY_MONTH_AND_ACCOUNT)
     if not stored.exists:
-        detail = inputs.extract().where(in_category("daily"))
+        detail = inputs.extract().where(in_category("daily")).drop(*COHORT_COLUMNS)
         outputs.table("quarantine/daily_rows").replace_all(facts.without_valid_day(detail))
         stored.replace_all(facts.extract_versions(detail))
 

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pacewright.filesystem import Folder
 from pacewright.operators.joins import without_keys
 from pacewright.session import no_rows
-from pacewright.sinks.folder import Folder
 
 # Name this among a table's partition columns to divide it by a hash of `account_id`.
 ACCOUNT_BUCKET = "account_bucket"

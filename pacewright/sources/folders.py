@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, ReportKind
+from pacewright.filesystem import Folder
 from pacewright.functions.numbers import parse_as
 from pacewright.sources.schemas import CSV_DIALECT, TABLES
 
@@ -11,17 +12,19 @@ from pacewright.sources.schemas import CSV_DIALECT, TABLES
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in `<folder>/<account id>/`, in the shape of `landing_files`.
 
-    Contents are only read for the files that a later step asks for by name.
+    Anything else in the folder is ignored, and Spark does not list files of zero bytes.
     """
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
-    steps = F.split("path", "/")
-    return files.select(
+    root = Folder(spark, folder).full_path
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    steps = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
+    account_id = F.get(steps, 0).try_cast("bigint")
+    return files.where((F.size(steps) == 2) & account_id.isNotNull()).select(
         F.xxhash64("path").alias("file_id"),
-        F.element_at(steps, -2).try_cast("bigint").alias("account_id"),
-        F.element_at(steps, -1).alias("file_name"),
+        account_id.alias("account_id"),
+        F.get(steps, 1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         "content",
-    ).where(F.col("account_id").isNotNull())
+    )
 
 
 def read_csv_extract(spark: SparkSession, path: str, kind: ReportKind = DAILY) -> DataFrame:

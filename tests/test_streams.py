@@ -1,6 +1,9 @@
 """Streams give the batch answer for any arrival order, batch boundaries and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -13,7 +16,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pacewright import Settings
 from pacewright.catalog import JOBS
 from pacewright.crosscheck import job_statements
-from pacewright.sinks.folder import Folder
+from pacewright.filesystem import Folder
 from pacewright.sinks.table import Table
 from pacewright.streaming import jobs
 from tests.tables import (
@@ -51,7 +54,9 @@ class Feed:
 
     def deliver(self, rows: pa.Table | list[dict]) -> None:
         table = arrow_table(self._table, rows) if isinstance(rows, list) else rows
-        pq.write_table(table, self._folder / f"part-{next(self._numbers)}.parquet")
+        # A running stream must not see a file before it is complete.
+        pq.write_table(table, self._folder / "_incoming")
+        (self._folder / "_incoming").rename(self._folder / f"part-{next(self._numbers)}.parquet")
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
@@ -118,6 +123,24 @@ def test_late_lines_move_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after(5, -90.01) == []
 
 
+def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    feed = Feed(write_data(tmp_path / "data"), "daily_extract", tmp_path)
+    settings = replace(feed.settings, stream_interval="200 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_latest_day, spark, feed.data_dir, settings)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            feed.deliver([daily("2024-03-20", spending=7)])
+            while query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+                time.sleep(0.1)
+            assert not running.done()
+        finally:
+            query.stop()
+    assert values(running.result(), "spend_all") == [7]
+
+
 def test_hours_are_utc_in_any_time_zone(spark, messy_dir):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -261,6 +261,7 @@ def test_folder_of_uploads_is_enough_for_kpis(spark, tmp_path):
     contents = {
         "77/data_daily.csv": csv_file(export(25)),
         f"77/{PLAN_FILE}": workbook({"3月": [PLAN_HEADER, ["Alpha", 100]]}),
+        "77/2023/data_daily.csv": csv_file(export(1)),
         "drafts/data_daily.csv": csv_file(export(1)),
     }
     for name, content in contents.items():
