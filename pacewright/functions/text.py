@@ -1,82 +1,80 @@
 """Numbers and sentences as chat messages print them.
 
 Halves round away from zero. A number is led by a minus or else a space, and null prints as "n/a".
+Each style turns the SQL of a value into the SQL of its text.
 """
 
+from functools import partial
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacewright.functions import ColumnOrName, as_column
-from pacewright.functions.numbers import as_money
+from pacewright.functions.numbers import MONEY_TOTAL
 
-MISSING = "n/a"
+
+def fill_in(template: str) -> Column:
+    """Replace each `{column:style}` of a `str.format` template with that column of the row."""
+    pattern, texts = "", []
+    for literal, column, style, _ in Formatter().parse(template):
+        pattern += literal.replace("%", "%%")
+        if column:
+            pattern += "%s"
+            texts.append(F.expr(f"coalesce({STYLES[style](column)}, 'n/a')"))
+    return F.format_string(pattern, *texts)
 
 
-def fixed(value: ColumnOrName, places: int) -> Column:
+def message_json(content: ColumnOrName) -> Column:
+    """The request body that a chat webhook expects for a text message to everyone."""
+    return F.to_json(
+        F.struct(
+            F.lit("text").alias("msgtype"),
+            F.struct(as_column(content).alias("content")).alias("text"),
+            F.lit(True).alias("isAtAll"),
+        )
+    )
+
+
+def _fixed(number: str, places: int) -> str:
     """An exact number with `places` decimals."""
-    number = as_column(value)
-    digits = F.abs(number).cast(f"decimal(38,{places})").cast("string")
-    return F.concat(F.when(number < 0, "-").otherwise(" "), digits)
+    return f"if({number} < 0, '-', ' ') || string(cast(abs({number}) AS decimal(38, {places})))"
 
 
-def percent(fraction: ColumnOrName, places: int) -> Column:
+def _percent(fraction: str, places: int) -> str:
     """A ratio as a percentage with `places` decimals."""
     # A double may hold a true half such as 0.125% a hair too low. Keeping 14 significant digits
     # discards that noise before the half is rounded.
-    exact = F.format_string("%.13e", as_column(fraction) * 100.0).try_cast("decimal(38,12)")
-    return F.concat(fixed(exact, places), F.lit("%"))
+    exact = f"try_cast(format_string('%.13e', double({fraction}) * 100) AS decimal(38, 12))"
+    return f"{_fixed(exact, places)} || '%'"
 
 
-def thousands(value: ColumnOrName, places: int) -> Column:
-    """Money or a count in thousands, however small: 250 is " 0.25k"."""
-    return F.concat(fixed(as_money(value) / 1000, places), F.lit("k"))
+def _in_units(number: str, places: int, unit: int = 1_000, suffix: str = "k") -> str:
+    """Money or a count in multiples of `unit`, however small: 250 is " 0.25k"."""
+    multiples = f"cast({number} AS {MONEY_TOTAL}) / {unit}"
+    return f"{_fixed(multiples, places)} || '{suffix}'"
 
 
-def abbreviated(value: ColumnOrName, unit: int, suffix: str) -> Column:
+def _abbreviated(money: str, unit: int, suffix: str) -> str:
     """Money in multiples of `unit` once it exceeds one, and in full until then."""
-    money = as_money(value)
-    in_units = F.concat(fixed(money / unit, 2), F.lit(suffix))
-    return F.when(money > unit, in_units).otherwise(fixed(money, 2))
+    return f"if({money} > {unit}, {_in_units(money, 2, unit, suffix)}, {_fixed(money, 2)})"
 
 
-def direction(change: ColumnOrName) -> Column:
+def _direction(change: str) -> str:
     """A relative change as "up" (上升) or "down" (下降) and its size. No change reads as down."""
-    change = as_column(change)
-    return F.concat(F.when(change > 0, "上升").otherwise("下降"), percent(F.abs(change), 2))
-
-
-_STYLES = {
-    "": lambda value: F.col(value).cast("string"),
-    "month_day": lambda value: F.date_format(value, "MM-dd"),
-    "fixed1": lambda value: fixed(value, 1),
-    "percent1": lambda value: percent(value, 1),
-    "percent2": lambda value: percent(value, 2),
-    "thousands1": lambda value: thousands(value, 1),
-    "thousands2": lambda value: thousands(value, 2),
-    "money_k": lambda value: abbreviated(value, 1_000, "k"),
-    "money_w": lambda value: abbreviated(value, 10_000, "W"),
-    "direction": direction,
+    size = _percent(f"abs({change})", 2)
+    return f"if({change} > 0, '上升', '下降') || {size}"
+
+
+STYLES = {
+    "": "string({})".format,
+    "month_day": "date_format({}, 'MM-dd')".format,
+    "fixed1": partial(_fixed, places=1),
+    "percent1": partial(_percent, places=1),
+    "percent2": partial(_percent, places=2),
+    "thousands1": partial(_in_units, places=1),
+    "thousands2": partial(_in_units, places=2),
+    "money_k": partial(_abbreviated, unit=1_000, suffix="k"),
+    "money_w": partial(_abbreviated, unit=10_000, suffix="W"),
+    "direction": _direction,
 }
-
-
-def fill_in(template: str) -> Column:
-    """Replace each `{column:style}` of a `str.format` template with that column of the row."""
-    parts = []
-    for literal, column, style, _ in Formatter().parse(template):
-        parts.append(F.lit(literal))
-        if column:
-            parts.append(F.coalesce(_STYLES[style](column), F.lit(MISSING)))
-    return F.concat(*parts)
-
-
-def message_json(content: ColumnOrName) -> Column:
-    """The request body that a chat webhook expects for a text message to everyone."""
-    return F.to_json(
-        F.struct(
-            F.lit("text").alias("msgtype"),
-            F.struct(as_column(content).alias("content")).alias("text"),
-            F.lit(True).alias("isAtAll"),
-        )
-    )

@@ -30,36 +30,7 @@ def forecast_curve(packed: DataFrame, calendar: DataFrame) -> DataFrame:
 
     Days before a series begins, and all days of a series that is absent, are 0.
     """
-    newest_first = F.slice(F.reverse("amounts"), 1, F.dayofmonth("as_of"))
-    month = F.struct(newest_first.alias("past"), "forecast")
-    side_by_side = (
-        with_forecast(packed)
-        .groupBy("account_id")
-        .agg(
-            *(
-                F.first(F.when(F.col("series") == name, month), ignorenulls=True).alias(name)
-                for name in DAILY_COLUMNS
-            )
-        )
-    )
-    ahead = F.datediff("dates", "as_of")
-    days = (
-        calendar.where("train_mode")
-        .join(side_by_side, "account_id", "left")
-        .withColumn("dates", F.explode(day_range(month_start("as_of"), F.last_day("as_of"))))
-        .select(
-            "account_id",
-            "as_of",
-            "dates",
-            (ahead > 0).alias("is_forecast"),
-            *(or_zero(F.get(f"{name}.past", -ahead)).alias(f"actual_{name}") for name in DAILY_COLUMNS),
-            *(
-                or_zero(F.get(f"{name}.forecast", ahead - 1)).alias(f"forecast_{name}")
-                for name in DAILY_COLUMNS
-            ),
-        )
-    )
-    return _accumulate(days)
+    return _accumulate(_spliced_days(packed, calendar))
 
 
 def actual_curve(
@@ -70,30 +41,15 @@ def actual_curve(
     It has the days with paid rows. A figure that was not reported stays null, and so does a
     day's total revenue unless both its parts are known.
     """
-    paid = F.col("channel_type") == labels.paid_type
-    organic = F.col("channel_type") == labels.organic_type
-    days = (
-        on_valid_days(extract.where(in_category(kind.actuals_category) & (paid | organic)))
-        .groupBy("account_id", "dates")
-        .agg(
-            F.bool_or(paid).alias("has_paid_rows"),
-            sum_where("spending", paid).alias("actual_spend"),
-            sum_where("price", paid).alias("actual_ad_price"),
-            sum_where("price", organic).alias("actual_or_price"),
-        )
-        .where("has_paid_rows")
-        .join(calendar.where(~F.col("train_mode")), "account_id")
-    )
-    nothing_forecast = {f"forecast_{name}": F.lit(0.0) for name in DAILY_COLUMNS}
-    return _accumulate(days.withColumns({"is_forecast": F.lit(False), **nothing_forecast}))
+    return _accumulate(_reported_days(extract, calendar, kind, labels))
 
 
 def month_curve(
     extract: DataFrame, calendar: DataFrame, kind: ReportKind = DAILY, labels: Labels = LABELS
 ) -> DataFrame:
     """The `forecast_curve` or the `actual_curve` of each account, whichever applies."""
-    packed = series.pack(series.history(extract, calendar, labels))
-    return forecast_curve(packed, calendar).unionByName(actual_curve(extract, calendar, kind, labels))
+    spliced = _spliced_days(series.pack(series.history(extract, calendar, labels)), calendar)
+    return _accumulate(spliced.unionByName(_reported_days(extract, calendar, kind, labels)))
 
 
 def expected_pace(curve: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -156,6 +112,50 @@ def target_days(curve: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> D
     )
 
 
+def _spliced_days(packed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each series' actual part through the as-of day and its forecast part after it, else 0."""
+    newest_first = F.slice(F.reverse("amounts"), 1, F.dayofmonth("as_of"))
+    month = F.struct(newest_first.alias("past"), "forecast")
+    by_name = [
+        F.first(F.when(F.col("series") == name, month), ignorenulls=True).alias(name)
+        for name in DAILY_COLUMNS
+    ]
+    side_by_side = with_forecast(packed).groupBy("account_id").agg(*by_name)
+
+    ahead = F.datediff("dates", "as_of")
+    parts = []
+    for name in DAILY_COLUMNS:
+        parts.append(or_zero(F.get(f"{name}.past", -ahead)).alias(f"actual_{name}"))
+        parts.append(or_zero(F.get(f"{name}.forecast", ahead - 1)).alias(f"forecast_{name}"))
+    return (
+        calendar.where("train_mode")
+        .join(side_by_side, "account_id", "left")
+        .withColumn("dates", F.explode(day_range(month_start("as_of"), F.last_day("as_of"))))
+        .select("account_id", "as_of", "dates", (ahead > 0).alias("is_forecast"), *parts)
+    )
+
+
+def _reported_days(extract: DataFrame, calendar: DataFrame, kind: ReportKind, labels: Labels) -> DataFrame:
+    """Like `_spliced_days` for the accounts without a history, whose forecast parts are all 0."""
+    paid = F.col("channel_type") == labels.paid_type
+    organic = F.col("channel_type") == labels.organic_type
+    nothing_forecast = {f"forecast_{name}": F.lit(0.0) for name in DAILY_COLUMNS}
+    return (
+        on_valid_days(extract.where(in_category(kind.actuals_category) & (paid | organic)))
+        .groupBy("account_id", "dates")
+        .agg(
+            F.bool_or(paid).alias("has_paid_rows"),
+            sum_where("spending", paid).alias("actual_spend"),
+            sum_where("price", paid).alias("actual_ad_price"),
+            sum_where("price", organic).alias("actual_or_price"),
+        )
+        .join(calendar, "account_id")
+        .where("has_paid_rows AND NOT train_mode")
+        .drop("has_paid_rows", "train_mode")
+        .withColumns({"is_forecast": F.lit(False), **nothing_forecast})
+    )
+
+
 def _accumulate(days: DataFrame) -> DataFrame:
     """Turn each series' actual and forecast parts into its daily value and running total.
 

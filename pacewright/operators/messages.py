@@ -12,7 +12,7 @@ from pacewright.functions.text import fill_in, message_json
 from pacewright.operators import kpis
 from pacewright.operators.gross import with_gross
 
-# The wording of the daily digest, line by line; see `fill_in` for the placeholders.
+# The wording of the daily digest, line by line; see `functions.text` for the placeholders.
 GREETING = "[{run_date}] 早安~打工人"
 PACE_LINE = (
     "截至{as_of:month_day}，时间进度{time_progress:percent1}，"

@@ -55,7 +55,10 @@ def fill_gaps(history: DataFrame) -> DataFrame:
 
 
 def pack(history: DataFrame) -> DataFrame:
-    """One row per series with its gap-free `amounts` in date order; the last is that of `as_of`."""
+    """One row per series with its gap-free `amounts` in date order; the last is that of `as_of`.
+
+    The array holds one number per calendar day, so it does not grow with the account.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("dates", "amount")))
     return fill_gaps(history).groupBy(*SERIES, "as_of").agg(in_order["amount"].alias("amounts"))
 

@@ -28,6 +28,7 @@ from pacewright.session import no_rows
 ACCOUNT_BUCKET = "account_bucket"
 
 _COMMITS = "_commits"
+_WRITE_PREFIX = "write_id="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -105,7 +106,7 @@ class Table:
         self, rows: DataFrame, emptied: Collection[str] = (), batch_id: int | None = None
     ) -> None:
         """Replace every partition that `rows` has a row in, and clear the others of `emptied`."""
-        before, folder = self._commit, f"write_id={uuid.uuid4()}"
+        before, folder = self._commit, f"{_WRITE_PREFIX}{uuid.uuid4()}"
         placed = self._with_bucket(rows)
         if self._rebalance and before.partition_by:
             placed = placed.hint("rebalance", *before.partition_by)
@@ -139,8 +140,10 @@ class Table:
         if not self.exists:
             self.replace_partitions(combine(no_rows(self._spark, changes.schema), changes), (), batch_id)
             return set(self._commit.folders)
+        if batch_id is not None and batch_id < self._commit.last_batch_id:
+            raise ValueError(f"{self.path} is past batch {batch_id}; was its stream's checkpoint lost?")
         touched = self.partitions_of(changes)
-        if touched and (batch_id is None or batch_id > self._commit.last_batch_id):
+        if touched and batch_id != self._commit.last_batch_id:
             self.replace_partitions(combine(self.read(touched), changes), touched, batch_id)
         return touched
 
@@ -172,9 +175,15 @@ class Table:
             self.replace_partitions(derive(source.read(touched)), emptied=touched)
 
     def unused_folders(self) -> list[str]:
-        """Write folders with no current partition, for a retention job to remove between runs."""
-        in_use = {_COMMITS, *self._commit.folders.values()}
-        return [f"{self.path}/{name}" for name in self._folder.children("") if name not in in_use]
+        """The folders of superseded and failed writes, for a retention job to remove between runs."""
+        current, unused = self._commit.folders, []
+        for folder in self._folder.children(""):
+            if folder in current.values():
+                partitions = self._partitions_in(folder)
+                unused += [f"{folder}/{name}" for name in partitions if current.get(name) != folder]
+            elif folder.startswith(_WRITE_PREFIX):
+                unused.append(folder)
+        return [f"{self.path}/{name}" for name in unused]
 
     def _latest_commit(self) -> _Commit | None:
         names = [name for name in self._folder.children(_COMMITS) if name.endswith(".json")]

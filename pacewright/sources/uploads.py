@@ -86,7 +86,7 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
 
 
 def export_rows(files: DataFrame, strict: bool = False) -> DataFrame:
-    """The rows of uploaded exports. Columns that a file lacks are null."""
+    """The rows of uploaded exports. Columns that a file lacks are null, unknown ones dropped."""
     return data_rows(unpack_exports(files), strict).select(
         "account_id", file_role().alias("report_kind"), "file_id", "row_no", *DAILY_EXPORT
     )

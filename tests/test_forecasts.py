@@ -8,6 +8,8 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from pacewright import Settings
 from pacewright.kernels import stl
@@ -228,6 +230,28 @@ def test_exact_patterns_continue(spark, tmp_path):
     assert values(stored, "status", "phi", "log_likelihood") == [("flat", 0, None)] * 2
 
 
+@settings(max_examples=4, deadline=None, phases=[Phase.generate])
+@given(
+    amounts=st.lists(st.integers(-50, 500), min_size=55, max_size=75),
+    as_of=st.dates(date(2023, 12, 1), date(2024, 3, 31)),
+    random=st.randoms(use_true_random=True),
+)
+def test_curve_ignores_row_order_split_days_and_gaps(spark, tmp_path_factory, amounts, as_of, random):
+    amounts = [1, 0, *amounts]
+    tidy = [daily(str(as_of)), *history("or_price", amounts, str(as_of))]
+    halves = history("or_price", [amount / 2 for amount in amounts], str(as_of), account_id=2)
+    untidy = [daily(str(as_of), account_id=2)] + [row for row in halves if float(row["price"])] * 2
+    random.shuffle(untidy)
+    data = write_data(tmp_path_factory.mktemp("curve"), daily_extract=tidy + untidy)
+
+    curves = forecasts.month_curve_forecast(spark, data).toPandas().set_index(["account_id", "dates"])
+    curve, untidy_curve = (curves.loc[account_id].sort_index() for account_id in (1, 2))
+    pd.testing.assert_frame_equal(untidy_curve, curve, check_exact=True)
+    assert len(curve) == month_length(as_of)
+    assert list(curve["pred_price"].iloc[: as_of.day]) == amounts[-as_of.day :]
+    assert (curve["pred_price"].iloc[as_of.day :] >= 0).all()
+
+
 def test_mistyped_year_makes_a_long_series_not_a_failure(spark, tmp_path):
     typo = history("or_price", [5], "1024-03-30")
     extract = [daily("2024-03-30"), *typo, *history("or_price", [9] * 70, "2024-03-30")]

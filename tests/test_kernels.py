@@ -1,9 +1,15 @@
 """The STL and ARMA kernels against their definitions."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from pacewright.kernels import arma, stl
+from pacewright.kernels.series import decompose, fit_and_forecast
+from pacewright.kernels.unpack import unpack
 from tests import brute_force
 
 
@@ -63,3 +69,9 @@ def test_results_do_not_depend_on_the_other_series_in_the_matrix(lag):
     series = simulate(9, 140, lag, 0.2, -0.2)
     for kernel in (lambda rows: arma.fit(rows, lag), lambda rows: stl.decompose(rows, 31, 31, 49, 33)):
         np.testing.assert_array_equal(np.array(kernel(series))[:, 4:5], kernel(series[4:5]))
+
+
+def test_kernels_load_where_the_library_is_not_installed():
+    executor = "import pickle, sys; sys.modules['pacewright'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps([decompose, fit_and_forecast, unpack])
+    subprocess.run([sys.executable, "-c", executor], input=task, check=True)

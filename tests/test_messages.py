@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pacewright import Settings
 from pacewright.functions.numbers import ratio, relative_change
-from pacewright.functions.text import fill_in, percent
+from pacewright.functions.text import fill_in
 from pacewright.plans import reports
 from tests.tables import ORGANIC, daily, history, only_row, plan_line, values, write_data
 
@@ -40,14 +40,15 @@ from tests.tables import ORGANIC, daily, history, only_row, plan_line, values, w
 )
 def test_number_styles(spark, style, value, expected):
     row = spark.range(1).select(F.lit(value).cast("decimal(28,5)").alias("value"))
-    assert row.select(fill_in(f"[{{value:{style}}}]")).first()[0] == f"[{expected}]"
+    assert row.select(fill_in(f"%s[{{value:{style}}}]")).first()[0] == f"%s[{expected}]"
 
 
 def test_percentages_round_the_true_quotient(spark):
     # With these divisors a great many quotients lie exactly on a half.
     cents = spark.range(-3000, 60_000).withColumn("base", F.explode(F.lit([32, 800, 20_000])))
     money = cents.select(*((F.col(name) * Decimal("0.01")).alias(name) for name in cents.columns))
-    printed = money.select("*", percent(ratio("id", "base"), 2), percent(relative_change("id", "base"), 2))
+    ratios = money.withColumns({"share": ratio("id", "base"), "change": relative_change("id", "base")})
+    printed = ratios.select("id", "base", fill_in("{share:percent2}"), fill_in("{change:percent2}"))
 
     def exactly(fraction: Fraction) -> str:
         hundredths = int(abs(fraction) * 10_000 + Fraction(1, 2))

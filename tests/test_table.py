@@ -49,6 +49,8 @@ def test_merge_rewrites_only_touched_partitions(spark, rows, table):
     (untouched,) = set(before.inputFiles()) & set(table.read().inputFiles())
     assert "month=2024-02-01" in untouched
     assert values(before, "amount") == [10, 20, 30, 40]
+    superseded = sorted(folder.split("month=")[1] for folder in table.unused_folders())
+    assert superseded == ["2024-03-01", "__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_upsert_can_empty_a_partition(spark, rows, table):
@@ -64,6 +66,20 @@ def test_replayed_batch_counts_once(spark, rows, table):
     assert amounts(spark, table) == [10, 22, 30, 40]
 
 
+def test_stream_that_starts_over_is_refused(rows, table):
+    table.merge(rows((1, MARCH, 1)), add_up, batch_id=5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.merge(rows((1, MARCH, 1)), add_up, batch_id=0)
+
+
+def test_derived_table_is_divided_like_its_source(spark, rows, tmp_path):
+    source = Table(spark, f"{tmp_path}/source", [ACCOUNT_BUCKET], buckets=3)
+    positive = Table(spark, f"{tmp_path}/positive", buckets=7)
+    for changes in (rows(*[(account, MARCH, account) for account in range(6)]), rows((4, MARCH, -4))):
+        positive.derive_from(source, source.merge(changes, add_up), lambda sums: sums.where("amount > 0"))
+    assert amounts(spark, positive) == [1, 2, 3, 5]
+
+
 def test_failed_write_changes_nothing(spark, rows, table):
     failing = rows((1, FEBRUARY, 1), (1, MARCH, 2)).withColumn(
         "amount", F.when(F.col("amount") == 2, F.raise_error("disk full")).otherwise(F.col("amount"))
