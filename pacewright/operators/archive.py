@@ -1,9 +1,9 @@
-"""The record of saved reports: what precedes the next one, and which were never announced."""
+"""The record of saved reports: what precedes the next, and which were skipped or not announced."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, WEEKLY, ReportKind
+from pacewright.config import DAILY, MONTHLY, WEEKLY, ReportKind
 from pacewright.functions.dates import day_label, month_label, week_label
 
 REPORT = ["account_id", "report_kind", "period_label"]
@@ -62,6 +62,36 @@ def previous_reports(due: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def skipped_periods(archive: DataFrame) -> DataFrame:
+    """The breaks in each account's series of saved reports, with the periods on either side.
+
+    A month counts once its final report is saved. Labels that name no period are ignored.
+    """
+    kind, label = F.col("report_kind"), F.col("period_label")
+
+    def start_of(report: ReportKind, pattern: str, date_format: str) -> Column:
+        return F.when(kind == report.name, F.try_to_date(F.regexp_extract(label, pattern, 1), date_format))
+
+    start = F.coalesce(
+        start_of(DAILY, r"\A([0-9]{8})\z", "yyyyMMdd"),
+        start_of(WEEKLY, r"\A([0-9]{8})-[0-9]{8}\z", "yyyyMMdd"),
+        start_of(MONTHLY, r"\A([0-9]{4}年[0-9]{2})月整月\z", "yyyy'年'MM"),
+    )
+    saved = archive.select("account_id", "report_kind", start.alias("last_saved")).distinct()
+    in_order = Window.partitionBy("account_id", "report_kind").orderBy("last_saved")
+    days_apart = F.datediff("next_saved", "last_saved")
+    periods_apart = (
+        F.when(kind == DAILY.name, days_apart)
+        .when(kind == WEEKLY.name, days_apart / 7)
+        .otherwise(F.months_between("next_saved", "last_saved"))
+    )
+    return (
+        saved.withColumn("next_saved", F.lead("last_saved").over(in_order))
+        .withColumn("periods_skipped", periods_apart.cast("int") - 1)
+        .where(F.col("periods_skipped") > 0)
+    )
+
+
 def unannounced_reports(archive: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The saved reports for which no message was delivered, with the attempts made so far."""
     saved = (

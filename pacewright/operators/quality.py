@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import LABELS, Labels, ReportKind
+from pacewright.config import DAILY, LABELS, REPORT_KINDS, Labels, ReportKind
 from pacewright.functions.dates import days_left
-from pacewright.functions.numbers import as_money, measure_totals, or_zero
+from pacewright.functions.numbers import as_money, measure_totals, or_zero, sum_where
 from pacewright.operators.calendars import report_calendar
-from pacewright.operators.extract import daily_rows, in_category
+from pacewright.operators.extract import daily_rows, in_category, on_valid_days
 from pacewright.operators.targets import LINE_LABELS, is_line, with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
 
+_COMPARED_MEASURES = ["spending", "num_dev", "price"]
+
 
 def readiness(
     extract: DataFrame, plan: DataFrame, accounts: DataFrame, kind: ReportKind, run_date: date
@@ -95,5 +97,28 @@ def misspelt_labels(extract: DataFrame, plan: DataFrame, labels: Labels = LABELS
     )
 
 
+def report_month_days(extract: DataFrame, kind: ReportKind, labels: Labels = LABELS) -> DataFrame:
+    """The paid and organic totals of each day that an extract gives for its report month."""
+    category = "daily" if kind == DAILY else "this_month"
+    is_compared = in_category(category) & F.col("channel_type").isin(labels.paid_type, labels.organic_type)
+    rows = on_valid_days(extract.where(is_compared))
+    return rows.groupBy("account_id", "dates").agg(*measure_totals(*_COMPARED_MEASURES))
+
+
+def conflicts(days: DataFrame) -> DataFrame:
+    """The figures on which an account's extracts disagree; null where one lacks the day.
+
+    `days` holds the `report_month_days` of all extracts, told apart by `report_kind`.
+    """
+    kinds = [kind.name for kind in REPORT_KINDS]
+    values = [as_money(sum_where("value", F.col("report_kind") == kind)).alias(kind) for kind in kinds]
+    return (
+        days.unpivot(["account_id", "dates", "report_kind"], _COMPARED_MEASURES, "measure", "value")
+        .groupBy("account_id", "dates", "measure")
+        .agg(*values)
+        .where(F.greatest(*kinds) != F.least(*kinds))
+    )
+
+
 def _folded(label: Column) -> Column:
     return F.lower(F.regexp_replace(label, r"[\s\p{Z}]", ""))

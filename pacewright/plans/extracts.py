@@ -77,3 +77,13 @@ def misspelt_labels(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Find types, channels and regions that miss their figures over a stray space or capital."""
     inputs = Inputs(spark, data_dir, settings)
     return quality.misspelt_labels(inputs.extract(), inputs.plan(), settings.labels)
+
+
+def conflicting_extracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find days for which the daily, weekly and monthly reports would show different figures."""
+    inputs = Inputs(spark, data_dir, settings)
+
+    def days(kind: ReportKind) -> DataFrame:
+        return quality.report_month_days(inputs.extract(kind), kind, settings.labels)
+
+    return quality.conflicts(for_each_kind(REPORT_KINDS, days))

@@ -106,6 +106,11 @@ def previous_reports(spark: SparkSession, data_dir: str, settings: Settings = DE
     return archive.previous_reports(for_each_kind(REPORT_KINDS, due), inputs.table("report_archive"))
 
 
+def skipped_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the days, weeks and months for which an account's report was never saved."""
+    return archive.skipped_periods(Inputs(spark, data_dir, settings).table("report_archive"))
+
+
 def message_delivery_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read from each of the chat service's answers whether the message was delivered."""
     return messages.delivery_outcomes(Inputs(spark, data_dir, settings).table("message_receipts"))

@@ -1,0 +1,18 @@
+WITH saved AS (
+    SELECT DISTINCT account_id, report_kind,
+           CASE WHEN report_kind = 'daily' AND regexp_full_match(period_label, '[0-9]{8}')
+                  OR report_kind = 'weekly' AND regexp_full_match(period_label, '[0-9]{8}-[0-9]{8}')
+                    THEN try_strptime(left(period_label, 8), '%Y%m%d')
+                WHEN report_kind = 'monthly' AND regexp_full_match(period_label, '[0-9]{4}年[0-9]{2}月整月')
+                    THEN try_strptime(period_label, '%Y年%m月整月') END::DATE AS period_start
+    FROM report_archive
+), neighbours AS (
+    SELECT account_id, report_kind, period_start AS last_saved,
+           lead(period_start) OVER (PARTITION BY account_id, report_kind ORDER BY period_start) AS next_saved
+    FROM saved WHERE period_start IS NOT NULL
+)
+SELECT *, CASE report_kind WHEN 'daily' THEN next_saved - last_saved
+               WHEN 'weekly' THEN (next_saved - last_saved) // 7
+               ELSE date_diff('month', last_saved, next_saved) END::INTEGER - 1 AS periods_skipped
+FROM neighbours
+WHERE periods_skipped > 0

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,11 +17,13 @@ def data(spark, tmp_path) -> str:
     return write_data(tmp_path, daily_extract=[daily("2024-03-20", "paid", spending=12.5)])
 
 
-def test_help_explains_every_job(capsys):
+def test_help_and_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     listed = capsys.readouterr().out
     assert all(f"  {name}\n" in listed for name in JOBS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` |" in readme for name in JOBS)
 
 
 def test_result_is_shown_with_the_given_labels(data, capsys):
