@@ -13,7 +13,7 @@ from pacewright.config import LABELS, Labels
 from pacewright.functions.dates import month_start, parse_day
 from pacewright.functions.numbers import as_money, measure_totals, money_total, or_zero, ratio, total
 from pacewright.operators.extract import dated_daily_rows, on_valid_days
-from pacewright.operators.joins import lookup
+from pacewright.operators.joins import lookup, without_keys
 from pacewright.operators.targets import with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
 
@@ -84,17 +84,20 @@ def live_cells(facts: DataFrame) -> DataFrame:
     return facts.where(~F.col("is_deleted")).withColumn("action", action)
 
 
-def month_kpis(facts: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
-    """Paid spend, revenue, ROI and completion of every month in which an account has cells."""
+def corrected_rows(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Detail rows, with those of each corrected cell replaced by the cell's `newest` version."""
+    key = [_cell_hash(), F.struct(*CELL).alias("cell")]
+    uncorrected = without_keys(rows.select("*", *key), corrections.select(key))
+    return uncorrected.select(rows.columns).unionByName(live_cells(corrections).select(rows.columns))
+
+
+def month_kpis(rows: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
+    """Paid spend, revenue, ROI and completion of every month in which an account has rows."""
     channel_type = F.col("channel_type")
-    months = (
-        live_cells(facts)
-        .groupBy("account_id", "month_start")
-        .agg(
-            F.max("dates").alias("as_of"),
-            money_total("spending", channel_type == labels.paid_type).alias("cumulate_spend"),
-            money_total("price", channel_type.isNotNull()).alias("cumulate_all_price"),
-        )
+    months = rows.groupBy("account_id", "month_start").agg(
+        F.max("dates").alias("as_of"),
+        money_total("spending", channel_type == labels.paid_type).alias("cumulate_spend"),
+        money_total("price", channel_type.isNotNull()).alias("cumulate_all_price"),
     )
     return with_month_targets(months, plan, labels).select(
         *months.columns,
@@ -139,7 +142,7 @@ def restated_days(extract: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _cell_hash() -> Column:
-    """A stand-in for the key that is small enough to be broadcast for a feed of some size.
+    """A stand-in for the key that is quick to sort and small to shuffle.
 
     It only picks out candidates. A collision costs a little work and never changes a result.
     """

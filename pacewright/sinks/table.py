@@ -161,18 +161,23 @@ class Table:
             rows = without_keys(stored, keys.distinct()).unionByName(rows, allowMissingColumns=True)
         self.replace_partitions(rows, touched)
 
+    def divide_like(self, other: "Table") -> None:
+        """If this table is new, give it the partition columns and buckets of `other`."""
+        if not self.exists:
+            self._commit = _Commit(other._commit.partition_by, other._commit.buckets)
+
     def derive_from(
-        self, source: "Table", touched: Collection[str], derive: Callable[[DataFrame], DataFrame]
+        self, sources: Sequence["Table"], touched: Collection[str], derive: Callable[..., DataFrame]
     ) -> None:
-        """Keep this table equal to `derive(source)` by redoing the partitions just `touched` there.
+        """Keep this table equal to `derive(*sources)` by redoing the partitions just `touched`.
 
-        It is divided like the source, so `derive` must not mix rows of different partitions.
+        All the tables are divided alike, so `derive` must not mix rows of different partitions.
         """
         if not self.exists:
-            self._commit = _Commit(source._commit.partition_by, source._commit.buckets)
-            self.replace_all(derive(source.read()))
+            self.divide_like(sources[0])
+            self.replace_all(derive(*(source.read() for source in sources)))
         elif touched:
-            self.replace_partitions(derive(source.read(touched)), emptied=touched)
+            self.replace_partitions(derive(*(source.read(touched) for source in sources)), touched)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, for a retention job to remove between runs."""

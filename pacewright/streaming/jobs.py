@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewright.config import DEFAULTS, Settings
+from pacewright.functions.dates import month_start
 from pacewright.operators import facts
+from pacewright.operators.extract import dated_daily_rows
 from pacewright.plans.corrections import BY_MONTH_AND_ACCOUNT
 from pacewright.plans.inputs import Inputs
 from pacewright.session import cached
@@ -39,18 +41,27 @@ def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every month's spend, revenue, ROI and completion current as corrections stream in."""
+    """Keep every month's spend, revenue, ROI and completion current as corrections stream in.
+
+    The extract's rows are stored once and never rewritten. A batch only changes the far smaller
+    table of corrections, and the KPIs of the partitions that it touches.
+    """
     inputs = Inputs(spark, data_dir, settings)
     job = StreamJob(spark, data_dir, settings, "month_to_date_kpis")
-    cells = job.table("cells", BY_MONTH_AND_ACCOUNT)
+    extracted = job.table("extracted", BY_MONTH_AND_ACCOUNT)
+    corrected = job.table("corrected")
+    corrected.divide_like(extracted)
     kpis = job.table("kpis")
-    if not cells.exists:
-        cells.replace_all(facts.extract_versions(inputs.extract()))
+    if not extracted.exists:
+        detail = dated_daily_rows(inputs.extract()).select(*facts.CELL, "spending", "price")
+        extracted.replace_all(detail.withColumn("month_start", month_start("dates")))
+
+    def month_kpis(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+        return facts.month_kpis(facts.corrected_rows(rows, corrections), inputs.plan(), settings.labels)
 
     def take_in(versions: DataFrame, batch_id: int) -> None:
-        touched = cells.merge(versions, facts.apply_versions, batch_id)
-        month_kpis = partial(facts.month_kpis, plan=inputs.plan(), labels=settings.labels)
-        kpis.derive_from(cells, touched, month_kpis)
+        touched = corrected.merge(versions, facts.apply_versions, batch_id)
+        kpis.derive_from([extracted, corrected], touched, month_kpis)
 
     job.run(facts.update_versions(job.read("daily_updates")), take_in)
     return kpis.read()
@@ -70,7 +81,7 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str, settings: Settings
         with cached(increments.channel_spend(lines)) as new_spend:
             touched = spend.merge(new_spend, increments.add_channel_spend, batch_id)
         raise_alerts = partial(increments.budget_alerts, plan=inputs.plan(), labels=settings.labels)
-        alerts.derive_from(spend, touched, raise_alerts)
+        alerts.derive_from([spend], touched, raise_alerts)
 
     job.run(increments.spend_lines(job.read("daily_extract"), settings.labels), take_in)
     return alerts.read()

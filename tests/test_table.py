@@ -76,7 +76,7 @@ def test_derived_table_is_divided_like_its_source(spark, rows, tmp_path):
     source = Table(spark, f"{tmp_path}/source", [ACCOUNT_BUCKET], buckets=3)
     positive = Table(spark, f"{tmp_path}/positive", buckets=7)
     for changes in (rows(*[(account, MARCH, account) for account in range(6)]), rows((4, MARCH, -4))):
-        positive.derive_from(source, source.merge(changes, add_up), lambda sums: sums.where("amount > 0"))
+        positive.derive_from([source], source.merge(changes, add_up), lambda sums: sums.where("amount > 0"))
     assert amounts(spark, positive) == [1, 2, 3, 5]
 
 
