@@ -1,5 +1,6 @@
 """Lazy transformations from DataFrames to DataFrames, for any number of accounts at once.
 
 One account may hold a large part of all rows. So rows are summed before they are shuffled, windows
-only ever see one row per day, and per-account figures reach the detail through `joins.lookup`.
+see one row per day or only each task's top rows, and joins back to the detail can be split; see
+`joins.lookup`.
 """

@@ -1,14 +1,25 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from pacewright import build_session
+from pacewright.catalog import JOBS
 from tests import messy
 
+# The same examples on every run, however busy the machine is.
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The JVM can only open the plan workbook by its name in a UTF-8 locale.
+    os.environ["LC_ALL"] = "C.UTF-8"
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
@@ -39,3 +50,19 @@ def messy_dir(tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """The sample tables, and then generated ones in which odd rows are the rule."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Apply a function to the `job_name` job of each selected test, as one alone leaves cores idle."""
+    names = {
+        item.callspec.params["job_name"]
+        for item in request.session.items
+        if item.module is request.module and "job_name" in item.fixturenames
+    }
+
+    def run(function) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(function, JOBS[name]) for name in sorted(names)}
+
+    return run

@@ -2,15 +2,19 @@
 
 import pytest
 
-from pacewright.catalog import JOBS
 from pacewright.crosscheck import job_statements
 from tests.tables import assert_same_table, run_sql
 
 STATEMENTS = job_statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, any_dir, name):
-    expected = run_sql(STATEMENTS[name], any_dir)
+@pytest.fixture(scope="module")
+def results(spark, any_dir, side_by_side):
+    return side_by_side(lambda job: job(spark, any_dir).toArrow())
+
+
+@pytest.mark.parametrize("job_name", STATEMENTS)
+def test_job_matches_its_statement(any_dir, results, job_name):
+    expected = run_sql(STATEMENTS[job_name], any_dir)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, any_dir).toArrow(), expected)
+    assert_same_table(results[job_name].result(), expected)

@@ -230,7 +230,7 @@ def test_exact_patterns_continue(spark, tmp_path):
     assert values(stored, "status", "phi", "log_likelihood") == [("flat", 0, None)] * 2
 
 
-@settings(max_examples=4, deadline=None, phases=[Phase.generate])
+@settings(max_examples=4, phases=[Phase.generate])
 @given(
     amounts=st.lists(st.integers(-50, 500), min_size=55, max_size=75),
     as_of=st.dates(date(2023, 12, 1), date(2024, 3, 31)),

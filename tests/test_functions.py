@@ -18,7 +18,7 @@ def evaluate(spark, inputs: list, data_type: str, *expressions) -> list:
     return [row[0] if len(row) == 1 else tuple(row) for row in rows.select(*expressions).collect()]
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10)
 @given(st.lists(st.from_regex(r"[ +-]?\d{3,5}[-/][0-3]?[0-9]-[0-3][0-9T ]?\n?", fullmatch=True), min_size=30))
 @example([*BAD_DAYS, "2024-03-1 ", "2024-03-01 00:00"])
 @example(["2024-02-29", "2023-02-29", "0001-01-01", "9999-12-31"])

@@ -27,14 +27,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_is_distributed_and_copes_with_empty_tables(large, tmp_path, name):
-    result = JOBS[name](large, write_data(tmp_path))
-    plan = plan_of(result)
+@pytest.fixture(scope="module")
+def empty_runs(large, tmp_path_factory, side_by_side):
+    data = write_data(tmp_path_factory.mktemp("empty"))
+
+    def plan_and_rows(job) -> tuple[str, list]:
+        result = job(large, data)
+        return plan_of(result), result.collect()
+
+    return side_by_side(plan_and_rows)
+
+
+@pytest.mark.parametrize("job_name", JOBS)
+def test_job_is_distributed_and_copes_with_empty_tables(empty_runs, job_name):
+    plan, rows = empty_runs[job_name].result()
     assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan)
     # Only partial sums may meet in one partition.
     assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
-    assert result.collect() == []
+    assert rows == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
