@@ -18,7 +18,10 @@ _KINDS = {kind.name: kind for kind in REPORT_KINDS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if not (options.data_dir or options.landing_dir or options.output_dir):
+        parser.error("nothing to read: give --data-dir, --landing-dir or --output-dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pacewright").setLevel(logging.INFO)
 

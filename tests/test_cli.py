@@ -26,6 +26,12 @@ def test_help_and_readme_list_every_job(capsys):
     assert all(f"| `{name}` |" in readme for name in JOBS)
 
 
+def test_job_without_any_folder_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["daily_report"])
+    assert "nothing to read" in capsys.readouterr().err
+
+
 def test_result_is_shown_with_the_given_labels(data, capsys):
     main(["month_to_date_kpis", "--data-dir", data, "--paid-type", "paid"])
     assert "|12.50 " in capsys.readouterr().out
