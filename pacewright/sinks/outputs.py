@@ -1,13 +1,13 @@
 """The folder in which jobs keep their tables, exports and stream checkpoints."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.config import Settings
+from pacewright.session import shared_folder
 from pacewright.sinks.table import Table
 from pacewright.sources.schemas import CSV_DIALECT
 
@@ -20,7 +20,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self._buckets = settings.account_buckets or spark.sparkContext.defaultParallelism
-        self.path = settings.output_dir or _new_shared_folder(spark)
+        self.path = settings.output_dir or f"{shared_folder(spark)}/pacewright-{uuid.uuid4().hex}"
         logger.info("writing to %s", self.path)
 
     def table(self, name: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> Table:
@@ -31,12 +31,3 @@ class Outputs:
         path = f"{self.path}/{name}"
         rows.write.options(**CSV_DIALECT).csv(path)
         return self._spark.read.options(**CSV_DIALECT).csv(path, schema=rows.schema)
-
-
-def _new_shared_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/pacewright-{uuid.uuid4().hex}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="pacewright-")
-    raise ValueError("set spark.checkpoint.dir or an output_dir that all executors can reach")
