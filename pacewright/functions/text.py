@@ -4,14 +4,15 @@ Halves round away from zero. A number is led by a minus or else a space, and nul
 Each style turns the SQL of a value into the SQL of its text.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacewright.functions import ColumnOrName, as_column
-from pacewright.functions.numbers import MONEY_TOTAL
+from pacewright.functions.numbers import MONEY_TOTAL, as_money
 
 
 def fill_in(template: str) -> Column:
@@ -25,6 +26,20 @@ def fill_in(template: str) -> Column:
     return F.format_string(pattern, *texts)
 
 
+def quotient(
+    value: ColumnOrName, numerators: Sequence[ColumnOrName], divisors: Sequence[ColumnOrName]
+) -> Column:
+    """A ratio for the `exact` styles: its `value`, and the amounts or counts whose products it divides."""
+
+    def product(factors: Sequence[ColumnOrName]) -> Column:
+        cents = [(as_money(factor) * 100).cast("decimal(38,0)") for factor in factors]
+        return F.abs(reduce(F.try_multiply, cents))
+
+    return F.struct(
+        as_column(value).alias("value"), product(numerators).alias("above"), product(divisors).alias("below")
+    )
+
+
 def message_json(content: ColumnOrName) -> Column:
     """The request body that a chat webhook expects for a text message to everyone."""
     return F.to_json(
@@ -49,6 +64,23 @@ def _percent(fraction: str, places: int) -> str:
     return f"{_fixed(exact, places)} || '%'"
 
 
+def _exact_size(ratio: str, places: int) -> str:
+    """The digits of a `quotient` as a percentage, rounded in whole numbers so that none is lost.
+
+    Only a product of over 33 digits, which decimals cannot scale, is printed from the double instead.
+    """
+    doubled = f"try_multiply({ratio}.below, 2)"
+    raised = f"try_add(try_multiply({ratio}.above, {200 * 10**places}), {ratio}.below)"
+    exact = f"try_divide({raised} - try_mod({raised}, {doubled}), {doubled}) / {10**places}"
+    sizes = [f"try_cast({size} AS decimal(38, {places}))" for size in (exact, f"abs({ratio}.value) * 100")]
+    return f"string(coalesce({', '.join(sizes)})) || '%'"
+
+
+def _exact_percent(ratio: str, places: int) -> str:
+    sign = f"CASE WHEN {ratio}.value < 0 THEN '-' WHEN {ratio}.value >= 0 THEN ' ' END"
+    return f"{sign} || {_exact_size(ratio, places)}"
+
+
 def _in_units(number: str, places: int, unit: int = 1_000, suffix: str = "k") -> str:
     """Money or a count in multiples of `unit`, however small: 250 is " 0.25k"."""
     multiples = f"cast({number} AS {MONEY_TOTAL}) / {unit}"
@@ -61,9 +93,9 @@ def _abbreviated(money: str, unit: int, suffix: str) -> str:
 
 
 def _direction(change: str) -> str:
-    """A relative change as "up" (上升) or "down" (下降) and its size. No change reads as down."""
-    size = _percent(f"abs({change})", 2)
-    return f"if({change} > 0, '上升', '下降') || {size}"
+    """The `quotient` of a change as "up" (上升) or "down" (下降) and its size. No change reads as down."""
+    word = f"CASE WHEN {change}.value > 0 THEN '上升 ' WHEN {change}.value <= 0 THEN '下降 ' END"
+    return f"{word} || {_exact_size(change, 2)}"
 
 
 STYLES = {
@@ -76,5 +108,7 @@ STYLES = {
     "thousands2": partial(_in_units, places=2),
     "money_k": partial(_abbreviated, unit=1_000, suffix="k"),
     "money_w": partial(_abbreviated, unit=10_000, suffix="W"),
-    "direction": _direction,
+    "exact1": partial(_exact_percent, places=1),
+    "exact2": partial(_exact_percent, places=2),
+    "exact_change": _direction,
 }

@@ -44,7 +44,7 @@ _LATEST_TOTALS = [
     "num_dev_or_core",
     "num_dev_ad_core",
 ]
-_LATEST_SHARES = {"or_share": "num_dev_or", "bu_share": "num_dev_bu", "core_share": "num_dev_core"}
+LATEST_SHARES = {"or_share": "num_dev_or", "bu_share": "num_dev_bu", "core_share": "num_dev_core"}
 _LATEST_CHANGES = ["spend_all_pct", "num_dev_all_pct"]
 
 
@@ -95,10 +95,11 @@ def day_totals(extract: DataFrame, labels: Labels = LABELS) -> DataFrame:
 
 
 def with_day_changes(days: DataFrame, *totals: str) -> DataFrame:
-    """Add `prev_date`, the account's previous day present, and each total's `_pct` change since."""
+    """Add `prev_date`, the account's previous day present, each total's `prev_` value and `_pct` change."""
     in_order = Window.partitionBy("account_id").orderBy(F.asc_nulls_last("dates"))
-    changes = {f"{name}_pct": relative_change(name, F.lag(name).over(in_order)) for name in totals}
-    return days.withColumns({"prev_date": F.lag("dates").over(in_order), **changes})
+    previous = {f"prev_{name}": F.lag(name).over(in_order) for name in totals}
+    changes = {f"{name}_pct": relative_change(name, f"prev_{name}") for name in totals}
+    return days.withColumns({"prev_date": F.lag("dates").over(in_order), **previous}).withColumns(changes)
 
 
 def account_figures(days: DataFrame) -> DataFrame:
@@ -106,14 +107,16 @@ def account_figures(days: DataFrame) -> DataFrame:
 
     An extract is trusted to hold one month, so the sums cover all of its rows, whatever their day.
     """
-    latest = [F.max_by(name, "dates").alias(name) for name in _LATEST_TOTALS + _LATEST_CHANGES]
+    latest = [
+        F.max_by(name, "dates").alias(name) for name in [*_LATEST_TOTALS, *_LATEST_CHANGES, "prev_spend_all"]
+    ]
     cumulated = [money_total(daily).alias(name) for name, daily in _CUMULATED.items()]
     return (
         with_day_changes(days, "spend_all", "num_dev_all")
         .groupBy("account_id")
         .agg(F.max("dates").alias("as_of"), *cumulated, *latest)
         .where(F.col("as_of").isNotNull())
-        .withColumns({name: ratio(part, "num_dev_all") for name, part in _LATEST_SHARES.items()})
+        .withColumns({name: ratio(part, "num_dev_all") for name, part in LATEST_SHARES.items()})
     )
 
 
@@ -137,7 +140,7 @@ def month_to_date(days: DataFrame, plan: DataFrame, labels: Labels = LABELS) ->
 def latest_day(days: DataFrame) -> DataFrame:
     """Each account's as-of day: totals, device mix and the change from the day before it."""
     return account_figures(days).select(
-        "account_id", "as_of", *_LATEST_TOTALS, *_LATEST_SHARES, *_LATEST_CHANGES
+        "account_id", "as_of", *_LATEST_TOTALS, *LATEST_SHARES, *_LATEST_CHANGES
     )
 
 

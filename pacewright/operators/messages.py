@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels, ReportKind
 from pacewright.functions.dates import time_progress
-from pacewright.functions.text import fill_in, message_json
+from pacewright.functions.numbers import ratio
+from pacewright.functions.text import fill_in, message_json, quotient
 from pacewright.operators import kpis
 from pacewright.operators.gross import with_gross
 
@@ -21,27 +22,40 @@ PACE_LINE = (
     "计划花费完成度{plan_spend_complete:percent1};"
 )
 MONTH_LINES = {
-    3: "累计月流水${price:money_w}，完成度{month_amount_complete:percent1};",
-    4: "累计项目ROI{cumulate_all_roi:percent2}，完成度{roi_complete:percent1}；"
-    "累计广告ROI{cumulate_ad_roi:percent2}，完成度{ad_roi_complete:percent1};",
-    5: "累计充值${cumulate_all_price:money_k}，完成度{price_complete:percent1}；"
-    "其中自然充值${cumulate_or_price:money_k}，完成度{or_price_complete:percent1}；"
-    "广告充值${cumulate_ad_price:money_k}，完成度{ad_price_complete:percent1};",
-    6: "累计花费${cumulate_spend:money_k}，完成度{spend_complete:percent1};",
+    3: "累计月流水${price:money_w}，完成度{month_amount_complete:exact1};",
+    4: "累计项目ROI{cumulate_all_roi:exact2}，完成度{roi_complete:exact1}；"
+    "累计广告ROI{cumulate_ad_roi:exact2}，完成度{ad_roi_complete:exact1};",
+    5: "累计充值${cumulate_all_price:money_k}，完成度{price_complete:exact1}；"
+    "其中自然充值${cumulate_or_price:money_k}，完成度{or_price_complete:exact1}；"
+    "广告充值${cumulate_ad_price:money_k}，完成度{ad_price_complete:exact1};",
+    6: "累计花费${cumulate_spend:money_k}，完成度{spend_complete:exact1};",
 }
 DAY_LINES = {
     7: "昨日充值${price_all:fixed1}，其中自然充值${price_or:fixed1}，广告充值${price_ad:fixed1};",
-    8: "昨日花费${spend_all:thousands2}，环比{spend_all_pct:direction};",
+    8: "昨日花费${spend_all:thousands2}，环比{spend_all_pct:exact_change};",
     9: "昨日量级{num_dev_all:thousands1}，"
-    "自然量级{num_dev_or:thousands1}，自然占比{or_share:percent2}；"
-    "商务量级{num_dev_bu:thousands2}，商务占比{bu_share:percent2};",
+    "自然量级{num_dev_or:thousands1}，自然占比{or_share:exact2}；"
+    "商务量级{num_dev_bu:thousands2}，商务占比{bu_share:exact2};",
     10: "昨日{core_region}量级{num_dev_core:thousands1}，"
-    "{core_region}量级占比{core_share:percent2}，"
+    "{core_region}量级占比{core_share:exact2}，"
     "其中，自然{core_region}量级{num_dev_or_core:thousands1}，"
     "广告{core_region}量级{num_dev_ad_core:thousands1}.",
 }
 LOCATION_LINE = "详情见 {report_folder}/日报"
 
+# The amounts above and below the line of each month-to-date ratio, from which it is rounded exactly.
+_MONTH_RATIOS = {
+    "month_amount_complete": (["price"], ["amount_target"]),
+    "cumulate_all_roi": (["cumulate_all_price"], ["cumulate_spend"]),
+    "cumulate_ad_roi": (["cumulate_ad_price"], ["cumulate_spend"]),
+    "roi_complete": (["cumulate_all_price", "month_spend_target"], ["cumulate_spend", "month_price_target"]),
+    "ad_roi_complete": (["cumulate_ad_price", "month_spend_target"], ["cumulate_spend", "ad_price_target"]),
+    "price_complete": (["cumulate_all_price"], ["month_price_target"]),
+    "or_price_complete": (["cumulate_or_price"], ["or_price_target"]),
+    "ad_price_complete": (["cumulate_ad_price"], ["ad_price_target"]),
+    "spend_complete": (["cumulate_spend"], ["month_spend_target"]),
+}
+
 # The wording of the notice that a weekly or monthly report has been updated.
 NOTICE = "[{run_date}] 【{account_name}】市场{title}已更新至：{report_folder}/{title}/{period_label}"
 
@@ -124,11 +138,15 @@ def delivery_outcomes(receipts: DataFrame) -> DataFrame:
 
 def _day_figures(extract: DataFrame, labels: Labels) -> DataFrame:
     figures = kpis.account_figures(kpis.day_totals(extract, labels))
-    return figures.withColumn("core_region", F.lit(labels.core_region))
+    exact = {name: quotient(name, [part], ["num_dev_all"]) for name, part in kpis.LATEST_SHARES.items()}
+    change = F.col("spend_all") - F.col("prev_spend_all")
+    exact["spend_all_pct"] = quotient(ratio(change, "prev_spend_all"), [change], ["prev_spend_all"])
+    return figures.withColumns({"core_region": F.lit(labels.core_region), **exact})
 
 
 def _month_figures(extract: DataFrame, plan: DataFrame, labels: Labels) -> DataFrame:
-    return with_gross(kpis.with_completion(_day_figures(extract, labels), plan, labels), extract)
+    figures = with_gross(kpis.with_completion(_day_figures(extract, labels), plan, labels), extract)
+    return figures.withColumns({name: quotient(name, *factors) for name, factors in _MONTH_RATIOS.items()})
 
 
 def _one_row_per_line(figures: DataFrame, lines: Mapping[int, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pacewright import Settings
 from pacewright.functions.numbers import ratio, relative_change
-from pacewright.functions.text import fill_in
+from pacewright.functions.text import fill_in, quotient
 from pacewright.plans import reports
 from tests.tables import ORGANIC, daily, history, only_row, plan_line, values, write_data
 
@@ -32,10 +32,7 @@ from tests.tables import ORGANIC, daily, history, only_row, plan_line, values, w
         ("thousands2", "0", " 0.00k"),
         ("percent2", "0.00125", " 0.13%"),
         ("percent1", "-0.0001", "-0.0%"),
-        ("direction", "0.5", "上升 50.00%"),
-        ("direction", "0", "下降 0.00%"),
-        ("direction", "-0.125", "下降 12.50%"),
-        *((style, None, "n/a") for style in ("money_w", "thousands1", "percent1", "direction")),
+        *((style, None, "n/a") for style in ("money_w", "thousands1", "percent1")),
     ],
 )
 def test_number_styles(spark, style, value, expected):
@@ -43,20 +40,53 @@ def test_number_styles(spark, style, value, expected):
     assert row.select(fill_in(f"%s[{{value:{style}}}]")).first()[0] == f"%s[{expected}]"
 
 
+@pytest.mark.parametrize(
+    ("style", "above", "below", "expected"),
+    [
+        ("exact_change", "1", "2", "上升 50.00%"),
+        ("exact_change", "0", "2", "下降 0.00%"),
+        ("exact_change", "1", "-8", "下降 12.50%"),
+        ("exact_change", None, "2", "n/a"),
+        ("exact1", "1", "0", "n/a"),
+        ("exact1", "-0.01", "100", "-0.0%"),
+        ("exact2", "-0.01", "-8", " 0.13%"),
+        ("exact2", "1234567890.12", "0.07", " 1763668414457.14%"),
+        ("exact2", "9999999999999999.99", "0.07", " 14285714285714285700.00%"),
+        ("exact1", "499999999999.99", "1000000000000000", " 0.0%"),
+    ],
+)
+def test_exact_styles(spark, style, above, below, expected):
+    amounts = [F.lit(amount).cast("decimal(28,2)") for amount in (above, below)]
+    row = spark.range(1).select(quotient(ratio(*amounts), amounts[:1], amounts[1:]).alias("share"))
+    assert row.select(fill_in(f"{{share:{style}}}")).first()[0] == expected
+
+
+def test_huge_ratios_keep_all_their_digits_in_the_digest(spark, tmp_path):
+    extract = [daily("2024-03-20", spending=0.07, price=1234567890.12)]
+    data = write_data(
+        tmp_path, daily_extract=extract, plan_rows=[plan_line("Alpha", month_spend=1000, month_price=3)]
+    )
+    line = only_row(reports.digest_month_lines(spark, data).where("line_no = 4"))["line_text"]
+    assert line.startswith("累计项目ROI 1763668414457.14%，完成度 587889471485714.3%；")
+
+
 def test_percentages_round_the_true_quotient(spark):
     # With these divisors a great many quotients lie exactly on a half.
     cents = spark.range(-3000, 60_000).withColumn("base", F.explode(F.lit([32, 800, 20_000])))
     money = cents.select(*((F.col(name) * Decimal("0.01")).alias(name) for name in cents.columns))
     ratios = money.withColumns({"share": ratio("id", "base"), "change": relative_change("id", "base")})
-    printed = ratios.select("id", "base", fill_in("{share:percent2}"), fill_in("{change:percent2}"))
+    templates = ["{share:percent2}", "{change:percent2}", "{exact:exact2}"]
+    printed = ratios.withColumn("exact", quotient("share", ["id"], ["base"])).select(
+        "id", "base", *map(fill_in, templates)
+    )
 
     def exactly(fraction: Fraction) -> str:
         hundredths = int(abs(fraction) * 10_000 + Fraction(1, 2))
         return f"{'-' if fraction < 0 else ' '}{hundredths // 100}.{hundredths % 100:02}%"
 
-    for amount, base, share, change in printed.collect():
-        quotient = Fraction(amount) / Fraction(base)
-        assert (share, change) == (exactly(quotient), exactly(quotient - 1))
+    for amount, base, *texts in printed.collect():
+        share = Fraction(amount) / Fraction(base)
+        assert texts == [exactly(share), exactly(share - 1), exactly(share)]
 
 
 def test_digest_in_full(spark, tmp_path):
