@@ -32,10 +32,11 @@ def decompose(names: pa.Array, amounts: pa.Array, models: Models) -> pa.Array:
     return pa.array(results, COMPONENTS)
 
 
-def fit_and_forecast(names: pa.Array, amounts: pa.Array, models: Models) -> pa.Array:
-    """Each series' parameters and its forecast of the next season; null if it is too short."""
-    results = [None] * len(names)
+def fit_and_forecast(names: pa.Array, amounts: pa.Array, days: pa.Array, models: Models) -> pa.Array:
+    """Each series' parameters and its forecast of the next `days`; null if it is too short."""
+    results, horizons = [None] * len(names), days.fill_null(0).to_numpy()
     for rows, series, model in _matrices(names, amounts, models):
+        ahead = np.arange(horizons[rows].max())
         seasonal, _ = _stl(series, model)
         adjusted = series - seasonal
         if model.arma_lag is None:
@@ -43,10 +44,11 @@ def fit_and_forecast(names: pa.Array, amounts: pa.Array, models: Models) -> pa.A
         else:
             fit = arma.fit(adjusted, model.arma_lag)
             fields = fit._asdict()
-            level = arma.forecast(adjusted, model.arma_lag, fit, model.period)
-        fields["forecast"] = level + seasonal[:, -model.period :]
+            level = arma.forecast(adjusted, model.arma_lag, fit, len(ahead))
+        forecasts = level + seasonal[:, ahead % model.period - model.period]
         for position, row in enumerate(rows):
             results[row] = {name: values[position] for name, values in fields.items()}
+            results[row]["forecast"] = forecasts[position, : horizons[row]]
     return pa.array(results, FITTED)
 
 

@@ -39,7 +39,8 @@ def actual_curve(
     """The curve of each account that sent no history, which is how a finished month arrives.
 
     It has the days with paid rows. A figure that was not reported stays null, and so does a
-    day's total revenue unless both its parts are known.
+    day's total revenue unless both its parts are known. Like the month-to-date sums, it trusts an
+    extract to hold one month: a row dated in another is listed on its day and counts in the totals.
     """
     return _accumulate(_reported_days(extract, calendar, kind, labels))
 

@@ -28,7 +28,7 @@ def decompose(packed: DataFrame, models: Models = MODELS) -> DataFrame:
     `spread` is the root mean square of all the series' remainders.
     """
     first_day = F.date_sub("as_of", F.size("amounts") - 1)
-    components = _run_kernel(kernel.decompose, kernel.COMPONENTS, F.col("amounts"), models)
+    components = _run_kernel(kernel.decompose, kernel.COMPONENTS, models, F.col("amounts"))
     arrays = packed.where(_is_long_enough(models)).select(
         *SERIES,
         day_range(first_day, "as_of").alias("dates"),
@@ -64,7 +64,7 @@ def fitted_models(packed: DataFrame, models: Models = MODELS) -> DataFrame:
     log_likelihood = finite("fit.log_likelihood")
     return (
         packed.where(lag.isNotNull() & _is_long_enough(models))
-        .withColumn("fit", _fit(F.col("amounts"), models))
+        .withColumn("fit", _fit(F.col("amounts"), F.lit(0), models))
         .select(
             *SERIES,
             F.size("amounts").alias("history_days"),
@@ -83,15 +83,15 @@ def with_forecast(packed: DataFrame, models: Models = MODELS, days: Column | Non
     """Add the `forecast` of the next `days`, by default through month end, and its `method`.
 
     A series that is too short for its model, or whose fit is unusable, repeats its last value
-    and so holds up no other. Forecasts are never negative and reach at most one season ahead.
+    and so holds up no other. Forecasts are never negative.
     """
     days = days_left("as_of") if days is None else days
     modelled = F.col("fit.forecast")
     is_usable = F.forall(modelled, lambda value: finite(value).isNotNull())
     repeated = F.array_repeat(F.element_at("amounts", -1).cast("double"), days)
-    values = F.when(is_usable, F.slice(modelled, 1, days)).otherwise(repeated)
+    values = F.when(is_usable, modelled).otherwise(repeated)
     smallest = _model_field(models, "smallest_forecast")
-    return packed.withColumn("fit", _fit(F.when(days > 0, F.col("amounts")), models)).select(
+    return packed.withColumn("fit", _fit(F.when(days > 0, F.col("amounts")), days, models)).select(
         *packed.columns,
         F.when(is_usable, "model").otherwise("last_value").alias("method"),
         F.transform(values, lambda value: zero_below(value, smallest)).alias("forecast"),
@@ -158,17 +158,17 @@ def _is_long_enough(models: Models) -> Column:
     return F.size("amounts") >= _model_field(models, "min_history_days")
 
 
-def _fit(amounts: Column, models: Models) -> Column:
-    return _run_kernel(kernel.fit_and_forecast, kernel.FITTED, amounts, models)
+def _fit(amounts: Column, days: Column, models: Models) -> Column:
+    return _run_kernel(kernel.fit_and_forecast, kernel.FITTED, models, amounts, days)
 
 
-def _run_kernel(function, result_type: pa.DataType, amounts: Column, models: Models) -> Column:
+def _run_kernel(function, result_type: pa.DataType, models: Models, amounts: Column, *more: Column) -> Column:
     plain_models = {name: SimpleNamespace(**asdict(model)) for name, model in models.items()}
 
-    def seasonal_model(names: pa.Array, values: pa.Array) -> pa.Array:
-        return function(names, values, plain_models)
+    def seasonal_model(*columns: pa.Array) -> pa.Array:
+        return function(*columns, plain_models)
 
     # The result is repeatable. Declaring otherwise keeps the optimizer from copying the call into
     # a filter, which would fit every series twice.
     model = F.arrow_udf(seasonal_model, from_arrow_type(result_type)).asNondeterministic()
-    return model("series", amounts.cast("array<double>"))
+    return model("series", amounts.cast("array<double>"), *more)

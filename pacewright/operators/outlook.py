@@ -2,63 +2,59 @@
 
 The models' own residuals flatter them, because a 31-day pattern fitted to a few months absorbs
 much of the noise. So their error is measured instead: each account's forecast is replayed from
-earlier days, over as many days as its month has left, and compared with what then happened.
+earlier days, over as many days as its month has left, and compared with what then happened. A new
+error, divided by the root mean square of n earlier ones, follows Student's t with n degrees of freedom.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
+from pacewright.functions import student
 from pacewright.functions.dates import days_left
-from pacewright.functions.numbers import array_money_total, array_total, money_total
+from pacewright.functions.numbers import array_money_total, array_total, as_money, money_total, or_zero
 from pacewright.operators.forecast import hold_out, with_forecast
 from pacewright.operators.targets import with_month_targets
 
-# A new error, divided by the root mean square of four earlier ones, follows Student's t with four
-# degrees of freedom. 80% of that distribution lies within this distance of 0.
-_REPLAYS = 4
-_CENTRAL_80 = 1.5332062740589432
 
+def revenue_range(packed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per train-mode account: projected month-end revenue and an 80% range around it.
 
-def revenue_range(packed: DataFrame) -> DataFrame:
-    """Per account with a revenue series: projected month-end revenue and an 80% range around it.
+    `error_method` tells where the `typical_error` comes from, and `error_count` from how many errors:
 
-    The range is null if the history is too short to replay the forecast even once.
+    - `replays`: every replay that the history allows.
+    - `daily_changes`: the history is too short for one, so it is taken to go on as a random walk with
+      steps like its own, the first of which is from 0.
+    - `no_revenue`: there is no paid or organic history, so nothing is expected.
+    - `month_ended`: no day is left.
     """
-    replay, horizon = F.col("replay"), F.col("days_left")
-    # Replay 0 is the real forecast. The others are a week apart, or more if they would mostly overlap.
-    spacing = F.greatest(F.lit(7), (horizon / 2).cast("int"))
-    days_back = F.when(replay == 0, 0).otherwise(horizon + (replay - 1) * spacing)
-    replays = (
-        packed.where(F.col("series").isin("ad_price", "or_price"))
-        .withColumns({"latest_day": F.col("as_of"), "days_left": days_left("as_of")})
-        .withColumn("replay", F.explode(F.sequence(F.lit(0), F.lit(_REPLAYS))))
+    horizon, replays = days_left("as_of"), or_zero("replays")
+    method = (
+        F.when(horizon == 0, "month_ended")
+        .when(F.col("history_days").isNull(), "no_revenue")
+        .when(replays > 0, "replays")
+        .otherwise("daily_changes")
     )
-    this_month = F.slice(F.reverse("amounts"), 1, F.dayofmonth("as_of"))
-    # Ad and organic errors are added up before they are squared, as they tend to move together.
-    errors = (
-        with_forecast(hold_out(replays, F.date_sub("as_of", days_back), horizon), days=horizon)
-        .groupBy("account_id", "latest_day", "days_left", "replay")
-        .agg(
-            money_total(array_money_total(this_month), replay == 0).alias("earned"),
-            F.sum(array_total("forecast")).alias("expected"),
-            F.sum(array_total("actual") - array_total("forecast")).alias("error"),
-        )
-    )
-    typical_error = F.sqrt(F.avg(F.when(replay > 0, F.col("error") ** 2)))
-    ranges = errors.groupBy("account_id", F.col("latest_day").alias("as_of"), "days_left").agg(
-        money_total("earned").alias("actual_price"),
-        (F.sum("earned") + F.min_by("expected", "replay")).alias("projected_price"),
-        F.when(horizon == 0, 0.0).otherwise(typical_error).alias("typical_error"),
-    )
-    margin = _CENTRAL_80 * F.col("typical_error")
-    low = F.col("projected_price") - margin
-    return ranges.withColumns(
-        {
-            "price_low": F.when(low < F.col("actual_price"), F.col("actual_price")).otherwise(low),
-            "price_high": F.col("projected_price") + margin,
-        }
+    # A step of a random walk counts once for every day from its own to the last.
+    walk_error = F.sqrt(F.col("step_variance") * horizon * (horizon + 1) * (2 * horizon + 1) / 6)
+    error = F.when(method == "replays", F.col("replay_error")).when(method == "daily_changes", walk_error)
+    count = F.when(method == "replays", replays).when(method == "daily_changes", F.col("history_days"))
+    ranges = calendar.where("train_mode").join(_measured_errors(packed), "account_id", "left").select(
+        "account_id",
+        "as_of",
+        horizon.alias("days_left"),
+        as_money(or_zero("earned")).alias("actual_price"),
+        or_zero(F.col("earned") + F.col("expected")).alias("projected_price"),
+        or_zero(error).alias("typical_error"),
+        method.alias("error_method"),
+        or_zero(count).cast("int").alias("error_count"),
     )
+    margin = student.central_bound(0.8, F.greatest("error_count", F.lit(1))) * F.col("typical_error")
+    bounds = {
+        "price_low": F.greatest(F.col("projected_price") - F.col("margin"), "actual_price"),
+        "price_high": F.col("projected_price") + F.col("margin"),
+    }
+    return ranges.withColumn("margin", margin).withColumns(bounds).drop("margin")
 
 
 def with_hit_probability(ranges: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
@@ -68,13 +64,56 @@ def with_hit_probability(ranges: DataFrame, plan: DataFrame, labels: Labels = LA
     probability = (
         F.when(F.col("actual_price") >= target, 1.0)
         .when(error == 0, (headroom >= 0).cast("double"))
-        .otherwise(_student_t4_cdf(F.try_divide(headroom, error)))
+        .otherwise(student.cdf(F.try_divide(headroom, error), F.greatest("error_count", F.lit(1))))
     )
     return with_month_targets(ranges, plan, labels).select(
         *ranges.columns, target.alias("price_target"), probability.alias("hit_probability")
     )
 
 
-def _student_t4_cdf(t: Column) -> Column:
-    sine = t / F.hypot(t, 2.0)
-    return 0.5 + sine * (3 - sine * sine) / 4
+def _measured_errors(packed: DataFrame) -> DataFrame:
+    """Per account with a revenue series: what it has earned, what is forecast, and both kinds of error."""
+    replay, horizon, length = F.col("replay"), F.col("days_left"), F.size("amounts")
+    # Replay 0 is the real forecast. The others are a week apart, or more if they would mostly overlap.
+    spacing = F.greatest(F.lit(7), (horizon / 2).cast("int"))
+    possible = F.when((horizon > 0) & (length > horizon), F.ceil((length - horizon) / spacing)).otherwise(0)
+
+    def days_back(number: Column) -> Column:
+        return F.when(number == 0, 0).otherwise(horizon + (number - 1) * spacing)
+
+    def has_revenue(number: Column) -> Column:
+        days = F.slice("amounts", length - days_back(number), horizon + 1)
+        return F.exists(days, lambda amount: amount != 0)
+
+    # Earlier stretches without revenue, such as a mistyped year leaves, say nothing about the error.
+    numbers = F.filter(F.sequence(F.lit(0), possible.cast("int")), lambda n: (n <= 1) | has_revenue(n))
+    replays = (
+        packed.where(F.col("series").isin("ad_price", "or_price"))
+        .withColumn("days_left", days_left("as_of"))
+        .withColumn("replay", F.explode(numbers))
+    )
+    this_month = F.slice(F.reverse("amounts"), 1, F.dayofmonth("as_of"))
+    amounts = F.col("amounts").cast("array<double>")
+    steps = F.zip_with(
+        amounts, F.array_prepend(amounts, 0.0), lambda now, before: or_zero((now - before) ** 2)
+    )
+    # Ad and organic errors are added up before they are squared, as they tend to move together.
+    errors = (
+        with_forecast(hold_out(replays, F.date_sub("as_of", days_back(replay)), horizon), days=horizon)
+        .groupBy("account_id", "replay")
+        .agg(
+            money_total(array_money_total(this_month), replay == 0).alias("earned"),
+            F.sum(F.when(replay == 0, array_total(steps) / length)).alias("step_variance"),
+            F.max(length).alias("history_days"),
+            F.sum(array_total("forecast")).alias("expected"),
+            F.sum(array_total("actual") - array_total("forecast")).alias("error"),
+        )
+    )
+    return errors.groupBy("account_id").agg(
+        money_total("earned").alias("earned"),
+        F.min_by("expected", "replay").alias("expected"),
+        F.max("step_variance").alias("step_variance"),
+        F.max("history_days").alias("history_days"),
+        F.count_if(replay > 0).alias("replays"),
+        F.sqrt(F.avg(F.when(replay > 0, F.col("error") ** 2))).alias("replay_error"),
+    )

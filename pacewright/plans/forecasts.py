@@ -105,7 +105,7 @@ def target_reach_dates(spark: SparkSession, data_dir: str, settings: Settings =
 def target_hit_probability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each account an 80% range for month-end revenue and the chance of reaching its plan."""
     inputs = Inputs(spark, data_dir, settings)
-    ranges = outlook.revenue_range(inputs.packed_series())
+    ranges = outlook.revenue_range(inputs.packed_series(), inputs.calendar())
     return outlook.with_hit_probability(ranges, inputs.plan(), settings.labels)
 
 

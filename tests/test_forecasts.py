@@ -269,6 +269,26 @@ def test_unusable_fit_falls_back_without_stopping_others(spark):
     assert values(result, "method", "forecast") == [("last_value", 4), ("model", pytest.approx(6))]
 
 
+def test_forecast_reaches_as_far_as_it_is_asked_to(spark):
+    amounts = (100 + np.tile(PATTERN, 3)).tolist()
+    packed = spark.createDataFrame(
+        [(name, amounts) for name in FORECAST_JOBS], "series string, amounts array<double>"
+    )
+    for method, days in values(forecast.with_forecast(packed, days=F.lit(70)), "method", "forecast"):
+        assert (method, days) == ("model", pytest.approx(amounts[:70]))
+
+
+def test_finished_month_counts_a_row_of_another_month_as_the_kpis_do(spark, tmp_path):
+    spend = [
+        daily(day, category="spending", spending=amount)
+        for day, amount in [("2024-02-29", 1000), ("2024-03-31", 1)]
+    ]
+    curve = forecasts.month_curve_actual(
+        spark, write_data(tmp_path, daily_extract=[daily("2024-03-31"), *spend])
+    )
+    assert values(curve, "dates", "cum_spend") == [(date(2024, 2, 29), 1000), (date(2024, 3, 31), 1001)]
+
+
 def test_partitioning_does_not_change_a_forecast(spark, sample_dir):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "11")
