@@ -22,6 +22,8 @@ GRAINS = {
     "total": [],
 }
 
+_ACCOUNT_PARTS = 256
+
 
 def totals_by(extract: DataFrame, *dimensions: str) -> DataFrame:
     """Each account's measures and ROI per group. A row that lacks a dimension is left out."""
@@ -72,9 +74,15 @@ def spend_movers(extract: DataFrame, top: int = 5) -> DataFrame:
         .where(F.col("prev_date").isNotNull())
         .withColumn("dates", F.explode(F.array("as_of", "prev_date")))
     )
+    # An account's last two days are among the last two of any part of its rows. Spark applies this
+    # limit inside every task before it shuffles, and the parts keep a large account spread out.
+    part = F.pmod(F.hash("channel_name", "region", "campaign"), F.lit(_ACCOUNT_PARTS))
+    recency = F.dense_rank().over(Window.partitionBy("account_id", part).orderBy(F.desc("dates")))
     is_latest = F.col("dates") == F.col("as_of")
     changes = (
-        rows.join(last_two_days, ["account_id", "dates"])
+        rows.withColumn("recency", recency)
+        .where(F.col("recency") <= 2)
+        .join(last_two_days, ["account_id", "dates"])
         .groupBy("account_id", "channel_name", "region", "campaign", "as_of", "prev_date")
         .agg(
             money_total("spending", is_latest).alias("spending"),
