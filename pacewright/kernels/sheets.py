@@ -1,9 +1,8 @@
-"""Get the cell texts out of a CSV file or an xlsx workbook. Spark gives them their types.
+"""Get the cell texts out of an xlsx workbook. Spark gives them their types.
 
-Both readers yield numbered rows, the header being row 0. Neither builds the whole sheet in memory.
+Rows are numbered, the header being row 0. No sheet is built in memory as a whole.
 """
 
-import csv
 import io
 import posixpath
 import re
@@ -22,27 +21,6 @@ class Text(str):
     """A workbook cell that is stored as text, so it is no number even if it looks like one."""
 
 
-def csv_rows(content: bytes) -> Rows:
-    """The records of a UTF-8 CSV file, without its empty lines."""
-    csv.field_size_limit(2**31 - 1)
-    ended = False
-
-    def lines() -> Iterator[str]:
-        nonlocal ended
-        yield from io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-        ended = True
-
-    header_width = None
-    for row_no, record in enumerate(filter(None, csv.reader(lines()))):
-        # The reader only asks for a line beyond the last while it is inside a quoted field.
-        if ended:
-            raise ValueError(f"record {row_no} has an unclosed quote")
-        header_width = header_width or len(record)
-        if len(record) > header_width:
-            raise ValueError(f"record {row_no} is longer than the header")
-        yield row_no, record
-
-
 def workbook_sheets(content: bytes, names: Collection[str] | None) -> Iterator[tuple[str, Rows]]:
     """The sheets with the given names, or the first sheet in tab order if there are none."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:

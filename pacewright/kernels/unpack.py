@@ -1,80 +1,129 @@
-"""Turn Arrow batches of whole files into Arrow batches of their rows."""
+"""Check whole files and cut them into pieces of CSV text, which Spark then spreads out and parses.
 
-from collections.abc import Collection, Iterator
-from itertools import islice, zip_longest
+A file is read to its end before its first piece is given out, so a broken one yields no rows. Until
+then only the offsets of a CSV file's pieces are held, or a workbook's pieces in compressed form.
+"""
+
+import codecs
+import csv
+import io
+import re
+import zlib
+from collections.abc import Callable, Collection, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pacewright.kernels import sheets
 
-# Input columns that say what to read. All others are copied to each of the file's rows.
-INSTRUCTIONS = ["content", "is_workbook", "sheet_names"]
-
-_ROWS_PER_BATCH = 10_000
+# A CSV field as spreadsheets read it, in a syntax that Python and Java share. A quote is only
+# special at the start of a field, and inside such a field two quotes stand for one.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 
+PIECE = pa.schema(
+    {
+        "problem": pa.string(),
+        "sheet_name": pa.string(),
+        "header": pa.list_(pa.string()),
+        "row_numbers": pa.list_(pa.int64()),
+        "records": pa.string(),
+    }
+)
+RECORDS_PER_PIECE = 5_000
 
-def row_schema(columns: Collection[str]) -> pa.Schema:
-    position = {"problem": pa.string(), "sheet_name": pa.string(), "row_no": pa.int64()}
-    return pa.schema(position | dict.fromkeys(columns, pa.string()))
+_RECORD_END = r"(?:[\r\n]++|\Z)"
 
+# Gives the pieces of a file from its content and the names of the sheets to read.
+Reader = Callable[[bytes, list[str] | None], Iterator[dict]]
 
-def unpack(
-    batches: Iterator[pa.RecordBatch], headers: dict[str, str], numeric: Collection[str]
-) -> Iterator[pa.RecordBatch]:
-    """Every file's rows, followed by one closing row without a `row_no`.
 
-    A file that cannot be read to its end gives only the closing row, with the `problem`.
+def cut_files(batches: Iterator[pa.RecordBatch], workbooks: bool, read: Reader) -> Iterator[pa.RecordBatch]:
+    """Replace either each workbook or each CSV file by its pieces, and pass all other rows on.
 
-    Args:
-        batches: The files.
-        headers: The columns to return, each with the header that it is found under.
-        numeric: The columns in which a workbook's text cells do not count.
+    Every file ends in a row without records, which names its `problem` if it has one.
     """
-    schema = row_schema(headers)
     for files in batches:
-        copied = files.drop_columns(INSTRUCTIONS)
-        for index in range(files.num_rows):
-            instructions = (files[name][index].as_py() for name in INSTRUCTIONS)
+        is_chosen = pc.equal(files["is_workbook"], workbooks)
+        yield files.filter(pc.invert(is_chosen))
+        for index in pc.indices_nonzero(is_chosen).to_pylist():
+            (file,) = files.slice(index, 1).to_pylist()
+            content, problem = file.pop("content"), None
             try:
-                problem, parts = None, list(_read(*instructions, headers, numeric))
+                if not content:
+                    raise ValueError("the file has no content")
+                pieces = read(content, file["sheet_names"])
             except MemoryError:
                 raise
             except Exception as error:
                 # Damaged bytes surface as zip, XML, decoding or lookup errors alike.
-                problem, parts = f"{type(error).__name__}: {error}", []
-            parts.append(pa.RecordBatch.from_pylist([{"problem": problem}], schema))
-            for part in parts:
-                file_columns = copied.take(np.full(part.num_rows, index)).columns
-                yield pa.record_batch(file_columns + part.columns, copied.column_names + schema.names)
-
-
-def _read(
-    content: bytes | None,
-    is_workbook: bool,
-    sheet_names: list[str] | None,
-    headers: dict[str, str],
-    numeric: Collection[str],
-) -> Iterator[pa.RecordBatch]:
-    if not content:
-        raise ValueError("the file has no content")
-    if is_workbook:
-        found = sheets.workbook_sheets(content, sheet_names)
-    else:
-        found = [(None, sheets.csv_rows(content))]
-
-    for sheet_name, rows in found:
-        found_headers = []
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            row_numbers, cells = zip(*chunk)
-            if row_numbers[0] == 0:
-                found_headers = cells[0]
-            # If a header occurs twice, the leftmost counts.
-            by_header = dict(reversed(list(zip(found_headers, zip_longest(*cells)))))
-            nothing = [None] * len(chunk)
-            columns = [nothing, [sheet_name] * len(chunk), row_numbers]
-            for name, header in headers.items():
-                ignored = sheets.Text if name in numeric else None
-                values = by_header.get(header, nothing)
-                columns.append([value if value and type(value) is not ignored else None for value in values])
-            yield pa.record_batch(columns, schema=row_schema(headers))
+                problem, pieces = f"{type(error).__name__}: {error}", []
+            for piece in chain(pieces, [{"problem": problem}]):
+                yield pa.RecordBatch.from_pylist([file | piece], files.schema)
+
+
+def csv_pieces(content: bytes, _: list[str] | None = None) -> Iterator[dict]:
+    """Cut a UTF-8 CSV file between records. Empty lines are no records."""
+    any_record = re.compile(rf"[\r\n]*+({FIELD}(?:,{FIELD})*+){_RECORD_END}".encode())
+    first = any_record.match(content, len(codecs.BOM_UTF8) * content.startswith(codecs.BOM_UTF8))
+    if not first:
+        raise ValueError("the header has an unclosed quote")
+    csv.field_size_limit(2**31 - 1)
+    header = next(csv.reader([first[1].decode()]))
+    record = rf"(?!\Z){FIELD}(?:,{FIELD}){{0,{max(len(header) - 1, 0)}}}+{_RECORD_END}"
+    one, many = (re.compile(f"(?:{record}){{{count}}}+".encode()) for count in (1, RECORDS_PER_PIECE))
+
+    cuts = [first.end()]
+    while piece := many.match(content, cuts[-1]):
+        cuts.append(piece.end())
+    records, end = RECORDS_PER_PIECE * (len(cuts) - 1), cuts[-1]
+    while last := one.match(content, end):
+        records, end = records + 1, last.end()
+    if end < len(content):
+        fault = "is longer than the header" if any_record.match(content, end) else "has an unclosed quote"
+        raise ValueError(f"record {records + 1} {fault}")
+    spans = list(zip(cuts, [*cuts[1:], end]))
+    for start, stop in spans:
+        content[start:stop].decode()
+
+    numbers = range(1, records + 1)
+    return (
+        {
+            "header": header,
+            "row_numbers": list(numbers[index * RECORDS_PER_PIECE :][:RECORDS_PER_PIECE]),
+            "records": content[start:stop],
+        }
+        for index, (start, stop) in enumerate(spans)
+    )
+
+
+def workbook_pieces(
+    content: bytes, sheet_names: list[str] | None, numeric: Collection[str]
+) -> Iterator[dict]:
+    """Turn sheets into CSV text. Cells that are stored as text do not count under a `numeric` header."""
+    pieces = []
+    for sheet_name, rows in sheets.workbook_sheets(content, sheet_names):
+        header = []
+        while chunk := list(islice(rows, RECORDS_PER_PIECE)):
+            if chunk[0][0] == 0:
+                header = chunk.pop(0)[1]
+            numbers = {place for place, name in enumerate(header) if name in numeric}
+            text = io.StringIO()
+            csv.writer(text).writerows(
+                [
+                    "" if type(cell) is sheets.Text and place in numbers else cell
+                    for place, cell in enumerate(cells)
+                ]
+                for _, cells in chunk
+            )
+            pieces.append(
+                {
+                    "sheet_name": sheet_name,
+                    "header": header,
+                    "row_numbers": np.array([number for number, _ in chunk], np.int64),
+                    "records": zlib.compress(text.getvalue().encode(), level=1),
+                }
+            )
+    return (piece | {"records": zlib.decompress(piece["records"])} for piece in pieces)

@@ -1,5 +1,9 @@
 """Read uploads straight from a file system instead of from the `landing_files` table."""
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +12,26 @@ from pacewright.filesystem import Folder
 from pacewright.functions.numbers import parse_as
 from pacewright.sources.schemas import CSV_DIALECT, TABLES
 
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in `<folder>/<account id>/`, in the shape of `landing_files`.
 
-    Anything else in the folder is ignored, and Spark does not list files of zero bytes.
+    Anything else in the folder is ignored. A file of zero bytes has empty content and no time.
     """
     root = Folder(spark, folder).full_path
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    steps = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    filled = scanned.withColumn("path", F.substr("path", F.lit(len(root) + 2)))
+    # Spark's listing, which it makes on executors if it is large, has the empty files that its scan skips.
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", root))
+    paths = [unquote(re.sub(_SCHEME_AND_HOST, "", uri))[root_length + 1 :] for uri in scanned.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
+
+    steps = F.split("path", "/")
     account_id = F.get(steps, 0).try_cast("bigint")
+    files = filled.unionByName(empty, allowMissingColumns=True)
     return files.where((F.size(steps) == 2) & account_id.isNotNull()).select(
         F.xxhash64("path").alias("file_id"),
         account_id.alias("account_id"),

@@ -1,22 +1,23 @@
 """Uploaded exports and plan workbooks: which file counts, and what rows it holds.
 
 `files` is always a table like `landing_files`, with one whole file per row. Files are chosen on
-their names and times alone, spread over the cluster and unpacked there.
+their names and times alone. Python checks them and cuts them into pieces, which are spread over the
+cluster and parsed by Spark's own functions, so a large CSV file is parsed by many tasks.
 """
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from pacewright.config import REPORT_KINDS, ReportKind
+from pacewright.config import DAILY, REPORT_KINDS, ReportKind
 from pacewright.functions.dates import MONTH_SHEETS, parse_day, sheet_month
-from pacewright.functions.numbers import parse_as
+from pacewright.functions.numbers import parse_as, total
 from pacewright.kernels import unpack
 from pacewright.session import task_count
-from pacewright.sources.schemas import DAILY_EXPORT, PLAN_HEADERS, PLAN_SHEET, Columns
+from pacewright.sources.schemas import DAILY_EXPORT, PERIOD_EXPORT, PLAN_HEADERS, PLAN_SHEET, Columns
 
 PLAN_ROLE = "plan"
 OTHER_ROLE = "other"
@@ -29,6 +30,8 @@ FILE_ROLES = {
 EXPORT_ROLES = tuple(kind.name for kind in REPORT_KINDS)
 
 FILE = ["account_id", "file_id", "file_name"]
+# A row's values under unknown headers, as a JSON object of texts; null if it has none.
+EXTRAS = "extras"
 
 
 def file_role() -> Column:
@@ -61,14 +64,15 @@ def preferred_files(files: DataFrame, *roles: str) -> DataFrame:
     return candidates.join(winners.select("file_id"), "file_id", "left_semi")
 
 
-def unpack_exports(files: DataFrame) -> DataFrame:
+def unpack_exports(files: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
     """Unpack CSV files and the first sheet of workbooks; see `data_rows` and `unreadable`."""
-    return _unpack(files.select(*FILE, "content"), DAILY_EXPORT)
+    columns = DAILY_EXPORT if kind == DAILY else PERIOD_EXPORT
+    return _unpack(files, columns, {name: name for name in columns})
 
 
 def unpack_plans(files: DataFrame) -> DataFrame:
     """Unpack the month sheets of plan workbooks; see `plan_sheet_rows` and `unreadable`."""
-    return _unpack(files.select(*FILE, "content"), PLAN_SHEET, PLAN_HEADERS)
+    return _unpack(files, PLAN_SHEET, PLAN_HEADERS)
 
 
 def data_rows(unpacked: DataFrame, strict: bool = False) -> DataFrame:
@@ -86,9 +90,9 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
 
 
 def export_rows(files: DataFrame, strict: bool = False) -> DataFrame:
-    """The rows of uploaded exports. Columns that a file lacks are null, unknown ones dropped."""
+    """The rows of uploaded exports. Columns that a file lacks are null; unknown ones go to `EXTRAS`."""
     return data_rows(unpack_exports(files), strict).select(
-        "account_id", file_role().alias("report_kind"), "file_id", "row_no", *DAILY_EXPORT
+        "account_id", file_role().alias("report_kind"), "file_id", "row_no", *DAILY_EXPORT, EXTRAS
     )
 
 
@@ -117,13 +121,13 @@ def audit(files: DataFrame) -> DataFrame:
         F.length("content").cast("bigint").alias("size_bytes"),
         F.when(role != OTHER_ROLE, F.col("content")).alias("content"),
     )
-    has_required = F.col("category").isNotNull() & F.col("dates").isNotNull()
+    has_required = F.array_contains("header", "category") & F.array_contains("header", "dates")
     findings = (
-        _unpack(described, {"category": "string", "dates": "string"})
+        _pieces(described)
         .groupBy(*FILE, "file_role", "size_bytes")
         .agg(
-            F.count_if(F.col("row_no") > 0).alias("row_count"),
-            F.count_if((F.col("row_no") == 0) & has_required).alias("full_headers"),
+            total(F.array_size("row_numbers")).alias("row_count"),
+            F.count_if(has_required).alias("full_headers"),
             F.max("problem").alias("problem"),
         )
     )
@@ -149,17 +153,80 @@ def audit(files: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(files: DataFrame, columns: Columns, headers: dict[str, str] | None = None) -> DataFrame:
-    """Replace each file's `content` by its header (row 0), its rows and a closing row."""
+def _pieces(files: DataFrame, numeric_headers: Collection[str] = ()) -> DataFrame:
+    """Replace each file by rows of `unpack.PIECE`.
+
+    One shuffle spreads out both the pieces of CSV files, which are quick to cut, and whole workbooks,
+    which cannot be cut and are slow to read.
+    """
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in from_arrow_schema(unpack.PIECE)}
     month_sheets = F.when(file_role() == PLAN_ROLE, F.lit(MONTH_SHEETS))
-    spread = files.repartition(task_count(files.sparkSession), "file_id").withColumns(
-        {"is_workbook": is_workbook(), "sheet_names": month_sheets}
+    whole = files.withColumns({"is_workbook": is_workbook(), "sheet_names": month_sheets, **blanks})
+    read_workbook = partial(unpack.workbook_pieces, numeric=numeric_headers)
+    return (
+        whole.mapInArrow(partial(unpack.cut_files, workbooks=False, read=unpack.csv_pieces), whole.schema)
+        .repartition(task_count(files.sparkSession), "file_id", F.get("row_numbers", 0))
+        .mapInArrow(partial(unpack.cut_files, workbooks=True, read=read_workbook), whole.schema)
     )
-    read = partial(
-        unpack.unpack,
-        headers=headers or {name: name for name in columns},
-        numeric={name for name, data_type in columns.items() if data_type != "string"},
+
+
+def _unpack(files: DataFrame, columns: Columns, headers: dict[str, str]) -> DataFrame:
+    """Replace each file by its typed rows, and at least one closing row without a `row_no`.
+
+    If a header occurs twice, the leftmost counts. A column without a header is dropped.
+    """
+    header, record = F.col("header"), F.col("record")
+    numeric = {headers[name] for name, data_type in columns.items() if data_type != "string"}
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+    def cell(place: Column) -> Column:
+        text = F.get("cells", place)
+        return F.when(text != "", text)
+
+    unknown = F.array_except(header, F.lit(["", *headers.values()]))
+    records = F.regexp_extract_all("records", F.lit(rf"(?=[^\r\n]){unpack.FIELD}(?:,{unpack.FIELD})*+"), 0)
+    rows = (
+        _pieces(files.select(*FILE, "content"), numeric)
+        .withColumns(
+            {
+                "known": places(F.lit(list(headers.values()))),
+                "unknown": F.map_from_arrays(unknown, places(unknown)),
+            }
+        )
+        .select(*FILE, "problem", "sheet_name", "known", "unknown", "row_numbers", records.alias("record"))
+        .select(
+            *FILE,
+            "problem",
+            "sheet_name",
+            "known",
+            "unknown",
+            F.inline_outer(F.arrays_zip("row_numbers", "record")),
+        )
+        # As the result of a generator, the cells are split once however many columns read them.
+        .withColumn("cells", F.explode(F.array(_split(record))))
     )
-    row_fields = from_arrow_schema(unpack.row_schema(columns)).fields
-    texts = spread.mapInArrow(read, StructType(files.drop("content").schema.fields + row_fields))
-    return texts.withColumns({name: parse_as(name, kind) for name, kind in columns.items()})
+    filled = F.map_filter(
+        F.transform_values("unknown", lambda _, place: cell(place)), lambda _, text: text.isNotNull()
+    )
+    return rows.select(
+        *FILE,
+        "problem",
+        "sheet_name",
+        F.col("row_numbers").alias("row_no"),
+        *(parse_as(cell(F.col("known")[n]), columns[name]).alias(name) for n, name in enumerate(headers)),
+        F.when((F.size("unknown") > 0) & (F.size(filled) > 0), F.to_json(filled)).alias(EXTRAS),
+    )
+
+
+def _split(record: Column) -> Column:
+    """The texts of a CSV record's fields."""
+
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, f'(?s)^"({unpack.QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({unpack.FIELD}),"))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
