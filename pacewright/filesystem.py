@@ -18,6 +18,19 @@ class Folder:
         """The path as Spark reports it for files: absolute and with its scheme."""
         return self._files.makeQualified(self._resolve("")).toString()
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._resolve(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. Nothing may have the new name yet."""
+        target = self._resolve(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
+
     def children(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it does not exist."""
         folder = self._resolve(name)
@@ -34,15 +47,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all. It must not exist yet."""
-        target = self._resolve(name)
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.move(draft, name)
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -48,6 +48,11 @@ def measure_totals(*measures: str) -> list[Column]:
     return [(money_total if name in money else total)(name).alias(name) for name in measures]
 
 
+def checksum() -> Column:
+    """An aggregate of all columns that changes with any value, but not with the order of the rows."""
+    return or_zero(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).cast("string")
+
+
 def array_total(values: ColumnOrName) -> Column:
     """The sum of an array's elements as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -10,19 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
-from pacewright.functions.dates import month_start, parse_day
-from pacewright.functions.numbers import as_money, measure_totals, money_total, or_zero, ratio, total
-from pacewright.operators.extract import dated_daily_rows, on_valid_days
+from pacewright.functions.dates import is_valid_day, month_start, parse_day
+from pacewright.functions.numbers import (
+    as_money,
+    first_by_row,
+    measure_totals,
+    money_total,
+    or_zero,
+    ratio,
+    total,
+)
+from pacewright.operators.extract import dated_daily_rows, in_category, on_valid_days
 from pacewright.operators.joins import lookup, without_keys
 from pacewright.operators.targets import with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
 
 CELL = ["account_id", "dates", *CAMPAIGN_LABELS]
+IS_PENDING = "awaits_next_extract"
 
 
-def extract_versions(extract: DataFrame) -> DataFrame:
+def extract_versions(extract: DataFrame, *carried: Column) -> DataFrame:
     """The cells of a daily extract. They have no update time, which ranks below any update."""
-    cells = dated_daily_rows(extract).groupBy(CELL).agg(*measure_totals(*MEASURES))
+    cells = dated_daily_rows(extract).groupBy(CELL).agg(*measure_totals(*MEASURES), *carried)
     return cells.withColumns(
         {
             "updated_at": F.lit(None).cast("timestamp"),
@@ -56,24 +65,17 @@ def without_valid_day(rows: DataFrame) -> DataFrame:
     return rows.where(parse_day("dates").isNull()).withColumn("reason", reason)
 
 
-def newest(versions: DataFrame) -> DataFrame:
+def newest(versions: DataFrame, *carried: Column) -> DataFrame:
     """One row per cell: its version with the latest `updated_at`, then the highest `update_id`."""
     winner = F.max(F.struct("updated_at", "update_id", "is_deleted", *MEASURES))
     return (
-        versions.groupBy(CELL)
-        .agg(winner.alias("winner"), F.bool_or("in_extract").alias("in_extract"))
-        .select(*CELL, "winner.*", "in_extract", month_start("dates").alias("month_start"))
+        versions.groupBy(cell_hash(), *CELL)
+        .agg(winner.alias("winner"), F.bool_or("in_extract").alias("in_extract"), *carried)
+        .select("*", "winner.*", month_start("dates").alias("month_start"))
+        .drop("cell_hash", "winner")
     )
 
 
-def apply_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Bring a table with one row per cell up to date, regrouping only cells that have `versions`."""
-    stored, changed = facts.select("*", _cell_hash()), versions.select(_cell_hash()).distinct()
-    untouched = stored.join(changed, "cell_hash", "left_anti").drop("cell_hash")
-    contested = stored.join(changed, "cell_hash", "left_semi").drop("cell_hash")
-    return untouched.unionByName(newest(contested.unionByName(versions)))
-
-
 def live_cells(facts: DataFrame) -> DataFrame:
     """The cells that are not deleted, with the `action` that the updates had on each."""
     action = (
@@ -86,18 +88,61 @@ def live_cells(facts: DataFrame) -> DataFrame:
 
 def corrected_rows(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """Detail rows, with those of each corrected cell replaced by the cell's `newest` version."""
-    key = [_cell_hash(), F.struct(*CELL).alias("cell")]
+    key = [cell_hash(), F.struct(*CELL).alias("cell")]
     uncorrected = without_keys(rows.select("*", *key), corrections.select(key))
     return uncorrected.select(rows.columns).unionByName(live_cells(corrections).select(rows.columns))
 
 
-def month_kpis(rows: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
-    """Paid spend, revenue, ROI and completion of every month in which an account has rows."""
+def corrected_extract(extract: DataFrame, updates: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A daily extract whose dated detail gives way to one row per corrected cell.
+
+    A cell keeps the `row_no` and further columns of its first row. Cells after their account's as-of
+    day are marked `IS_PENDING`, and those of accounts that have none are left out. All other rows stay.
+    """
+    further = F.struct("*").dropFields(*CELL, *MEASURES)
+    own = extract_versions(extract, first_by_row(further).alias("further"))
+    versions = own.unionByName(update_versions(updates), allowMissingColumns=True)
+    cells = live_cells(newest(versions, F.first("further", ignorenulls=True).alias("further")))
+    detail = lookup(cells, calendar.select("account_id", "as_of"), ["account_id"]).select(
+        "account_id",
+        F.lit("daily").alias("category"),
+        F.col("dates").cast("string"),
+        *CAMPAIGN_LABELS,
+        *MEASURES,
+        "further.*",
+        (F.col("dates") > F.col("as_of")).alias(IS_PENDING),
+    )
+    others = extract.where(~(in_category("daily") & is_valid_day("dates")).eqNullSafe(True))
+    return others.withColumn(IS_PENDING, F.lit(False)).unionByName(detail, allowMissingColumns=True)
+
+
+def day_shares(rows: DataFrame, labels: Labels = LABELS, sign: int = 1) -> DataFrame:
+    """What each detail row adds to the sums of its day, or with `sign` -1 takes away from them."""
     channel_type = F.col("channel_type")
-    months = rows.groupBy("account_id", "month_start").agg(
-        F.max("dates").alias("as_of"),
-        money_total("spending", channel_type == labels.paid_type).alias("cumulate_spend"),
-        money_total("price", channel_type.isNotNull()).alias("cumulate_all_price"),
+    return rows.select(
+        "account_id",
+        "dates",
+        F.lit(sign).cast("bigint").alias("row_count"),
+        as_money(F.when(channel_type == labels.paid_type, sign * F.col("spending"))).alias("spending"),
+        as_money(F.when(channel_type.isNotNull(), sign * F.col("price"))).alias("price"),
+    )
+
+
+def day_sums(shares: DataFrame) -> DataFrame:
+    """Add up `day_shares`, or earlier sums of them."""
+    return shares.groupBy("account_id", "dates").agg(*measure_totals("row_count", "spending", "price"))
+
+
+def month_kpis(days: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
+    """Paid spend, revenue, ROI and completion of every month in which `day_sums` counts rows."""
+    months = (
+        days.where(F.col("row_count") > 0)
+        .groupBy("account_id", month_start("dates").alias("month_start"))
+        .agg(
+            F.max("dates").alias("as_of"),
+            money_total("spending").alias("cumulate_spend"),
+            money_total("price").alias("cumulate_all_price"),
+        )
     )
     return with_month_targets(months, plan, labels).select(
         *months.columns,
@@ -116,8 +161,8 @@ def restated_days(extract: DataFrame, updates: DataFrame) -> DataFrame:
     winners = newest(versions).select("account_id", "dates", labels.alias("cell"), *new_values)
 
     # A day's rows without an update stay as they are, so they can be summed as one cell.
-    changed = versions.groupBy(_cell_hash()).agg(F.lit(True).alias("has_update"))
-    rows = lookup(dated_daily_rows(extract).select("*", _cell_hash()), changed, ["cell_hash"], "left")
+    changed = versions.groupBy(cell_hash()).agg(F.lit(True).alias("has_update"))
+    rows = lookup(dated_daily_rows(extract).select("*", cell_hash()), changed, ["cell_hash"], "left")
     cells = (
         rows.withColumn("cell", F.when(F.col("has_update"), labels))
         .unionByName(winners, allowMissingColumns=True)
@@ -141,7 +186,7 @@ def restated_days(extract: DataFrame, updates: DataFrame) -> DataFrame:
     return days.where(" OR ".join(f"{name}_before <> {name}_after" for name in totals))
 
 
-def _cell_hash() -> Column:
+def cell_hash() -> Column:
     """A stand-in for the key that is quick to sort and small to shuffle.
 
     It only picks out candidates. A collision costs a little work and never changes a result.

@@ -3,6 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# So many keys of a few numbers and dates take some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Count rows of a fixed width, and mark them for broadcast if they are few. Others are shuffled."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

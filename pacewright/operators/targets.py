@@ -47,6 +47,14 @@ def month_sheets(plan_rows: DataFrame) -> DataFrame:
     return sheets.select("account_id", plan_month, "row_no", *PLAN_SHEET)
 
 
+def with_drafts(plan: DataFrame, plan_rows: DataFrame) -> DataFrame:
+    """A plan in the shape of `plan_rows`, together with those of their sheets that are no month's."""
+    sheet_name = F.element_at(F.lit(MONTH_SHEETS), F.month("plan_month"))
+    months = plan.withColumns({"plan_year": F.year("plan_month"), "sheet_name": sheet_name})
+    drafts = plan_rows.where(~is_month_sheet("plan_year", "sheet_name").eqNullSafe(True))
+    return drafts.unionByName(months.select(drafts.columns))
+
+
 def plan_lines(plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
     """The channel lines of every sheet with their weekly revenue target; NaN becomes null."""
     rates = {name: finite(name) for name, data_type in PLAN_SHEET.items() if data_type == "double"}

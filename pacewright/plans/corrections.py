@@ -7,31 +7,29 @@ from pacewright.operators import facts
 from pacewright.operators.extract import in_category
 from pacewright.plans.inputs import Inputs
 from pacewright.sinks.outputs import Outputs
-from pacewright.sinks.table import ACCOUNT_BUCKET
 from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES
 
-# Corrections to the open month leave the closed ones, and those of other accounts, untouched.
-BY_MONTH_AND_ACCOUNT = ["month_start", ACCOUNT_BUCKET]
-
 
 def daily_fact_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply corrections, new days and deletions to the table of campaign days, and return it.
 
-    The first run fills `daily_facts` from the daily extract. Rows without a valid day go to
-    `quarantine/daily_rows` and `quarantine/daily_updates`.
+    Every run writes the current extract's cells to `starting_facts` and merges the whole feed into
+    them. The result goes to `daily_facts`, so its readers never see uncorrected figures. Rows without
+    a valid day go to `quarantine/daily_rows` and `quarantine/daily_updates`.
     """
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
-    stored = outputs.table("daily_facts", BY_MONTH_AND_ACCOUNT)
-    if not stored.exists:
-        detail = inputs.extract().where(in_category("daily")).drop(*COHORT_COLUMNS)
-        outputs.table("quarantine/daily_rows").replace_all(facts.without_valid_day(detail))
-        stored.replace_all(facts.extract_versions(detail))
-
+    detail = inputs.extract().where(in_category("daily")).drop(*COHORT_COLUMNS)
     updates = inputs.table("daily_updates")
-    undated = facts.without_valid_day(updates).distinct()
-    outputs.table("quarantine/daily_updates").upsert(undated, keys=undated.select("update_id"))
-    stored.merge(facts.update_versions(updates), facts.apply_versions)
-    return facts.live_cells(stored.read()).select(*facts.CELL, *MEASURES, "action", "update_id")
+    outputs.table("quarantine/daily_rows").replace_all(facts.without_valid_day(detail))
+    outputs.table("quarantine/daily_updates").replace_all(facts.without_valid_day(updates).distinct())
+
+    # Grouping by cell has spread the rows evenly, and there are only a few months to write.
+    starting, merged = (
+        outputs.table(name, ["month_start"], rebalance=False) for name in ("starting_facts", "daily_facts")
+    )
+    starting.replace_all(facts.extract_versions(detail))
+    merged.replace_all(facts.newest(starting.read().unionByName(facts.update_versions(updates))))
+    return facts.live_cells(merged.read()).select(*facts.CELL, *MEASURES, "action", "update_id")
 
 
 def restatement_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

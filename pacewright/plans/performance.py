@@ -1,8 +1,12 @@
 """Jobs that measure what each account has achieved, by itself and against its plan."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacewright.config import DEFAULTS, MONTHLY, WEEKLY, Settings
+from pacewright.functions.dates import day_range, month_start
 from pacewright.operators import breakdowns, cohorts, kpis, periods, targets, tracking
 from pacewright.plans.inputs import Inputs
 from pacewright.session import cached
@@ -28,15 +32,19 @@ def day_over_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def kpi_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the month-to-date figures that each earlier day's report would show today.
 
-    Writes `kpi_history`, divided by as-of day, and returns all of it. A rerun replaces the days
-    that an account's extract still covers and keeps those it has moved past.
+    Writes `kpi_history`, divided by as-of day. A rerun replaces each month that an account's extract
+    covers as a whole, so a withdrawn day goes. Other months stay stored but are not returned.
     """
     inputs = Inputs(spark, data_dir, settings)
     days = kpis.month_to_date_by_day(inputs.day_totals(), inputs.plan(), settings.labels)
+    months = days.select("account_id", month_start("as_of").alias("month")).distinct()
+    covered = months.select("account_id", F.explode(day_range("month", F.last_day("month"))).alias("as_of"))
     stored = Outputs(spark, settings).table("kpi_history", partition_by=["as_of"])
+    # The mark picks out this run's rows without a second pass over the extract.
+    run_id = uuid.uuid4().hex
     with cached(days):
-        stored.upsert(days, keys=days.select("account_id", "as_of"))
-    return stored.read()
+        stored.upsert(days.withColumn("run_id", F.lit(run_id)), keys=covered)
+    return stored.read().where(F.col("run_id") == run_id).drop("run_id")
 
 
 def segment_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

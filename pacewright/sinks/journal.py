@@ -1,0 +1,79 @@
+"""Stream state to which each micro-batch only adds its own changes, however much is stored."""
+
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pacewright.sinks.table import Table
+
+SEGMENT = "segment"
+# So many segments are folded into one, and in turn so many folded ones.
+_FAN_IN = 16
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class Journal:
+    """A table with a segment of changes per batch, which `combine` reduces to the current rows.
+
+    `combine` must give the same rows whether or not parts of its input were combined before.
+    Segments are folded in tiers, so their number, and how often a row is rewritten, only grow with
+    the logarithm of the number of batches.
+    """
+
+    def __init__(self, table: Table, combine: Transform = _unchanged):
+        self.table = table
+        self._combine = combine
+
+    def read(self, narrow: Transform = _unchanged) -> DataFrame:
+        """The current rows. `narrow` may pick out some keys before anything is shuffled."""
+        return self._combine(narrow(self._changes()))
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless a restart is delivering them again."""
+        if self.table.exists and batch_id <= self.table.last_batch_id:
+            return
+        span = 1
+        while batch_id > 0 and (batch_id + 1) % (span * _FAN_IN) == 0:
+            span *= _FAN_IN
+        folded = [name for name in self.table.partitions if int(name.split("=")[1]) > batch_id - span]
+        rows = self._combine(self._changes(folded).unionByName(changes) if folded else changes)
+        self.table.replace_partitions(rows.withColumn(SEGMENT, F.lit(batch_id)), folded, batch_id)
+
+    def reset(self, rows: DataFrame, last_batch_id: int, built_from: str) -> None:
+        """Start anew from rows that account for all batches up to `last_batch_id`."""
+        start = rows.withColumn(SEGMENT, F.lit(-1))
+        self.table.replace_partitions(start, self.table.partitions, last_batch_id, built_from)
+
+    def _changes(self, segments: Collection[str] | None = None) -> DataFrame:
+        return self.table.read(segments).drop(SEGMENT)
+
+
+class KeyedResults:
+    """A journal in which a batch replaces all rows of the keys it touches. A key has only a few."""
+
+    def __init__(self, table: Table, key: Sequence[str]):
+        self.table = table
+        self._key = list(key)
+        self._journal = Journal(table, self._newest)
+
+    def read(self) -> DataFrame:
+        return self._journal.read().where("is_present").drop("is_present", "batch_id")
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the rows of the distinct `keys`. A key that has none gets a marker saying so."""
+        marked = keys.join(rows.withColumn("is_present", F.lit(True)), self._key, "left")
+        self._journal.append(marked.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def reset(self, rows: DataFrame, last_batch_id: int, built_from: str) -> None:
+        marked = rows.withColumns({"is_present": F.lit(True), "batch_id": F.lit(-1)})
+        self._journal.reset(marked, last_batch_id, built_from)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("batch_id")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

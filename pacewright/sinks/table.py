@@ -4,15 +4,17 @@ Overwriting partitions in place loses them if the job dies halfway. Here every c
 partitions it touches to a new folder, and then one small commit file names the folder that holds
 each partition from then on:
 
-    plans/write_id=5f0c.../plan_month=2024-02-01/part-....parquet
-    plans/write_id=9be1.../plan_month=2024-03-01/part-....parquet
+    plans/_versions/write_id=5f0c.../plan_month=2024-02-01/part-....parquet
+    plans/_versions/write_id=9be1.../plan_month=2024-03-01/part-....parquet
     plans/_commits/2.json
 
-A failed job leaves only files that no commit names. A table takes one writer at a time.
+A failed job leaves only files that no commit names. The versions are hidden from plain Parquet
+readers, which would mix them. A table takes one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -28,7 +30,7 @@ from pacewright.session import no_rows
 ACCOUNT_BUCKET = "account_bucket"
 
 _COMMITS = "_commits"
-_WRITE_PREFIX = "write_id="
+_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -38,6 +40,7 @@ class _Commit:
     buckets: int
     number: int = 0
     last_batch_id: int = -1
+    built_from: str | None = None
     schema: dict | None = None
     # The write folder of each partition, which is named by its path: "as_of=2024-03-21".
     folders: dict[str, str] = field(default_factory=dict)
@@ -73,6 +76,19 @@ class Table:
     def exists(self) -> bool:
         return self._commit.number > 0
 
+    @property
+    def partitions(self) -> list[str]:
+        return list(self._commit.folders)
+
+    @property
+    def last_batch_id(self) -> int:
+        return self._commit.last_batch_id
+
+    @property
+    def built_from(self) -> str | None:
+        """The checksum of the inputs that the table was last built from, if its writer gave one."""
+        return self._commit.built_from
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those in the given partitions. Later changes do not affect them."""
         if not self.exists:
@@ -85,7 +101,7 @@ class Table:
         ]
         if not paths:
             return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/{_VERSIONS}")
         return reader.parquet(*paths).to(schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -98,15 +114,19 @@ class Table:
         values = self._with_bucket(rows).select(*columns).distinct()
         return {partition for (partition,) in values.select(F.concat_ws("/", *steps)).collect()}
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, built_from: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self.replace_partitions(rows, emptied=self._commit.folders)
+        self.replace_partitions(rows, emptied=self.partitions, built_from=built_from)
 
     def replace_partitions(
-        self, rows: DataFrame, emptied: Collection[str] = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        emptied: Collection[str] = (),
+        batch_id: int | None = None,
+        built_from: str | None = None,
     ) -> None:
         """Replace every partition that `rows` has a row in, and clear the others of `emptied`."""
-        before, folder = self._commit, f"{_WRITE_PREFIX}{uuid.uuid4()}"
+        before, folder = self._commit, f"{_VERSIONS}/write_id={uuid.uuid4()}"
         placed = self._with_bucket(rows)
         if self._rebalance and before.partition_by:
             placed = placed.hint("rebalance", *before.partition_by)
@@ -117,6 +137,7 @@ class Table:
             before,
             number=before.number + 1,
             last_batch_id=before.last_batch_id if batch_id is None else batch_id,
+            built_from=built_from or before.built_from,
             schema=rows.schema.toNullable().jsonValue(),
             folders=kept | dict.fromkeys(self._partitions_in(folder), folder),
         )
@@ -161,41 +182,28 @@ class Table:
             rows = without_keys(stored, keys.distinct()).unionByName(rows, allowMissingColumns=True)
         self.replace_partitions(rows, touched)
 
-    def divide_like(self, other: "Table") -> None:
-        """If this table is new, give it the partition columns and buckets of `other`."""
-        if not self.exists:
-            self._commit = _Commit(other._commit.partition_by, other._commit.buckets)
-
-    def derive_from(
-        self, sources: Sequence["Table"], touched: Collection[str], derive: Callable[..., DataFrame]
-    ) -> None:
-        """Keep this table equal to `derive(*sources)` by redoing the partitions just `touched`.
-
-        All the tables are divided alike, so `derive` must not mix rows of different partitions.
-        """
-        if not self.exists:
-            self.divide_like(sources[0])
-            self.replace_all(derive(*(source.read() for source in sources)))
-        elif touched:
-            self.replace_partitions(derive(*(source.read(touched) for source in sources)), touched)
-
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, for a retention job to remove between runs."""
         current, unused = self._commit.folders, []
-        for folder in self._folder.children(""):
+        for folder in (f"{_VERSIONS}/{name}" for name in self._folder.children(_VERSIONS)):
             if folder in current.values():
                 partitions = self._partitions_in(folder)
                 unused += [f"{folder}/{name}" for name in partitions if current.get(name) != folder]
-            elif folder.startswith(_WRITE_PREFIX):
+            else:
                 unused.append(folder)
         return [f"{self.path}/{name}" for name in unused]
 
     def _latest_commit(self) -> _Commit | None:
-        names = [name for name in self._folder.children(_COMMITS) if name.endswith(".json")]
-        if not names:
-            return None
-        latest = max(names, key=lambda name: int(name.removesuffix(".json")))
-        return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{latest}")))
+        """Commits are numbered from 1 without gaps, so the last is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(f"{_COMMITS}/{number}.json")
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        latest = bisect_left(range(1, bound), True, key=is_missing)
+        return _Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{latest}.json"))) if latest else None
 
     def _partitions_in(self, folder: str) -> list[str]:
         paths = [[]]

@@ -12,9 +12,9 @@ from pacewright.operators.extract import dated_daily_rows
 from pacewright.operators.targets import budgets
 
 WEEK = ["account_id", "week_start", "channel_type"]
+CHANNEL_MONTH = ["account_id", "month_start", "channel_name"]
 
 _TOTALS = {"spending": "spend_all", "num_dev": "num_dev_all", "price": "price_all"}
-_CHANNEL_MONTH = ["account_id", "month_start", "channel_name"]
 
 
 def weekly_totals(extract: DataFrame) -> DataFrame:
@@ -40,11 +40,6 @@ def update_lags(updates: DataFrame) -> DataFrame:
     )
 
 
-def add_update_lags(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two results of `update_lags`, keeping one copy of a redelivered update."""
-    return stored.unionByName(new).distinct()
-
-
 def hourly_lateness(lags: DataFrame) -> DataFrame:
     """Count distinct `update_lags` per hour. One is late if it missed the next morning's report."""
     lag = F.col("lag_days")
@@ -57,6 +52,12 @@ def hourly_lateness(lags: DataFrame) -> DataFrame:
     )
 
 
+def add_hours(hours: DataFrame) -> DataFrame:
+    """Combine results of `hourly_lateness` that count different updates."""
+    counts = [F.sum(name).alias(name) for name in ("updates", "deletions", "bad_days", "late_updates")]
+    return hours.groupBy("hour_start").agg(*counts, F.max("max_lag_days").alias("max_lag_days"))
+
+
 def day_lines(extract: DataFrame) -> DataFrame:
     """The lines and columns that `latest_days` needs."""
     return dated_daily_rows(extract).select("account_id", "dates", *_TOTALS)
@@ -97,17 +98,12 @@ def spend_lines(extract: DataFrame, labels: Labels = LABELS) -> DataFrame:
     """The lines that count against a channel's budget."""
     is_budgeted = (F.col("channel_type") == labels.paid_type) & F.col("channel_name").isNotNull()
     lines = dated_daily_rows(extract).where(is_budgeted).withColumn("month_start", month_start("dates"))
-    return lines.select(*_CHANNEL_MONTH, "dates", "spending")
+    return lines.select(*CHANNEL_MONTH, "dates", "spending")
 
 
 def channel_spend(lines: DataFrame) -> DataFrame:
-    """Sum `spend_lines` per account, channel and day."""
-    return lines.groupBy(*_CHANNEL_MONTH, "dates").agg(*measure_totals("spending"))
-
-
-def add_channel_spend(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two results of `channel_spend`."""
-    return channel_spend(stored.unionByName(new))
+    """Sum `spend_lines`, or earlier sums of them, per account, channel and day."""
+    return lines.groupBy(*CHANNEL_MONTH, "dates").agg(*measure_totals("spending"))
 
 
 def budget_alerts(
@@ -115,12 +111,12 @@ def budget_alerts(
 ) -> DataFrame:
     """The first day on which `channel_spend` reaches each percentage of its monthly budget."""
     channel_budgets = budgets(plan, ["channel_name"], labels).withColumnRenamed("plan_month", "month_start")
-    so_far = Window.partitionBy(_CHANNEL_MONTH).orderBy("dates")
+    so_far = Window.partitionBy(CHANNEL_MONTH).orderBy("dates")
     return (
         spend.withColumn("running_spend", as_money(F.sum("spending").over(so_far)))
-        .join(channel_budgets, _CHANNEL_MONTH)
+        .join(channel_budgets, CHANNEL_MONTH)
         .withColumn("threshold_pct", F.explode(F.lit(list(thresholds))))
         .where(F.col("running_spend") * 100 >= F.col("budget") * F.col("threshold_pct"))
-        .groupBy(*_CHANNEL_MONTH, "threshold_pct", "budget")
+        .groupBy(*CHANNEL_MONTH, "threshold_pct", "budget")
         .agg(F.min("dates").alias("reached_on"), F.min_by("running_spend", "dates").alias("cum_spend"))
     )

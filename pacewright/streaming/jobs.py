@@ -3,23 +3,25 @@
 Run one again with the same `output_dir` and it takes in only the files that were added since.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewright.config import DEFAULTS, Settings
 from pacewright.functions.dates import month_start
+from pacewright.functions.numbers import checksum
 from pacewright.operators import facts
 from pacewright.operators.extract import dated_daily_rows
-from pacewright.plans.corrections import BY_MONTH_AND_ACCOUNT
+from pacewright.operators.joins import broadcast_if_small
 from pacewright.plans.inputs import Inputs
-from pacewright.session import cached
+from pacewright.session import cached, no_rows
+from pacewright.sinks.journal import Journal, KeyedResults, Transform
 from pacewright.sinks.table import ACCOUNT_BUCKET
 from pacewright.sources.schemas import MEASURES
 from pacewright.streaming import increments
 from pacewright.streaming.runner import StreamJob
 
+_ACCOUNT_MONTH = ["account_id", "month_start"]
+
 
 def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the newest value of every campaign day while corrections stream in.
@@ -27,13 +29,12 @@ def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings =
     Updates without a valid day go to the stream's `quarantine` table.
     """
     job = StreamJob(spark, data_dir, settings, "daily_facts")
-    cells = job.table("cells", BY_MONTH_AND_ACCOUNT)
-    quarantine = job.table("quarantine", ["batch_id"])
+    cells = Journal(job.segmented_table("cells"), facts.newest)
+    quarantine = Journal(job.segmented_table("quarantine"))
 
     def take_in(updates: DataFrame, batch_id: int) -> None:
-        undated = facts.without_valid_day(updates).withColumn("batch_id", F.lit(batch_id))
-        quarantine.replace_partitions(undated)
-        cells.merge(facts.update_versions(updates), facts.apply_versions, batch_id)
+        quarantine.append(facts.without_valid_day(updates), batch_id)
+        cells.append(facts.update_versions(updates), batch_id)
 
     job.run(job.read("daily_updates"), take_in)
     measures = [F.col(name).cast(data_type) for name, data_type in MEASURES.items()]
@@ -43,47 +44,76 @@ def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every month's spend, revenue, ROI and completion current as corrections stream in.
 
-    The extract's rows are stored once and never rewritten. A batch only changes the far smaller
-    table of corrections, and the KPIs of the partitions that it touches.
+    A batch adds the new values of the cells it corrects to their days' sums and takes the old ones
+    away. When the extract or the plan has changed, the figures are rebuilt with all corrections so far.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    job = StreamJob(spark, data_dir, settings, "month_to_date_kpis")
-    extracted = job.table("extracted", BY_MONTH_AND_ACCOUNT)
-    corrected = job.table("corrected")
-    corrected.divide_like(extracted)
-    kpis = job.table("kpis")
-    if not extracted.exists:
+    job, labels = StreamJob(spark, data_dir, settings, "month_to_date_kpis"), settings.labels
+    stream = facts.update_versions(job.read("daily_updates"))
+    extracted = job.table("extracted", ["month_start", ACCOUNT_BUCKET])
+    corrections = Journal(job.segmented_table("corrections"), facts.newest)
+    days = Journal(job.segmented_table("days"), facts.day_sums)
+    kpis = KeyedResults(job.segmented_table("kpis"), _ACCOUNT_MONTH)
+
+    def refresh() -> None:
+        inputs = Inputs(spark, data_dir, settings)
         detail = dated_daily_rows(inputs.extract()).select(*facts.CELL, "spending", "price")
-        extracted.replace_all(detail.withColumn("month_start", month_start("dates")))
-
-    def month_kpis(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-        return facts.month_kpis(facts.corrected_rows(rows, corrections), inputs.plan(), settings.labels)
+        corrections.append(no_rows(spark, stream.schema), batch_id=-1)
+        version, last_batch_id = _checksum_of(detail), corrections.table.last_batch_id
+        if extracted.built_from != version:
+            extracted.replace_all(detail.withColumn("month_start", month_start("dates")), version)
+        if days.table.built_from != version:
+            shares = facts.day_shares(facts.corrected_rows(extracted.read(), corrections.read()), labels)
+            days.reset(facts.day_sums(shares), last_batch_id, version)
+        if kpis.table.built_from != (both := f"{version} {_checksum_of(inputs.plan())}"):
+            kpis.reset(facts.month_kpis(days.read(), inputs.plan(), labels), last_batch_id, both)
 
     def take_in(versions: DataFrame, batch_id: int) -> None:
-        touched = corrected.merge(versions, facts.apply_versions, batch_id)
-        kpis.derive_from([extracted, corrected], touched, month_kpis)
-
-    job.run(facts.update_versions(job.read("daily_updates")), take_in)
+        with cached(versions):
+            its_cells, its_accounts = _sharing(versions, facts.cell_hash()), _sharing(
+                versions, F.col("account_id")
+            )
+            rows, before = its_cells(
+                extracted.read(extracted.partitions_of(versions))
+            ), corrections.read(its_cells)
+            old = facts.corrected_rows(rows, before)
+            new = facts.corrected_rows(rows, facts.newest(before.unionByName(versions)))
+            # The sums go first: after a crash, their change can only be redone from the old corrections.
+            days.append(facts.day_shares(new, labels).union(facts.day_shares(old, labels, sign=-1)), batch_id)
+            corrections.append(versions, batch_id)
+            plan = its_accounts(Inputs(spark, data_dir, settings).plan())
+            months = versions.select(_ACCOUNT_MONTH).distinct()
+            kpis.replace(months, facts.month_kpis(days.read(its_accounts), plan, labels), batch_id)
+
+    job.run(stream, take_in, refresh)
     return kpis.read()
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise one alert when a channel's spend reaches 80% of its budget, and one at 100%.
 
-    Alerts are derived anew from the stored days, so a late line can move or withdraw one.
+    Alerts are derived anew from the stored days, so a late line or a new plan can move or withdraw one.
     """
-    inputs = Inputs(spark, data_dir, settings)
     job = StreamJob(spark, data_dir, settings, "budget_alerts")
-    spend = job.table("channel_spend", BY_MONTH_AND_ACCOUNT)
-    alerts = job.table("alerts")
+    stream = increments.spend_lines(job.read("daily_extract"), settings.labels)
+    spend = Journal(job.segmented_table("channel_spend"), increments.channel_spend)
+    alerts = KeyedResults(job.segmented_table("alerts"), increments.CHANNEL_MONTH)
+
+    def refresh() -> None:
+        plan = Inputs(spark, data_dir, settings).plan()
+        spend.append(no_rows(spark, stream.schema), batch_id=-1)
+        if alerts.table.built_from != (version := _checksum_of(plan)):
+            raised = increments.budget_alerts(spend.read(), plan, settings.labels)
+            alerts.reset(raised, spend.table.last_batch_id, version)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         with cached(increments.channel_spend(lines)) as new_spend:
-            touched = spend.merge(new_spend, increments.add_channel_spend, batch_id)
-        raise_alerts = partial(increments.budget_alerts, plan=inputs.plan(), labels=settings.labels)
-        alerts.derive_from([spend], touched, raise_alerts)
+            spend.append(new_spend, batch_id)
+            its_accounts = _sharing(new_spend, F.col("account_id"))
+            plan = its_accounts(Inputs(spark, data_dir, settings).plan())
+            raised = increments.budget_alerts(spend.read(its_accounts), plan, settings.labels)
+            alerts.replace(new_spend.select(increments.CHANNEL_MONTH).distinct(), raised, batch_id)
 
-    job.run(increments.spend_lines(job.read("daily_extract"), settings.labels), take_in)
+    job.run(stream, take_in, refresh)
     return alerts.read()
 
 
@@ -117,17 +147,37 @@ def stream_weekly_totals(spark: SparkSession, data_dir: str, settings: Settings
 def stream_update_lateness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monitor the correction feed by the hour: how many updates come, and how far back they go.
 
-    The updates seen are stored by the day they were made. A copy has the same day, so it is found
-    there however late it comes, without holding every id in memory.
+    The ids seen are stored, so a copy is found however late it comes, without holding them in memory.
     """
     job = StreamJob(spark, data_dir, settings, "update_lateness")
-    seen = job.table("seen", ["updated_on"])
-    hours = job.table("hours")
+    seen = Journal(job.segmented_table("seen"))
+    hours = Journal(job.segmented_table("hours"), increments.add_hours)
 
     def take_in(lags: DataFrame, batch_id: int) -> None:
-        touched = seen.merge(lags, increments.add_update_lags, batch_id)
-        with cached(increments.hourly_lateness(seen.read(touched))) as recounted:
-            hours.upsert(recounted, keys=recounted.select("hour_start"))
+        new = lags.distinct()
+        if seen.table.exists:
+            # A copy was made on the same day, so files of other days are skipped by their statistics.
+            same_days = F.col("updated_on").between(
+                *lags.agg(F.min("updated_on"), F.max("updated_on")).first()
+            )
+            known = _sharing(lags, F.col("update_id"))(seen.read().where(same_days))
+            new = new.join(known, "update_id", "left_anti")
+        with cached(new):
+            # The counts go first: after a crash, they can only be redone while the ids are still new.
+            hours.append(increments.hourly_lateness(new), batch_id)
+            seen.append(new.select("update_id", "updated_on"), batch_id)
 
     job.run(increments.update_lags(job.read("daily_updates")), take_in)
     return hours.read()
+
+
+def _sharing(batch: DataFrame, key: Column) -> Transform:
+    """A filter for the rows whose numeric `key` occurs in a batch. For a small batch it needs no shuffle."""
+    keys = broadcast_if_small(batch.select(key.alias("batch_key")).distinct())
+    return lambda rows: rows.withColumn("batch_key", key).join(
+        keys, "batch_key", "left_semi"
+    ).drop("batch_key")
+
+
+def _checksum_of(rows: DataFrame) -> str:
+    return rows.agg(checksum()).first()[0]

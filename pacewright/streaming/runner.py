@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.config import Settings
+from pacewright.filesystem import Folder
 from pacewright.session import no_rows
+from pacewright.sinks.journal import SEGMENT
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.table import Table
 from pacewright.sources.tables import stream_table
 
+# Spark writes the query's id to the first of these files. The second is a copy beside the tables.
+_QUERY_ID, _OWNER = "checkpoint/metadata", "owner.json"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,6 +32,7 @@ class StreamJob:
         self._settings = settings
         self._outputs = Outputs(spark, settings)
         self._folder = f"streams/{name}"
+        self._files = Folder(spark, f"{self._outputs.path}/{self._folder}")
         self._tables: list[Table] = []
 
     def read(self, table_name: str) -> DataFrame:
@@ -37,17 +42,38 @@ class StreamJob:
         self._tables.append(self._outputs.table(f"{self._folder}/{name}", partition_by))
         return self._tables[-1]
 
-    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
+    def segmented_table(self, name: str) -> Table:
+        """A table for a journal to keep its segments in."""
+        return self.table(name, [SEGMENT])
+
+    def run(
+        self,
+        stream: DataFrame,
+        on_batch: Callable[[DataFrame, int], None],
+        refresh: Callable[[], None] = lambda: None,
+    ) -> None:
         """Hand each micro-batch's new or changed rows to `on_batch`, resuming from the checkpoint.
 
         Select and filter in `stream`: nothing that `on_batch` does is pushed down to the files.
-        Returns once the stream has caught up, unless the settings ask it to keep running.
+        `refresh` catches up with the inputs that are not streamed. It is called at the start, and in a
+        stream that keeps running before every batch as well. Returns once the stream has caught up,
+        unless the settings ask it to keep running.
         """
+        self._check_checkpoint()
+        refresh()
         interval = self._settings.stream_interval
+
+        def take_in(rows: DataFrame, batch_id: int) -> None:
+            if not self._files.exists(_OWNER):
+                self._files.create_text(_OWNER, self._files.read_text(_QUERY_ID))
+            if interval:
+                refresh()
+            on_batch(rows, batch_id)
+
         writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(on_batch)
-            .option("checkpointLocation", f"{self._outputs.path}/{self._folder}/checkpoint")
+            .foreachBatch(take_in)
+            .option("checkpointLocation", f"{self._files.path}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         with _state_on_disk(self._spark):
@@ -60,6 +86,18 @@ class StreamJob:
             # No file has arrived yet. Readers should find empty tables, not missing ones.
             on_batch(no_rows(self._spark, stream.schema), -1)
 
+    def _check_checkpoint(self) -> None:
+        """Refuse any checkpoint but the tables' own, whose batches would be mistaken for replays."""
+        files = self._files
+        if not files.exists(_OWNER):
+            return
+        is_own = files.exists(_QUERY_ID) and files.read_text(_QUERY_ID) == files.read_text(_OWNER)
+        planned = [int(name) for name in files.children("checkpoint/offsets") if name.isdigit()]
+        if not is_own or max(planned, default=-1) < max(table.last_batch_id for table in self._tables):
+            raise ValueError(
+                f"the checkpoint in {files.path} was lost or replaced; restore it, or use a new output_dir"
+            )
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -1,6 +1,7 @@
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -36,6 +37,30 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def work_done(spark):
+    """Run a function, and count the rows that the Spark stages it starts read, shuffle and write."""
+    context = spark.sparkContext._jsc.sc()
+
+    def jobs_so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextJobId()
+
+    def measure(action) -> SimpleNamespace:
+        first_job = jobs_so_far()
+        action()
+        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        ids = {stage for job in range(first_job, jobs_so_far()) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [store.lastStageAttempt(stage) for stage in ids]
+        return SimpleNamespace(
+            rows_read=sum(stage.inputRecords() for stage in stages),
+            rows_shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+            rows_written=sum(stage.outputRecords() for stage in stages),
+        )
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -17,6 +17,7 @@ from pacewright import Settings
 from pacewright.catalog import JOBS
 from pacewright.crosscheck import job_statements
 from pacewright.filesystem import Folder
+from pacewright.sinks.journal import Journal
 from pacewright.sinks.table import Table
 from pacewright.streaming import jobs
 from tests.tables import (
@@ -123,6 +124,63 @@ def test_late_lines_move_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after(5, -90.01) == []
 
 
+@pytest.mark.parametrize("lost", ["checkpoint", "offsets"])
+def test_checkpoint_lost_after_the_first_batch_is_refused(spark, tmp_path, lost):
+    feed = Feed(write_data(tmp_path / "data"), "daily_extract", tmp_path)
+    feed.deliver([daily("2024-03-20")])
+    jobs.stream_latest_day(spark, feed.data_dir, feed.settings)
+    restored = shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    feed.deliver([daily("2024-03-21")])
+    with pytest.raises(ValueError, match="checkpoint"):
+        jobs.stream_latest_day(spark, feed.data_dir, replace(feed.settings, output_dir=str(restored)))
+
+
+@pytest.mark.parametrize("commits_before_the_crash", [1, 2])
+def test_extract_may_change_while_a_batch_is_half_done(
+    spark, tmp_path, monkeypatch, commits_before_the_crash
+):
+    feed = Feed(
+        write_data(tmp_path / "data", daily_extract=[daily("2024-03-20", spending=10)]),
+        "daily_updates",
+        tmp_path,
+    )
+    feed.deliver([update(1, "2024-03-21 10:00", spending=77)])
+    append, commits = Journal.append, count()
+
+    def append_or_crash(journal, changes, batch_id):
+        if batch_id == 0 and next(commits) == commits_before_the_crash:
+            raise RuntimeError("power cut")
+        append(journal, changes, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Journal, "append", append_or_crash)
+        jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings)
+    extract = [daily("2024-03-20", spending=20), daily("2024-03-21", spending=100)]
+    pq.write_table(arrow_table("daily_extract", extract), f"{feed.data_dir}/daily_extract.parquet")
+    assert values(
+        jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings), "cumulate_spend"
+    ) == [177]
+
+
+@pytest.mark.parametrize("name", list(STREAMED_TABLES)[:4])
+def test_small_batch_costs_little_however_much_is_stored(spark, tmp_path, work_done, name):
+    def lines(ids: range) -> list[dict]:
+        labels = {"channel_name": "Alpha", "spending": 1}
+        return [
+            update(n, "2024-03-21 10:00", account_id=n % 2000, campaign=str(n % 6000), **labels) for n in ids
+        ]
+
+    plan = [plan_line("Alpha", account_id=account_id, month_spend=1) for account_id in range(2000)]
+    data = write_data(tmp_path / "data", daily_extract=lines(range(6000)), plan_rows=plan)
+    feed, unbroadcast = Feed(data, STREAMED_TABLES[name], tmp_path), spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    feed.deliver(lines(range(6000)))
+    JOBS[name](unbroadcast, feed.data_dir, feed.settings)
+    feed.deliver(lines(range(5990, 6010)))
+    work = work_done(lambda: JOBS[name](unbroadcast, feed.data_dir, feed.settings))
+    assert 0 < work.rows_written <= 60 and work.rows_shuffled < 1000
+
+
 def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     feed = Feed(write_data(tmp_path / "data"), "daily_extract", tmp_path)
     settings = replace(feed.settings, stream_interval="200 milliseconds")
