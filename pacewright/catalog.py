@@ -13,11 +13,23 @@ from pacewright.plans import (
     media_plan,
     performance,
     portfolio,
+    publications,
     reports,
 )
 from pacewright.streaming import jobs as streams
 
-_MODULES = (ingest, corrections, extracts, media_plan, performance, forecasts, portfolio, reports, streams)
+_MODULES = (
+    ingest,
+    corrections,
+    extracts,
+    media_plan,
+    performance,
+    forecasts,
+    portfolio,
+    reports,
+    publications,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -1,10 +1,12 @@
 """The record of saved reports: what precedes the next, and which were skipped or not announced."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, MONTHLY, WEEKLY, ReportKind
-from pacewright.functions.dates import day_label, month_label, week_label
+from pacewright.functions.dates import day_label, month_label, month_start, report_week_start, week_label
 
 REPORT = ["account_id", "report_kind", "period_label"]
 
@@ -13,59 +15,37 @@ DAYS_BACK = 16
 WEEKS_BACK = 5
 
 
-def with_predecessors(periods: DataFrame, kind: ReportKind) -> DataFrame:
-    """Add the labels of the reports that may precede each, newest first.
-
-    An unfinished month follows last month's final report, and a final one follows the same
-    month's unfinished report.
-    """
-    start = F.col("period_start")
-
-    def steps(count: int) -> Column:
-        return F.sequence(F.lit(1), F.lit(count))
-
-    if kind == DAILY:
-        labels = F.transform(steps(DAYS_BACK), lambda n: day_label(F.date_sub(start, n)))
-    elif kind == WEEKLY:
-        labels = F.transform(steps(WEEKS_BACK), lambda n: week_label(F.date_sub(start, 7 * n)))
-    else:
-        month = F.when(F.col("train_mode"), F.add_months(start, -1)).otherwise(start)
-        labels = F.array(month_label(month, is_partial=~F.col("train_mode")))
-    return periods.withColumn("predecessors", labels)
+def with_previous(due: DataFrame, kind: ReportKind, archive: DataFrame) -> DataFrame:
+    """Add each due report's latest saved predecessor, and whether it has been saved itself.
 
-
-def previous_reports(due: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each due report's latest saved predecessor, and whether it has been saved itself.
-
-    `due` is a result of `with_predecessors` with its `report_kind`. A report without a predecessor
-    is an account's first, or comes after a break.
+    `due` is a calendar with its periods. A report without a predecessor is an account's first, or
+    comes after a break, and is `held_back`.
     """
-    labels = F.array_prepend("predecessors", F.col("period_label"))
+    labels = F.array_prepend(_predecessors(kind), F.col("period_label"))
     candidates = due.select(
-        "account_id",
-        "report_kind",
-        F.col("period_label").alias("due_label"),
-        F.posexplode(labels).alias("periods_back", "period_label"),
+        "account_id", F.struct("*").alias("due"), F.posexplode(labels).alias("periods_back", "period_label")
     )
-    saved = archive.groupBy(REPORT).agg(F.lit(True).alias("is_saved"))
-    back = F.col("periods_back")
-    earlier = F.when(F.col("is_saved") & (back > 0), back)
-    return (
-        candidates.join(saved, REPORT, "left")
-        .groupBy("account_id", "report_kind", "due_label")
+    saved = archive.where(F.col("report_kind") == kind.name).groupBy("account_id", "period_label").count()
+    back = F.when(F.col("count") > 0, F.col("periods_back"))
+    earlier = F.when(back > 0, back)
+    found = (
+        candidates.join(saved, ["account_id", "period_label"], "left")
+        .groupBy([F.col(f"due.{name}").alias(name) for name in due.columns])
         .agg(
             F.min_by("period_label", earlier).alias("previous_label"),
             F.min(earlier).alias("periods_back"),
-            (F.count_if(F.col("is_saved") & (back == 0)) > 0).alias("already_saved"),
+            (F.count_if(back == 0) > 0).alias("already_saved"),
         )
-        .withColumnRenamed("due_label", "period_label")
     )
+    return found.withColumn("held_back", F.col("periods_back").isNull())
 
 
-def skipped_periods(archive: DataFrame) -> DataFrame:
+def skipped_periods(archive: DataFrame, run_date: date) -> DataFrame:
     """The breaks in each account's series of saved reports, with the periods on either side.
 
-    A month counts once its final report is saved. Labels that name no period are ignored.
+    A series that has stopped ends in a break without a `next_saved`, which counts the periods before
+    the one due on `run_date`. A month counts once its final report is saved. Labels that name no
+    period are ignored.
     """
     kind, label = F.col("report_kind"), F.col("period_label")
 
@@ -79,11 +59,18 @@ def skipped_periods(archive: DataFrame) -> DataFrame:
     )
     saved = archive.select("account_id", "report_kind", start.alias("last_saved")).distinct()
     in_order = Window.partitionBy("account_id", "report_kind").orderBy("last_saved")
-    days_apart = F.datediff("next_saved", "last_saved")
+    yesterday = F.lit(run_date - timedelta(days=1))
+    now_due = (
+        F.when(kind == DAILY.name, yesterday)
+        .when(kind == WEEKLY.name, report_week_start(yesterday))
+        .otherwise(month_start(yesterday))
+    )
+    until = F.coalesce("next_saved", now_due)
+    days_apart = F.datediff(until, "last_saved")
     periods_apart = (
         F.when(kind == DAILY.name, days_apart)
         .when(kind == WEEKLY.name, days_apart / 7)
-        .otherwise(F.months_between("next_saved", "last_saved"))
+        .otherwise(F.months_between(until, "last_saved"))
     )
     return (
         saved.withColumn("next_saved", F.lead("last_saved").over(in_order))
@@ -111,3 +98,22 @@ def unannounced_reports(archive: DataFrame, outcomes: DataFrame) -> DataFrame:
         .drop("is_delivered")
         .fillna({"attempts": 0})
     )
+
+
+def _predecessors(kind: ReportKind) -> Column:
+    """The labels of the reports that may precede a period's, newest first.
+
+    An unfinished month follows last month's final report, and a final one follows the same
+    month's unfinished report.
+    """
+    start = F.col("period_start")
+
+    def steps(count: int) -> Column:
+        return F.sequence(F.lit(1), F.lit(count))
+
+    if kind == DAILY:
+        return F.transform(steps(DAYS_BACK), lambda n: day_label(F.date_sub(start, n)))
+    if kind == WEEKLY:
+        return F.transform(steps(WEEKS_BACK), lambda n: week_label(F.date_sub(start, 7 * n)))
+    month = F.when(F.col("train_mode"), F.add_months(start, -1)).otherwise(start)
+    return F.array(month_label(month, is_partial=~F.col("train_mode")))

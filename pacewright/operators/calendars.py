@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, WEEKLY, ReportKind
@@ -56,8 +56,8 @@ def trailing_weeks(calendar: DataFrame) -> DataFrame:
     ).drop("as_of")
 
 
-def with_period(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:
-    """Add the first day and the name of the period that each account's report is filed under.
+def period_columns(kind: ReportKind, run_date: date) -> dict[str, Column]:
+    """The first day and the name of the period that each account's report is filed under.
 
     A daily report is filed under the day before the run, even if its data is older. A monthly one
     is unfinished while part of it is forecast.
@@ -71,7 +71,11 @@ def with_period(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFr
     else:
         start = dates.month_start("as_of")
         label = dates.month_label(start, is_partial=F.col("train_mode"))
-    return calendar.withColumns({"period_start": start, "period_label": label})
+    return {"period_start": start, "period_label": label}
+
+
+def with_period(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:
+    return calendar.withColumns(period_columns(kind, run_date))
 
 
 def report_periods(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:

@@ -8,10 +8,10 @@ detail, cohort and same-period tables keep any further columns that the extract
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import COMPARED_MONTHS, DAILY, WEEKLY, ReportKind
+from pacewright.config import COMPARED_MONTHS, DAILY, LABELS, WEEKLY, Labels, ReportKind
 from pacewright.functions.dates import is_valid_day, is_week_label, parse_day, parse_elapsed_days
-from pacewright.functions.numbers import money_total
-from pacewright.sources.schemas import COHORT_COLUMNS
+from pacewright.functions.numbers import MONEY, money_total
+from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES
 
 
 def in_category(*categories: str) -> Column:
@@ -42,7 +42,7 @@ def cohort_rows(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
     """Devices by activation week: over five weeks in a daily extract, over one in a weekly."""
     unused = ["num_rech_dev", "price"] if kind == DAILY else []
     rows = extract.where(in_category("weekly")).drop("category", *unused)
-    return rows.withColumnRenamed("dates", "act_weeks")
+    return rows.withColumnRenamed("dates", "act_weeks").withColumn("spending", F.col("spending").cast(MONEY))
 
 
 def period_rows(extract: DataFrame) -> DataFrame:
@@ -78,11 +78,38 @@ def gross_rows(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
         month_category.alias("month_category"),
         parse_elapsed_days("dates").alias("now_days"),
         "num_rech_dev",
-        "price",
+        F.col("price").cast(MONEY),
     )
     return rows.where(differs_from("month_category", "last_year_month"))
 
 
+def condensed(extract: DataFrame, kind: ReportKind = DAILY, labels: Labels = LABELS) -> DataFrame:
+    """An extract of a few rows per account and day, with the same calendar, curve and digest.
+
+    Measures are summed, and labels that none of those tell apart are merged. Gross rows stay as they
+    are, and every account keeps at least one row.
+    """
+
+    def only(column: str, *values: str) -> Column:
+        return F.when(F.col(column).isin(*values), F.col(column))
+
+    used = [*kind.dated_categories, "price", "spending", "month_amount"]
+    is_gross, channel_type = in_category("month_amount"), F.col("channel_type")
+    is_other_type = ~is_gross & ~channel_type.isin(labels.paid_type, labels.organic_type)
+    keys = {
+        "account_id": F.col("account_id"),
+        "category": only("category", *used),
+        "dates": F.when(is_gross | (in_category(*used) & is_valid_day("dates")), F.col("dates")),
+        "row_no": F.when(is_gross, F.col("row_no")),
+        "channel_type": F.when(is_other_type, "").otherwise(channel_type),
+    }
+    if kind == DAILY:
+        keys["channel_name"] = only("channel_name", labels.business_channel)
+        keys["region"] = only("region", labels.core_region)
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    return extract.groupBy([value.alias(name) for name, value in keys.items()]).agg(*sums)
+
+
 def account_summary(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
     """Per account: all its rows counted, and the latest day, spend and revenue of the dated ones."""
     is_dated = in_category(*kind.dated_categories)

@@ -1,13 +1,35 @@
 """The daily, weekly and monthly reports, each a set of tables and one message per account."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, LABELS, WEEKLY, Labels, ReportKind
-from pacewright.operators import calendars, curves, gross, messages, targets, tracking
-from pacewright.operators.extract import cohort_rows, daily_rows, period_rows, same_period_rows
+from pacewright.functions.numbers import as_money, money_total, total
+from pacewright.operators import archive, calendars, curves, gross, messages, targets, tracking
+from pacewright.operators.extract import cohort_rows, condensed, daily_rows, period_rows, same_period_rows
+from pacewright.sources.schemas import TABLES
+
+# The key of an account's report.
+PERIOD = ["account_id", "period_start", "period_label"]
+
+# Per table: what a summary calls its number of rows, and the sums that it gives of its columns.
+_SUMMARY = {
+    "gross_summary": ("gross_rows", {}),
+    "daily_detail": ("detail_rows", {"detail_spend": "spending", "detail_price": "price"}),
+    "weekly_cohorts": ("cohort_rows", {}),
+    "month_curve": ("curve_rows", {}),
+    "plan_vs_actual": ("plan_lines", {}),
+    "same_period_totals": ("same_period_rows", {}),
+    "period_daily": ("period_rows", {"period_price": "price"}),
+    "weekly_targets": ("target_rows", {}),
+    "plan_lines": ("plan_lines", {"week_ad_price": "week_ad_price"}),
+}
+_PASSING_EXTRAS = ("daily_detail", "weekly_cohorts", "same_period_totals")
 
 
 @dataclass(frozen=True)
@@ -15,14 +37,25 @@ class Report:
     """One kind of report for all accounts. Nothing in it has been computed yet.
 
     Attributes:
-        periods: The `period_start` and `period_label` of each account that gets a report.
+        due: Each account that has an as-of day, with its calendar, its period and `held_back`.
+        periods: The `PERIOD` of each account that gets tables.
+        left_out: The extract's other accounts.
+        common_period: The period's columns, if they are the same for all accounts.
         tables: The report's tables by name, each with an `account_id`.
-        outbox: The message that announces each account's report.
+        saves: The archive row of each account that gets tables.
+        announced: The `PERIOD` of each account that gets a message.
+        outbox: Those messages.
         shared: Results that several tables build on, worth caching while those are written.
     """
 
+    kind: ReportKind
+    due: DataFrame
     periods: DataFrame
+    left_out: DataFrame
+    common_period: dict[str, Column] | None
     tables: dict[str, DataFrame]
+    saves: DataFrame
+    announced: DataFrame
     outbox: DataFrame
     shared: list[DataFrame]
 
@@ -34,35 +67,114 @@ def build_report(
     accounts: DataFrame,
     run_date: date,
     labels: Labels = LABELS,
+    saved: DataFrame | None = None,
 ) -> Report:
-    """Lay out a report from its extract. One run may mix open and finished months."""
-    calendar = calendars.report_calendar(extract, kind)
-    periods = calendars.report_periods(calendar, kind, run_date)
-    curve = curves.month_curve(extract, calendar, kind, labels)
+    """Lay out a report from its extract. One run may mix open and finished months.
+
+    Given the archive of `saved` reports, an account whose report follows on none of them is held
+    back: it gets no tables and no notice. The daily digest stands by itself and still goes out.
+    """
+    totals = condensed(extract, kind, labels)
+    due = calendars.with_period(calendars.report_calendar(totals, kind), kind, run_date)
+    due = due.withColumn(
+        "held_back", F.lit(False)
+    ) if saved is None else archive.with_previous(due, kind, saved)
+    calendar = due.select("account_id", "as_of", "train_mode")
+    periods = due.where(~F.col("held_back")).select(PERIOD)
+    curve = curves.month_curve(totals, calendar, kind, labels)
     pace = curves.expected_pace(curve, calendar)
     month_curve = curve.select("account_id", "dates", *curves.CURVE_COLUMNS)
 
     if kind == DAILY:
         tables = {
-            "gross_summary": gross.daily_summary(extract, pace, plan, labels),
-            "daily_detail": daily_rows(extract),
+            "gross_summary": gross.daily_summary(totals, pace, plan, labels),
+            # A corrected report has sums here, and all periods of a table need the same types.
+            "daily_detail": daily_rows(extract).withColumns(
+                {name: as_money(name) for name in ("spending", "price")}
+            ),
             "weekly_cohorts": cohort_rows(extract, kind),
             "month_curve": month_curve,
             "plan_vs_actual": tracking.plan_vs_actual(extract, calendar, plan, labels),
         }
-        digest = messages.daily_digest(extract, pace, plan, accounts, run_date, labels)
+        announced = due.select(PERIOD)
+        digest = messages.daily_digest(totals, pace, plan, accounts, run_date, labels)
         outbox = messages.outbox_rows(digest, "digest")
     else:
         lines = targets.in_as_of_month(targets.plan_lines(plan, labels), calendar)
         tables = {
-            "gross_summary": gross.two_month_summary(extract, pace, plan, kind, labels),
+            "gross_summary": gross.two_month_summary(totals, pace, plan, kind, labels),
             "same_period_totals": same_period_rows(extract),
             "period_daily": period_rows(extract),
             "month_curve": month_curve,
             "plan_lines": lines.drop("week_roi", "as_of"),
         }
+        announced = periods
         outbox = messages.outbox_rows(messages.notices(periods, accounts, kind, run_date), "notice")
     if kind == WEEKLY:
         tables["weekly_targets"] = targets.weekly_targets(calendar, plan, labels)
         tables["weekly_cohorts"] = cohort_rows(extract, kind)
-    return Report(periods, tables, outbox, shared=[calendar, curve])
+
+    saved_at = F.lit(datetime.combine(run_date, time(), UTC))
+    return Report(
+        kind=kind,
+        due=due,
+        periods=periods,
+        left_out=totals.select("account_id").distinct().join(periods, "account_id", "left_anti"),
+        common_period=calendars.period_columns(kind, run_date) if kind == DAILY else None,
+        tables=tables,
+        saves=periods.withColumns({"report_kind": F.lit(kind.name), "saved_at": saved_at}),
+        announced=announced,
+        outbox=outbox.join(announced, "account_id"),
+        shared=[totals, due, curve],
+    )
+
+
+def row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows per account, period and table."""
+    named = [
+        rows.select("account_id", "period_label", F.lit(name).alias("table_name"))
+        for name, rows in stored.items()
+    ]
+    rows = reduce(DataFrame.unionByName, named)
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
+
+
+def summarise(report: Report, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per due account, with counts and sums of its `stored` tables and its queued message.
+
+    Besides the figures of each table, it has `stored_rows` (all of them), `extra_rows` (those with a
+    value in a column that the extract does not declare) and the curve's values at month end. An
+    account that is held back counts nothing, whatever an earlier run stored for it.
+    """
+    key = ["account_id", "period_label"]
+    declared = [*TABLES[report.kind.table], *PERIOD, "act_weeks", "month_category"]
+    parts, figures = [], {"stored_rows": F.count("table_name"), "extra_rows": F.count_if("has_extras")}
+    for name in report.tables:
+        rows, (count_name, sums) = stored[name], _SUMMARY[name]
+        has_extras = F.lit(False)
+        if name in _PASSING_EXTRAS and rows.drop(*declared).columns:
+            has_extras = F.to_json(F.struct("*").dropFields(*declared), {"ignoreNullFields": "true"}) != "{}"
+        summed = [F.col(column).alias(figure) for figure, column in sums.items()]
+        parts.append(
+            rows.select(*key, F.lit(name).alias("table_name"), has_extras.alias("has_extras"), *summed)
+        )
+        figures[count_name] = F.count_if(F.col("table_name") == name)
+        figures |= {figure: (total if figure == "week_ad_price" else money_total)(figure) for figure in sums}
+
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counted = stacked.groupBy(key).agg(*(value.alias(name) for name, value in figures.items()))
+    curve = stored["month_curve"].select(*key, "dates", "cum_spend", "cum_price")
+    is_stored = ~F.col("held_back")
+    return (
+        report.due.withColumn("dates", F.last_day("as_of"))
+        .join(curve, [*key, "dates"], "left")
+        .join(counted, key, "left")
+        .join(stored["outbox"].select(*key, "content"), key, "left")
+        .select(
+            *report.due.columns,
+            *(F.coalesce(F.when(is_stored, F.col(name)), F.lit(0)).alias(name) for name in figures),
+            F.when(is_stored, F.col("cum_spend")).alias("month_end_spend"),
+            F.when(is_stored, F.col("cum_price")).alias("month_end_price"),
+            F.when(is_stored | F.lit(report.kind == DAILY), F.col("content")).alias("message"),
+        )
+    )

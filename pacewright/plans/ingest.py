@@ -1,7 +1,5 @@
 """Jobs that check uploaded files, read them, and merge them into the stored tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +7,10 @@ from pacewright.config import DAILY, DEFAULTS, MONTHLY, WEEKLY, ReportKind, Sett
 from pacewright.operators import targets
 from pacewright.operators.extract import account_summary
 from pacewright.operators.targets import SHEET
-from pacewright.plans.inputs import MERGED_PLAN, Inputs, for_each_kind
-from pacewright.session import cached
+from pacewright.plans import merges
+from pacewright.plans.inputs import Inputs, for_each_kind
 from pacewright.sinks.outputs import Outputs
-from pacewright.sinks.table import ACCOUNT_BUCKET
 from pacewright.sources import uploads
-from pacewright.sources.schemas import TABLES
-
-logger = logging.getLogger(__name__)
 
 
 def scan_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,7 +41,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str, settings: Settings =
     audit = outputs.table("landing_audit")
     audit.replace_all(uploads.audit(files))
     faults = audit.read().where(F.col("reason").isNotNull()).select("file_id", "status", "reason")
-    _quarantine(outputs, "landing_files", files.join(faults, "file_id"))
+    merges.quarantine(outputs, "landing_files", files.join(faults, "file_id"))
     return audit.read().drop("reason")
 
 
@@ -57,7 +51,7 @@ def ingest_plan_workbooks(spark: SparkSession, data_dir: str, settings: Settings
     Writes `uploaded_plans`, divided by month, and `quarantine/plan_workbooks`.
     """
     files = Inputs(spark, data_dir, settings).landing_files()
-    return _load_plan_workbooks(files, Outputs(spark, settings), settings.run_date.year)
+    return merges.load_plan_workbooks(files, Outputs(spark, settings), settings.run_date.year)
 
 
 def plan_sheet_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,12 +62,9 @@ def plan_sheet_upsert(spark: SparkSession, data_dir: str, settings: Settings = D
     """
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
     before = inputs.plan()
-    uploaded = _load_plan_workbooks(inputs.landing_files(), outputs, settings.run_date.year)
-    stored = outputs.table(MERGED_PLAN, partition_by=["plan_month"])
-    stored.upsert(uploaded.drop("file_id"), keys=uploaded.select(SHEET), seed=before)
-
-    sheets = targets.month_targets(stored.read(), settings.labels)
-    return _with_action(sheets, before.select(SHEET), uploaded.select(SHEET)).select(
+    merged = merges.merge_plans(inputs, outputs, settings.run_date.year)
+    sheets = targets.month_targets(merged.rows, settings.labels)
+    return _with_action(sheets, before.select(SHEET), merged.uploaded).select(
         "account_id",
         *targets.year_and_month(),
         "action",
@@ -99,29 +90,11 @@ def period_extract_merge(spark: SparkSession, data_dir: str, settings: Settings
     return for_each_kind([WEEKLY, MONTHLY], lambda kind: _merge_exports(inputs, outputs, kind))
 
 
-def _load_plan_workbooks(files: DataFrame, outputs: Outputs, year: int) -> DataFrame:
-    plans = outputs.table("uploaded_plans", partition_by=["plan_month"])
-    with cached(uploads.unpack_plans(uploads.preferred_files(files, uploads.PLAN_ROLE))) as unpacked:
-        plans.replace_all(uploads.plan_sheet_rows(unpacked, year))
-        _quarantine(outputs, "plan_workbooks", uploads.unreadable(unpacked))
-    return plans.read()
-
-
 def _merge_exports(inputs: Inputs, outputs: Outputs, kind: ReportKind) -> DataFrame:
     before = inputs.extract(kind)
-    stored = outputs.table(kind.table, partition_by=[ACCOUNT_BUCKET])
-    loaded = outputs.table(f"loaded_exports/{kind.name}")
-    chosen = uploads.preferred_files(inputs.landing_files(), kind.name)
-    with cached(uploads.unpack_exports(chosen)) as unpacked:
-        verdicts = uploads.load_verdicts(unpacked, kind)
-        _quarantine(outputs, f"{kind.name}_exports", verdicts.where(F.col("reason").isNotNull()))
-        loaded.replace_all(verdicts.where(F.col("reason").isNull()).select("account_id", "file_id"))
-        rows = uploads.data_rows(unpacked).join(loaded.read(), "file_id", "left_semi")
-        accounts = loaded.read().select("account_id")
-        stored.upsert(rows.select(*TABLES[kind.table]), keys=accounts, seed=before)
-
-    summary = account_summary(stored.read(), kind)
-    return _with_action(summary, before.select("account_id"), loaded.read()).select(
+    merged = merges.merge_exports(inputs, outputs, kind)
+    summary = account_summary(merged.rows, kind)
+    return _with_action(summary, before.select("account_id"), merged.uploaded).select(
         "account_id", "action", "file_id", *summary.drop("account_id").columns
     )
 
@@ -135,11 +108,3 @@ def _with_action(stored: DataFrame, keys_before: DataFrame, uploaded: DataFrame)
         .join(uploaded.distinct().withColumn("is_uploaded", F.lit(True)), key, "left")
         .withColumn("action", action.otherwise("inserted"))
     )
-
-
-def _quarantine(outputs: Outputs, name: str, files: DataFrame) -> None:
-    """List the files that need a person's attention, by account and name and with the reason."""
-    table = outputs.table(f"quarantine/{name}")
-    table.replace_all(files)
-    if count := table.read().count():
-        logger.warning("%d uploaded files cannot be used; see %s", count, table.path)

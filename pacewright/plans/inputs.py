@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewright.config import DAILY, ReportKind, Settings
-from pacewright.operators import calendars, curves, kpis, series, targets
+from pacewright.operators import archive, calendars, curves, kpis, series, targets
 from pacewright.session import no_rows
+from pacewright.sinks.publishing import saves_table
 from pacewright.sinks.table import Table
 from pacewright.sources.folders import read_landing_folder
 from pacewright.sources.schemas import TABLES, ddl
@@ -34,15 +35,19 @@ class Inputs:
     def table(self, name: str, keep_extras: bool = False) -> DataFrame:
         """A table is opened once, so all parts of a job see the same files."""
         if (name, keep_extras) not in self._opened:
-            if merged := self._merged(name):
-                rows = merged.read()
-            elif self._data_dir is None:
-                rows = no_rows(self._spark, StructType.fromDDL(ddl(TABLES[name])))
+            if merged := self._stored(name):
+                rows = merged.read() if keep_extras else merged.read().select(*TABLES[name])
             else:
-                rows = read_table(self._spark, self._data_dir, name, keep_extras)
+                rows = self.given(name, keep_extras)
             self._opened[name, keep_extras] = rows
         return self._opened[name, keep_extras]
 
+    def given(self, name: str, keep_extras: bool = False) -> DataFrame:
+        """A table as it is in `data_dir`, whatever has been merged into it since."""
+        if self._data_dir is None:
+            return no_rows(self._spark, StructType.fromDDL(ddl(TABLES[name])))
+        return read_table(self._spark, self._data_dir, name, keep_extras)
+
     def landing_files(self) -> DataFrame:
         if self._settings.landing_dir:
             return read_landing_folder(self._spark, self._settings.landing_dir)
@@ -52,9 +57,27 @@ class Inputs:
         return self.table(kind.table, keep_extras)
 
     def plan(self) -> DataFrame:
-        merged = self._merged(MERGED_PLAN)
+        merged = self._stored(MERGED_PLAN)
         return merged.read() if merged else targets.month_sheets(self.table("plan_rows"))
 
+    def plan_rows(self) -> DataFrame:
+        """All plan sheets, drafts included, with the merged month sheets in place of the given ones."""
+        merged, given = self._stored(MERGED_PLAN), self.table("plan_rows")
+        return targets.with_drafts(merged.read(), given) if merged else given
+
+    def archive(self, *kinds: ReportKind) -> DataFrame:
+        """The saves in `report_archive`, and those of these kinds that were published to `output_dir`."""
+        given = self.table("report_archive")
+        recorded = filter(None, (self._stored(saves_table(kind)) for kind in kinds))
+        return reduce(
+            DataFrame.unionByName, [saves.read().select(given.columns) for saves in recorded], given
+        )
+
+    def due(self, kind: ReportKind) -> DataFrame:
+        """Each account's report for this run, and the saved one that it follows on."""
+        periods = calendars.with_period(self.calendar(kind), kind, self._settings.run_date)
+        return archive.with_previous(periods, kind, self.archive(kind))
+
     def calendar(self, kind: ReportKind = DAILY) -> DataFrame:
         return calendars.report_calendar(self.extract(kind), kind)
 
@@ -74,7 +97,7 @@ class Inputs:
         curve = curves.month_curve(self.extract(kind), calendar, kind, self._settings.labels)
         return curves.expected_pace(curve, calendar)
 
-    def _merged(self, name: str) -> Table | None:
+    def _stored(self, name: str) -> Table | None:
         if not self._settings.output_dir:
             return None
         table = Table(self._spark, f"{self._settings.output_dir}/{name}")

@@ -9,7 +9,7 @@ from pacewright.plans.inputs import Inputs, for_each_kind
 
 def validate_plan_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every plan sheet for faults that would distort a report or leave it without targets."""
-    return targets.sheet_faults(Inputs(spark, data_dir, settings).table("plan_rows"), settings.labels)
+    return targets.sheet_faults(Inputs(spark, data_dir, settings).plan_rows(), settings.labels)
 
 
 def normalize_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that publish the three reports, word their messages and follow up on both.
 
-A report job returns how many rows each account now has in each table, for the periods it wrote.
+A report job holds no account back. It records its saves, and returns how many rows each account now
+has in each table, for the periods it wrote.
 """
 
 import uuid
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.config import DAILY, DEFAULTS, MONTHLY, REPORT_KINDS, WEEKLY, ReportKind, Settings
 from pacewright.operators import archive, calendars, gross, messages
-from pacewright.operators.reports import Report, build_report
+from pacewright.operators.reports import Report, build_report, row_counts
 from pacewright.plans.inputs import Inputs, for_each_kind
 from pacewright.sinks import publishing
 from pacewright.sinks.outputs import Outputs
@@ -39,7 +40,8 @@ def write_report_tables(
     """
     report, outputs = _build(spark, data_dir, settings, kind), Outputs(spark, settings)
     folder = f"exports/{kind.name}-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-    return publishing.export_csv(report, outputs, folder)
+    with publishing.sharing(report):
+        return row_counts(publishing.export_csv(report, outputs, folder))
 
 
 def gross_summary_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,18 +99,14 @@ def message_outbox(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def previous_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the saved report that each due report follows on, and whether it is saved already."""
-    inputs = Inputs(spark, data_dir, settings)
-
-    def due(kind: ReportKind) -> DataFrame:
-        periods = calendars.with_period(inputs.calendar(kind), kind, settings.run_date)
-        return archive.with_predecessors(periods, kind)
-
-    return archive.previous_reports(for_each_kind(REPORT_KINDS, due), inputs.table("report_archive"))
+    due = for_each_kind(REPORT_KINDS, Inputs(spark, data_dir, settings).due)
+    return due.select(*archive.REPORT, "previous_label", "periods_back", "already_saved")
 
 
 def skipped_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the days, weeks and months for which an account's report was never saved."""
-    return archive.skipped_periods(Inputs(spark, data_dir, settings).table("report_archive"))
+    saved = Inputs(spark, data_dir, settings).archive(*REPORT_KINDS)
+    return archive.skipped_periods(saved, settings.run_date)
 
 
 def message_delivery_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,13 +116,14 @@ def message_delivery_status(spark: SparkSession, data_dir: str, settings: Settin
 
 def unannounced_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the saved reports whose message never got through, so that it can be sent again."""
-    saved = Inputs(spark, data_dir, settings).table("report_archive")
+    saved = Inputs(spark, data_dir, settings).archive(*REPORT_KINDS)
     return archive.unannounced_reports(saved, message_delivery_status(spark, data_dir, settings))
 
 
 def _publish(spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind) -> DataFrame:
     report = _build(spark, data_dir, settings, kind)
-    return publishing.publish(report, Outputs(spark, settings), f"reports/{kind.name}")
+    with publishing.sharing(report):
+        return row_counts(publishing.publish(report, Outputs(spark, settings)))
 
 
 def _build(spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind) -> Report:

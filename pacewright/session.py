@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -65,15 +66,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_side_by_side(
-    action: Callable[[str, DataFrame], Result], tables: Mapping[str, DataFrame]
+    spark: SparkSession, action: Callable[[str, Item], Result], items: Mapping[str, Item]
 ) -> dict[str, Result]:
-    """Run an action on several tables at once, so that small ones do not leave the cluster idle.
+    """Run an action on several items at once, so that small ones do not leave the cluster idle.
 
     Returns only when all have ended, and raises if any of them failed.
     """
-    with ThreadPoolExecutor(len(tables)) as pool:
+    with ThreadPoolExecutor(len(items)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
-            for name, rows in tables.items()
+            name: pool.submit(inheritable_thread_target(spark)(action), name, item)
+            for name, item in items.items()
         }
     return {name: task.result() for name, task in running.items()}

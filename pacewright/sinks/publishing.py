@@ -1,71 +1,82 @@
-"""Write a report out. Both ways return the rows written per account, period and table."""
+"""Write a report out. Both ways return its tables as read back from the files."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.operators.joins import lookup
-from pacewright.operators.reports import Report
+from pacewright.config import ReportKind
+from pacewright.operators.joins import broadcast_if_small, lookup, without_keys
+from pacewright.operators.reports import PERIOD, Report
 from pacewright.session import cached, run_side_by_side
 from pacewright.sinks.outputs import Outputs
-from pacewright.sinks.table import Table
+from pacewright.sinks.published import PublishedTable
 
 # Within an account, a table is sorted by the first of these columns that it has.
 _READING_ORDER = ["row_no", "dates", "week_no", "month_category"]
 
 
-def publish(report: Report, outputs: Outputs, folder: str) -> DataFrame:
-    """Store a report's tables, divided by period, and then its messages.
+def saves_table(kind: ReportKind) -> str:
+    """Where the reports of a kind are recorded once they are stored."""
+    return f"report_saves/{kind.name}"
+
+
+@contextmanager
+def sharing(report: Report) -> Iterator[None]:
+    """Compute what the tables have in common up front, so that every series is fitted once."""
+    with ExitStack() as stack:
+        for rows in report.shared:
+            stack.enter_context(cached(rows)).count()
+        yield
+
+
+def publish(report: Report, outputs: Outputs) -> dict[str, DataFrame]:
+    """Store a report's tables by period, then record each account's save, and then queue its message.
 
     Each account's report replaces its earlier one of the same period label and leaves all others
-    alone. The outbox comes last, so a message never announces tables that failed to be written.
+    alone. Neither a save nor a message ever stands for tables that failed to be written.
     """
+    spark, folder = report.due.sparkSession, f"{outputs.path}/reports/{report.kind.name}"
+    starts = [
+        start for (start,) in report.due.select(F.col("period_start").cast("string")).distinct().collect()
+    ]
+    with_period = _filing(report)
 
-    def store(name: str, rows: DataFrame) -> Table:
-        table = outputs.table(f"{folder}/{name}", partition_by=["period_start"], rebalance=False)
-        table.upsert(_with_period(rows, report), keys=report.periods)
-        return table
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return PublishedTable(spark, folder, name).upsert(with_period(rows), report.periods, starts)
 
-    with _sharing(report):
-        tables = run_side_by_side(store, report.tables)
-        tables["outbox"] = store("outbox", report.outbox)
-        periods = tables["outbox"].partitions_of(report.periods)
-    return _row_counts({name: table.read(periods) for name, table in tables.items()})
+    stored = run_side_by_side(spark, store, report.tables)
+    saves = outputs.table(saves_table(report.kind), partition_by=["period_start"], rebalance=False)
+    saves.upsert(report.saves, keys=report.periods)
+    outbox = PublishedTable(spark, folder, "outbox").upsert(report.outbox, report.announced, starts)
+    return stored | {"outbox": outbox}
 
 
-def export_csv(report: Report, outputs: Outputs, folder: str) -> DataFrame:
+def export_csv(report: Report, outputs: Outputs, folder: str) -> dict[str, DataFrame]:
     """Write a report's tables as CSV files into a folder that does not exist yet."""
+    with_period = _filing(report)
 
     def export(name: str, rows: DataFrame) -> DataFrame:
-        return outputs.export_csv(f"{folder}/{name}", _with_period(rows, report))
+        return outputs.export_csv(f"{folder}/{name}", with_period(rows))
 
-    with _sharing(report):
-        return _row_counts(run_side_by_side(export, report.tables))
+    return run_side_by_side(report.due.sparkSession, export, report.tables)
 
 
-@contextmanager
-def _sharing(report: Report) -> Iterator[None]:
-    """Compute what the tables have in common up front, so that every series is fitted once."""
-    with ExitStack() as stack:
-        for rows in report.shared:
-            stack.enter_context(cached(rows)).count()
-        yield
+def _filing(report: Report) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of the accounts that get tables, with their period and in order.
 
-
-def _with_period(rows: DataFrame, report: Report) -> DataFrame:
-    """The rows of the accounts that get a report, with its period and in reading order."""
-    order = [name for name in _READING_ORDER if name in rows.columns]
-    filed = lookup(rows, report.periods, ["account_id"])
-    return filed.sortWithinPartitions("period_start", "account_id", *order[:1])
-
-
-def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    named = [
-        rows.select("account_id", "period_label", F.lit(name).alias("table_name"))
-        for name, rows in tables.items()
-    ]
-    rows = reduce(DataFrame.unionByName, named)
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
+    Where all accounts have one period, only those that get no tables have to be looked up.
+    """
+    common = report.common_period
+    accounts = broadcast_if_small(report.left_out if common else report.periods)
+
+    def with_period(rows: DataFrame) -> DataFrame:
+        if common:
+            filed = without_keys(rows, accounts).withColumns(common)
+        else:
+            filed = lookup(rows.drop(*PERIOD[1:]), accounts, ["account_id"])
+        order = [name for name in _READING_ORDER if name in rows.columns]
+        return filed.sortWithinPartitions("period_start", "account_id", *order[:1])
+
+    return with_period

@@ -3,11 +3,7 @@
 from datetime import date
 
 from pacewright.plans import extracts, reports
-from tests.tables import daily, moment, plan_line, values, write_data
-
-
-def saved(kind: str, label: str | None, account_id: int = 1) -> dict:
-    return {"account_id": account_id, "report_kind": kind, "period_label": label}
+from tests.tables import daily, moment, plan_line, saved, values, write_data
 
 
 def test_readiness_names_the_first_obstacle(spark, tmp_path):
@@ -56,10 +52,23 @@ def test_misnamed_saves_do_not_close_a_break(spark, tmp_path):
     result = reports.skipped_reports(spark, write_data(tmp_path, report_archive=archive))
     assert values(result, "report_kind", "last_saved", "periods_skipped") == [
         ("daily", date(2024, 2, 28), 2),
+        ("daily", date(2024, 3, 2), 18),
         ("monthly", date(2023, 12, 1), 1),
     ]
 
 
+def test_series_that_has_stopped_is_closed_by_the_period_now_due(spark, tmp_path):
+    current = [("daily", "20240320"), ("weekly", "20240310-20240316"), ("monthly", "2024年02月整月")]
+    stopped = [("daily", "20240319"), ("weekly", "20240225-20240302"), ("monthly", "2023年11月整月")]
+    archive = [saved(*report) for report in current] + [saved(*report, 2) for report in stopped]
+    result = reports.skipped_reports(spark, write_data(tmp_path, report_archive=archive))
+    assert values(result, "account_id", "periods_skipped", "report_kind", "next_saved") == [
+        (2, 1, "daily", None),
+        (2, 2, "weekly", None),
+        (2, 3, "monthly", None),
+    ]
+
+
 def test_one_delivery_announces_a_report_whatever_follows(spark, tmp_path):
     # The chat service's answers are made up for this test.
     attempts = [

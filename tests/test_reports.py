@@ -22,7 +22,11 @@ def settings(tmp_path) -> Settings:
 
 @pytest.fixture
 def stored(spark, settings):
-    return lambda name: Table(spark, f"{settings.output_dir}/{name}").read()
+    def read(name: str):
+        path = f"{settings.output_dir}/{name}"
+        return spark.read.parquet(path) if name.startswith("reports/") else Table(spark, path).read()
+
+    return read
 
 
 def test_daily_report_stores_what_the_single_jobs_return(spark, messy_dir, settings, stored):
@@ -34,7 +38,9 @@ def test_daily_report_stores_what_the_single_jobs_return(spark, messy_dir, setti
         "weekly_cohorts": extracts.weekly_cohorts,
         "plan_vs_actual": performance.plan_vs_actual,
     }.items():
-        expected = job(spark, messy_dir).join(reported, "account_id").toArrow()
+        widened = {money: F.col(money).cast("decimal(28,2)") for money in ("spending", "price")}
+        rows = job(spark, messy_dir).withColumns(widened if name == "daily_detail" else {})
+        expected = rows.join(reported, "account_id").toArrow()
         published = stored(f"reports/daily/{name}").drop("period_start", "period_label")
         assert_same_table(published.toArrow(), expected)
         assert sum(values(counts.where(F.col("table_name") == name), "row_count")) == expected.num_rows
@@ -128,8 +134,9 @@ def test_failed_table_keeps_the_message_back(spark, tmp_path, settings, stored,
     data = write_data(tmp_path, monthly_extract=period_extract("2024-01-20"))
     with pytest.raises(PySparkException):
         reports.monthly_report(spark, data, settings)
+    assert not list(tmp_path.glob("out/reports/monthly/outbox"))
     with pytest.raises(FileNotFoundError):
-        stored("reports/monthly/outbox")
+        stored("report_saves/monthly")
 
 
 def test_csv_export_keeps_rows_with_quotes_and_line_breaks(spark, tmp_path, settings):
@@ -143,18 +150,18 @@ def test_csv_export_keeps_rows_with_quotes_and_line_breaks(spark, tmp_path, sett
     assert exported.count('"a, ""b""\nc\\"') == 3
 
 
-def test_backfill_replaces_its_days_and_keeps_earlier_ones(spark, tmp_path, settings):
-    first = [daily("2024-02-29", spending=1), daily("2024-03-01", spending=2)]
+def test_backfill_replaces_its_months_and_keeps_earlier_ones(spark, tmp_path, settings, stored):
+    first = [
+        daily("2024-02-29", spending=1), daily("2024-03-01", spending=2), daily("2024-03-02", spending=500)
+    ]
     performance.kpi_backfill(spark, write_data(tmp_path / "first", daily_extract=first), settings)
     second = [daily("2024-03-01", spending=4), daily("2024-03-03", spending=8)]
     result = performance.kpi_backfill(spark, write_data(tmp_path / "second", daily_extract=second), settings)
 
-    assert values(result, "as_of", "cumulate_spend") == [
-        (date(2024, 2, 29), 1),
-        (date(2024, 3, 1), 4),
-        (date(2024, 3, 3), 12),
-    ]
-    assert list(tmp_path.glob("out/kpi_history/*/as_of=2024-03-03"))
+    march = [(date(2024, 3, 1), 4), (date(2024, 3, 3), 12)]
+    assert values(result, "as_of", "cumulate_spend") == march
+    assert values(stored("kpi_history"), "as_of", "cumulate_spend") == [(date(2024, 2, 29), 1), *march]
+    assert list(tmp_path.glob("out/kpi_history/**/as_of=2024-03-03"))
 
 
 def test_applying_corrections_twice_changes_nothing(spark, messy_dir, settings, stored):

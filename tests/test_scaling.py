@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pacewright.catalog import JOBS
 from pacewright.operators.joins import lookup
-from tests.tables import write_data
+from tests.tables import daily, moment, write_data
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,15 @@ def large(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def many_campaigns(tmp_path_factory) -> str:
+    """One account with 42,000 rows of detail, and one correction."""
+    days = [f"2024-03-{day:02}" for day in range(1, 22)]
+    extract = [daily(day, campaign=str(n), spending=n * int(day[-2:])) for n in range(2000) for day in days]
+    update = daily(days[0], updated_at=moment("2024-03-21 10:00"))
+    return write_data(tmp_path_factory.mktemp("campaigns"), daily_extract=extract, daily_updates=[update])
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
@@ -59,6 +68,26 @@ def test_lookup_spreads_a_hot_account_over_tasks(large, how):
     assert rows_per_task.sum() >= 100_000 and rows_per_task.max() < 20_000
 
 
+@pytest.mark.parametrize(
+    ("name", "passes", "shuffles"),
+    [
+        ("daily_report", 4, 0),
+        ("write_report_tables", 4, 0),
+        ("daily_fact_upsert", 3, 2),
+        ("kpi_backfill", 1, 0),
+    ],
+)
+def test_writing_jobs_pass_over_and_shuffle_the_detail_no_more_than_needed(
+    large, many_campaigns, work_done, name, passes, shuffles
+):
+    work = work_done(lambda: JOBS[name](large, many_campaigns))
+    assert work.rows_read < (passes + 0.1) * 42_000 and work.rows_shuffled < (shuffles + 0.1) * 42_000
+
+
+def test_spend_movers_shuffles_only_the_last_days(large, many_campaigns, work_done):
+    assert work_done(lambda: JOBS["spend_movers"](large, many_campaigns).collect()).rows_shuffled < 42_000 / 3
+
+
 def test_kpis_read_only_their_rows_and_columns(large, sample_dir):
     plan = plan_of(JOBS["month_to_date_kpis"](large, sample_dir))
     (scan,) = [line for line in plan.splitlines() if "daily_extract" in line]

@@ -1,6 +1,7 @@
 """Stored tables change wholly or not at all, and only where they have to."""
 
 from datetime import date
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pacewright import Settings
+from pacewright.filesystem import Folder
+from pacewright.sinks import journal
 from pacewright.sinks.outputs import Outputs
+from pacewright.sinks.published import PublishedTable
 from pacewright.sinks.table import ACCOUNT_BUCKET, Table
 from tests.tables import values
 
@@ -72,12 +76,47 @@ def test_stream_that_starts_over_is_refused(rows, table):
         table.merge(rows((1, MARCH, 1)), add_up, batch_id=0)
 
 
-def test_derived_table_is_divided_like_its_source(spark, rows, tmp_path):
-    source = Table(spark, f"{tmp_path}/source", [ACCOUNT_BUCKET], buckets=3)
-    positive = Table(spark, f"{tmp_path}/positive", buckets=7)
-    for changes in (rows(*[(account, MARCH, account) for account in range(6)]), rows((4, MARCH, -4))):
-        positive.derive_from([source], source.merge(changes, add_up), lambda sums: sums.where("amount > 0"))
-    assert amounts(spark, positive) == [1, 2, 3, 5]
+def test_plain_readers_cannot_mix_the_versions(spark, rows, table):
+    table.merge(rows((1, MARCH, 1)), add_up)
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_journal_folds_its_segments_and_counts_each_batch_once(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "_FAN_IN", 2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        table = Table(spark, str(tmp_path), [journal.SEGMENT])
+        sums = journal.Journal(table, lambda changes: add_up(changes, changes.limit(0)))
+        sums.append(rows((1, MARCH, 10**batch_id)), batch_id)
+    assert amounts(spark, table) == [1111, 10_000]
+    assert values(sums.read(), "amount") == [11_111]
+
+
+@pytest.mark.parametrize("moves_before_the_crash", range(5))
+def test_interrupted_publication_is_completed_or_never_shows(
+    spark, rows, tmp_path, monkeypatch, moves_before_the_crash
+):
+    def upsert(new_rows, *keys):
+        named = [
+            part.withColumnRenamed("month", "period_start") for part in (new_rows, rows(*keys).drop("amount"))
+        ]
+        PublishedTable(spark, str(tmp_path), "sums").upsert(*named, {str(month) for _, month, _ in keys})
+
+    first = [(1, FEBRUARY, 10), (1, MARCH, 20), (2, MARCH, 30)]
+    upsert(rows(*first), *first)
+    move, moves = Folder.move, count()
+
+    def move_or_crash(*arguments):
+        if next(moves) == moves_before_the_crash:
+            raise RuntimeError("power cut")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "move", move_or_crash)
+        upsert(rows((1, MARCH, 21)), *first[:2])
+    upsert(rows((3, MARCH, 40)), (3, MARCH, 0))
+    expected = [21, 30, 40] if moves_before_the_crash else [10, 20, 30, 40]
+    assert values(spark.read.parquet(f"{tmp_path}/sums"), "amount") == expected
 
 
 def test_failed_write_changes_nothing(spark, rows, table):
@@ -109,7 +148,7 @@ def test_writer_that_was_overtaken_fails(spark, rows, table):
 
 
 def test_emptied_table_keeps_its_schema_and_lists_old_folders(spark, rows, table, tmp_path):
-    (first_write,) = tmp_path.glob("write_id=*")
+    (first_write,) = tmp_path.glob("_versions/write_id=*")
     assert table.unused_folders() == []
     table.replace_all(rows())
     assert table.read().dtypes == rows().dtypes
@@ -142,6 +181,6 @@ def test_outputs_default_to_the_shared_checkpoint_folder():
     assert first.startswith("hdfs:///shared/pacewright-") and first != second
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        Outputs(cluster_session({}), Settings())
+def test_outputs_fall_back_to_the_warehouse():
+    session = cluster_session({"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert Outputs(session, Settings()).path.startswith("hdfs:///warehouse/")

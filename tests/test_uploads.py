@@ -1,5 +1,9 @@
 """Reading, checking and merging uploaded files. The damaged files are made up for these tests."""
 
+import csv
+import io
+import json
+import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pacewright import Settings
 from pacewright.kernels import sheets
-from pacewright.plans import ingest, performance
+from pacewright.plans import ingest, media_plan, performance
 from pacewright.sinks.table import Table
 from pacewright.sources import uploads
 from pacewright.sources.folders import read_csv_extract
@@ -35,8 +39,7 @@ cell_texts = st.text(st.sampled_from('ab ,"\n\r\\<&_x0D广😀'), min_size=1)
 
 
 @given(st.lists(st.lists(cell_texts, min_size=30, max_size=30), max_size=3), st.booleans())
-def test_any_text_survives_both_formats(rows, inline_text):
-    assert list(sheets.csv_rows(csv_file(rows))) == list(enumerate(rows))
+def test_any_text_survives_a_workbook(rows, inline_text):
     found = sheets.workbook_sheets(workbook({"data": rows}, inline_text), None)
     assert [(name, list(cells)) for name, cells in found] == [("data", list(enumerate(rows)))]
 
@@ -88,6 +91,49 @@ def test_file_longer_than_one_batch_is_read_whole_or_not_at_all(spark, tmp_path)
     assert only_row(totals) == {"account_id": 1, "sum": 25_000, "last": 25_000}
 
 
+def test_large_csv_is_parsed_by_several_tasks_in_its_own_numbering(spark, tmp_path):
+    names = [f'line {n}\r\n"quoted", and\n\nbroken' for n in range(1, 40_001)]
+    content = csv_file([["campaign", "category"], *([name] for name in names)])
+    result = ingest.scan_csv(spark, write_data(tmp_path, landing_files=[upload("data_daily.csv", content)]))
+    rows = values(result.withColumn("task", F.spark_partition_id()), "row_no", "campaign", "task")
+    assert [row[:2] for row in rows] == list(enumerate(names, start=1))
+    assert len({task for *_, task in rows}) > 2
+
+
+def test_any_csv_text_is_read_as_pythons_reader_reads_it(spark, tmp_path):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices('aa ,,""\n\r\\广😀\x00\x85\u2028', k=rng.randint(1, 25))) for _ in range(600)]
+    files = [upload("data_daily.csv", f"campaign,region,note\n{text}".encode()) for text in texts]
+    expected = []
+    for file_id, text in enumerate(texts, start=1):
+        *records, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        if last == ["end"] and all(len(record) <= 3 for record in records):
+            padded = [[cell or None for cell in [*record, "", ""][:3]] for record in records]
+            expected += [(file_id, row_no, *cells) for row_no, cells in enumerate(padded, start=1)]
+    result = ingest.scan_csv(spark, write_data(tmp_path, landing_files=files))
+    found = values(result, "file_id", "row_no", "campaign", "region", "extras")
+    assert [(*row[:4], row[4] and json.loads(row[4])["note"]) for row in found] == expected
+    assert len(expected) > 600
+
+
+def test_empty_workbook_in_a_folder_is_quarantined_and_its_csv_is_not_loaded(spark, tmp_path):
+    folder = tmp_path / "landing 广%20" / "7"
+    folder.mkdir(parents=True)
+    (folder / "data_daily.xlsx").touch()
+    (folder / "data_daily.csv").write_bytes(csv_file(export(25)))
+    (folder / "read me 广%41.txt").write_text("note")
+    settings = Settings(landing_dir=str(folder.parent), output_dir=f"{tmp_path}/out")
+
+    assert values(ingest.landing_file_audit(spark, None, settings), "file_name", "status", "size_bytes") == [
+        ("data_daily.csv", "ok", len(csv_file(export(25)))),
+        ("data_daily.xlsx", "unreadable", 0),
+        ("read me 广%41.txt", "ignored", 4),
+    ]
+    assert ingest.extract_snapshot_merge(spark, None, settings).isEmpty()
+    rejected = Table(spark, f"{tmp_path}/out/quarantine/daily_exports").read()
+    assert values(rejected, "file_name") == ["data_daily.xlsx"]
+
+
 def test_workbook_beats_csv_and_newest_beats_older(spark, tmp_path):
     files = [
         upload("data_daily.xlsx", workbook({"a": export(1)}), hour=1),
@@ -182,7 +228,7 @@ def test_plan_workbook_cells(spark, tmp_path):
         (4, None, None, None, None, None),
         (5, "360", Decimal("-0.13"), None, None, None),
     ]
-    assert list(tmp_path.glob("out/uploaded_plans/*/plan_month=2025-12-01"))
+    assert list(tmp_path.glob("out/uploaded_plans/**/plan_month=2025-12-01"))
     rejected = Table(spark, f"{tmp_path}/out/quarantine/plan_workbooks").read()
     assert values(rejected, "account_id", "file_name") == [(2, PLAN_FILE)]
 
@@ -212,6 +258,15 @@ def test_uploaded_sheets_replace_stored_ones_wholly(spark, tmp_path):
         (1, 2024, 4, "inserted", 0, 0, 0, None),
         (2, 2024, 3, "kept", 1, 32, 0, None),
     ]
+    checked = media_plan.validate_plan_sheets(spark, data, settings).where(
+        "account_id = 1 AND plan_year = 2024"
+    )
+    assert values(checked, "sheet_name", "line_count", "gross_rows") == [
+        ("2月", 1, 0),
+        ("3月", 1, 2),
+        ("3月(旧)", 1, 0),
+        ("4月", 0, 1),
+    ]
     merged = Table(spark, f"{tmp_path}/out/media_plan").read().toArrow()
     ingest.plan_sheet_upsert(spark, data, settings)
     assert_same_table(Table(spark, f"{tmp_path}/out/media_plan").read().toArrow(), merged)
@@ -241,7 +296,7 @@ def test_uploaded_exports_replace_their_accounts_wholly(spark, tmp_path):
     ]
     assert values(Table(spark, f"{tmp_path}/out/quarantine/daily_exports").read(), "file_id") == [2, 3, 6]
     merged = Table(spark, f"{tmp_path}/out/daily_extract").read().toArrow()
-    assert merged.column_names == list(TABLES["daily_extract"])
+    assert merged.column_names == [*TABLES["daily_extract"], "extras"]
     ingest.extract_snapshot_merge(spark, data, settings)
     assert_same_table(Table(spark, f"{tmp_path}/out/daily_extract").read().toArrow(), merged)
 
