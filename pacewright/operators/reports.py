@@ -76,9 +76,10 @@ def build_report(
     """
     totals = condensed(extract, kind, labels)
     due = calendars.with_period(calendars.report_calendar(totals, kind), kind, run_date)
-    due = due.withColumn(
-        "held_back", F.lit(False)
-    ) if saved is None else archive.with_previous(due, kind, saved)
+    if saved is None:
+        due = due.withColumn("held_back", F.lit(False))
+    else:
+        due = archive.with_previous(due, kind, saved)
     calendar = due.select("account_id", "as_of", "train_mode")
     periods = due.where(~F.col("held_back")).select(PERIOD)
     curve = curves.month_curve(totals, calendar, kind, labels)

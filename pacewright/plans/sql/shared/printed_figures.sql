@@ -3,10 +3,12 @@ WITH gross AS (
     SELECT account_id, first(price ORDER BY row_no) AS gross
     FROM {{gross_revenue_rows}} WHERE report_kind = 'daily' GROUP BY ALL
 ), figures AS (
-    SELECT *, gross::DOUBLE / nullif(amount_target, 0) AS gross_complete, abs(spend_all_pct) AS change
+    SELECT *
     FROM {{month_to_date_kpis}}
     JOIN {{latest_day_snapshot}} USING (account_id, as_of)
     JOIN {{daily_as_of}} USING (account_id, as_of)
+    JOIN (SELECT account_id, dates AS as_of, lag(spending) OVER (PARTITION BY account_id ORDER BY dates) AS before
+          FROM {{day_over_day}}) USING (account_id, as_of)
     LEFT JOIN gross USING (account_id)
     LEFT JOIN {{sheet_targets}} USING (account_id, plan_month)
 ), amounts AS (
@@ -20,10 +22,31 @@ WITH gross AS (
         gross, cumulate_all_price, cumulate_or_price, cumulate_ad_price, cumulate_spend,
         price_all, price_or, price_ad, spend_all,
         num_dev_all, num_dev_or, num_dev_bu, num_dev_core, num_dev_or_core, num_dev_ad_core))
+), fractions AS (
+    -- Each ratio is (a / b) / (c / d), here in whole cents.
+    SELECT account_id, name, (a * 100)::HUGEINT * nullif(d * 100, 0)::HUGEINT AS above,
+           nullif((b * 100)::HUGEINT * (c * 100)::HUGEINT, 0) AS below
+    FROM figures, LATERAL (VALUES
+        ('gross_complete', gross, amount_target, 1, 1),
+        ('cumulate_all_roi', cumulate_all_price, cumulate_spend, 1, 1),
+        ('cumulate_ad_roi', cumulate_ad_price, cumulate_spend, 1, 1),
+        ('roi_complete', cumulate_all_price, cumulate_spend, month_price_target, month_spend_target),
+        ('ad_roi_complete', cumulate_ad_price, cumulate_spend, ad_price_target, month_spend_target),
+        ('price_complete', cumulate_all_price, month_price_target, 1, 1),
+        ('or_price_complete', cumulate_or_price, or_price_target, 1, 1),
+        ('ad_price_complete', cumulate_ad_price, ad_price_target, 1, 1),
+        ('spend_complete', cumulate_spend, month_spend_target, 1, 1),
+        ('change', abs(spend_all - before), abs(before), 1, 1),
+        ('or_share', num_dev_or, num_dev_all, 1, 1),
+        ('bu_share', num_dev_bu, num_dev_all, 1, 1),
+        ('core_share', num_dev_core, num_dev_all, 1, 1)) AS parts(name, a, b, c, d)
 ), ratios AS (
-    SELECT account_id, name, '%' AS suffix, printf('%.13e', value * 100)::DECIMAL(38, 12) AS number,
+    -- Cut off after three decimals, which rounds the same. A fourth keeps the sign of a tiny ratio.
+    SELECT account_id, name, '%' AS suffix,
+           (above // below * 1000000 + above % below * 100000 // below * 10 + sign(above) * sign(below))
+               ::DECIMAL(33, 0) * 0.0001 AS number,
            if(name LIKE '%complete', 1, 2) AS places
-    FROM figures UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('(_roi|_complete|_share|change)$')))
+    FROM fractions
 ), printed AS (
     SELECT account_id, name, if(number < 0, '-', ' ')
            || if(places = 1, round(abs(number), 1)::VARCHAR, round(abs(number), 2)::VARCHAR) || suffix AS text

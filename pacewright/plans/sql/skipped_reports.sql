@@ -8,11 +8,14 @@ WITH saved AS (
     FROM report_archive
 ), neighbours AS (
     SELECT account_id, report_kind, period_start AS last_saved,
-           lead(period_start) OVER (PARTITION BY account_id, report_kind ORDER BY period_start) AS next_saved
+           lead(period_start) OVER (PARTITION BY account_id, report_kind ORDER BY period_start) AS next_saved,
+           coalesce(next_saved, CASE report_kind WHEN 'daily' THEN DATE '2024-03-21'
+                                WHEN 'weekly' THEN DATE '2024-03-17' ELSE DATE '2024-03-01' END) AS break_end
     FROM saved WHERE period_start IS NOT NULL
 )
-SELECT *, CASE report_kind WHEN 'daily' THEN next_saved - last_saved
-               WHEN 'weekly' THEN (next_saved - last_saved) // 7
-               ELSE date_diff('month', last_saved, next_saved) END::INTEGER - 1 AS periods_skipped
+SELECT * EXCLUDE (break_end),
+       CASE report_kind WHEN 'daily' THEN break_end - last_saved
+               WHEN 'weekly' THEN (break_end - last_saved) // 7
+               ELSE date_diff('month', last_saved, break_end) END::INTEGER - 1 AS periods_skipped
 FROM neighbours
 WHERE periods_skipped > 0

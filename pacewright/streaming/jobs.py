@@ -69,17 +69,16 @@ def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Sett
 
     def take_in(versions: DataFrame, batch_id: int) -> None:
         with cached(versions):
-            its_cells, its_accounts = _sharing(versions, facts.cell_hash()), _sharing(
-                versions, F.col("account_id")
-            )
-            rows, before = its_cells(
-                extracted.read(extracted.partitions_of(versions))
-            ), corrections.read(its_cells)
+            its_cells = _sharing(versions, facts.cell_hash())
+            rows = its_cells(extracted.read(extracted.partitions_of(versions)))
+            before = corrections.read(its_cells)
             old = facts.corrected_rows(rows, before)
             new = facts.corrected_rows(rows, facts.newest(before.unionByName(versions)))
             # The sums go first: after a crash, their change can only be redone from the old corrections.
             days.append(facts.day_shares(new, labels).union(facts.day_shares(old, labels, sign=-1)), batch_id)
             corrections.append(versions, batch_id)
+
+            its_accounts = _sharing(versions, F.col("account_id"))
             plan = its_accounts(Inputs(spark, data_dir, settings).plan())
             months = versions.select(_ACCOUNT_MONTH).distinct()
             kpis.replace(months, facts.month_kpis(days.read(its_accounts), plan, labels), batch_id)
@@ -157,11 +156,9 @@ def stream_update_lateness(spark: SparkSession, data_dir: str, settings: Setting
         new = lags.distinct()
         if seen.table.exists:
             # A copy was made on the same day, so files of other days are skipped by their statistics.
-            same_days = F.col("updated_on").between(
-                *lags.agg(F.min("updated_on"), F.max("updated_on")).first()
-            )
-            known = _sharing(lags, F.col("update_id"))(seen.read().where(same_days))
-            new = new.join(known, "update_id", "left_anti")
+            first, last = lags.agg(F.min("updated_on"), F.max("updated_on")).first()
+            known = seen.read(_sharing(lags, F.col("update_id")))
+            new = new.join(known.where(F.col("updated_on").between(first, last)), "update_id", "left_anti")
         with cached(new):
             # The counts go first: after a crash, they can only be redone while the ids are still new.
             hours.append(increments.hourly_lateness(new), batch_id)
@@ -174,9 +171,7 @@ def stream_update_lateness(spark: SparkSession, data_dir: str, settings: Setting
 def _sharing(batch: DataFrame, key: Column) -> Transform:
     """A filter for the rows whose numeric `key` occurs in a batch. For a small batch it needs no shuffle."""
     keys = broadcast_if_small(batch.select(key.alias("batch_key")).distinct())
-    return lambda rows: rows.withColumn("batch_key", key).join(
-        keys, "batch_key", "left_semi"
-    ).drop("batch_key")
+    return lambda rows: rows.join(keys, key == F.col("batch_key"), "left_semi")
 
 
 def _checksum_of(rows: DataFrame) -> str:

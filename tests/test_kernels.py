@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 from pacewright.kernels import arma, stl
 from pacewright.kernels.series import decompose, fit_and_forecast
-from pacewright.kernels.unpack import unpack
+from pacewright.kernels.unpack import csv_pieces, cut_files, workbook_pieces
 from tests import brute_force
 
 
@@ -73,5 +73,5 @@ def test_results_do_not_depend_on_the_other_series_in_the_matrix(lag):
 
 def test_kernels_load_where_the_library_is_not_installed():
     executor = "import pickle, sys; sys.modules['pacewright'] = None; pickle.load(sys.stdin.buffer)"
-    task = cloudpickle.dumps([decompose, fit_and_forecast, unpack])
+    task = cloudpickle.dumps([decompose, fit_and_forecast, cut_files, csv_pieces, workbook_pieces])
     subprocess.run([sys.executable, "-c", executor], input=task, check=True)

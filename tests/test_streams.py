@@ -157,9 +157,8 @@ def test_extract_may_change_while_a_batch_is_half_done(
         jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings)
     extract = [daily("2024-03-20", spending=20), daily("2024-03-21", spending=100)]
     pq.write_table(arrow_table("daily_extract", extract), f"{feed.data_dir}/daily_extract.parquet")
-    assert values(
-        jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings), "cumulate_spend"
-    ) == [177]
+    kpis = jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings)
+    assert values(kpis, "cumulate_spend") == [177]
 
 
 @pytest.mark.parametrize("name", list(STREAMED_TABLES)[:4])
