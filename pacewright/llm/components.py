@@ -10,8 +10,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked `node` its `component`, the smallest node that it can reach.
 
     `links` has `source` and `target`, of any ordered type; direction does not matter. Links with a
-    null end or to the same node are ignored. Long chains take a logarithmic number of rounds, the
-    links of a hub are spread over tasks, and each round is checkpointed.
+    null end or to the same node are ignored. Long chains take a logarithmic number of steps, the
+    links of a hub are spread over tasks, and each step is checkpointed.
     """
     ends = [F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")]
     edges = frames.checkpoint(links.where(F.col("source") != F.col("target")).select(*ends).distinct())

@@ -75,18 +75,16 @@ def build_index(notices: Sequence[Notice]) -> tuple[list[dict], dict[str, list[d
     texts = [_words(notice.text) for notice in notices]
     frequencies = Counter(word for words in texts for word in set(words))
     idf = {word: math.log(1 + len(texts) / frequency) for word, frequency in frequencies.items()}
+
+    def rarest_two(offset: int, words: list[str]) -> list[tuple[float, int, int]]:
+        return sorted((idf[word], len(word), at) for at, word in enumerate(words, offset))[-2:]
+
     templates, postings = [], defaultdict(list)
     for number, (notice, words) in enumerate(zip(notices, texts)):
         phrases = [
             {"offset": _find(phrase, words), "words": phrase} for phrase in map(_words, notice.key_phrases)
         ]
-        rarest_pairs = [
-            sorted(
-                (idf[word], len(word), at) for at, word in enumerate(phrase["words"], phrase["offset"])
-            )[-2:]
-            for phrase in phrases
-            if len(phrase["words"]) > 1
-        ]
+        rarest_pairs = [rarest_two(**phrase) for phrase in phrases if len(phrase["words"]) > 1]
         if not rarest_pairs:
             raise ValueError(f"a {notice.label} notice needs a key phrase of at least two words")
         for *_, offset in max(rarest_pairs):
@@ -145,12 +143,9 @@ def _phrase_matches(words: Column, labels: Mapping[str, str]) -> Column:
 
     def matches(phrase: Column) -> Column:
         def match_at(word: Column, at: Column) -> Column:
-            is_there = (word == phrase.words[0]) & (
-                F.slice(words, at + 1, F.size(phrase.words)) == phrase.words
-            )
-            return F.when(
-                is_there, F.struct(at.cast("long").alias("start_word"), phrase.label.alias("label"))
-            )
+            following = F.slice(words, at + 1, F.size(phrase.words))
+            match = F.struct(at.cast("long").alias("start_word"), phrase.label.alias("label"))
+            return F.when((word == phrase.words[0]) & (following == phrase.words), match)
 
         relevant = F.when(F.forall(phrase.words, lambda word: F.array_contains(words, word)), words)
         return F.array_compact(F.transform(relevant.otherwise(F.array()), match_at))

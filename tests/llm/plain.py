@@ -105,9 +105,8 @@ class PartialMatching:
 
     def __init__(self, texts: list[str | None], order: int):
         self.order, self.followers = order, defaultdict(Counter)
-        for (history, symbol), count in Counter(
-            event for text in texts for event in self.events(text)
-        ).items():
+        events = Counter(event for text in texts for event in self.events(text))
+        for (history, symbol), count in events.items():
             for start in range(order + 1):
                 self.followers[history[start:]][symbol] += count
 

@@ -62,9 +62,8 @@ def test_the_correction_undoes_the_false_positives_of_crowded_filters():
     text = np.append(np.repeat(contents[8], 6), rng.integers(0, 2**32, 14_000))
 
     def shares(false_positives: np.ndarray) -> np.ndarray:
-        return bloom.contained_shares(
-            text, np.array([0, len(text)]), bloom.bit_sliced(filters), false_positives
-        )[0]
+        offsets = np.array([0, len(text)])
+        return bloom.contained_shares(text, offsets, bloom.bit_sliced(filters), false_positives)[0]
 
     assert shares(np.zeros(10)).argmax() == 9
     assert shares(rates) == pytest.approx([*[0] * 8, 0.3, 0], abs=0.03)

@@ -92,9 +92,8 @@ def test_plans_move_no_more_than_must_move_and_blocks_nearly_fit(blocks, n_shard
     capacity = sum(sizes) // n_shards + spare
     plan = plan_transfers(totals, [capacity] * n_shards)
     overflow = sum(max(total - capacity * (old < n_shards), 0) for old, total in totals.items())
-    assert (
-        sum(plan.values()), sum(sent for (old, new), sent in plan.items() if old != new)
-    ) == (sum(sizes), overflow)
+    assert sum(plan.values()) == sum(sizes)
+    assert sum(sent for (old, new), sent in plan.items() if old != new) == overflow
 
     placed = place_blocks(old_shards, sizes, [capacity] * n_shards)
     for shard in range(n_shards):
