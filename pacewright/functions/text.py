@@ -5,14 +5,14 @@ Each style turns the SQL of a value into the SQL of its text.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from string import Formatter
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.functions import ColumnOrName, as_column
-from pacewright.functions.numbers import MONEY_TOTAL, as_money
+from pacewright.functions.numbers import MONEY_TOTAL
 
 
 def fill_in(template: str) -> Column:
@@ -26,18 +26,25 @@ def fill_in(template: str) -> Column:
     return F.format_string(pattern, *texts)
 
 
-def quotient(
-    value: ColumnOrName, numerators: Sequence[ColumnOrName], divisors: Sequence[ColumnOrName]
-) -> Column:
-    """A ratio for the `exact` styles: its `value`, and the amounts or counts whose products it divides."""
+def with_exact_ratios(rows: DataFrame, **operands: Sequence[str]) -> DataFrame:
+    """Prepare ratio columns for the `exact` styles, from the amounts or counts that they divide.
 
-    def product(factors: Sequence[ColumnOrName]) -> Column:
-        cents = [(as_money(factor) * 100).cast("decimal(38,0)") for factor in factors]
-        return F.abs(reduce(F.try_multiply, cents))
-
-    return F.struct(
-        as_column(value).alias("value"), product(numerators).alias("above"), product(divisors).alias("below")
-    )
+    Operands (a, b) stand for a / b, and (a, b, c, d) for (a / b) / (c / d). The percentage is worked
+    out in whole numbers and cut off after three decimals, which rounds as the true value does. Only a
+    product of over 33 digits, which decimals cannot scale, is taken from the double instead.
+    """
+    fractions = []
+    for name, parts in operands.items():
+        cents = [f"cast(cast({part} AS {MONEY_TOTAL}) * 100 AS decimal(38, 0))" for part in parts]
+        a, b, c, d = [*cents, "1", "1"][:4]
+        fractions.append(f"struct({name} AS value, {a} AS a, {b} AS b, {c} AS c, {d} AS d)")
+    above, below = "try_multiply(f.a * 100000, f.d)", "try_multiply(f.b, f.c)"
+    exact = f"try_divide({above} - try_mod({above}, {below}), {below}) / 1000"
+    size = f"abs(coalesce({exact}, try_cast(f.value * 100 AS decimal(38, 6))))"
+    # One lambda serves all ratios, which keeps the generated code small.
+    prepared = F.expr(f"transform(array({', '.join(fractions)}), f -> struct(f.value, {size} AS size))")
+    ratios = {name: F.col("exact_ratios")[number] for number, name in enumerate(operands)}
+    return rows.withColumn("exact_ratios", prepared).withColumns(ratios).drop("exact_ratios")
 
 
 def message_json(content: ColumnOrName) -> Column:
@@ -65,15 +72,7 @@ def _percent(fraction: str, places: int) -> str:
 
 
 def _exact_size(ratio: str, places: int) -> str:
-    """The digits of a `quotient` as a percentage, rounded in whole numbers so that none is lost.
-
-    Only a product of over 33 digits, which decimals cannot scale, is printed from the double instead.
-    """
-    doubled = f"try_multiply({ratio}.below, 2)"
-    raised = f"try_add(try_multiply({ratio}.above, {200 * 10**places}), {ratio}.below)"
-    exact = f"try_divide({raised} - try_mod({raised}, {doubled}), {doubled}) / {10**places}"
-    sizes = [f"try_cast({size} AS decimal(38, {places}))" for size in (exact, f"abs({ratio}.value) * 100")]
-    return f"string(coalesce({', '.join(sizes)})) || '%'"
+    return f"string(cast({ratio}.size AS decimal(38, {places}))) || '%'"
 
 
 def _exact_percent(ratio: str, places: int) -> str:
@@ -93,7 +92,7 @@ def _abbreviated(money: str, unit: int, suffix: str) -> str:
 
 
 def _direction(change: str) -> str:
-    """The `quotient` of a change as "up" (上升) or "down" (下降) and its size. No change reads as down."""
+    """An exact relative change as "up" (上升) or "down" (下降) and its size. No change reads as down."""
     word = f"CASE WHEN {change}.value > 0 THEN '上升 ' WHEN {change}.value <= 0 THEN '下降 ' END"
     return f"{word} || {_exact_size(change, 2)}"
 

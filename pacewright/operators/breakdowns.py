@@ -47,7 +47,9 @@ def grain_name(grains: Mapping[str, Iterable[str]], dimensions: Sequence[str]) -
 
 def segment_totals(extract: DataFrame) -> DataFrame:
     """`totals_by` for all of `GRAINS` in one pass. The grand total is the sum of the types."""
-    rows = daily_rows(extract).withColumn("has_type", F.when(F.col("channel_type").isNotNull(), True))
+    # Summing to the finest grain first keeps the detail from being repeated for every grain.
+    finest = daily_rows(extract).groupBy("account_id", *DIMENSIONS).agg(*measure_totals(*MEASURES))
+    rows = finest.withColumn("has_type", F.when(F.col("channel_type").isNotNull(), True))
     grains = GRAINS | {"total": ["has_type"]}
     keys = [*DIMENSIONS, "has_type"]
     lacks_key = F.greatest(*((F.grouping(key) == 0) & F.col(key).isNull() for key in keys))

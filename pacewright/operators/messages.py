@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pacewright.config import LABELS, Labels, ReportKind
 from pacewright.functions.dates import time_progress
 from pacewright.functions.numbers import ratio
-from pacewright.functions.text import fill_in, message_json, quotient
+from pacewright.functions.text import fill_in, message_json, with_exact_ratios
 from pacewright.operators import kpis
 from pacewright.operators.gross import with_gross
 
@@ -43,17 +43,17 @@ DAY_LINES = {
 }
 LOCATION_LINE = "详情见 {report_folder}/日报"
 
-# The amounts above and below the line of each month-to-date ratio, from which it is rounded exactly.
+# The amounts behind each month-to-date ratio, from which it is rounded exactly.
 _MONTH_RATIOS = {
-    "month_amount_complete": (["price"], ["amount_target"]),
-    "cumulate_all_roi": (["cumulate_all_price"], ["cumulate_spend"]),
-    "cumulate_ad_roi": (["cumulate_ad_price"], ["cumulate_spend"]),
-    "roi_complete": (["cumulate_all_price", "month_spend_target"], ["cumulate_spend", "month_price_target"]),
-    "ad_roi_complete": (["cumulate_ad_price", "month_spend_target"], ["cumulate_spend", "ad_price_target"]),
-    "price_complete": (["cumulate_all_price"], ["month_price_target"]),
-    "or_price_complete": (["cumulate_or_price"], ["or_price_target"]),
-    "ad_price_complete": (["cumulate_ad_price"], ["ad_price_target"]),
-    "spend_complete": (["cumulate_spend"], ["month_spend_target"]),
+    "month_amount_complete": ("price", "amount_target"),
+    "cumulate_all_roi": ("cumulate_all_price", "cumulate_spend"),
+    "cumulate_ad_roi": ("cumulate_ad_price", "cumulate_spend"),
+    "roi_complete": ("cumulate_all_price", "cumulate_spend", "month_price_target", "month_spend_target"),
+    "ad_roi_complete": ("cumulate_ad_price", "cumulate_spend", "ad_price_target", "month_spend_target"),
+    "price_complete": ("cumulate_all_price", "month_price_target"),
+    "or_price_complete": ("cumulate_or_price", "or_price_target"),
+    "ad_price_complete": ("cumulate_ad_price", "ad_price_target"),
+    "spend_complete": ("cumulate_spend", "month_spend_target"),
 }
 
 # The wording of the notice that a weekly or monthly report has been updated.
@@ -138,15 +138,17 @@ def delivery_outcomes(receipts: DataFrame) -> DataFrame:
 
 def _day_figures(extract: DataFrame, labels: Labels) -> DataFrame:
     figures = kpis.account_figures(kpis.day_totals(extract, labels))
-    exact = {name: quotient(name, [part], ["num_dev_all"]) for name, part in kpis.LATEST_SHARES.items()}
-    change = F.col("spend_all") - F.col("prev_spend_all")
-    exact["spend_all_pct"] = quotient(ratio(change, "prev_spend_all"), [change], ["prev_spend_all"])
-    return figures.withColumns({"core_region": F.lit(labels.core_region), **exact})
+    shares = {name: (part, "num_dev_all") for name, part in kpis.LATEST_SHARES.items()}
+    change = "spend_all - prev_spend_all"
+    described = figures.withColumns(
+        {"core_region": F.lit(labels.core_region), "spend_all_pct": ratio(F.expr(change), "prev_spend_all")}
+    )
+    return with_exact_ratios(described, spend_all_pct=(change, "prev_spend_all"), **shares)
 
 
 def _month_figures(extract: DataFrame, plan: DataFrame, labels: Labels) -> DataFrame:
     figures = with_gross(kpis.with_completion(_day_figures(extract, labels), plan, labels), extract)
-    return figures.withColumns({name: quotient(name, *factors) for name, factors in _MONTH_RATIOS.items()})
+    return with_exact_ratios(figures, **_MONTH_RATIOS)
 
 
 def _one_row_per_line(figures: DataFrame, lines: Mapping[int, str]) -> DataFrame:

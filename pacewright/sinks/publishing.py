@@ -44,13 +44,18 @@ def publish(report: Report, outputs: Outputs) -> dict[str, DataFrame]:
     with_period = _filing(report)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
+        if name == "outbox":
+            # The messages are worded while the tables are written, but stay in the cache for now.
+            rows.count()
+            return rows
         return PublishedTable(spark, folder, name).upsert(with_period(rows), report.periods, starts)
 
-    stored = run_side_by_side(spark, store, report.tables)
-    saves = outputs.table(saves_table(report.kind), partition_by=["period_start"], rebalance=False)
-    saves.upsert(report.saves, keys=report.periods)
-    outbox = PublishedTable(spark, folder, "outbox").upsert(report.outbox, report.announced, starts)
-    return stored | {"outbox": outbox}
+    with cached(report.outbox) as messages:
+        stored = run_side_by_side(spark, store, {"outbox": messages, **report.tables})
+        saves = outputs.table(saves_table(report.kind), partition_by=["period_start"], rebalance=False)
+        saves.upsert(report.saves, keys=report.periods)
+        stored["outbox"] = PublishedTable(spark, folder, "outbox").upsert(messages, report.announced, starts)
+    return stored
 
 
 def export_csv(report: Report, outputs: Outputs, folder: str) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pacewright import Settings
 from pacewright.functions.numbers import ratio, relative_change
-from pacewright.functions.text import fill_in, quotient
+from pacewright.functions.text import fill_in, with_exact_ratios
 from pacewright.plans import reports
 from tests.tables import ORGANIC, daily, history, only_row, plan_line, values, write_data
 
@@ -56,8 +56,8 @@ def test_number_styles(spark, style, value, expected):
     ],
 )
 def test_exact_styles(spark, style, above, below, expected):
-    amounts = [F.lit(amount).cast("decimal(28,2)") for amount in (above, below)]
-    row = spark.range(1).select(quotient(ratio(*amounts), amounts[:1], amounts[1:]).alias("share"))
+    amounts = spark.range(1).select(*(F.lit(amount).cast("decimal(28,2)") for amount in (above, below)))
+    row = with_exact_ratios(amounts.toDF("a", "b").withColumn("share", ratio("a", "b")), share=("a", "b"))
     assert row.select(fill_in(f"{{share:{style}}}")).first()[0] == expected
 
 
@@ -76,9 +76,8 @@ def test_percentages_round_the_true_quotient(spark):
     money = cents.select(*((F.col(name) * Decimal("0.01")).alias(name) for name in cents.columns))
     ratios = money.withColumns({"share": ratio("id", "base"), "change": relative_change("id", "base")})
     templates = ["{share:percent2}", "{change:percent2}", "{exact:exact2}"]
-    printed = ratios.withColumn("exact", quotient("share", ["id"], ["base"])).select(
-        "id", "base", *map(fill_in, templates)
-    )
+    prepared = with_exact_ratios(ratios.withColumn("exact", F.col("share")), exact=("id", "base"))
+    printed = prepared.select("id", "base", *map(fill_in, templates))
 
     def exactly(fraction: Fraction) -> str:
         hundredths = int(abs(fraction) * 10_000 + Fraction(1, 2))
