@@ -1,5 +1,7 @@
 """Byte-pair encoding and decoding of one partition, as queries on an in-process DuckDB."""
 
+from collections.abc import Iterable, Iterator
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,37 +13,40 @@ from pacewright.llm.kernels import text
 # How byte-level BPE vocabularies split a text into words, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space opens a word unless white space follows it. These bytes never begin white space.
-_NEVER_SPACE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+# A word is sure to begin at a space that no white space follows, and where an ASCII letter is
+# followed by any other ASCII character. These tables classify the bytes on either side.
+_NEVER_BEGINS_SPACE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+_ASCII_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 
 _WINDOW_BYTES = 64
 _QUERY_BYTES = 1 << 18
-_MOST_REMEMBERED_BYTES = 1 << 23
+_MOST_REMEMBERED_BYTES = 1 << 25
 
-# A row is one token of one word and covers the bytes from `start` to `stop`. Each step contracts
-# the best pair of every word: that of the lowest rank, and of those the leftmost.
+# A row is one token of one word, covers the bytes from `start` to `stop` and knows the token after it.
+# Each step contracts the best pair of every word: that of the lowest rank, and of those the leftmost.
+# The pair's first row goes, its second takes the merged token, and the row before both is told so.
 CONTRACT_PAIRS = """
-WITH RECURSIVE tokens(word, start, stop, token, done) AS (
-    SELECT word, start, start + 1, token, false FROM letters
+WITH RECURSIVE tokens(word, start, stop, token, next_token, done) AS (
+    SELECT word, start, start + 1, token, next_token, false FROM letters
     UNION ALL (
-        WITH pending AS (SELECT * FROM tokens WHERE NOT done),
-        pairs AS (
-            SELECT a.word, b.stop, (merges.rank::BIGINT << 32) + a.start AS priority
-            FROM pending a
-            JOIN pending b ON b.start = a.stop AND b.word = a.word
-            JOIN merges ON merges.first_token = a.token AND merges.second_token = b.token
+        WITH pairs AS (
+            SELECT word, stop, (rank::BIGINT << 32) + start AS priority
+            FROM tokens JOIN merges ON first_token = token AND second_token = next_token
+            WHERE NOT done
         ),
         best AS (
             SELECT word, (min(priority) >> 32)::INTEGER AS token,
-                   (min(priority) & 4294967295)::INTEGER AS start, arg_min(stop, priority) AS stop
+                   (min(priority) & 4294967295)::INTEGER AS start, arg_min(stop, priority) AS seam
             FROM pairs GROUP BY word
         )
-        SELECT word, pending.start,
-               if(pending.start = best.start, best.stop, pending.stop),
-               if(pending.start = best.start, best.token, pending.token),
+        SELECT word,
+               if(own.start = best.seam, best.start, own.start),
+               own.stop,
+               if(own.start = best.seam, best.token, own.token),
+               if(own.stop = best.start, best.token, own.next_token),
                best.token IS NULL
-        FROM pending LEFT JOIN best USING (word)
-        WHERE pending.stop IS DISTINCT FROM best.stop
+        FROM tokens own LEFT JOIN best USING (word)
+        WHERE NOT own.done AND own.start IS DISTINCT FROM best.start
     )
 )
 SELECT word, token FROM tokens WHERE done ORDER BY start
@@ -55,36 +60,44 @@ GROUP BY text_no ORDER BY text_no
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary, remembering a bounded amount of text it has seen."""
+    """Encodes and decodes with one vocabulary, remembering a bounded amount of text it has seen.
+
+    Internally, a sequence of ids is a byte string of 32-bit integers.
+    """
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table):
-        self._ranks = ranks
+        self._tokens, ids = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()), np.int32)
+        self._token_ids = text.pieces(ids, 4 * np.arange(len(ids) + 1))
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._token_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._token_lengths[list(ranks.values())] = list(map(len, ranks))
+        self._token_lengths = np.zeros(ids.max() + 1, np.int64)
+        self._token_lengths[ids] = list(map(len, ranks))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._seen: dict[bytes, bytes] = {}
-        self._seen_bytes = 0
+        self._seen = self._seen_ids = _byte_strings([])
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-        self._db.from_arrow(vocabulary).create("vocabulary")
+        self._db.from_arrow(pa.table({"token": ids, "bytes": self._tokens})).create("vocabulary")
         self._db.from_arrow(merges).create("merges")
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text.
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The token ids of a batch of texts, one chunk of texts at a time.
 
         Texts are first cut where a word is sure to begin, so that each distinct stretch, most often
-        a word and its punctuation, is split and encoded only once.
+        a single word, is split and encoded only once.
         """
-        data, text_offsets = text.flatten(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & text.translate(data[1:], _NEVER_SPACE).view(bool)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = text.pieces(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_stretches(stretches.dictionary.to_pylist()), pa.binary())
-        ids, offsets = text.flatten(encoded.take(stretches.indices))
-        return text.lists(ids.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // 4)
+        for part in text.in_chunks(texts, _MOST_REMEMBERED_BYTES // 2):
+            if self._seen.nbytes + self._seen_ids.nbytes > _MOST_REMEMBERED_BYTES:
+                self._seen = self._seen_ids = _byte_strings([])
+            stretches, firsts = zip(*map(_cut_into_stretches, text.in_chunks(part)))
+            # Those seen before keep their numbers, so the new ones are the end of the dictionary.
+            numbered = pa.concat_arrays([self._seen, *stretches]).dictionary_encode()
+            del stretches
+            self._seen, start = numbered.dictionary, len(self._seen)
+            new_ids = map(self._encode_stretches, text.in_chunks(self._seen[start:], _QUERY_BYTES))
+            self._seen_ids = pa.concat_arrays([self._seen_ids, *new_ids])
+            for offsets in firsts:
+                ids = _joined(self._seen_ids.take(numbered.indices.slice(start, offsets[-1])), offsets)
+                data, byte_offsets = text.flatten(ids)
+                yield text.lists(data.view(np.int32), byte_offsets // 4)
+                start += offsets[-1]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of token ids stands for."""
@@ -95,35 +108,40 @@ class Codec:
         parts = self._db.sql(JOIN_TOKEN_BYTES).to_arrow_table()["parts"].combine_chunks().flatten()
         if len(parts) != len(tokens):
             raise ValueError(f"{len(tokens) - len(parts)} token ids are not in the vocabulary")
-        data, part_offsets = text.flatten(parts)
-        return text.pieces(data, part_offsets[offsets]).cast(pa.binary())
-
-    def _encode_stretches(self, stretches: list[bytes]) -> list[bytes]:
-        """The ids of each stretch. Here and below, ids are packed as 32-bit integers."""
-        if self._seen_bytes > _MOST_REMEMBERED_BYTES:
-            self._seen, self._seen_bytes = {}, 0
-        new = [stretch for stretch in stretches if stretch not in self._seen]
-        split = [tuple(map(str.encode, self._split(stretch.decode(errors="replace")))) for stretch in new]
-        ids = self._encode_words({word for words in split for word in words})
-        self._seen.update(zip(new, (b"".join(map(ids.get, words)) for words in split)))
-        self._seen_bytes += sum(map(len, new))
-        return [self._seen[stretch] for stretch in stretches]
-
-    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        whole = {word: np.int32(self._ranks[word]).tobytes() for word in words if word in self._ranks}
-        long = {word for word in words if len(word) > _WINDOW_BYTES}
-        return self._contract(words - long - whole.keys()) | self._contract_long(long, _WINDOW_BYTES) | whole
-
-    def _contract(self, words: set[bytes]) -> dict[bytes, bytes]:
-        ids = {}
-        for chunk in text.in_chunks(pa.array(sorted(words, key=len), pa.binary()), _QUERY_BYTES):
+        return _joined(parts, offsets).cast(pa.binary())
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        split = [self._split(stretch.decode(errors="replace")) for stretch in stretches.to_pylist()]
+        words = pa.array(split, pa.list_(pa.large_binary()))
+        distinct = words.flatten().dictionary_encode()
+        return _joined(
+            self._encode_words(distinct.dictionary).take(distinct.indices), words.offsets.to_numpy()
+        )
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids = self._token_ids.take(pc.index_in(words, self._tokens))
+        is_short = pc.and_(ids.is_null(), pc.less_equal(pc.binary_length(words), _WINDOW_BYTES))
+        ids = pc.replace_with_mask(ids, is_short, self._contract(words.filter(is_short)))
+        long_words = words.filter(ids.is_null()).to_pylist()
+        long_ids = self._contract_long(set(long_words), _WINDOW_BYTES)
+        return pc.replace_with_mask(ids, ids.is_null(), _byte_strings(map(long_ids.get, long_words)))
+
+    def _contract(self, words: pa.Array) -> pa.Array:
+        ids = [_byte_strings([])]
+        for chunk in text.in_chunks(words, _QUERY_BYTES):
             data, offsets = text.flatten(chunk)
-            rows = {"word": text.owners(offsets).astype(np.int32), "token": self._byte_tokens[data]}
-            self._db.register("letters", pa.table(rows | {"start": np.arange(len(data), dtype=np.int32)}))
+            tokens = self._byte_tokens[data]
+            next_tokens = np.roll(tokens, -1)
+            next_tokens[offsets[1:] - 1] = -1
+            places = {
+                "word": text.owners(offsets).astype(np.int32), "start": np.arange(len(data), dtype=np.int32)
+            }
+            self._db.register("letters", pa.table(places | {"token": tokens, "next_token": next_tokens}))
             result = self._db.sql(CONTRACT_PAIRS).fetchnumpy()
-            firsts = np.searchsorted(result["word"], np.arange(len(chunk) + 1))
-            ids.update(zip(chunk.to_pylist(), text.pieces(result["token"], 4 * firsts).to_pylist()))
-        return ids
+            ids.append(
+                text.pieces(result["token"], 4 * np.searchsorted(result["word"], np.arange(len(chunk) + 1)))
+            )
+        return pa.concat_arrays(ids)
 
     def _contract_long(self, words: set[bytes], width: int) -> dict[bytes, bytes]:
         """Encode long words in overlapping windows, since one pair per step would take quadratic time.
@@ -139,7 +157,7 @@ class Codec:
             if not missing:
                 failed = {word for word in words if ids[word] is None}
                 return ids | (self._contract_long(failed, 2 * width) if failed else {})
-            windows |= self._contract(missing)
+            windows.update(zip(missing, self._contract(_byte_strings(missing)).to_pylist()))
 
     def _splice(self, word: bytes, width: int, windows: dict[bytes, bytes], missing: set[bytes]):
         """Chain windows, each from the last token that the one before began by its seam.
@@ -160,3 +178,24 @@ class Codec:
             parts.append(ids[: 4 * kept])
             start, shared_token = starts[kept], ids[4 * kept : 4 * kept + 4]
         return b"".join(parts) if agreed else None
+
+
+def _cut_into_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The stretches of all texts, and the number of each text's first one."""
+    data, text_offsets = text.flatten(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & text.translate(data[1:], _NEVER_BEGINS_SPACE).view(bool)
+    is_cut[1:-1] |= text.translate(data[:-1], _ASCII_LETTER) > text.translate(data[1:], text.ALPHABETIC)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return text.pieces(data, cuts), np.searchsorted(cuts, text_offsets)
+
+
+def _joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Concatenate the byte strings between consecutive offsets."""
+    data, part_offsets = text.flatten(parts)
+    return text.pieces(data, part_offsets[offsets])
+
+
+def _byte_strings(values: Iterable[bytes]) -> pa.Array:
+    return pa.array(list(values), pa.large_binary())

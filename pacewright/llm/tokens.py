@@ -14,7 +14,6 @@ from pacewright.llm.kernels import bpe, text
 
 # Bounds the vocabulary, which is broadcast. Public ones have up to a quarter of this.
 MAX_VOCABULARY = 1 << 20
-_CHUNK_BYTES = 1 << 21
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -35,17 +34,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
     """
     tables = _broadcast_tables(docs, ranks)
 
-    def prepare():
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = bpe.Codec(*tables.value)
-
-        def run(texts: pa.Array) -> pa.Array:
-            ids = codec.encode(texts)
-            return text.record(token_ids=ids, **({"decoded": codec.decode(ids)} if with_decoded else {}))
-
-        return run
+        for batch in batches:
+            for ids in codec.encode(batch):
+                yield text.record(token_ids=ids, **({"decoded": codec.decode(ids)} if with_decoded else {}))
 
     returns = "token_ids array<int>, decoded binary" if with_decoded else "token_ids array<int>"
-    return frames.with_fields(docs, frames.text_udf(prepare, returns, _CHUNK_BYTES)("text"))
+    return frames.with_fields(docs, F.arrow_udf(run, returns).asNondeterministic()("text"))
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
