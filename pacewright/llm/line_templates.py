@@ -8,7 +8,7 @@ order of the lines and no leaf has to fit into one task.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewright.llm import frames
@@ -27,12 +27,14 @@ class TemplateTree:
         similarity: The share of a line's tokens that its template must keep, and
         min_constants: how many at least. A line that is no longer is only generalised by masking.
         min_docs: A template recurs if this many documents with different texts have it.
+        max_local_tokens: A leaf with more tokens is counted across tasks. This changes no result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
     min_docs: int = 5
+    max_local_tokens: int = 100_000
 
 
 def drop_recurring_lines(
@@ -67,7 +69,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     `in_first_text`: whether the text is that of the template's smallest id, with null last.
     """
     lines = frames.checkpoint(_lines_in_shared_leaves(docs, tree)).withColumn("salt", frames.salt("row_key"))
-    shapes = lines.groupBy("leaf", "shape").agg(
+    shapes = lines.groupBy("leaf", "leaf_lines", "shape").agg(
         F.count_distinct("text_hash").alias("n_docs"), frames.salts_seen()
     )
     templates = frames.checkpoint(_generalise(frames.checkpoint(shapes), tree))
@@ -109,14 +111,13 @@ def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.when(F.size(tokens) > 0, F.array(F.xxhash64(F.size(tokens), leading)))
 
     routed = lines.withColumn("leaf", F.explode(frames.let(tokens, leaf_of)))
-    shared = routed.groupBy("leaf").count().where(F.col("count") >= tree.min_docs).select("leaf")
+    sizes = routed.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
+    shared = frames.broadcast_if_small(sizes.where(F.col("leaf_lines") >= tree.min_docs))
     plain = F.array_join(tokens, " ")
     shape = frames.let(
         _masked(plain), lambda masked: F.when(masked.rlike(r"[^<*> ]"), masked).otherwise(plain)
     )
-    return routed.join(
-        frames.broadcast_if_small(shared), "leaf", "left_semi"
-    ).withColumn("shape", shape).drop("line")
+    return routed.join(shared, "leaf").withColumn("shape", shape).drop("line")
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -125,23 +126,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     A token's support is the number of lines in its leaf that have it in the same position. A line with
     too few tokens of at least `min_docs` support cannot share a recurring template, and gets none.
     """
-    split = shapes.select("*", F.xxhash64("shape").alias("shape_id"), F.split("shape", " ").alias("tokens"))
-    fields = (
-        split.withColumn("n_tokens", F.size("tokens"))
-        .select(
-            "leaf",
-            "shape_id",
-            "salts",
-            "n_docs",
-            "n_tokens",
-            F.posexplode("tokens").alias("position", "token"),
-        )
-        .withColumn("field", F.xxhash64("leaf", "position", "token"))
-    )
-    supported = frames.with_group_values(
-        fields, "field", [F.sum("n_docs").alias("support")], "shape_id", F.col("support") >= tree.min_docs
-    )
-    per_shape = supported.groupBy("shape_id", "salts", "n_tokens").agg(
+    per_shape = _supported_tokens(shapes, tree).groupBy("shape_id", "salts", "n_tokens").agg(
         F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields")
     )
     n_tokens = F.col("n_tokens")
@@ -167,5 +152,27 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     return per_shape.where(F.size("fields") >= needed).select("shape_id", "salts", template)
 
 
+def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One row per token of at least `min_docs` support.
+
+    Most tokens of a small leaf occur once. Its lines are therefore brought together before they are
+    split, and those tokens are never shuffled.
+    """
+    sized = shapes.withColumns({"shape_id": F.xxhash64("shape"), "n_tokens": F.size(F.split("shape", " "))})
+    is_small = F.col("leaf_lines") * F.col("n_tokens") <= tree.max_local_tokens
+    support, is_supported = F.sum("n_docs"), F.col("support") >= tree.min_docs
+
+    def tokens_of(lines: DataFrame) -> DataFrame:
+        tokens = lines.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
+        return tokens.withColumn("field", F.xxhash64("leaf", "position", "token"))
+
+    together = tokens_of(sized.where(is_small).repartition("leaf"))
+    small = together.withColumn("support", support.over(Window.partitionBy("field", "leaf")))
+    large = frames.with_group_values(
+        tokens_of(sized.where(~is_small)), "field", [support.alias("support")], "shape_id", is_supported
+    )
+    return small.where(is_supported).unionByName(large)
+
+
 def _masked(tokens: Column) -> Column:
     return F.regexp_replace(tokens, _VARIABLE_TOKEN, WILDCARD)

@@ -44,7 +44,7 @@ def test_the_first_document_and_its_copies_can_keep_a_template(spark):
     assert dict(found.collect()) == {None: [0, 3], 4: [], 5: [0, 3], 6: []}
 
 
-@pytest.mark.parametrize("tree", [TemplateTree(1, 0.5, 2, 4), TREE])
+@pytest.mark.parametrize("tree", [TemplateTree(1, 0.5, 2, 4, max_local_tokens=100), TREE])
 def test_templates_match_their_definition(spark, tree):
     rng = random.Random(4)
 
