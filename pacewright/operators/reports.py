@@ -115,18 +115,19 @@ def build_report(
         tables["weekly_targets"] = targets.weekly_targets(calendar, plan, labels)
         tables["weekly_cohorts"] = cohort_rows(extract, kind)
 
+    left_out = totals.select("account_id").distinct().join(periods, "account_id", "left_anti")
     saved_at = F.lit(datetime.combine(run_date, time(), UTC))
     return Report(
         kind=kind,
         due=due,
         periods=periods,
-        left_out=totals.select("account_id").distinct().join(periods, "account_id", "left_anti"),
+        left_out=left_out,
         common_period=calendars.period_columns(kind, run_date) if kind == DAILY else None,
         tables=tables,
         saves=periods.withColumns({"report_kind": F.lit(kind.name), "saved_at": saved_at}),
         announced=announced,
         outbox=outbox.join(announced, "account_id"),
-        shared=[totals, due, curve],
+        shared=[totals, due, curve, left_out] if kind == DAILY else [totals, due, curve],
     )
 
 
