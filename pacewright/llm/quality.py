@@ -82,8 +82,11 @@ def _frequent_lines(measured: DataFrame, host_sizes: DataFrame, rules: QualityRu
         .agg(F.count("*").alias("n_docs"), frames.salts_seen())
         .where(F.col("n_docs") > rules.free_docs)
     )
-    limit = F.least(rules.max_host_share * F.col("count"), F.lit(rules.max_docs))
-    frequent = shared.join(frames.broadcast_if_small(host_sizes), "host").where(F.col("n_docs") > limit)
+    # A host's size is one more row of its group, which has no `n_docs` and so drops out again.
+    hosted = frames.checkpoint(shared.unionByName(host_sizes, allowMissingColumns=True))
+    limit = F.least(rules.max_host_share * F.max("count"), F.lit(rules.max_docs)).alias("limit")
+    limited = frames.with_group_values(hosted, "host", [limit], spread_by="line_hash")
+    frequent = limited.where(F.col("n_docs") > F.col("limit"))
     return (
         lines.join(frames.per_salt(frequent), ["host", "line_hash", "salt"], "left_semi")
         .select("row_key", "line_no", "line_words")

@@ -55,7 +55,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     # Links can lead through addresses that no page has, and those get no salt.
     address, salt = _address(F.col("url")), frames.salt("page_id" if "page_id" in pages.columns else "url")
     crawled = pages.select(address.alias("node"), salt).groupBy("node").agg(frames.salts_seen())
-    nodes = frames.checkpoint(_with_best_rule(crawled.join(groups, "node", "full"), rules))
+    addresses = frames.checkpoint(crawled.join(groups, "node", "full"))
+    nodes = frames.checkpoint(_with_best_rule(addresses, rules))
 
     def first_alias(verdict: str) -> Column:
         return F.min(F.when(F.col("verdict") == verdict, F.col("node"))).alias(verdict)
@@ -94,7 +95,10 @@ def page_links(pages: DataFrame, conventional: bool = True) -> DataFrame:
 
 
 def _with_best_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `rule` and `verdict` that fit each `node` best, by a join on the suffixes of its host."""
+    """Add the `rule` and `verdict` that fit each `node` best, by a join on the suffixes of its host.
+
+    The join is salted, as a few top-level domains hold most addresses. `nodes` is read twice.
+    """
     listed = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         frames.lower_ascii("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict"
     )
@@ -104,12 +108,14 @@ def _with_best_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
             F.split(host, r"\."), lambda _, n: F.call_function("substring_index", host, F.lit("."), -n - 1)
         ),
     )
-    fits = (F.col("suffix") == F.col("rule_host")) & _path(F.col("node")).startswith(F.col("rule_path"))
+    salted = nodes.select("*", F.explode(suffixes).alias("suffix"), frames.salt("node"))
+    seen = salted.groupBy(F.col("suffix").alias("rule_host")).agg(frames.salts_seen())
+    relevant = frames.per_salt(listed.join(seen, "rule_host")).withColumnRenamed("salt", "rule_salt")
+    on_host = (F.col("suffix") == F.col("rule_host")) & (F.col("salt") == F.col("rule_salt"))
     rule = F.concat("rule_host", "rule_path").alias("rule")
     ranked = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule, "verdict")
     return (
-        nodes.withColumn("suffix", F.explode(suffixes))
-        .join(listed, fits, "left")
+        salted.join(relevant, on_host & _path(F.col("node")).startswith(F.col("rule_path")), "left")
         .groupBy(*nodes.columns)
         .agg(F.max(F.when(rule.isNotNull(), ranked)).alias("best"))
         .select(*nodes.columns, "best.rule", "best.verdict")
