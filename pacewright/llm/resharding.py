@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from pacewright.session import no_rows
 
 # Bounds the tables of files and of blocks, which are broadcast.
 MAX_PLANNED = 1 << 21
+# The text that one task sorts while copies are taken out of their blocks.
+_TASK_BYTES = 1 << 26
 
 
 class ShardFile(NamedTuple):
@@ -89,7 +91,8 @@ def reshard(
             exceeds its capacity by less than one block.
         new_folder: Where rewritten files go. It must not exist yet.
         keep_copies_together: Equal texts join the block of one of them, unless they would fill over
-            half of the smallest shard. Such a group is split like any other rows.
+            half of the smallest shard. Such a group is split like any other rows. Rewritten rows
+            then keep their old order only within each new file.
         n_blocks: About how many blocks to plan with. Each file has at least one.
     """
     if not layout.files:
@@ -101,49 +104,67 @@ def reshard(
     def in_blocks(file_numbers: Iterable[int]) -> DataFrame:
         rows = _scan(spark, layout, file_numbers, first_block=first_blocks)
         block = F.col("first_block") + F.floor(F.col("row_no") / rows_per_block)
-        return rows.select("*", block.alias("block"), F.xxhash64("row.text").alias("copies"))
+        return rows.withColumn("block", block)
 
+    size, copies = row_size(F.col("row.text")).alias("size"), F.xxhash64("row.text").alias("copies")
     everything = in_blocks(range(len(layout.files)))
-    size = row_size(F.col("row.text")).alias("size")
-    sized = frames.checkpoint(everything.select("file_no", "shard", "block", "copies", size))
+    sized = frames.checkpoint(everything.select("file_no", "shard", "block", "row_no", copies, size))
+    total_size = sized.agg(F.sum("size")).first()[0]
     if isinstance(capacities, int):
-        capacities = [-(-sized.agg(F.sum("size")).first()[0] // capacities)] * capacities
-    max_group_size = min(filter(None, capacities), default=0) // 2
-    hosts = _hosting_blocks(sized, max_group_size) if keep_copies_together else None
+        capacities = [-(-total_size // capacities)] * capacities
+    if keep_copies_together:
+        hosted = _with_hosts(sized, max_group_size=min(filter(None, capacities), default=0) // 2)
+    else:
+        hosted = sized.withColumn("host", F.col("block"))
 
-    def regrouped(rows: DataFrame) -> DataFrame:
-        if hosts is None:
-            return rows
-        return rows.join(hosts, "copies", "left").withColumn("block", F.coalesce("host", "block"))
-
-    block_sizes = dict(regrouped(sized).groupBy("block").agg(F.sum("size")).collect())
+    block_sizes = dict(hosted.groupBy("host").agg(F.sum("size")).collect())
     blocks = range(sum(block_counts))
     old_shards = np.repeat([file.shard for file in layout.files], block_counts).tolist()
     placed = transfers.place_blocks(old_shards, [block_sizes.get(block, 0) for block in blocks], capacities)
     plan = _broadcast_table(spark, block=blocks, new_shard=placed)
 
-    moving = regrouped(sized).join(plan, "block").where(F.col("new_shard") != F.col("shard"))
+    routed = hosted.join(plan.toDF("host", "host_shard"), "host")
+    moving = routed.where(F.col("host_shard") != F.col("shard"))
     affected = {row.file_no for row in moving.select("file_no").distinct().collect()}
     if not affected:
         return layout
-    rewritten = _write(regrouped(in_blocks(affected)).join(plan, "block"), layout.schema, new_folder)
+    rows = in_blocks(affected).join(plan, "block").select("new_shard", "block", "row_no", "row")
+    if keep_copies_together:
+        strays = routed.join(plan, "block").where(F.col("host_shard") != F.col("new_shard"))
+        tasks = max(math.ceil(total_size / _TASK_BYTES), spark.sparkContext.defaultParallelism)
+        rows = _redirected(rows, strays.select("new_shard", "block", "row_no", "host_shard"), tasks)
+    else:
+        rows = rows.hint("rebalance", "new_shard")
+    rewritten = _write(rows, layout.schema, new_folder)
     untouched = [file for number, file in enumerate(layout.files) if number not in affected]
     return Layout(layout.schema, tuple(sorted([*untouched, *rewritten], key=lambda file: file.shard)))
 
 
-def _hosting_blocks(sized: DataFrame, max_group_size: int) -> DataFrame:
-    """For copies that lie in several blocks, the one that takes them all, picked by a hash."""
-    groups = sized.groupBy("copies").agg(
-        F.min_by("block", F.xxhash64("copies", "block")).alias("host"),
-        ((F.min("block") < F.max("block")) & (F.sum("size") <= max_group_size)).alias("to_gather"),
-    )
-    return frames.broadcast_if_small(groups.where("to_gather").select("copies", "host"))
+def _with_hosts(sized: DataFrame, max_group_size: int) -> DataFrame:
+    """Add the `host` block that a row travels with: for copies one of theirs, picked by a hash."""
+    picked = F.min_by("block", F.xxhash64("copies", "block"))
+    host = F.when(F.sum("size") <= max_group_size, picked).alias("host")
+    grouped = frames.with_group_values(sized, "copies", [host], spread_by="block")
+    return frames.checkpoint(grouped.withColumn("host", F.coalesce("host", "block")).drop("copies"))
+
+
+def _redirected(rows: DataFrame, strays: DataFrame, tasks: int) -> DataFrame:
+    """Send the rows that `strays` names to their `host_shard`, and leave the others with their blocks.
+
+    Strays are too many to broadcast, and a join would scatter the blocks, so that all texts needed a
+    second shuffle. They therefore meet their rows in the block's task, and only they travel on.
+    """
+    together = rows.unionByName(strays, allowMissingColumns=True).repartition(tasks, "block")
+    host_shard = F.max("host_shard").over(Window.partitionBy("new_shard", "block", "row_no"))
+    marked = together.withColumn("host_shard", host_shard).where(F.col("row").isNotNull())
+    leaving = marked.where(F.col("host_shard").isNotNull()).withColumn("new_shard", F.col("host_shard"))
+    return marked.where(F.col("host_shard").isNull()).unionByName(leaving.hint("rebalance", "new_shard"))
 
 
 def _write(rows: DataFrame, schema: StructType, folder: str) -> tuple[ShardFile, ...]:
-    """Write rows in their old order. A large shard is split over several tasks and files."""
+    """Let each task write its rows in their old order, as one file per shard."""
     shard = frames.spare_name(rows.select("row.*"), "shard")
-    ordered = rows.hint("rebalance", "new_shard").sortWithinPartitions("new_shard", "file_no", "row_no")
+    ordered = rows.sortWithinPartitions("new_shard", "block", "row_no")
     ordered.select("row.*", F.col("new_shard").alias(shard)).write.partitionBy(shard).parquet(folder)
     written = rows.sparkSession.read.schema(StructType(list(schema)).add(shard, "integer")).parquet(folder)
     return layout_of(written, shard).files

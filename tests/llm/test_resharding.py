@@ -65,6 +65,21 @@ def test_copies_stay_together_unless_they_would_unbalance_the_shards(spark, tmp_
     assert sum(hot in texts for texts in shards.values()) > 1
 
 
+def test_gathering_copies_moves_whole_rows_and_spares_the_files_that_lose_none(spark, tmp_path):
+    # The copies fit into either shard, so only the one that joins the other has to move.
+    files = {
+        "part=0/a.parquet": ten_bytes_each("a", 20),
+        "part=0/b.parquet": ["copy", *ten_bytes_each("b", 20)],
+        "part=1/c.parquet": [*ten_bytes_each("c", 20), "copy", None],
+    }
+    old = layout_of(stored(spark, tmp_path / "old", files), shard="part")
+    new = reshard(spark, old, [500, 500], str(tmp_path / "new"), keep_copies_together=True, n_blocks=1)
+    shards = shard_texts(spark, new)
+    assert Counter(itertools.chain(*shards.values())) == Counter(itertools.chain(*files.values()))
+    assert sorted(texts.count("copy") for texts in shards.values()) == [0, 2]
+    assert [file in new.files for file in old.files] in ([True, True, False], [True, False, True])
+
+
 def test_too_little_capacity_is_refused():
     with pytest.raises(ValueError, match="do not fit"):
         plan_transfers({0: 10}, [4, 5])
