@@ -23,12 +23,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a table of fixed-width rows, and mark it for broadcast if it is counted to be small."""
-    saved = checkpoint(rows)
-    return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
-
-
 def salt(*spread_by: Column | str) -> Column:
     """The `salt` column: which part of its group a row belongs to."""
     return F.pmod(F.hash(*spread_by), F.lit(SALTS)).alias("salt")
@@ -47,6 +41,14 @@ def per_salt(groups: DataFrame) -> DataFrame:
     return groups.withColumn("salt", F.explode(seen)).drop("salts")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join rows with a `salt` to fixed-width groups with `salts`, by broadcast if counted to be few."""
+    saved = checkpoint(groups)
+    if saved.count() <= MAX_BROADCAST_ROWS:
+        return rows.drop("salt").join(F.broadcast(saved.drop("salts")), key)
+    return rows.join(per_salt(saved), [key, "salt"]).drop("salt")
+
+
 def with_group_values(
     rows: DataFrame, key: str, values: Sequence[Column], spread_by: str, having: Column | None = None
 ) -> DataFrame:

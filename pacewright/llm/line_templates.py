@@ -111,13 +111,14 @@ def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.when(F.size(tokens) > 0, F.array(F.xxhash64(F.size(tokens), leading)))
 
     routed = lines.withColumn("leaf", F.explode(frames.let(tokens, leaf_of)))
-    sizes = routed.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
-    shared = frames.broadcast_if_small(sizes.where(F.col("leaf_lines") >= tree.min_docs))
+    salted = routed.withColumn("salt", frames.salt("doc_id", "text_hash"))
+    sizes = salted.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), frames.salts_seen())
+    shared = sizes.where(F.col("leaf_lines") >= tree.min_docs)
     plain = F.array_join(tokens, " ")
     shape = frames.let(
         _masked(plain), lambda masked: F.when(masked.rlike(r"[^<*> ]"), masked).otherwise(plain)
     )
-    return routed.join(shared, "leaf").withColumn("shape", shape).drop("line")
+    return frames.join_groups(salted, shared, "leaf").withColumn("shape", shape).drop("line")
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:

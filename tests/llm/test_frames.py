@@ -3,6 +3,7 @@
 import subprocess
 import sys
 
+import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
@@ -10,18 +11,34 @@ from pacewright.llm import frames
 from pacewright.llm.kernels import bloom, bpe, counting, fm_index, hamming, measures
 
 
-def test_a_group_with_a_third_of_all_rows_is_spread_without_adaptive_help(spark):
+@pytest.fixture
+def skewed_rows(spark):
+    """Rows of which a third share a key, in a session that neither splits nor broadcasts by itself."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    sized = frames.with_group_values(rows, "key", [F.count("*").alias("size")], spread_by="id")
+    return session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+
+
+def assert_sized_and_spread(sized):
     placed = sized.withColumn("task", F.spark_partition_id()).toPandas()
     assert dict(placed["size"].value_counts()) == {1: 20_000, 10_000: 10_000}
     assert placed["task"].value_counts().max() < 2_000
 
 
+def test_a_group_with_a_third_of_all_rows_is_spread_without_adaptive_help(skewed_rows):
+    size = F.count("*").alias("size")
+    assert_sized_and_spread(frames.with_group_values(skewed_rows, "key", [size], spread_by="id"))
+
+
+def test_groups_too_many_to_broadcast_are_joined_without_a_hot_task(skewed_rows, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 100)
+    salted = skewed_rows.withColumn("salt", frames.salt("id"))
+    groups = salted.groupBy("key").agg(F.count("*").alias("size"), frames.salts_seen())
+    assert_sized_and_spread(frames.join_groups(salted, groups, "key"))
+
+
 def test_a_checkpoint_survives_failed_attempts_and_lies_in_the_shared_folder(spark):
     def fail_first_attempt(batches):
         yield from batches
