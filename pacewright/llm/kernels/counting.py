@@ -14,6 +14,8 @@ KeyFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # Marks the start and the end of a text. UTF-8 never uses this byte.
 BOUNDARY = b"\xff"
+# The 255 bytes that can be part of a text, and its end.
+ALPHABET_SIZE = 256
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,10 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.llm import frames
-from pacewright.llm.kernels import counting
-
-# The 255 bytes that can be part of a text, and its end.
-ALPHABET_SIZE = 256
+from pacewright.llm.kernels import adaptive, counting
 
 
 class LanguageModel(Protocol):
@@ -81,7 +78,7 @@ class PartialMatching:
         # Every suffix of a context has seen what the context has, so all escapes come before the match.
         escapes = F.sum(F.when(F.col("predict").isNull(), F.col("escape")))
         longest_match = F.max_by("predict", F.when(F.col("predict").isNotNull(), F.col("depth")))
-        uniform = F.lit(-math.log10(ALPHABET_SIZE))
+        uniform = F.lit(-math.log10(counting.ALPHABET_SIZE))
         log10p = F.coalesce(escapes, F.lit(0.0)) + F.coalesce(longest_match, uniform)
         return (
             steps.join(frames.per_salt(outcomes), ["depth", "gram", "salt"])
@@ -98,9 +95,7 @@ def train_unigrams(docs: DataFrame, smoothing: float = 0.1) -> Unigrams:
 
 def train_partial_matching(docs: DataFrame, order: int = 4) -> PartialMatching:
     """Build the trie of all contexts of up to `order` bytes (at most 6), with A-Z lower-cased."""
-    if not 0 <= order <= 6:
-        raise ValueError("order must lie between 0 and 6")
-    keys_of = partial(counting.context_keys, order=order)
+    keys_of = partial(counting.context_keys, order=_checked(order))
     counts, total, _ = _count(docs, keys_of)
 
     # A context has at most 256 edges and 256 longer contexts, so none of these joins has a hot key.
@@ -117,7 +112,7 @@ def train_partial_matching(docs: DataFrame, order: int = 4) -> PartialMatching:
         F.col("mass").alias("shorter_mass"),
     )
     # Below the empty context, every symbol of the alphabet counts once.
-    shorter_mass = F.max(F.coalesce("shorter_mass", F.lit(ALPHABET_SIZE)))
+    shorter_mass = F.max(F.coalesce("shorter_mass", F.lit(counting.ALPHABET_SIZE)))
     excluded = F.sum(F.coalesce("shorter_count", F.lit(1)))
     escape = F.count("*") / F.max("mass") * F.try_divide(shorter_mass, shorter_mass - excluded)
     nodes = (
@@ -148,6 +143,22 @@ def score_documents(
     return frames.attach(docs, reduce(lambda left, right: left.join(right, "row_key"), scores), row_key=key)
 
 
+def adaptive_score(text: Column | str, order: int = 4) -> Column:
+    """A text's `n_tokens`, `log10p` and `bits` under a `PartialMatching` that learns from it as it goes.
+
+    The trie starts empty for every text, so this needs no training and no shuffle, and few bits per
+    token mark a text that repeats itself. A null or empty text has one token, its end, at 8 bits.
+    """
+    kernel = partial(adaptive.code_lengths, order=_checked(order))
+    return frames.text_udf(lambda: kernel, "n_tokens long, log10p double, bits double", 1 << 15)(text)
+
+
+def _checked(order: int) -> int:
+    if not 0 <= order <= 6:
+        raise ValueError("order must lie between 0 and 6")
+    return order
+
+
 def _score(texts: DataFrame, model: LanguageModel, max_broadcast_keys: int) -> DataFrame:
     frequent = model.counts.where(F.col("count") > model.train_tokens / max_broadcast_keys)
     table = model.log_probabilities(frequent).select("key", "log10p").toArrow()

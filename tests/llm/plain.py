@@ -131,6 +131,16 @@ class PartialMatching:
         )
 
 
+def adaptive_log10p(text: str | None, order: int) -> float:
+    """Code each byte with the model so far, and then add it to all of its contexts."""
+    model, log10p = PartialMatching([], order), 0.0
+    for history, symbol in model.events(text):
+        log10p += math.log10(model.probability(history, symbol))
+        for start in range(order + 1):
+            model.followers[history[start:]][symbol] += 1
+    return log10p
+
+
 def url_parts(url: str | None) -> tuple[str, str]:
     rest = re.split(r"[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")

@@ -8,7 +8,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from pacewright.llm import frames
-from pacewright.llm.kernels import bloom, bpe, counting, fm_index, hamming, measures
+from pacewright.llm.kernels import adaptive, bloom, bpe, counting, fm_index, hamming, measures
 
 
 @pytest.fixture
@@ -57,5 +57,5 @@ def test_row_keys_tell_null_from_empty_and_one_column_from_the_next(spark):
 
 def test_kernels_load_where_the_library_is_not_installed():
     executor = "import pickle, sys; sys.modules['pacewright'] = None; pickle.load(sys.stdin.buffer)"
-    task = cloudpickle.dumps([bloom, bpe, counting, fm_index, hamming, measures])
+    task = cloudpickle.dumps([adaptive, bloom, bpe, counting, fm_index, hamming, measures])
     subprocess.run([sys.executable, "-c", executor], input=task, check=True)

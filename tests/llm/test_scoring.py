@@ -1,6 +1,6 @@
 import pytest
 
-from pacewright.llm.scoring import score_documents, train_partial_matching, train_unigrams
+from pacewright.llm.scoring import adaptive_score, score_documents, train_partial_matching, train_unigrams
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
@@ -30,6 +30,19 @@ def test_scores_equal_those_of_a_step_by_step_coder_however_much_is_broadcast(
     assert rate[TRAINING[0]] < rate[UNSEEN[0]] < 3 < 6 < rate[UNSEEN[1]]
 
 
+@pytest.mark.parametrize("order", [0, 2, 6])
+def test_adaptive_scores_equal_those_of_a_coder_that_learns_byte_by_byte(spark, order):
+    varied, repetitive = prose("varied", 400), prose("spam", 4) * 100
+    texts = [varied, varied, repetitive, prose("long", 6000, "ru"), *ODD_TEXTS]
+    rows = documents(spark, texts).select("text", adaptive_score("text", order).alias("ppm")).collect()
+    assert [row.text for row in rows] == texts
+    for row in rows:
+        assert row.ppm.log10p == pytest.approx(plain.adaptive_log10p(row.text, order), rel=1e-9)
+    rate = {row.text: row.ppm.bits / row.ppm.n_tokens for row in rows}
+    assert rate[repetitive] < rate[varied] < rate[None] == rate[""] == 8
+    assert documents(spark, []).select(adaptive_score("text", order)).collect() == []
+
+
 def test_a_hand_worked_escape(spark):
     # In "abac" and its end, "a" is followed by b and c. Escaping from it costs 2 / (2 + 2) and excludes
     # both from the empty context, which has a twice, and b, c and the end once: 3 counts and 4 escapes.
