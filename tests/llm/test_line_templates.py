@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from pacewright.llm import frames
 from pacewright.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -38,7 +39,9 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     assert [found[text] for text in UNTOUCHED] == [([], text) for text in UNTOUCHED]
 
 
-def test_the_first_document_and_its_copies_can_keep_a_template(spark):
+@pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, 0])
+def test_the_first_document_and_its_copies_can_keep_a_template(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, [*POSTS, POSTS[1]], doc_id=[None, 4, 5, 6])
     found = drop_recurring_lines(docs, TREE, keep_first=True).select("doc_id", "removed_lines")
     assert dict(found.collect()) == {None: [0, 3], 4: [], 5: [0, 3], 6: []}
