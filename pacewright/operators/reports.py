@@ -1,6 +1,6 @@
 """The daily, weekly and monthly reports, each a set of tables and one message per account."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import partial, reduce
@@ -44,7 +44,7 @@ class Report:
         tables: The report's tables by name, each with an `account_id`.
         saves: The archive row of each account that gets tables.
         announced: The `PERIOD` of each account that gets a message.
-        outbox: Those messages.
+        outbox: Lays out those messages, which can be done while the tables are being written.
         shared: Results that several tables build on, worth caching while those are written.
     """
 
@@ -56,7 +56,7 @@ class Report:
     tables: dict[str, DataFrame]
     saves: DataFrame
     announced: DataFrame
-    outbox: DataFrame
+    outbox: Callable[[], DataFrame]
     shared: list[DataFrame]
 
 
@@ -98,8 +98,6 @@ def build_report(
             "plan_vs_actual": tracking.plan_vs_actual(extract, calendar, plan, labels),
         }
         announced = due.select(PERIOD)
-        digest = messages.daily_digest(totals, pace, plan, accounts, run_date, labels)
-        outbox = messages.outbox_rows(digest, "digest")
     else:
         lines = targets.in_as_of_month(targets.plan_lines(plan, labels), calendar)
         tables = {
@@ -110,11 +108,18 @@ def build_report(
             "plan_lines": lines.drop("week_roi", "as_of"),
         }
         announced = periods
-        outbox = messages.outbox_rows(messages.notices(periods, accounts, kind, run_date), "notice")
     if kind == WEEKLY:
         tables["weekly_targets"] = targets.weekly_targets(calendar, plan, labels)
         tables["weekly_cohorts"] = cohort_rows(extract, kind)
 
+    def outbox() -> DataFrame:
+        if kind == DAILY:
+            digest = messages.daily_digest(totals, pace, plan, accounts, run_date, labels)
+            rows = messages.outbox_rows(digest, "digest")
+        else:
+            rows = messages.outbox_rows(messages.notices(periods, accounts, kind, run_date), "notice")
+        return rows.join(announced, "account_id")
+
     left_out = totals.select("account_id").distinct().join(periods, "account_id", "left_anti")
     saved_at = F.lit(datetime.combine(run_date, time(), UTC))
     return Report(
@@ -126,7 +131,7 @@ def build_report(
         tables=tables,
         saves=periods.withColumns({"report_kind": F.lit(kind.name), "saved_at": saved_at}),
         announced=announced,
-        outbox=outbox.join(announced, "account_id"),
+        outbox=outbox,
         shared=[totals, due, curve, left_out] if kind == DAILY else [totals, due, curve],
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,13 @@ def saves_table(kind: ReportKind) -> str:
 
 @contextmanager
 def sharing(report: Report) -> Iterator[None]:
-    """Compute what the tables have in common up front, so that every series is fitted once."""
+    """Cache what the tables have in common, so that every series is fitted once.
+
+    It is computed on first use, so the tables that need no forecast do not wait for one.
+    """
     with ExitStack() as stack:
         for rows in report.shared:
-            stack.enter_context(cached(rows)).count()
+            stack.enter_context(cached(rows))
         yield
 
 
@@ -46,11 +50,12 @@ def publish(report: Report, outputs: Outputs) -> dict[str, DataFrame]:
     def store(name: str, rows: DataFrame) -> DataFrame:
         return PublishedTable(spark, folder, name).upsert(with_period(rows), report.periods, starts)
 
-    stored = run_side_by_side(spark, store, report.tables)
+    steps = {name: partial(store, name, rows) for name, rows in report.tables.items()}
+    done = run_side_by_side(spark, lambda _, step: step(), steps | {"outbox": report.outbox})
     saves = outputs.table(saves_table(report.kind), partition_by=["period_start"], rebalance=False)
     saves.upsert(report.saves, keys=report.periods)
-    outbox = PublishedTable(spark, folder, "outbox").upsert(report.outbox, report.announced, starts)
-    return stored | {"outbox": outbox}
+    outbox = PublishedTable(spark, folder, "outbox").upsert(done["outbox"], report.announced, starts)
+    return done | {"outbox": outbox}
 
 
 def export_csv(report: Report, outputs: Outputs, folder: str) -> dict[str, DataFrame]:

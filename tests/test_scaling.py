@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.catalog import JOBS
+from pacewright.config import DEFAULTS
+from pacewright.operators import curves, forecast
 from pacewright.operators.joins import lookup
+from pacewright.plans.inputs import Inputs
 from tests.tables import daily, moment, write_data
 
 
@@ -107,6 +110,22 @@ def test_series_are_fitted_once_and_the_calendar_is_scanned_once(spark, messy_di
     assert len(re.findall(r"FileScan parquet \[account_id#\d+L,category#\d+,dates#\d+\]", plan)) == 1
 
 
+def test_tables_that_are_written_side_by_side_share_one_fit_of_each_series(spark, messy_dir, monkeypatch):
+    fitted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            fitted.add(batch.num_rows)
+            yield batch
+
+    def with_counted_forecast(packed: DataFrame) -> DataFrame:
+        return forecast.with_forecast(packed.mapInArrow(count, packed.schema))
+
+    monkeypatch.setattr(curves, "with_forecast", with_counted_forecast)
+    JOBS["daily_report"](spark, messy_dir)
+    assert fitted.value == Inputs(spark, messy_dir, DEFAULTS).packed_series().count() > 0
+
+
 def test_files_are_chosen_without_reading_their_content(large, sample_dir):
     scans = re.findall("FileScan parquet (\\S+)", plan_of(JOBS["scan_preferred_source"](large, sample_dir)))
     assert sorted("content" in scan for scan in scans) == [False, True]
