@@ -13,6 +13,8 @@ from pacewright.session import shared_folder
 SALTS = 63
 # For tables of a few fixed-width columns, which then take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# A key is hot if it has more than one in this many rows, so fewer keys than this are.
+HOT_KEYS = 1 << 16
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -49,6 +51,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(per_salt(saved), [key, "salt"]).drop("salt")
 
 
+def join_counted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join rows to fixed-width groups that know their `n_rows`: hot keys by broadcast, others by shuffle.
+
+    Unlike salting, this repeats no group, which pays where most groups are small. `rows` is read twice.
+    """
+    saved = checkpoint(groups)
+    is_hot = F.col("n_rows") > (saved.agg(F.sum("n_rows")).first()[0] or 0) / HOT_KEYS
+    hot = F.broadcast(saved.where(is_hot))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(saved.where(~is_hot), key))
+
+
 def with_group_values(
     rows: DataFrame, key: str, values: Sequence[Column], spread_by: str, having: Column | None = None
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language-model scoring: prediction by partial matching over bytes, and a word-unigram baseline.
 
 A model's counts stay in distributed tables, however large they grow. Only its frequent tokens, of
-which there is a fixed most, are broadcast. All others are looked up by a join, so nothing is pruned
-and no frequent token becomes a hot key.
+which there is a fixed most, are broadcast. All others are looked up by a join, so nothing is pruned.
+That join has no hot key, even where the scored texts are full of a token that training never saw.
 """
 
 import math
@@ -177,9 +177,10 @@ def _score(texts: DataFrame, model: LanguageModel, max_broadcast_keys: int) -> D
     )
 
     rare = weighed.select("id", F.explode("rare_keys").alias("key"))
-    counted = rare.select("key").distinct().join(model.counts, "key", "left").fillna({"count": 0})
+    needed = rare.groupBy("key").agg(F.count("*").alias("n_rows"))
+    counted = needed.join(model.counts, "key", "left").fillna({"count": 0})
     rare_sums = (
-        rare.join(frames.checkpoint(model.log_probabilities(counted)), "key")
+        frames.join_counted(rare, model.log_probabilities(counted), "key")
         .groupBy("id")
         .agg(F.sum("log10p").alias("rare_sum"), F.count_if(F.col("count") == 0).alias("n_unknown"))
     )

@@ -39,6 +39,13 @@ def test_groups_too_many_to_broadcast_are_joined_without_a_hot_task(skewed_rows,
     assert_sized_and_spread(frames.join_groups(salted, groups, "key"))
 
 
+def test_a_hot_key_stays_out_of_the_shuffle_of_a_counted_join(skewed_rows, monkeypatch):
+    monkeypatch.setattr(frames, "HOT_KEYS", 100)
+    rows = skewed_rows.repartition(32, "id")
+    groups = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
+    assert_sized_and_spread(frames.join_counted(rows, groups, "key").withColumnRenamed("n_rows", "size"))
+
+
 def test_a_checkpoint_survives_failed_attempts_and_lies_in_the_shared_folder(spark):
     def fail_first_attempt(batches):
         yield from batches
