@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -75,6 +76,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return ranked.where(F.col(rank) == 1).join(firsts, key, "left_semi").drop(key, rank)
 
 
+def shard_masks(n_fingerprints: int, max_distance: int, shard_size: int) -> list[int]:
+    """Bit masks, as longs, under one of which any two near fingerprints agree (Manku et al., 2007).
+
+    The bits are cut into blocks, and each mask leaves out another `max_distance` of them. More blocks
+    give more masks, but wider ones, which keep the shards of a large corpus near `shard_size`. The
+    number is that with which a fingerprint meets the fewest others.
+    """
+
+    def others_met(n_blocks: int) -> float:
+        keys = 2 ** (64 * (n_blocks - max_distance) / n_blocks)
+        return math.comb(n_blocks, max_distance) * max(n_fingerprints / keys, shard_size)
+
+    n_blocks = min(range(max_distance + 1, max_distance + 65), key=others_met)
+    blocks = [(1 << 64 * (n + 1) // n_blocks) - (1 << 64 * n // n_blocks) for n in range(n_blocks)]
+    masks = map(sum, combinations(blocks, n_blocks - max_distance))
+    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
+
+
 def fingerprint_links(
     distinct: DataFrame,
     max_distance: int,
@@ -84,8 +103,8 @@ def fingerprint_links(
 ) -> DataFrame:
     """Links (`source`, `target`) that connect all values of `fingerprint` within `max_distance` bits.
 
-    Two such fingerprints agree in at least one of `max_distance` + 1 blocks of their bits. Each
-    fingerprint goes to one shard per block, so it only has to be searched for in those shards' trees.
+    Two such fingerprints agree under at least one of the `shard_masks`. Each fingerprint goes to one
+    shard per mask, so it only has to be searched for in those shards' trees.
 
     Args:
         distinct: Distinct fingerprints. They are read several times.
@@ -96,16 +115,15 @@ def fingerprint_links(
         max_broadcast_bytes: Trees are built on executors. They are broadcast if together they are
             this small, and are otherwise shuffled to their queries.
     """
-    spark, blocks = distinct.sparkSession, max_distance + 1
-    entries = blocks * distinct.count()
+    spark, n_fingerprints = distinct.sparkSession, distinct.count()
+    masks = shard_masks(n_fingerprints, max_distance, shard_size)
+    entries = len(masks) * n_fingerprints
     shards = max(math.ceil(entries / shard_size), 1)
 
-    def shard_of(block: int) -> Column:
-        start, stop = 64 * block // blocks, 64 * (block + 1) // blocks
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", start), 64 - (stop - start))
-        return F.pmod(F.xxhash64(F.lit(block), bits), F.lit(shards))
+    def shard_of(mask: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)), F.lit(shards))
 
-    own_shards = F.array_distinct(F.array(*map(shard_of, range(blocks))))
+    own_shards = F.array_distinct(F.array(*map(shard_of, masks)))
     sharded = distinct.select("fingerprint", F.explode(own_shards).alias("shard"))
     n_trees = F.ceil(F.count("*") / tree_size).alias("trees")
     members = (

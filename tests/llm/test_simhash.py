@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pacewright.llm.kernels import hamming
-from pacewright.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from pacewright.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, shard_masks
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, executed_plan, prose, table
 
@@ -56,6 +56,26 @@ def test_crowded_shards_are_split_into_trees_without_losing_a_link(spark, max_br
     assert "BroadcastHashJoin" in executed_plan(links) or not max_broadcast_bytes
 
 
+@given(st.sets(st.integers(0, 63), max_size=4), st.integers(0, 2), st.sampled_from([0, 10**6, 10**12]))
+def test_some_mask_avoids_all_differing_bits(bits, slack, n_fingerprints):
+    difference = sum(1 << bit for bit in bits)
+    assert any(mask & difference == 0 for mask in shard_masks(n_fingerprints, len(bits) + slack, 1024))
+
+
+@pytest.mark.parametrize(("n_fingerprints", "widths"), [(10**9, [21, 21, 22]), (10**11, [32] * 6)])
+def test_masks_widen_before_shards_outgrow_their_size(n_fingerprints, widths):
+    assert [(mask % 2**64).bit_count() for mask in shard_masks(n_fingerprints, 2, 1024)] == widths
+
+
+def test_masks_of_several_blocks_lose_no_link(spark):
+    rng = random.Random(3)
+    centres = [rng.getrandbits(64) for _ in range(200)]
+    values = {(centre ^ sum(1 << bit for bit in rng.sample(range(64), 6))) - 2**63 for centre in centres * 3}
+    assert len(shard_masks(len(values), 10, shard_size=1)) > 11
+    links = fingerprint_links(table(spark, [(value,) for value in values], fingerprint="int64"), 10, 1)
+    assert plain.components(values, links.collect()) == plain.components(values, plain.near_pairs(values, 10))
+
+
 @given(st.sets(st.integers(-200, 200) | st.integers(-(2**63), 2**63 - 1), min_size=1), st.integers(0, 4))
 def test_a_tree_search_finds_exactly_the_values_within_the_radius(values, radius):
     nodes, edges = hamming.build_tree(np.array(list(values), np.int64))
