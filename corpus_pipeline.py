@@ -54,7 +54,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the text, null as empty."""
+    """Add `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the text, null as empty.
+
+    They replace any columns of these names, in whatever case.
+    """
     encoded = tokens.encode(_packed(docs), jobs.production_ranks(), with_decoded=True)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long")
@@ -89,7 +92,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(results: DataFrame, docs: DataFrame, **added: Column) -> DataFrame:
     """Go back to the columns of `docs`, with `clean_text` as the text if the operator made one."""
     text = F.col("clean_text" if "clean_text" in results.columns else "text")
-    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": text}
+    kept = [name for name in docs.columns if name.lower() not in added]
+    columns = {name: F.col("others")[name] for name in kept} | {"text": text}
     if "n_chars" in columns:
         recounted = F.length(text).cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(text != F.col("text"), recounted).otherwise(columns["n_chars"])
