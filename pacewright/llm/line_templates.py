@@ -26,8 +26,10 @@ class TemplateTree:
         leading_tokens: Levels of the tree below the token count.
         similarity: The share of a line's tokens that its template must keep, and
         min_constants: how many at least. A line that is no longer is only generalised by masking.
-        min_docs: A template recurs if this many documents with different texts have it.
+        min_docs: The template of a short line recurs if this many documents have it.
         max_local_tokens: A leaf with more tokens is counted across tasks. This changes no result.
+        max_short_tokens: A line with more tokens is long. Documents do not share one by chance, so
+        min_docs_long: this many are enough for its template to recur.
     """
 
     leading_tokens: int = 2
@@ -35,6 +37,8 @@ class TemplateTree:
     min_constants: int = 4
     min_docs: int = 5
     max_local_tokens: int = 100_000
+    max_short_tokens: int = 50
+    min_docs_long: int = 2
 
 
 def drop_recurring_lines(
@@ -43,11 +47,13 @@ def drop_recurring_lines(
     """Add `clean_text`, the text without the lines of `recurring_lines`, and their numbers, `removed_lines`.
 
     With `keep_first`, each template stays in the first document that has it, so that a family of near
-    copies keeps one whole member. Equal texts always get equal results. A null text stays null, and
-    a text that loses every line becomes empty.
+    copies keeps one whole member. A long line in fewer than `min_docs` documents is content rather than
+    boilerplate, and stays in the first of them either way. Equal texts always get equal results. A null
+    text stays null, and a text that loses every line becomes empty.
     """
     lines = recurring_lines(docs, tree)
-    dropped = lines.where(~F.col("in_first_text")) if keep_first else lines
+    stays_once = F.lit(keep_first) | (F.col("n_docs") < tree.min_docs)
+    dropped = lines.where(~(stays_once & F.col("in_first_text")))
     removals = dropped.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
     marked = frames.attach(docs, frames.checkpoint(removals), row_key=frames.row_key("doc_id", "text"))
     return marked.withColumns(
@@ -80,9 +86,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     return frames.with_group_values(
         matched.withColumn("template_id", F.xxhash64("template")),
         "template_id",
-        [F.count_distinct("text_hash").alias("n_docs"), first],
+        [F.count_distinct("text_hash").alias("n_docs"), F.min("min_docs").alias("needed"), first],
         spread_by="row_key",
-        having=F.col("n_docs") >= tree.min_docs,
+        having=F.col("n_docs") >= F.col("needed"),
     ).select(
         "doc_id",
         "row_key",
@@ -108,12 +114,14 @@ def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
     def leaf_of(tokens: Column) -> Column:
         leading = _masked(F.array_join(F.slice(tokens, 1, tree.leading_tokens), " "))
-        return F.when(F.size(tokens) > 0, F.array(F.xxhash64(F.size(tokens), leading)))
+        size = F.size(tokens)
+        leaf = F.struct(F.xxhash64(size, leading).alias("leaf"), _min_docs(size, tree).alias("min_docs"))
+        return F.when(size > 0, F.array(leaf))
 
-    routed = lines.withColumn("leaf", F.explode(frames.let(tokens, leaf_of)))
+    routed = lines.select("*", F.inline(frames.let(tokens, leaf_of)))
     salted = routed.withColumn("salt", frames.salt("doc_id", "text_hash"))
-    sizes = salted.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), frames.salts_seen())
-    shared = sizes.where(F.col("leaf_lines") >= tree.min_docs)
+    sizes = salted.groupBy("leaf", "min_docs").agg(F.count("*").alias("leaf_lines"), frames.salts_seen())
+    shared = sizes.where(F.col("leaf_lines") >= F.col("min_docs")).drop("min_docs")
     plain = F.array_join(tokens, " ")
     shape = frames.let(
         _masked(plain), lambda masked: F.when(masked.rlike(r"[^<*> ]"), masked).otherwise(plain)
@@ -125,7 +133,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give each distinct masked line the template of its best supported tokens, with all that tie.
 
     A token's support is the number of lines in its leaf that have it in the same position. A line with
-    too few tokens of at least `min_docs` support cannot share a recurring template, and gets none.
+    too few supported tokens cannot share a recurring template, and gets none.
     """
     per_shape = _supported_tokens(shapes, tree).groupBy("shape_id", "salts", "n_tokens").agg(
         F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields")
@@ -154,14 +162,15 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per token of at least `min_docs` support.
+    """One row per token with as much support as a line of its length needs to recur.
 
     Most tokens of a small leaf occur once. Its lines are therefore brought together before they are
     split, and those tokens are never shuffled.
     """
     sized = shapes.withColumns({"shape_id": F.xxhash64("shape"), "n_tokens": F.size(F.split("shape", " "))})
     is_small = F.col("leaf_lines") * F.col("n_tokens") <= tree.max_local_tokens
-    support, is_supported = F.sum("n_docs"), F.col("support") >= tree.min_docs
+    support, needed = F.sum("n_docs"), _min_docs(F.col("n_tokens"), tree)
+    is_supported = F.col("support") >= F.col("needed")
 
     def tokens_of(lines: DataFrame) -> DataFrame:
         tokens = lines.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
@@ -169,10 +178,17 @@ def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     together = tokens_of(sized.where(is_small).repartition("leaf"))
     small = together.withColumn("support", support.over(Window.partitionBy("field", "leaf")))
+    values = [support.alias("support"), F.min(needed).alias("needed")]
     large = frames.with_group_values(
-        tokens_of(sized.where(~is_small)), "field", [support.alias("support")], "shape_id", is_supported
+        tokens_of(sized.where(~is_small)), "field", values, "shape_id", is_supported
     )
-    return small.where(is_supported).unionByName(large)
+    return small.withColumn("needed", needed).where(is_supported).unionByName(large)
+
+
+def _min_docs(n_tokens: Column, tree: TemplateTree) -> Column:
+    """How many documents make a template of this length recur."""
+    for_long = min(tree.min_docs_long, tree.min_docs)
+    return F.when(n_tokens > tree.max_short_tokens, for_long).otherwise(tree.min_docs)
 
 
 def _masked(tokens: Column) -> Column:

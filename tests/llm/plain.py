@@ -174,6 +174,9 @@ def line_templates(texts: list[str | None], tree) -> dict[str, dict[int, str]]:
         is_variable = [re.fullmatch(r"[!-~]+", token) and re.search(r"[0-9@]|://", token) for token in tokens]
         return tuple("<*>" if variable else token for token, variable in zip(tokens, is_variable))
 
+    def min_docs(n_tokens: int) -> int:
+        return min(tree.min_docs_long, tree.min_docs) if n_tokens > tree.max_short_tokens else tree.min_docs
+
     lines = []
     for text in set(texts) - {None}:
         for number, line in enumerate(text.split("\n")):
@@ -186,13 +189,15 @@ def line_templates(texts: list[str | None], tree) -> dict[str, dict[int, str]]:
     for text, number, leaf, shape in lines:
         counts = [support[leaf, *field] for field in enumerate(shape)]
         needed = min(len(shape), max(math.ceil(tree.similarity * len(shape)), tree.min_constants))
-        if (least := sorted(counts)[-needed]) >= tree.min_docs:
+        if (least := sorted(counts)[-needed]) >= min_docs(len(shape)):
             template = " ".join(token if count >= least else "<*>" for token, count in zip(shape, counts))
             templates[text][number] = template
             users[template].add(text)
     return {
         text: {
-            number: found for number, found in templates[text].items() if len(users[found]) >= tree.min_docs
+            number: found
+            for number, found in templates[text].items()
+            if len(users[found]) >= min_docs(len(found.split(" ")))
         }
         for text in set(texts)
     }

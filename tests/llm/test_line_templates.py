@@ -47,6 +47,17 @@ def test_the_first_document_and_its_copies_can_keep_a_template(spark, monkeypatc
     assert dict(found.collect()) == {None: [0, 3], 4: [], 5: [0, 3], 6: []}
 
 
+@pytest.mark.parametrize(
+    ("tree", "keep_first"), [(TemplateTree(), False), (TemplateTree(max_local_tokens=0), True)]
+)
+def test_a_long_line_recurs_from_two_texts_and_stays_in_the_first(spark, tree, keep_first):
+    long, short, varied, own = prose("long", 51), prose("short", 50), prose("varied", 80), prose("own", 60)
+    lines = [*[long] * 2, *[short] * 4, *[f"{varied} {name}" for name in NAMES], f"{own}\n{own}"]
+    texts = [f"{prose(n, 9)}\n{line}" for n, line in enumerate(lines)]
+    found = drop_recurring_lines(documents(spark, texts), tree, keep_first).select("doc_id", "clean_text")
+    assert dict(found.collect()) == dict(enumerate(texts)) | {n: prose(n, 9) for n in (1, 7, 8)}
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(1, 0.5, 2, 4, max_local_tokens=100), TREE])
 def test_templates_match_their_definition(spark, tree):
     rng = random.Random(4)
