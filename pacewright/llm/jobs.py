@@ -152,8 +152,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text without the lines whose template recurs across documents."""
-    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents")).select(
+    """Remove each recurring line template from all but its first document. Exact copies count, too."""
+    docs = read_table(spark, data_dir, "documents")
+    return line_templates.drop_recurring_lines(docs, keep_first=True, count_copies=True).select(
         "doc_id",
         F.col("clean_text").alias("text"),
         _count("removed_lines").alias("n_removed_lines"),

@@ -42,16 +42,16 @@ class TemplateTree:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, count_copies: bool = False
 ) -> DataFrame:
     """Add `clean_text`, the text without the lines of `recurring_lines`, and their numbers, `removed_lines`.
 
     With `keep_first`, each template stays in the first document that has it, so that a family of near
     copies keeps one whole member. A long line in fewer than `min_docs` documents is content rather than
-    boilerplate, and stays in the first of them either way. Equal texts always get equal results. A null
-    text stays null, and a text that loses every line becomes empty.
+    boilerplate, and stays in the first of them either way. Equal texts get equal results, unless
+    `count_copies` tells them apart. A null text stays null, and one that loses every line becomes empty.
     """
-    lines = recurring_lines(docs, tree)
+    lines = recurring_lines(docs, tree, count_copies)
     stays_once = F.lit(keep_first) | (F.col("n_docs") < tree.min_docs)
     dropped = lines.where(~(stays_once & F.col("in_first_text")))
     removals = dropped.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
@@ -64,29 +64,34 @@ def drop_recurring_lines(
     )
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), count_copies: bool = False
+) -> DataFrame:
     """List every line whose template recurs across documents.
 
     Lines end at `\\n` and tokens at ASCII white space; case matters. A blank line has no template.
     Tokens that look like numbers, ids or addresses are masked first, unless the line has no others.
-    Exact copies of a text count as one document, so they alone never make a line recur.
+    Exact copies of a text count as one document, so they alone never make a line recur. With
+    `count_copies`, each copy that has an id of its own is a document.
 
     Returns `doc_id`, `row_key` (of id and text), `line_no` (from 0), `template`, its `n_docs`, and
-    `in_first_text`: whether the text is that of the template's smallest id, with null last.
+    `in_first_text`: whether the document is that of the template's smallest id, with null last.
     """
+    document = "row_key" if count_copies else "text_hash"
+    n_docs = F.count_distinct(document).alias("n_docs")
     lines = frames.checkpoint(_lines_in_shared_leaves(docs, tree)).withColumn("salt", frames.salt("row_key"))
-    shapes = lines.groupBy("leaf", "leaf_lines", "shape").agg(
-        F.count_distinct("text_hash").alias("n_docs"), frames.salts_seen()
+    shapes = lines.groupBy("leaf", "leaf_lines", "min_docs", "shape").agg(
+        n_docs, F.count("*").alias("n_lines"), frames.salts_seen()
     )
     templates = frames.checkpoint(_generalise(frames.checkpoint(shapes), tree))
     matched = lines.withColumn("shape_id", F.xxhash64("shape")).join(
         frames.per_salt(templates), ["shape_id", "salt"]
     )
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", document)).alias("first")
     return frames.with_group_values(
         matched.withColumn("template_id", F.xxhash64("template")),
         "template_id",
-        [F.count_distinct("text_hash").alias("n_docs"), F.min("min_docs").alias("needed"), first],
+        [n_docs, F.min("min_docs").alias("needed"), first],
         spread_by="row_key",
         having=F.col("n_docs") >= F.col("needed"),
     ).select(
@@ -95,7 +100,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
         "line_no",
         "template",
         "n_docs",
-        (F.col("first.text_hash") == F.col("text_hash")).alias("in_first_text"),
+        (F.col("first")[document] == F.col(document)).alias("in_first_text"),
     )
 
 
@@ -133,9 +138,14 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give each distinct masked line the template of its best supported tokens, with all that tie.
 
     A token's support is the number of lines in its leaf that have it in the same position. A line with
-    too few supported tokens cannot share a recurring template, and gets none.
+    too few supported tokens cannot share a recurring template, and gets none. Where a leaf holds only
+    copies of one line, all tokens tie, so the line is its own template and need not be split.
     """
-    per_shape = _supported_tokens(shapes, tree).groupBy("shape_id", "salts", "n_tokens").agg(
+    shapes = shapes.withColumn("shape_id", F.xxhash64("shape"))
+    fills_leaf = F.col("n_lines") == F.col("leaf_lines")
+    alone = shapes.where(fills_leaf & (F.col("n_docs") >= F.col("min_docs")))
+    supported = _supported_tokens(shapes.where(~fills_leaf), tree)
+    per_shape = supported.groupBy("shape_id", "salts", "n_tokens").agg(
         F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields")
     )
     n_tokens = F.col("n_tokens")
@@ -158,7 +168,8 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.rtrim(F.concat(F.array_join(parts, ""), gap_before(n_tokens, F.size(constants))))
 
     template = frames.let(constants, with_wildcards).alias("template")
-    return per_shape.where(F.size("fields") >= needed).select("shape_id", "salts", template)
+    generalised = per_shape.where(F.size("fields") >= needed).select("shape_id", "salts", template)
+    return generalised.unionByName(alone.select("shape_id", "salts", F.col("shape").alias("template")))
 
 
 def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -167,7 +178,7 @@ def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     Most tokens of a small leaf occur once. Its lines are therefore brought together before they are
     split, and those tokens are never shuffled.
     """
-    sized = shapes.withColumns({"shape_id": F.xxhash64("shape"), "n_tokens": F.size(F.split("shape", " "))})
+    sized = shapes.withColumn("n_tokens", F.size(F.split("shape", " ")))
     is_small = F.col("leaf_lines") * F.col("n_tokens") <= tree.max_local_tokens
     support, needed = F.sum("n_docs"), _min_docs(F.col("n_tokens"), tree)
     is_supported = F.col("support") >= F.col("needed")

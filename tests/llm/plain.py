@@ -167,7 +167,7 @@ def phrase_places(text: str | None, phrases: dict[str, str]) -> list[tuple[int,
     )
 
 
-def line_templates(texts: list[str | None], tree) -> dict[str, dict[int, str]]:
+def line_templates(texts: list[str | None], tree, count_copies: bool = False) -> dict[str, dict[int, str]]:
     """For each distinct text, the recurring template of each line that has one."""
 
     def masked(tokens: list[str]) -> tuple[str, ...]:
@@ -184,7 +184,9 @@ def line_templates(texts: list[str | None], tree) -> dict[str, dict[int, str]]:
                 shape = masked(tokens) if "".join(masked(tokens)).strip("<*>") else tuple(tokens)
                 lines.append((text, number, (len(tokens), masked(tokens[: tree.leading_tokens])), shape))
     once_per_text = {(text, leaf, shape) for text, _, leaf, shape in lines}
-    support = Counter((leaf, *field) for _, leaf, shape in once_per_text for field in enumerate(shape))
+    n_docs, support = Counter(texts if count_copies else set(texts)), Counter()
+    for text, leaf, shape in once_per_text:
+        support.update({(leaf, *field): n_docs[text] for field in enumerate(shape)})
     templates, users = defaultdict(dict), defaultdict(set)
     for text, number, leaf, shape in lines:
         counts = [support[leaf, *field] for field in enumerate(shape)]
@@ -197,7 +199,7 @@ def line_templates(texts: list[str | None], tree) -> dict[str, dict[int, str]]:
         text: {
             number: found
             for number, found in templates[text].items()
-            if len(users[found]) >= min_docs(len(found.split(" ")))
+            if sum(n_docs[user] for user in users[found]) >= min_docs(len(found.split(" ")))
         }
         for text in set(texts)
     }

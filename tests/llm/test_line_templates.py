@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from pacewright.llm import frames
+import corpus_pipeline
+from pacewright.llm import frames, jobs
 from pacewright.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -58,6 +59,22 @@ def test_a_long_line_recurs_from_two_texts_and_stays_in_the_first(spark, tree, k
     assert dict(found.collect()) == dict(enumerate(texts)) | {n: prose(n, 9) for n in (1, 7, 8)}
 
 
+def test_the_job_counts_exact_copies_and_the_pipeline_stage_leaves_them_equal(spark, tmp_path):
+    footer = prose("footer", 8)
+    with_footer = [f"{prose(n, 9)}\n{footer}" for n in (0, 0, 0, 1, 1)]
+    texts = [*[prose("five", 20)] * 5, *[prose("long", 51)] * 2, *with_footer, *[prose("four", 20)] * 5]
+    # The last row repeats the one before it, id included, and so is no fifth document.
+    rows = list(zip([*range(16), 15], texts))
+    docs = documents(spark, texts, doc_id=[n for n, _ in rows])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    cut = dict.fromkeys([1, 2, 3, 4, 6], "") | {n: prose(n // 10, 9) for n in (8, 9, 10, 11)}
+    found = jobs.deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text")
+    assert sorted(found.collect()) == [(n, cut.get(n, text)) for n, text in rows]
+    staged = corpus_pipeline.drop_recurring_lines(spark, docs, str(tmp_path)).select("doc_id", "text")
+    assert sorted(staged.collect()) == rows
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(1, 0.5, 2, 4, max_local_tokens=100), TREE])
 def test_templates_match_their_definition(spark, tree):
     rng = random.Random(4)
