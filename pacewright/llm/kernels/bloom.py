@@ -45,7 +45,7 @@ def contained_shares(
 ) -> np.ndarray:
     """Estimate, per text and language, the share of the text's n-grams that the language contains.
 
-    A filter reports the true share s as s + (1 - s) * f, where f is its false-positive rate.
+    A filter shows the true share s as s + (1 - s) * f, where f is its false-positive rate.
     """
     bins = text.owners(offsets) << 8
     popcounts = []
@@ -55,5 +55,5 @@ def contained_shares(
             masks &= plane.take(slots)
         histogram = np.bincount(bins + masks, minlength=256 * (len(offsets) - 1))
         popcounts.append(histogram.reshape(-1, 256) @ _BITS_OF_BYTE)
-    reported = np.hstack(popcounts)[:, : len(false_positives)] / np.maximum(np.diff(offsets), 1)[:, None]
-    return np.clip((reported - false_positives) / np.maximum(1 - false_positives, 1e-12), 0, 1)
+    observed = np.hstack(popcounts)[:, : len(false_positives)] / np.maximum(np.diff(offsets), 1)[:, None]
+    return np.clip((observed - false_positives) / np.maximum(1 - false_positives, 1e-12), 0, 1)

@@ -45,7 +45,7 @@ def scan_licenses(
     - `labels`, those of both, distinct and sorted;
     - `score`: 1 for a text with a base phrase, else its best notice's, else 0.
 
-    A null or empty text has no words, matches or labels. Overlapping notices are all reported.
+    A null or empty text has no words, matches or labels. Overlapping notices are all listed.
     """
     templates, postings = build_index(notices)
 

@@ -180,7 +180,7 @@ def _scan(
     if not layout.files:
         zeros = [F.lit(0).cast("long").alias(name) for name in ("row_no", *columns)]
         return no_rows(spark, layout.schema).select(F.struct("*").alias("row"), *zeros)
-    # Spark reports files as URIs, but expects paths and expands the patterns in them.
+    # Spark names files as URIs, but expects paths and expands the patterns in them.
     paths = [
         re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(layout.files[number].uri)) for number in file_numbers
     ]
