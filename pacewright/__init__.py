@@ -1,4 +1,4 @@
-"""Marketing performance reporting on Spark: plan tracking, forecasts and reports per account."""
+"""Marketing performance tracking on Spark: plan tracking, forecasts and publications per account."""
 
 from pacewright.config import Labels, Settings
 from pacewright.session import build_session

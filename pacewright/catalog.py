@@ -14,7 +14,7 @@ from pacewright.plans import (
     performance,
     portfolio,
     publications,
-    reports,
+    scheduled,
 )
 from pacewright.streaming import jobs as streams
 
@@ -26,8 +26,8 @@ _MODULES = (
     performance,
     forecasts,
     portfolio,
-    reports,
     publications,
+    scheduled,
     streams,
 )
 

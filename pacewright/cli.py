@@ -9,12 +9,12 @@ from datetime import date
 from functools import partial
 
 from pacewright.catalog import JOBS
-from pacewright.config import REPORT_KINDS, Labels, Settings
-from pacewright.plans import reports
+from pacewright.config import PERIOD_KINDS, Labels, Settings
+from pacewright.plans import publications
 from pacewright.session import build_session
 from pacewright.sources.schemas import CSV_DIALECT
 
-_KINDS = {kind.name: kind for kind in REPORT_KINDS}
+_KINDS = {kind.name: kind for kind in PERIOD_KINDS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,8 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.labels = Labels(**{field.name: getattr(options, field.name) for field in fields(Labels)})
     settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
     job = JOBS[options.job]
-    if job is reports.write_report_tables:
-        job = partial(job, kind=_KINDS[options.report])
+    if job is publications.write_publication_tables:
+        job = partial(job, kind=_KINDS[options.period_kind])
     result = job(build_session(options.master), options.data_dir, settings)
     if options.to_parquet:
         result.write.parquet(options.to_parquet)
@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing-dir", help="folder with a subfolder of uploads per account id")
     parser.add_argument("--output-dir", help="shared folder for the tables that jobs keep")
     parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    parser.add_argument("--report", choices=_KINDS, default="daily", help="for write_report_tables")
+    parser.add_argument("--period-kind", choices=_KINDS, default="daily", help="for write_publication_tables")
     parser.add_argument("--account-buckets", type=int, help="groups of accounts in a new table")
     parser.add_argument("--stream-interval", help='keep a stream running, such as "5 minutes"')
     parser.add_argument("--files-per-batch", type=int, help="most input files in a micro-batch")

@@ -1,4 +1,4 @@
-"""Business labels, report kinds, forecast models and the settings of a run."""
+"""Business labels, publication kinds, forecast models and the settings of a run."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -24,14 +24,14 @@ COMPARED_MONTHS = ("this_month", "last_month", "last_year_month")
 
 
 @dataclass(frozen=True)
-class ReportKind:
-    """One of the three reports, and where its extract keeps the rows that all of them need.
+class PeriodKind:
+    """One of the three publications, and where its extract keeps the rows that all of them need.
 
     Attributes:
-        name: How the report is called in tables and file names.
-        title: How it is called in messages and report folders.
+        name: How the publication is called in tables and file names.
+        title: How it is called in messages and publication folders.
         interval_days: How often it is due.
-        dated_categories: The rows whose latest day is the report's as-of day.
+        dated_categories: The rows whose latest day is the publication's as-of day.
         actuals_category: The rows that make up the curve of a month that is not forecast.
     """
 
@@ -46,10 +46,10 @@ class ReportKind:
         return f"{self.name}_extract"
 
 
-DAILY = ReportKind("daily", "日报", 1, ("daily",), "spending")
-WEEKLY = ReportKind("weekly", "周报", 7, COMPARED_MONTHS, "this_month")
-MONTHLY = ReportKind("monthly", "月报", 31, COMPARED_MONTHS, "this_month")
-REPORT_KINDS = (DAILY, WEEKLY, MONTHLY)
+DAILY = PeriodKind("daily", "日报", 1, ("daily",), "spending")
+WEEKLY = PeriodKind("weekly", "周报", 7, COMPARED_MONTHS, "this_month")
+MONTHLY = PeriodKind("monthly", "月报", 31, COMPARED_MONTHS, "this_month")
+PERIOD_KINDS = (DAILY, WEEKLY, MONTHLY)
 
 
 @dataclass(frozen=True)
@@ -88,8 +88,8 @@ class Settings:
     """What a job needs to know besides its input folder.
 
     Attributes:
-        run_date: The morning on which the reports go out. It dates the messages, names the daily
-            report and gives uploaded plan sheets their year. Jobs never read the clock, so any
+        run_date: The morning on which the publications go out. It dates the messages, names the daily
+            publication and gives uploaded plan sheets their year. Jobs never read the clock, so any
             run can be repeated; the command line passes today's date.
         output_dir: Shared folder for the tables that jobs keep. Without one, each call starts
             from nothing in a new folder under `spark.checkpoint.dir`.

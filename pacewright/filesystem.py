@@ -15,7 +15,7 @@ class Folder:
 
     @property
     def full_path(self) -> str:
-        """The path as Spark reports it for files: absolute and with its scheme."""
+        """The path as Spark gives it for files: absolute and with its scheme."""
         return self._files.makeQualified(self._resolve("")).toString()
 
     def exists(self, name: str) -> bool:

@@ -75,8 +75,8 @@ def week_start(day: ColumnOrName) -> Column:
     return F.date_sub(day, F.dayofweek(day) - 1)
 
 
-def report_week_start(as_of: ColumnOrName, weeks_back: Column | int = 0) -> Column:
-    """The Sunday that opens a reported week. On a Sunday, week 0 is the week that just ended."""
+def trailing_week_start(as_of: ColumnOrName, weeks_back: Column | int = 0) -> Column:
+    """The Sunday that opens a published week. On a Sunday, week 0 is the week that just ended."""
     return F.date_sub(week_start(F.date_sub(as_of, 1)), weeks_back * 7)
 
 
@@ -92,7 +92,7 @@ def day_label(day: ColumnOrName) -> Column:
 
 
 def week_label(sunday: ColumnOrName) -> Column:
-    """A week as extracts and reports name it: 20240317-20240323."""
+    """A week as extracts and publications name it: 20240317-20240323."""
     return F.concat(day_label(sunday), F.lit("-"), day_label(F.date_add(sunday, 6)))
 
 
@@ -101,7 +101,7 @@ def is_week_label(text: ColumnOrName) -> Column:
 
 
 def month_label(day: ColumnOrName, is_partial: Column) -> Column:
-    """A monthly report's name, marked as unfinished (不完整) or final (整月)."""
+    """A monthly publication's name, marked as unfinished (不完整) or final (整月)."""
     state = F.when(is_partial, "不完整").otherwise("整月")
     return F.concat(F.date_format(day, "yyyy'年'MM'月'"), state)
 

@@ -1,7 +1,7 @@
-"""Sums and ratios with the null rules that all reports share.
+"""Sums and ratios with the null rules that all publications share.
 
 Money is summed as decimals, so totals do not depend on row order. A sum over nothing is 0, so a
-missing segment cannot fail a report. A ratio that cannot be computed is null.
+missing segment cannot fail a publication. A ratio that cannot be computed is null.
 """
 
 from pyspark.sql import Column, WindowSpec

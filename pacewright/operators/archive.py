@@ -1,31 +1,31 @@
-"""The record of saved reports: what precedes the next, and which were skipped or not announced."""
+"""The record of saved publications: what precedes the next, and which were skipped or not announced."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, MONTHLY, WEEKLY, ReportKind
-from pacewright.functions.dates import day_label, month_label, month_start, report_week_start, week_label
+from pacewright.config import DAILY, MONTHLY, WEEKLY, PeriodKind
+from pacewright.functions.dates import day_label, month_label, month_start, trailing_week_start, week_label
 
-REPORT = ["account_id", "report_kind", "period_label"]
+PUBLICATION = ["account_id", "period_kind", "period_label"]
 
-# How far back a report still counts as the predecessor of the next one.
+# How far back a publication still counts as the predecessor of the next one.
 DAYS_BACK = 16
 WEEKS_BACK = 5
 
 
-def with_previous(due: DataFrame, kind: ReportKind, archive: DataFrame) -> DataFrame:
-    """Add each due report's latest saved predecessor, and whether it has been saved itself.
+def with_previous(due: DataFrame, kind: PeriodKind, archive: DataFrame) -> DataFrame:
+    """Add each due publication's latest saved predecessor, and whether it has been saved itself.
 
-    `due` is a calendar with its periods. A report without a predecessor is an account's first, or
+    `due` is a calendar with its periods. A publication without a predecessor is an account's first, or
     comes after a break, and is `held_back`.
     """
     labels = F.array_prepend(_predecessors(kind), F.col("period_label"))
     candidates = due.select(
         "account_id", F.struct("*").alias("due"), F.posexplode(labels).alias("periods_back", "period_label")
     )
-    saved = archive.where(F.col("report_kind") == kind.name).groupBy("account_id", "period_label").count()
+    saved = archive.where(F.col("period_kind") == kind.name).groupBy("account_id", "period_label").count()
     back = F.when(F.col("count") > 0, F.col("periods_back"))
     earlier = F.when(back > 0, back)
     found = (
@@ -41,28 +41,28 @@ def with_previous(due: DataFrame, kind: ReportKind, archive: DataFrame) -> DataF
 
 
 def skipped_periods(archive: DataFrame, run_date: date) -> DataFrame:
-    """The breaks in each account's series of saved reports, with the periods on either side.
+    """The breaks in each account's series of saved publications, with the periods on either side.
 
     A series that has stopped ends in a break without a `next_saved`, which counts the periods before
-    the one due on `run_date`. A month counts once its final report is saved. Labels that name no
+    the one due on `run_date`. A month counts once its final publication is saved. Labels that name no
     period are ignored.
     """
-    kind, label = F.col("report_kind"), F.col("period_label")
+    kind, label = F.col("period_kind"), F.col("period_label")
 
-    def start_of(report: ReportKind, pattern: str, date_format: str) -> Column:
-        return F.when(kind == report.name, F.try_to_date(F.regexp_extract(label, pattern, 1), date_format))
+    def start_of(wanted: PeriodKind, pattern: str, date_format: str) -> Column:
+        return F.when(kind == wanted.name, F.try_to_date(F.regexp_extract(label, pattern, 1), date_format))
 
     start = F.coalesce(
         start_of(DAILY, r"\A([0-9]{8})\z", "yyyyMMdd"),
         start_of(WEEKLY, r"\A([0-9]{8})-[0-9]{8}\z", "yyyyMMdd"),
         start_of(MONTHLY, r"\A([0-9]{4}年[0-9]{2})月整月\z", "yyyy'年'MM"),
     )
-    saved = archive.select("account_id", "report_kind", start.alias("last_saved")).distinct()
-    in_order = Window.partitionBy("account_id", "report_kind").orderBy("last_saved")
+    saved = archive.select("account_id", "period_kind", start.alias("last_saved")).distinct()
+    in_order = Window.partitionBy("account_id", "period_kind").orderBy("last_saved")
     yesterday = F.lit(run_date - timedelta(days=1))
     now_due = (
         F.when(kind == DAILY.name, yesterday)
-        .when(kind == WEEKLY.name, report_week_start(yesterday))
+        .when(kind == WEEKLY.name, trailing_week_start(yesterday))
         .otherwise(month_start(yesterday))
     )
     until = F.coalesce("next_saved", now_due)
@@ -79,32 +79,32 @@ def skipped_periods(archive: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def unannounced_reports(archive: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The saved reports for which no message was delivered, with the attempts made so far."""
+def unannounced_publications(archive: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The saved publications for which no message was delivered, with the attempts made so far."""
     saved = (
         archive.where(F.col("period_label").isNotNull())
-        .groupBy(REPORT)
+        .groupBy(PUBLICATION)
         .agg(F.max("saved_at").alias("last_saved_at"))
     )
-    attempts = outcomes.groupBy(REPORT).agg(
+    attempts = outcomes.groupBy(PUBLICATION).agg(
         F.count("*").alias("attempts"),
         F.max("sent_at").alias("last_sent_at"),
         F.max_by("outcome", F.struct("sent_at", "receipt_id")).alias("last_outcome"),
         F.bool_or(F.col("outcome") == "delivered").alias("is_delivered"),
     )
     return (
-        saved.join(attempts, REPORT, "left")
+        saved.join(attempts, PUBLICATION, "left")
         .where(~F.col("is_delivered").eqNullSafe(True))
         .drop("is_delivered")
         .fillna({"attempts": 0})
     )
 
 
-def _predecessors(kind: ReportKind) -> Column:
-    """The labels of the reports that may precede a period's, newest first.
+def _predecessors(kind: PeriodKind) -> Column:
+    """The labels of the publications that may precede a period's, newest first.
 
-    An unfinished month follows last month's final report, and a final one follows the same
-    month's unfinished report.
+    An unfinished month follows last month's final publication, and a final one follows the same
+    month's unfinished publication.
     """
     start = F.col("period_start")
 

@@ -5,27 +5,27 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, WEEKLY, ReportKind
+from pacewright.config import DAILY, WEEKLY, PeriodKind
 from pacewright.functions import dates
 from pacewright.operators.extract import in_category
 
-# What reports call this week and the four before it.
+# What publications call this week and the four before it.
 WEEK_NAMES = ["本周", "前一周", "前两周", "前三周", "前四周"]
 
 
-def report_calendar(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
-    """One row per account that can be reported on.
+def publication_calendar(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
+    """One row per account that has an as-of day.
 
     `as_of` is the latest day of its dated rows; the longer histories do not count. `train_mode`
     tells whether it sent a revenue history, so that the rest of its month is to be forecast.
     """
-    reported_day = F.when(in_category(*kind.dated_categories), dates.parse_day("dates"))
+    dated_day = F.when(in_category(*kind.dated_categories), dates.parse_day("dates"))
     # Whichever columns a caller uses and however it joins, the two null checks keep this part of
     # its plan the same, so Spark computes the calendar once per query.
     return (
         extract.where(in_category(*kind.dated_categories, "price") & F.col("account_id").isNotNull())
         .groupBy("account_id")
-        .agg(F.max(reported_day).alias("as_of"), F.bool_or(in_category("price")).alias("train_mode"))
+        .agg(F.max(dated_day).alias("as_of"), F.bool_or(in_category("price")).alias("train_mode"))
         .dropna()
     )
 
@@ -35,8 +35,8 @@ def as_of_months(calendar: DataFrame) -> DataFrame:
     return calendar.select("account_id", dates.month_start("as_of").alias("plan_month"), "as_of")
 
 
-def plan_months(calendar: DataFrame, kind: ReportKind) -> DataFrame:
-    """The months whose plans each account's report needs. Weeks reach back into last month."""
+def plan_months(calendar: DataFrame, kind: PeriodKind) -> DataFrame:
+    """The months whose plans each account's publication needs. Weeks reach back into last month."""
     months = [dates.month_start("as_of")]
     if kind == WEEKLY:
         months.append(dates.previous_month_start("as_of"))
@@ -44,10 +44,10 @@ def plan_months(calendar: DataFrame, kind: ReportKind) -> DataFrame:
 
 
 def trailing_weeks(calendar: DataFrame) -> DataFrame:
-    """The five reported weeks of each account, newest first, and the plan that governs each."""
+    """The five published weeks of each account, newest first, and the plan that governs each."""
     weeks = calendar.select(
         "account_id", "as_of", F.posexplode(F.lit(WEEK_NAMES)).alias("week_no", "week_category")
-    ).withColumn("week_start", dates.report_week_start("as_of", F.col("week_no")))
+    ).withColumn("week_start", dates.trailing_week_start("as_of", F.col("week_no")))
     return weeks.withColumns(
         {
             "act_weeks": dates.week_label("week_start"),
@@ -56,17 +56,17 @@ def trailing_weeks(calendar: DataFrame) -> DataFrame:
     ).drop("as_of")
 
 
-def period_columns(kind: ReportKind, run_date: date) -> dict[str, Column]:
-    """The first day and the name of the period that each account's report is filed under.
+def period_columns(kind: PeriodKind, run_date: date) -> dict[str, Column]:
+    """The first day and the name of the period that each account's publication is filed under.
 
-    A daily report is filed under the day before the run, even if its data is older. A monthly one
+    A daily publication is filed under the day before the run, even if its data is older. A monthly one
     is unfinished while part of it is forecast.
     """
     if kind == DAILY:
         start = F.lit(run_date - timedelta(days=1))
         label = dates.day_label(start)
     elif kind == WEEKLY:
-        start = dates.report_week_start("as_of")
+        start = dates.trailing_week_start("as_of")
         label = dates.week_label(start)
     else:
         start = dates.month_start("as_of")
@@ -74,17 +74,17 @@ def period_columns(kind: ReportKind, run_date: date) -> dict[str, Column]:
     return {"period_start": start, "period_label": label}
 
 
-def with_period(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:
+def with_period(calendar: DataFrame, kind: PeriodKind, run_date: date) -> DataFrame:
     return calendar.withColumns(period_columns(kind, run_date))
 
 
-def report_periods(calendar: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:
-    """The key of each account's report: the account and its period."""
+def due_periods(calendar: DataFrame, kind: PeriodKind, run_date: date) -> DataFrame:
+    """The key of each account's publication: the account and its period."""
     return with_period(calendar, kind, run_date).select("account_id", "period_start", "period_label")
 
 
 def with_month_bounds(calendar: DataFrame) -> DataFrame:
-    """Add the bounds of this month, last month and the reported week, and the forecast horizon."""
+    """Add the bounds of this month, last month and the published week, and the forecast horizon."""
     last_month = dates.previous_month_start("as_of")
     return calendar.withColumns(
         {
@@ -97,7 +97,7 @@ def with_month_bounds(calendar: DataFrame) -> DataFrame:
             "last_month_start": last_month,
             "last_month_end": F.last_day(last_month),
             "last_month_days": dates.days_in_month(last_month),
-            "week_start": dates.report_week_start("as_of"),
-            "week_end": F.date_add(dates.report_week_start("as_of"), 6),
+            "week_start": dates.trailing_week_start("as_of"),
+            "week_end": F.date_add(dates.trailing_week_start("as_of"), 6),
         }
     )

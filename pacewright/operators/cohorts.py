@@ -55,7 +55,7 @@ def payback_curve(extract: DataFrame) -> DataFrame:
 def first_week_vs_plan(
     extract: DataFrame, calendar: DataFrame, plan: DataFrame, labels: Labels = LABELS
 ) -> DataFrame:
-    """The first-week ROI of the paid cohorts of the five reported weeks, against their target."""
+    """The first-week ROI of the paid cohorts of the five published weeks, against their target."""
     cohorts = (
         cohort_rows(extract)
         .where((F.col("channel_type") == labels.paid_type) & has_line_labels())

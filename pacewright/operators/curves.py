@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, LABELS, Labels, ReportKind
+from pacewright.config import DAILY, LABELS, Labels, PeriodKind
 from pacewright.functions.dates import day_range, month_start
 from pacewright.functions.numbers import (
     as_money,
@@ -34,23 +34,23 @@ def forecast_curve(packed: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def actual_curve(
-    extract: DataFrame, calendar: DataFrame, kind: ReportKind = DAILY, labels: Labels = LABELS
+    extract: DataFrame, calendar: DataFrame, kind: PeriodKind = DAILY, labels: Labels = LABELS
 ) -> DataFrame:
     """The curve of each account that sent no history, which is how a finished month arrives.
 
-    It has the days with paid rows. A figure that was not reported stays null, and so does a
+    It has the days with paid rows. A figure that was not exported stays null, and so does a
     day's total revenue unless both its parts are known. Like the month-to-date sums, it trusts an
     extract to hold one month: a row dated in another is listed on its day and counts in the totals.
     """
-    return _accumulate(_reported_days(extract, calendar, kind, labels))
+    return _accumulate(_actual_days(extract, calendar, kind, labels))
 
 
 def month_curve(
-    extract: DataFrame, calendar: DataFrame, kind: ReportKind = DAILY, labels: Labels = LABELS
+    extract: DataFrame, calendar: DataFrame, kind: PeriodKind = DAILY, labels: Labels = LABELS
 ) -> DataFrame:
     """The `forecast_curve` or the `actual_curve` of each account, whichever applies."""
     spliced = _spliced_days(series.pack(series.history(extract, calendar, labels)), calendar)
-    return _accumulate(spliced.unionByName(_reported_days(extract, calendar, kind, labels)))
+    return _accumulate(spliced.unionByName(_actual_days(extract, calendar, kind, labels)))
 
 
 def expected_pace(curve: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _spliced_days(packed: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _reported_days(extract: DataFrame, calendar: DataFrame, kind: ReportKind, labels: Labels) -> DataFrame:
+def _actual_days(extract: DataFrame, calendar: DataFrame, kind: PeriodKind, labels: Labels) -> DataFrame:
     """Like `_spliced_days` for the accounts without a history, whose forecast parts are all 0."""
     paid = F.col("channel_type") == labels.paid_type
     organic = F.col("channel_type") == labels.organic_type

@@ -8,7 +8,7 @@ detail, cohort and same-period tables keep any further columns that the extract
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import COMPARED_MONTHS, DAILY, LABELS, WEEKLY, Labels, ReportKind
+from pacewright.config import COMPARED_MONTHS, DAILY, LABELS, WEEKLY, Labels, PeriodKind
 from pacewright.functions.dates import is_valid_day, is_week_label, parse_day, parse_elapsed_days
 from pacewright.functions.numbers import MONEY, money_total
 from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES
@@ -38,7 +38,7 @@ def dated_daily_rows(extract: DataFrame) -> DataFrame:
     return on_valid_days(_detail(extract))
 
 
-def cohort_rows(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
+def cohort_rows(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """Devices by activation week: over five weeks in a daily extract, over one in a weekly."""
     unused = ["num_rech_dev", "price"] if kind == DAILY else []
     rows = extract.where(in_category("weekly")).drop("category", *unused)
@@ -65,11 +65,11 @@ def same_period_rows(extract: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("dates", "month_category")
 
 
-def gross_rows(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
+def gross_rows(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """Payers and revenue of a month from all devices, old ones included.
 
     A daily extract only covers this month. The others name the month in `channel_type`; last
-    year's is not reported.
+    year's is not published.
     """
     month_category = F.lit("this_month") if kind == DAILY else F.col("channel_type")
     rows = extract.where(in_category("month_amount")).select(
@@ -83,7 +83,7 @@ def gross_rows(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
     return rows.where(differs_from("month_category", "last_year_month"))
 
 
-def condensed(extract: DataFrame, kind: ReportKind = DAILY, labels: Labels = LABELS) -> DataFrame:
+def condensed(extract: DataFrame, kind: PeriodKind = DAILY, labels: Labels = LABELS) -> DataFrame:
     """An extract of a few rows per account and day, with the same calendar, curve and digest.
 
     Measures are summed, and labels that none of those tell apart are merged. Gross rows stay as they
@@ -110,7 +110,7 @@ def condensed(extract: DataFrame, kind: ReportKind = DAILY, labels: Labels = LAB
     return extract.groupBy([value.alias(name) for name, value in keys.items()]).agg(*sums)
 
 
-def account_summary(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
+def account_summary(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """Per account: all its rows counted, and the latest day, spend and revenue of the dated ones."""
     is_dated = in_category(*kind.dated_categories)
     return extract.groupBy("account_id").agg(
@@ -121,8 +121,8 @@ def account_summary(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
     )
 
 
-def category_census(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
-    """Per account and category: its rows, whether the report uses them, and how many of them
+def category_census(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
+    """Per account and category: its rows, whether the publication uses them, and how many of them
     have a `dates` that does not fit the category."""
     day_categories = [*kind.dated_categories, "price", "spending"]
     fits = F.when(in_category(*day_categories), parse_day("dates").isNotNull())

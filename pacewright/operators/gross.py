@@ -1,13 +1,13 @@
-"""The headline of each report: gross revenue against its target, beside the expected pace.
+"""The headline of each publication: gross revenue against its target, beside the expected pace.
 
-Gross revenue comes from all devices, not only those acquired this month, and so is reported and
+Gross revenue comes from all devices, not only those acquired this month, and so is shown and
 planned apart from the channels.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, LABELS, WEEKLY, Labels, ReportKind
+from pacewright.config import DAILY, LABELS, WEEKLY, Labels, PeriodKind
 from pacewright.functions.dates import days_in_month, month_start, previous_month_start
 from pacewright.functions.numbers import first_by_row, ratio
 from pacewright.operators.extract import gross_rows
@@ -16,7 +16,7 @@ from pacewright.operators.targets import SHEET, month_targets, with_month_target
 _PACE = ["plan_spend_complete", "plan_price_complete", "plan_roi_complete"]
 
 
-def month_gross(extract: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
+def month_gross(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """One of the `gross_rows` per account and month: the first, if it was sent twice."""
     figures = [first_by_row(name).alias(name) for name in ("now_days", "num_rech_dev", "price")]
     return gross_rows(extract, kind).groupBy("account_id", "month_category").agg(*figures)
@@ -46,11 +46,11 @@ def daily_summary(
 
 
 def two_month_summary(
-    extract: DataFrame, pace: DataFrame, plan: DataFrame, kind: ReportKind, labels: Labels = LABELS
+    extract: DataFrame, pace: DataFrame, plan: DataFrame, kind: PeriodKind, labels: Labels = LABELS
 ) -> DataFrame:
     """Headline rows for last month and this month, per account of `pace`.
 
-    Last month has no pace, and only the weekly report shows its target.
+    Last month has no pace, and only the weekly publication shows its target.
     """
     is_current = F.col("month_category") == "this_month"
     month = F.when(is_current, month_start("as_of")).otherwise(previous_month_start("as_of"))

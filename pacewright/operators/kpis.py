@@ -1,4 +1,4 @@
-"""Month-to-date and latest-day figures of the daily report.
+"""Month-to-date and latest-day figures of the daily publication.
 
 One pass over the detail reduces it to a row per account and day. Everything else starts from
 there, and the optimizer drops the sums that a result does not use. ROI is revenue over spend.

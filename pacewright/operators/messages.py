@@ -1,4 +1,4 @@
-"""The chat messages that announce reports, and what the chat service made of them."""
+"""The chat messages that announce publications, and what the chat service made of them."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import LABELS, Labels, ReportKind
+from pacewright.config import LABELS, Labels, PeriodKind
 from pacewright.functions.dates import time_progress
 from pacewright.functions.numbers import ratio
 from pacewright.functions.text import fill_in, message_json, with_exact_ratios
@@ -41,7 +41,7 @@ DAY_LINES = {
     "其中，自然{core_region}量级{num_dev_or_core:thousands1}，"
     "广告{core_region}量级{num_dev_ad_core:thousands1}.",
 }
-LOCATION_LINE = "详情见 {report_folder}/日报"
+LOCATION_LINE = "详情见 {publication_folder}/日报"
 
 # The amounts behind each month-to-date ratio, from which it is rounded exactly.
 _MONTH_RATIOS = {
@@ -56,8 +56,8 @@ _MONTH_RATIOS = {
     "spend_complete": ("cumulate_spend", "month_spend_target"),
 }
 
-# The wording of the notice that a weekly or monthly report has been updated.
-NOTICE = "[{run_date}] 【{account_name}】市场{title}已更新至：{report_folder}/{title}/{period_label}"
+# The wording of the notice that a weekly or monthly publication has been updated.
+NOTICE = "[{run_date}] 【{account_name}】市场{title}已更新至：{publication_folder}/{title}/{period_label}"
 
 # The chat service's codes for an accepted message and for one that its security rules refuse.
 _ACCEPTED = 0
@@ -85,7 +85,7 @@ def daily_digest(
     """Each account's eleven-line message. A missing figure prints as n/a and holds nothing up."""
     figures = (
         pace.drop("as_of")
-        .join(accounts.select("account_id", "report_folder"), "account_id", "left")
+        .join(accounts.select("account_id", "publication_folder"), "account_id", "left")
         .join(_month_figures(extract, plan, labels), "account_id")
         .withColumns({"run_date": F.lit(run_date), "time_progress": time_progress("as_of")})
     )
@@ -95,8 +95,8 @@ def daily_digest(
     return rendered.withColumn("digest", F.concat_ws("\n", *parts))
 
 
-def notices(periods: DataFrame, accounts: DataFrame, kind: ReportKind, run_date: date) -> DataFrame:
-    """Each account's one-line `notice` of where its updated report is."""
+def notices(periods: DataFrame, accounts: DataFrame, kind: PeriodKind, run_date: date) -> DataFrame:
+    """Each account's one-line `notice` of where its updated publication is."""
     described = periods.join(accounts, "account_id", "left").withColumns(
         {"run_date": F.lit(run_date), "title": F.lit(kind.title)}
     )

@@ -28,7 +28,7 @@ def same_period_change(extract: DataFrame) -> DataFrame:
 def curve_comparison(extract: DataFrame, labels: Labels = LABELS) -> DataFrame:
     """Cumulative revenue and ROI of the three months, lined up by day of month.
 
-    A month's totals carry over its missing days and end with its last reported one.
+    A month's totals carry over its missing days and end with its last exported one.
     """
     paid = F.col("channel_type") == labels.paid_type
     days = (
@@ -47,8 +47,8 @@ def curve_comparison(extract: DataFrame, labels: Labels = LABELS) -> DataFrame:
     columns = []
     for month in COMPARED_MONTHS:
         prefix = month.removesuffix("_month")
-        is_reported = F.col("day_of_month") <= F.max(f"{month}_day").over(account)
-        revenue = F.when(is_reported, as_money(or_zero(F.sum(f"{month}_price").over(so_far))))
+        is_covered = F.col("day_of_month") <= F.max(f"{month}_day").over(account)
+        revenue = F.when(is_covered, as_money(or_zero(F.sum(f"{month}_price").over(so_far))))
         columns += [
             revenue.alias(f"{prefix}_cum_price"),
             ratio(revenue, F.sum(f"{month}_spend").over(so_far)).alias(f"{prefix}_cum_roi"),

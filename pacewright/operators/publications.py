@@ -1,4 +1,4 @@
-"""The daily, weekly and monthly reports, each a set of tables and one message per account."""
+"""The daily, weekly and monthly publications, each a set of tables and one message per account."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -8,13 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, LABELS, WEEKLY, Labels, ReportKind
+from pacewright.config import DAILY, LABELS, WEEKLY, Labels, PeriodKind
 from pacewright.functions.numbers import as_money, money_total, total
 from pacewright.operators import archive, calendars, curves, gross, messages, targets, tracking
 from pacewright.operators.extract import cohort_rows, condensed, daily_rows, period_rows, same_period_rows
 from pacewright.sources.schemas import TABLES
 
-# The key of an account's report.
+# The key of an account's publication.
 PERIOD = ["account_id", "period_start", "period_label"]
 
 # Per table: what a summary calls its number of rows, and the sums that it gives of its columns.
@@ -33,22 +33,22 @@ _PASSING_EXTRAS = ("daily_detail", "weekly_cohorts", "same_period_totals")
 
 
 @dataclass(frozen=True)
-class Report:
-    """One kind of report for all accounts. Nothing in it has been computed yet.
+class Publication:
+    """One kind of publication for all accounts. Nothing in it has been computed yet.
 
     Attributes:
         due: Each account that has an as-of day, with its calendar, its period and `held_back`.
         periods: The `PERIOD` of each account that gets tables.
         left_out: The extract's other accounts.
         common_period: The period's columns, if they are the same for all accounts.
-        tables: The report's tables by name, each with an `account_id`.
+        tables: The publication's tables by name, each with an `account_id`.
         saves: The archive row of each account that gets tables.
         announced: The `PERIOD` of each account that gets a message.
         outbox: Lays out those messages, which can be done while the tables are being written.
         shared: Results that several tables build on, worth caching while those are written.
     """
 
-    kind: ReportKind
+    kind: PeriodKind
     due: DataFrame
     periods: DataFrame
     left_out: DataFrame
@@ -60,22 +60,22 @@ class Report:
     shared: list[DataFrame]
 
 
-def build_report(
-    kind: ReportKind,
+def lay_out(
+    kind: PeriodKind,
     extract: DataFrame,
     plan: DataFrame,
     accounts: DataFrame,
     run_date: date,
     labels: Labels = LABELS,
     saved: DataFrame | None = None,
-) -> Report:
-    """Lay out a report from its extract. One run may mix open and finished months.
+) -> Publication:
+    """Lay out a publication from its extract. One run may mix open and finished months.
 
-    Given the archive of `saved` reports, an account whose report follows on none of them is held
+    Given the archive of `saved` publications, an account whose publication follows on none of them is held
     back: it gets no tables and no notice. The daily digest stands by itself and still goes out.
     """
     totals = condensed(extract, kind, labels)
-    due = calendars.with_period(calendars.report_calendar(totals, kind), kind, run_date)
+    due = calendars.with_period(calendars.publication_calendar(totals, kind), kind, run_date)
     if saved is None:
         due = due.withColumn("held_back", F.lit(False))
     else:
@@ -89,7 +89,7 @@ def build_report(
     if kind == DAILY:
         tables = {
             "gross_summary": gross.daily_summary(totals, pace, plan, labels),
-            # A corrected report has sums here, and all periods of a table need the same types.
+            # A corrected publication has sums here, and all periods of a table need the same types.
             "daily_detail": daily_rows(extract).withColumns(
                 {name: as_money(name) for name in ("spending", "price")}
             ),
@@ -122,14 +122,14 @@ def build_report(
 
     left_out = totals.select("account_id").distinct().join(periods, "account_id", "left_anti")
     saved_at = F.lit(datetime.combine(run_date, time(), UTC))
-    return Report(
+    return Publication(
         kind=kind,
         due=due,
         periods=periods,
         left_out=left_out,
         common_period=calendars.period_columns(kind, run_date) if kind == DAILY else None,
         tables=tables,
-        saves=periods.withColumns({"report_kind": F.lit(kind.name), "saved_at": saved_at}),
+        saves=periods.withColumns({"period_kind": F.lit(kind.name), "saved_at": saved_at}),
         announced=announced,
         outbox=outbox,
         shared=[totals, due, curve, left_out] if kind == DAILY else [totals, due, curve],
@@ -146,7 +146,7 @@ def row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
 
 
-def summarise(report: Report, stored: Mapping[str, DataFrame]) -> DataFrame:
+def summarise(publication: Publication, stored: Mapping[str, DataFrame]) -> DataFrame:
     """One row per due account, with counts and sums of its `stored` tables and its queued message.
 
     Besides the figures of each table, it has `stored_rows` (all of them), `extra_rows` (those with a
@@ -154,9 +154,9 @@ def summarise(report: Report, stored: Mapping[str, DataFrame]) -> DataFrame:
     account that is held back counts nothing, whatever an earlier run stored for it.
     """
     key = ["account_id", "period_label"]
-    declared = [*TABLES[report.kind.table], *PERIOD, "act_weeks", "month_category"]
+    declared = [*TABLES[publication.kind.table], *PERIOD, "act_weeks", "month_category"]
     parts, figures = [], {"stored_rows": F.count("table_name"), "extra_rows": F.count_if("has_extras")}
-    for name in report.tables:
+    for name in publication.tables:
         rows, (count_name, sums) = stored[name], _SUMMARY[name]
         has_extras = F.lit(False)
         if name in _PASSING_EXTRAS and rows.drop(*declared).columns:
@@ -173,15 +173,15 @@ def summarise(report: Report, stored: Mapping[str, DataFrame]) -> DataFrame:
     curve = stored["month_curve"].select(*key, "dates", "cum_spend", "cum_price")
     is_stored = ~F.col("held_back")
     return (
-        report.due.withColumn("dates", F.last_day("as_of"))
+        publication.due.withColumn("dates", F.last_day("as_of"))
         .join(curve, [*key, "dates"], "left")
         .join(counted, key, "left")
         .join(stored["outbox"].select(*key, "content"), key, "left")
         .select(
-            *report.due.columns,
+            *publication.due.columns,
             *(F.coalesce(F.when(is_stored, F.col(name)), F.lit(0)).alias(name) for name in figures),
             F.when(is_stored, F.col("cum_spend")).alias("month_end_spend"),
             F.when(is_stored, F.col("cum_price")).alias("month_end_price"),
-            F.when(is_stored | F.lit(report.kind == DAILY), F.col("content")).alias("message"),
+            F.when(is_stored | F.lit(publication.kind == DAILY), F.col("content")).alias("message"),
         )
     )

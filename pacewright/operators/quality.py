@@ -1,14 +1,14 @@
-"""Faults in the extracts that reports put up with silently, but that someone should look at."""
+"""Faults in the extracts that publications put up with silently, but that someone should look at."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, LABELS, REPORT_KINDS, Labels, ReportKind
+from pacewright.config import DAILY, LABELS, PERIOD_KINDS, Labels, PeriodKind
 from pacewright.functions.dates import days_left
 from pacewright.functions.numbers import as_money, measure_totals, or_zero, sum_where
-from pacewright.operators.calendars import report_calendar
+from pacewright.operators.calendars import publication_calendar
 from pacewright.operators.extract import daily_rows, in_category, on_valid_days
 from pacewright.operators.targets import LINE_LABELS, is_line, with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
@@ -17,18 +17,18 @@ _COMPARED_MEASURES = ["spending", "num_dev", "price"]
 
 
 def readiness(
-    extract: DataFrame, plan: DataFrame, accounts: DataFrame, kind: ReportKind, run_date: date
+    extract: DataFrame, plan: DataFrame, accounts: DataFrame, kind: PeriodKind, run_date: date
 ) -> DataFrame:
-    """Per account, the first thing that keeps it from getting a complete and current report.
+    """Per account, the first thing that keeps it from getting a complete and current publication.
 
-    Without an extract or a valid day in it there is no report at all. A stale extract repeats an
+    Without an extract or a valid day in it there is no publication at all. A stale extract repeats an
     old one, no plan leaves the completions empty, and no history for an open month the pace.
     """
     senders = extract.groupBy("account_id").agg(F.lit(True).alias("has_extract"))
     known = (
         accounts.select("account_id")
         .join(senders, "account_id", "full")
-        .join(with_month_targets(report_calendar(extract, kind), plan), "account_id", "left")
+        .join(with_month_targets(publication_calendar(extract, kind), plan), "account_id", "left")
     )
     age_days = F.datediff(F.lit(run_date), "as_of")
     status = (
@@ -97,8 +97,8 @@ def misspelt_labels(extract: DataFrame, plan: DataFrame, labels: Labels = LABELS
     )
 
 
-def report_month_days(extract: DataFrame, kind: ReportKind, labels: Labels = LABELS) -> DataFrame:
-    """The paid and organic totals of each day that an extract gives for its report month."""
+def as_of_month_days(extract: DataFrame, kind: PeriodKind, labels: Labels = LABELS) -> DataFrame:
+    """The paid and organic totals of each day that an extract gives for its as-of month."""
     category = "daily" if kind == DAILY else "this_month"
     is_compared = in_category(category) & F.col("channel_type").isin(labels.paid_type, labels.organic_type)
     rows = on_valid_days(extract.where(is_compared))
@@ -108,12 +108,12 @@ def report_month_days(extract: DataFrame, kind: ReportKind, labels: Labels = LAB
 def conflicts(days: DataFrame) -> DataFrame:
     """The figures on which an account's extracts disagree; null where one lacks the day.
 
-    `days` holds the `report_month_days` of all extracts, told apart by `report_kind`.
+    `days` holds the `as_of_month_days` of all extracts, told apart by `period_kind`.
     """
-    kinds = [kind.name for kind in REPORT_KINDS]
-    values = [as_money(sum_where("value", F.col("report_kind") == kind)).alias(kind) for kind in kinds]
+    kinds = [kind.name for kind in PERIOD_KINDS]
+    values = [as_money(sum_where("value", F.col("period_kind") == kind)).alias(kind) for kind in kinds]
     return (
-        days.unpivot(["account_id", "dates", "report_kind"], _COMPARED_MEASURES, "measure", "value")
+        days.unpivot(["account_id", "dates", "period_kind"], _COMPARED_MEASURES, "measure", "value")
         .groupBy("account_id", "dates", "measure")
         .agg(*values)
         .where(F.greatest(*kinds) != F.least(*kinds))

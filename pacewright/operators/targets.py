@@ -121,14 +121,14 @@ def week_totals(plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
 
 
 def weekly_targets(calendar: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
-    """The `week_totals` of each of the five reported weeks; null if its month has no sheet."""
+    """The `week_totals` of each of the five published weeks; null if its month has no sheet."""
     weeks = trailing_weeks(calendar)
     targets = week_totals(plan, labels)
     return weeks.join(targets, SHEET, "left").select(*weeks.columns, *targets.drop(*SHEET).columns)
 
 
 def sheet_faults(plan_rows: DataFrame, labels: Labels = LABELS) -> DataFrame:
-    """One row per sheet of `plan_rows`, drafts included, counting what would distort a report."""
+    """One row per sheet of `plan_rows`, drafts included, counting what would distort a publication."""
     sheet = ["account_id", "plan_year", "sheet_name"]
     is_negative = F.least("month_spend", "month_ndev", "month_price") < 0
     pairs = plan_rows.groupBy(*sheet, *LINE_LABELS).agg(

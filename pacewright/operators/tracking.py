@@ -144,7 +144,7 @@ def _channel_mix(rows: DataFrame, scope: DataFrame, prefix: str) -> DataFrame:
 def weekly_attainment(
     weekly_extract: DataFrame, weekly_targets: DataFrame, labels: Labels = LABELS
 ) -> DataFrame:
-    """Each reported week's actuals as a share of its full targets; null for a week without rows."""
+    """Each published week's actuals as a share of its full targets; null for a week without rows."""
     paid = F.col("channel_type") == labels.paid_type
     organic = F.col("channel_type") == labels.organic_type
     actuals = (

@@ -33,6 +33,6 @@ def daily_fact_upsert(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def restatement_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the days whose totals the corrections change, and whose reports so need a rerun."""
+    """List the days whose totals the corrections change, and whose publications so need a rerun."""
     inputs = Inputs(spark, data_dir, settings)
     return facts.restated_days(inputs.extract(), inputs.table("daily_updates"))

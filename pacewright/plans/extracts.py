@@ -2,31 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.config import DEFAULTS, MONTHLY, REPORT_KINDS, WEEKLY, ReportKind, Settings
+from pacewright.config import DEFAULTS, MONTHLY, PERIOD_KINDS, WEEKLY, PeriodKind, Settings
 from pacewright.operators import calendars, extract, quality
 from pacewright.plans.inputs import Inputs, for_each_kind
 
 
-def report_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each report's as-of day and mode, its month and week bounds, and its period's name."""
+def publication_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each publication's as-of day and mode, its month and week bounds, and its period's name."""
     inputs = Inputs(spark, data_dir, settings)
 
-    def describe(kind: ReportKind) -> DataFrame:
+    def describe(kind: PeriodKind) -> DataFrame:
         bounds = calendars.with_month_bounds(inputs.calendar(kind))
         return calendars.with_period(bounds, kind, settings.run_date)
 
-    return for_each_kind(REPORT_KINDS, describe)
+    return for_each_kind(PERIOD_KINDS, describe)
 
 
 def trailing_weeks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the five weeks of each weekly report and the month whose plan governs each."""
+    """List the five weeks of each weekly publication and the month whose plan governs each."""
     return calendars.trailing_weeks(Inputs(spark, data_dir, settings).calendar(WEEKLY))
 
 
 def split_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count how each extract's rows split into categories, and how many are unused or undated."""
     inputs = Inputs(spark, data_dir, settings)
-    return for_each_kind(REPORT_KINDS, lambda kind: extract.category_census(inputs.extract(kind), kind))
+    return for_each_kind(PERIOD_KINDS, lambda kind: extract.category_census(inputs.extract(kind), kind))
 
 
 def daily_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,18 +54,18 @@ def same_period_totals(spark: SparkSession, data_dir: str, settings: Settings =
 def gross_revenue_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the gross payers and revenue that each extract states for this month and last month."""
     inputs = Inputs(spark, data_dir, settings)
-    return for_each_kind(REPORT_KINDS, lambda kind: extract.gross_rows(inputs.extract(kind), kind))
+    return for_each_kind(PERIOD_KINDS, lambda kind: extract.gross_rows(inputs.extract(kind), kind))
 
 
-def report_readiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell for every account and report whether its inputs are ready, or else what is missing."""
+def publication_readiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell for every account and publication whether its inputs are ready, or else what is missing."""
     inputs = Inputs(spark, data_dir, settings)
 
-    def check(kind: ReportKind) -> DataFrame:
+    def check(kind: PeriodKind) -> DataFrame:
         accounts = inputs.table("ad_accounts")
         return quality.readiness(inputs.extract(kind), inputs.plan(), accounts, kind, settings.run_date)
 
-    return for_each_kind(REPORT_KINDS, check)
+    return for_each_kind(PERIOD_KINDS, check)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,10 +80,10 @@ def misspelt_labels(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def conflicting_extracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find days for which the daily, weekly and monthly reports would show different figures."""
+    """Find days for which the daily, weekly and monthly publications would show different figures."""
     inputs = Inputs(spark, data_dir, settings)
 
-    def days(kind: ReportKind) -> DataFrame:
-        return quality.report_month_days(inputs.extract(kind), kind, settings.labels)
+    def days(kind: PeriodKind) -> DataFrame:
+        return quality.as_of_month_days(inputs.extract(kind), kind, settings.labels)
 
-    return quality.conflicts(for_each_kind(REPORT_KINDS, days))
+    return quality.conflicts(for_each_kind(PERIOD_KINDS, days))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.config import DEFAULTS, REPORT_KINDS, ReportKind, Settings
+from pacewright.config import DEFAULTS, PERIOD_KINDS, PeriodKind, Settings
 from pacewright.operators import curves, forecast, outlook, series
 from pacewright.plans.inputs import Inputs, for_each_kind
 from pacewright.sinks.outputs import Outputs
@@ -76,11 +76,11 @@ def month_curve_actual(spark: SparkSession, data_dir: str, settings: Settings =
     """Build the daily and cumulative curve of every extract that came without a history."""
     inputs = Inputs(spark, data_dir, settings)
 
-    def curve(kind: ReportKind) -> DataFrame:
+    def curve(kind: PeriodKind) -> DataFrame:
         days = curves.actual_curve(inputs.extract(kind), inputs.calendar(kind), kind, settings.labels)
         return days.select("account_id", "dates", *curves.CURVE_COLUMNS)
 
-    return for_each_kind(REPORT_KINDS, curve)
+    return for_each_kind(PERIOD_KINDS, curve)
 
 
 def expected_pace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

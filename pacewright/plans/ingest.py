@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, DEFAULTS, MONTHLY, WEEKLY, ReportKind, Settings
+from pacewright.config import DAILY, DEFAULTS, MONTHLY, WEEKLY, PeriodKind, Settings
 from pacewright.operators import targets
 from pacewright.operators.extract import account_summary
 from pacewright.operators.targets import SHEET
@@ -26,7 +26,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def scan_preferred_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read the export that counts per account and report: the newest workbook, else newest CSV."""
+    """Read the export that counts per account and kind: the newest workbook, else newest CSV."""
     files = Inputs(spark, data_dir, settings).landing_files()
     return uploads.export_rows(uploads.preferred_files(files, *uploads.EXPORT_ROLES))
 
@@ -90,7 +90,7 @@ def period_extract_merge(spark: SparkSession, data_dir: str, settings: Settings
     return for_each_kind([WEEKLY, MONTHLY], lambda kind: _merge_exports(inputs, outputs, kind))
 
 
-def _merge_exports(inputs: Inputs, outputs: Outputs, kind: ReportKind) -> DataFrame:
+def _merge_exports(inputs: Inputs, outputs: Outputs, kind: PeriodKind) -> DataFrame:
     before = inputs.extract(kind)
     merged = merges.merge_exports(inputs, outputs, kind)
     summary = account_summary(merged.rows, kind)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacewright.config import DAILY, ReportKind, Settings
+from pacewright.config import DAILY, PeriodKind, Settings
 from pacewright.operators import archive, calendars, curves, kpis, series, targets
 from pacewright.session import no_rows
 from pacewright.sinks.publishing import saves_table
@@ -53,7 +53,7 @@ class Inputs:
             return read_landing_folder(self._spark, self._settings.landing_dir)
         return self.table("landing_files")
 
-    def extract(self, kind: ReportKind = DAILY, keep_extras: bool = False) -> DataFrame:
+    def extract(self, kind: PeriodKind = DAILY, keep_extras: bool = False) -> DataFrame:
         return self.table(kind.table, keep_extras)
 
     def plan(self) -> DataFrame:
@@ -65,21 +65,21 @@ class Inputs:
         merged, given = self._stored(MERGED_PLAN), self.table("plan_rows")
         return targets.with_drafts(merged.read(), given) if merged else given
 
-    def archive(self, *kinds: ReportKind) -> DataFrame:
-        """The saves in `report_archive`, and those of these kinds that were published to `output_dir`."""
-        given = self.table("report_archive")
+    def archive(self, *kinds: PeriodKind) -> DataFrame:
+        """The saves in the given archive, and those of these kinds that were published to `output_dir`."""
+        given = self.table("archive")
         recorded = filter(None, (self._stored(saves_table(kind)) for kind in kinds))
         return reduce(
             DataFrame.unionByName, [saves.read().select(given.columns) for saves in recorded], given
         )
 
-    def due(self, kind: ReportKind) -> DataFrame:
-        """Each account's report for this run, and the saved one that it follows on."""
+    def due(self, kind: PeriodKind) -> DataFrame:
+        """Each account's publication for this run, and the saved one that it follows on."""
         periods = calendars.with_period(self.calendar(kind), kind, self._settings.run_date)
         return archive.with_previous(periods, kind, self.archive(kind))
 
-    def calendar(self, kind: ReportKind = DAILY) -> DataFrame:
-        return calendars.report_calendar(self.extract(kind), kind)
+    def calendar(self, kind: PeriodKind = DAILY) -> DataFrame:
+        return calendars.publication_calendar(self.extract(kind), kind)
 
     def day_totals(self) -> DataFrame:
         return kpis.day_totals(self.extract(), self._settings.labels)
@@ -92,7 +92,7 @@ class Inputs:
         history = self.history()
         return series.pack(history.where(F.col("series").isin(*names)) if names else history)
 
-    def pace(self, kind: ReportKind = DAILY) -> DataFrame:
+    def pace(self, kind: PeriodKind = DAILY) -> DataFrame:
         calendar = self.calendar(kind)
         curve = curves.month_curve(self.extract(kind), calendar, kind, self._settings.labels)
         return curves.expected_pace(curve, calendar)
@@ -104,7 +104,7 @@ class Inputs:
         return table if table.exists else None
 
 
-def for_each_kind(kinds: Iterable[ReportKind], build: Callable[[ReportKind], DataFrame]) -> DataFrame:
-    """The same result from several extracts, stacked and told apart by `report_kind`."""
-    parts = [build(kind).select(F.lit(kind.name).alias("report_kind"), "*") for kind in kinds]
+def for_each_kind(kinds: Iterable[PeriodKind], build: Callable[[PeriodKind], DataFrame]) -> DataFrame:
+    """The same result from several extracts, stacked and told apart by `period_kind`."""
+    parts = [build(kind).select(F.lit(kind.name).alias("period_kind"), "*") for kind in kinds]
     return reduce(DataFrame.unionByName, parts)

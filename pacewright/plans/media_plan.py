@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.config import DEFAULTS, REPORT_KINDS, WEEKLY, Settings
+from pacewright.config import DEFAULTS, PERIOD_KINDS, WEEKLY, Settings
 from pacewright.operators import calendars, targets
 from pacewright.plans.inputs import Inputs, for_each_kind
 
 
 def validate_plan_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check every plan sheet for faults that would distort a report or leave it without targets."""
+    """Check every plan sheet for faults that would distort a publication or leave it without targets."""
     return targets.sheet_faults(Inputs(spark, data_dir, settings).plan_rows(), settings.labels)
 
 
@@ -18,11 +18,11 @@ def normalize_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def scan_plan_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the plan sheets that each report reads: this month's, and for the weekly last month's."""
+    """Give the plan sheets that each publication reads: this month's, and for the weekly last month's."""
     inputs = Inputs(spark, data_dir, settings)
-    months = for_each_kind(REPORT_KINDS, lambda kind: calendars.plan_months(inputs.calendar(kind), kind))
+    months = for_each_kind(PERIOD_KINDS, lambda kind: calendars.plan_months(inputs.calendar(kind), kind))
     plan = inputs.plan()
-    return plan.join(months, targets.SHEET).select("report_kind", *plan.columns)
+    return plan.join(months, targets.SHEET).select("period_kind", *plan.columns)
 
 
 def plan_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,7 +38,7 @@ def plan_week_totals(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def weekly_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Derive spend, device and revenue targets for each of the weekly report's five weeks."""
+    """Derive spend, device and revenue targets for each of the weekly publication's five weeks."""
     inputs = Inputs(spark, data_dir, settings)
     weeks = targets.weekly_targets(inputs.calendar(WEEKLY), inputs.plan(), settings.labels)
     return weeks.drop("act_weeks")

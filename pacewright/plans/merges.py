@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import ReportKind
+from pacewright.config import PeriodKind
 from pacewright.functions.numbers import checksum
 from pacewright.operators import targets
 from pacewright.operators.joins import lookup
@@ -27,7 +27,7 @@ class Merged(NamedTuple):
     uploaded: DataFrame
 
 
-def merge_exports(inputs: Inputs, outputs: Outputs, kind: ReportKind) -> Merged:
+def merge_exports(inputs: Inputs, outputs: Outputs, kind: PeriodKind) -> Merged:
     """Let each loadable export replace its account's rows. `uploaded` also has the `file_id`."""
     loaded = outputs.table(f"loaded_exports/{kind.name}")
     chosen = uploads.preferred_files(inputs.landing_files(), kind.name)

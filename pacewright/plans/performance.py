@@ -30,7 +30,7 @@ def day_over_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def kpi_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild the month-to-date figures that each earlier day's report would show today.
+    """Rebuild the month-to-date figures that each earlier day's publication would show today.
 
     Writes `kpi_history`, divided by as-of day. A rerun replaces each month that an account's extract
     covers as a whole, so a withdrawn day goes. Other months stay stored but are not returned.

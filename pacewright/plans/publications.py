@@ -1,125 +1,132 @@
-"""The scheduled publications, in which each report must follow on one that was saved before.
+"""Jobs that publish the three publications, word their messages and follow up on both.
 
-An account without such a predecessor is held back; `plans.reports` publishes regardless, and so
-starts a series. Every job here writes under `reports/<kind>`, records its saves, queues its
-messages last, and returns per account what it reads back from the written tables.
+A publication job holds no account back. It records its saves, and returns how many rows each account now
+has in each table, for the periods it wrote.
 """
 
-from dataclasses import replace
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, DEFAULTS, MONTHLY, REPORT_KINDS, WEEKLY, ReportKind, Settings
-from pacewright.functions.numbers import as_money, or_zero
-from pacewright.operators import facts, kpis
-from pacewright.operators.reports import build_report, summarise
-from pacewright.plans import merges
+from pacewright.config import DAILY, DEFAULTS, MONTHLY, PERIOD_KINDS, WEEKLY, PeriodKind, Settings
+from pacewright.operators import archive, calendars, gross, messages
+from pacewright.operators.publications import Publication, lay_out, row_counts
 from pacewright.plans.inputs import Inputs, for_each_kind
-from pacewright.session import run_side_by_side
 from pacewright.sinks import publishing
 from pacewright.sinks.outputs import Outputs
 
-_DUE = ["account_id", "as_of", "period_label", "held_back"]
-_OUTLOOK = ["month_end_spend", "month_end_price", "message"]
-_PERIOD_COUNTS = ["gross_rows", "curve_rows", "same_period_rows", "period_rows"]
-_PERIOD_SUMS = ["plan_lines", "period_price", "week_ad_price"]
 
+def daily_publication(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the daily publication's five tables and its digest under `publications/daily`."""
+    return _publish(spark, data_dir, settings, DAILY)
 
-def previous_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell which saved period each due report follows on, or that it is held back for lack of one."""
-    due = for_each_kind(REPORT_KINDS, Inputs(spark, data_dir, settings).due)
-    kind = F.col("report_kind").alias("period_kind")
-    return due.select("account_id", kind, "period_label", "previous_label", "held_back", "already_saved")
 
+def weekly_publication(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the weekly publication's seven tables and its notice under `publications/weekly`."""
+    return _publish(spark, data_dir, settings, WEEKLY)
 
-def publish_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the five daily tables of every account that is not held back, and queue all digests."""
-    counts = ["gross_rows", "detail_rows", "cohort_rows", "curve_rows", "plan_lines"]
-    published = _publish(spark, data_dir, settings, DAILY)
-    return published.select(*_DUE, *counts, "detail_spend", "detail_price", *_OUTLOOK)
 
+def monthly_publication(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the monthly publication's five tables and its notice under `publications/monthly`."""
+    return _publish(spark, data_dir, settings, MONTHLY)
 
-def publish_weekly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the seven weekly tables of every account that is not held back, and queue its notice."""
-    published = _publish(spark, data_dir, settings, WEEKLY)
-    return published.select(*_DUE, *_PERIOD_COUNTS, "cohort_rows", "target_rows", *_PERIOD_SUMS, *_OUTLOOK)
 
+def write_publication_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, kind: PeriodKind = DAILY
+) -> DataFrame:
+    """Export a publication's tables as CSV for spreadsheets, to a new folder under `exports`.
 
-def publish_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the five monthly tables, unfinished or final, of every account that is not held back."""
-    is_final = (~F.col("train_mode")).alias("is_final")
-    published = _publish(spark, data_dir, settings, MONTHLY)
-    return published.select(*_DUE, is_final, *_PERIOD_COUNTS, *_PERIOD_SUMS, *_OUTLOOK)
+    Returns the number of rows per account and table, counted in the exported files.
+    """
+    publication, outputs = _build(spark, data_dir, settings, kind), Outputs(spark, settings)
+    folder = f"exports/{kind.name}-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:8]}"
+    with publishing.sharing(publication):
+        return row_counts(publishing.export_csv(publication, outputs, folder))
 
 
-def publish_from_uploads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the whole morning: merge the uploaded exports and plans, then publish all three reports.
+def gross_summary_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the daily publication's headline: gross revenue, its target and completion, and the pace."""
+    inputs = Inputs(spark, data_dir, settings)
+    return gross.daily_summary(inputs.extract(), inputs.pace(), inputs.plan(), settings.labels)
 
-    A file that cannot be loaded is listed under `quarantine` and stops nothing. `file_id` is the
-    export that an account's report was made from, or null if its earlier rows were kept.
-    """
-    outputs = Outputs(spark, settings)
-    settings = replace(settings, output_dir=outputs.path)
-    merges.merge_plans(Inputs(spark, data_dir, settings), outputs, settings.run_date.year)
 
-    def merge_and_publish(_: str, kind: ReportKind) -> DataFrame:
-        loaded = merges.merge_exports(Inputs(spark, data_dir, settings), outputs, kind).uploaded
-        price = F.col("detail_price" if kind == DAILY else "period_price").alias("detail_price")
-        published = _publish(spark, data_dir, settings, kind).join(loaded, "account_id", "left")
-        return published.select(*_DUE, "file_id", "stored_rows", "extra_rows", "plan_lines", price, "message")
+def gross_summary_two_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the weekly and monthly publications' headlines, for last month and for this month."""
+    inputs = Inputs(spark, data_dir, settings)
 
-    results = run_side_by_side(spark, merge_and_publish, {kind.name: kind for kind in REPORT_KINDS})
-    stacked = for_each_kind(REPORT_KINDS, lambda kind: results[kind.name])
-    return stacked.select("account_id", F.col("report_kind").alias("period_kind"), *stacked.columns[2:])
+    def summary(kind: PeriodKind) -> DataFrame:
+        extract, pace = inputs.extract(kind), inputs.pace(kind)
+        return gross.two_month_summary(extract, pace, inputs.plan(), kind, settings.labels)
 
+    return for_each_kind([WEEKLY, MONTHLY], summary)
 
-def publish_corrected_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the daily report anew with late corrections applied, and show how far its totals moved.
 
-    Corrections to days after an account's as-of day wait for its next extract and are counted as
-    `pending_cells`. Also writes `corrected_extract`; the extract and the feed stay as they are.
-    """
-    outputs = Outputs(spark, settings)
-    settings = replace(settings, output_dir=outputs.path)
-    inputs, table = Inputs(spark, data_dir, settings), outputs.table("corrected_extract")
-    extract = inputs.extract(keep_extras=True)
-    table.replace_all(facts.corrected_extract(extract, inputs.table("daily_updates"), inputs.calendar()))
-    corrected = table.read().where(~F.col(facts.IS_PENDING)).drop(facts.IS_PENDING)
-    pending = table.read().where(facts.IS_PENDING).groupBy("account_id").count()
-
-    def sums(rows: DataFrame) -> DataFrame:
-        figures = kpis.account_figures(kpis.day_totals(rows, settings.labels))
-        return figures.select("account_id", "cumulate_spend", "cumulate_all_price")
-
-    return (
-        _publish(spark, data_dir, settings, DAILY, corrected)
-        .join(sums(corrected), "account_id")
-        .join(sums(extract).toDF("account_id", "spend_before", "price_before"), "account_id")
-        .join(pending, "account_id", "left")
-        .select(
-            *_DUE,
-            "detail_rows",
-            "detail_price",
-            or_zero("count").alias("pending_cells"),
-            "cumulate_spend",
-            "cumulate_all_price",
-            as_money(F.col("cumulate_spend") - F.col("spend_before")).alias("spend_change"),
-            as_money(F.col("cumulate_all_price") - F.col("price_before")).alias("price_change"),
-            F.split("message", "\n", 3)[2].alias("body"),
-            "message",
-        )
+def daily_digest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Word each account's eleven-line daily chat message."""
+    inputs = Inputs(spark, data_dir, settings)
+    accounts = inputs.table("ad_accounts")
+    return messages.daily_digest(
+        inputs.extract(), inputs.pace(), inputs.plan(), accounts, settings.run_date, settings.labels
     )
 
 
-def _publish(
-    spark: SparkSession, data_dir: str, settings: Settings, kind: ReportKind, extract: DataFrame | None = None
-) -> DataFrame:
-    inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
-    extract = inputs.extract(kind, keep_extras=True) if extract is None else extract
-    accounts, saved = inputs.table("ad_accounts"), inputs.archive(kind)
-    report = build_report(kind, extract, inputs.plan(), accounts, settings.run_date, settings.labels, saved)
-    summary = outputs.table(f"report_summaries/{kind.name}")
-    with publishing.sharing(report):
-        summary.replace_all(summarise(report, publishing.publish(report, outputs)))
-    return summary.read()
+def digest_month_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Word the digest's month-to-date lines: gross revenue, ROI, revenue and spend."""
+    inputs = Inputs(spark, data_dir, settings)
+    return messages.month_lines(inputs.extract(), inputs.plan(), settings.labels)
+
+
+def digest_day_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Word the digest's latest-day lines: revenue, spend, device mix and the core region."""
+    return messages.day_lines(Inputs(spark, data_dir, settings).extract(), settings.labels)
+
+
+def message_outbox(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Preview the messages that the three publications put into their outboxes when they publish."""
+    inputs = Inputs(spark, data_dir, settings)
+
+    def outbox(kind: PeriodKind) -> DataFrame:
+        periods = calendars.due_periods(inputs.calendar(kind), kind, settings.run_date)
+        if kind == DAILY:
+            rows = messages.outbox_rows(daily_digest(spark, data_dir, settings), "digest")
+        else:
+            notices = messages.notices(periods, inputs.table("ad_accounts"), kind, settings.run_date)
+            rows = messages.outbox_rows(notices, "notice")
+        return periods.join(rows, "account_id")
+
+    return for_each_kind(PERIOD_KINDS, outbox)
+
+
+def previous_publications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the saved publication that each due publication follows on, and whether it is saved already."""
+    due = for_each_kind(PERIOD_KINDS, Inputs(spark, data_dir, settings).due)
+    return due.select(*archive.PUBLICATION, "previous_label", "periods_back", "already_saved")
+
+
+def skipped_publications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the days, weeks and months for which an account's publication was never saved."""
+    saved = Inputs(spark, data_dir, settings).archive(*PERIOD_KINDS)
+    return archive.skipped_periods(saved, settings.run_date)
+
+
+def message_delivery_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read from each of the chat service's answers whether the message was delivered."""
+    return messages.delivery_outcomes(Inputs(spark, data_dir, settings).table("message_receipts"))
+
+
+def unannounced_publications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the saved publications whose message never got through, so that it can be sent again."""
+    saved = Inputs(spark, data_dir, settings).archive(*PERIOD_KINDS)
+    return archive.unannounced_publications(saved, message_delivery_status(spark, data_dir, settings))
+
+
+def _publish(spark: SparkSession, data_dir: str, settings: Settings, kind: PeriodKind) -> DataFrame:
+    publication = _build(spark, data_dir, settings, kind)
+    with publishing.sharing(publication):
+        return row_counts(publishing.publish(publication, Outputs(spark, settings)))
+
+
+def _build(spark: SparkSession, data_dir: str, settings: Settings, kind: PeriodKind) -> Publication:
+    inputs = Inputs(spark, data_dir, settings)
+    extract, accounts = inputs.extract(kind, keep_extras=True), inputs.table("ad_accounts")
+    return lay_out(kind, extract, inputs.plan(), accounts, settings.run_date, settings.labels)

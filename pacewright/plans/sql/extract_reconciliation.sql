@@ -1,6 +1,6 @@
 WITH month_rows AS (
-    FROM {{extract_rows}} JOIN {{as_of_days}} USING (report_kind, account_id)
-    WHERE report_kind = 'daily' AND train_mode AND day BETWEEN plan_month AND as_of
+    FROM {{extract_rows}} JOIN {{as_of_days}} USING (period_kind, account_id)
+    WHERE period_kind = 'daily' AND train_mode AND day BETWEEN plan_month AND as_of
 ), amounts AS (
     SELECT account_id, 'spend' AS series, day, category, spending AS amount FROM month_rows
     WHERE category = 'spending' OR (category = 'daily' AND channel_type = '广告')

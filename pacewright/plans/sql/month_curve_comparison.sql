@@ -1,6 +1,6 @@
 WITH dated AS (
     SELECT *, day(dates)::INTEGER AS own_day FROM {{period_daily}}
-    WHERE report_kind = 'weekly' AND dates IS NOT NULL AND channel_type IS NOT NULL
+    WHERE period_kind = 'weekly' AND dates IS NOT NULL AND channel_type IS NOT NULL
 ), running AS (
     SELECT account_id, day_of_month, month_category,
            coalesce(sum(price) FILTER (own_day <= day_of_month), 0)::DECIMAL(28, 2) AS revenue,

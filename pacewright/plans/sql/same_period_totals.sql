@@ -1,4 +1,4 @@
-SELECT report_kind, account_id, row_no, dates AS month_category, channel_type,
+SELECT period_kind, account_id, row_no, dates AS month_category, channel_type,
        spending, num_dev, num_rech_dev, price
 FROM {{extract_rows}}
-WHERE report_kind <> 'daily' AND category = 'now_month'
+WHERE period_kind <> 'daily' AND category = 'now_month'

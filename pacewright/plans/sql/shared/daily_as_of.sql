@@ -1,2 +1,2 @@
 -- The daily extract's as-of day and mode.
-SELECT * EXCLUDE (report_kind) FROM {{as_of_days}} WHERE report_kind = 'daily'
+SELECT * EXCLUDE (period_kind) FROM {{as_of_days}} WHERE period_kind = 'daily'

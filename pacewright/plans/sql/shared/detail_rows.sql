@@ -1,2 +1,2 @@
 -- The campaign rows of the daily extract.
-SELECT * FROM {{extract_rows}} WHERE report_kind = 'daily' AND category = 'daily'
+SELECT * FROM {{extract_rows}} WHERE period_kind = 'daily' AND category = 'daily'

@@ -4,6 +4,6 @@ SELECT *,
             THEN try_cast(dates AS DATE) END AS day,
        CASE WHEN regexp_full_match(dates, '[0-9]{1,2}(\.0)?')
             THEN try_cast(dates AS INTEGER) END AS elapsed_days
-FROM (SELECT 'daily' AS report_kind, * FROM daily_extract
-      UNION ALL BY NAME SELECT 'weekly' AS report_kind, * FROM weekly_extract
-      UNION ALL BY NAME SELECT 'monthly' AS report_kind, * FROM monthly_extract)
+FROM (SELECT 'daily' AS period_kind, * FROM daily_extract
+      UNION ALL BY NAME SELECT 'weekly' AS period_kind, * FROM weekly_extract
+      UNION ALL BY NAME SELECT 'monthly' AS period_kind, * FROM monthly_extract)

@@ -1,7 +1,7 @@
 -- Per account, `text` maps each figure of the digest to the way it is printed.
 WITH gross AS (
     SELECT account_id, first(price ORDER BY row_no) AS gross
-    FROM {{gross_revenue_rows}} WHERE report_kind = 'daily' GROUP BY ALL
+    FROM {{gross_revenue_rows}} WHERE period_kind = 'daily' GROUP BY ALL
 ), figures AS (
     SELECT *
     FROM {{month_to_date_kpis}}

@@ -1,4 +1,4 @@
 SELECT account_id, week_no, ['本周', '前一周', '前两周', '前三周', '前四周'][week_no + 1] AS week_category,
        week_start, act_weeks, plan_month
-FROM {{reported_weeks}}
-WHERE report_kind = 'weekly'
+FROM {{published_weeks}}
+WHERE period_kind = 'weekly'

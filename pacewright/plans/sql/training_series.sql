@@ -3,8 +3,8 @@ WITH source AS (
            CASE WHEN category = 'spending' THEN 'spend'
                 WHEN category = 'price' AND channel_type = '广告' THEN 'ad_price'
                 WHEN category = 'price' AND channel_type = '自然' THEN 'or_price' END AS series
-    FROM {{extract_rows}} JOIN {{as_of_days}} USING (report_kind, account_id)
-    WHERE report_kind = 'daily' AND train_mode AND day <= as_of AND series IS NOT NULL
+    FROM {{extract_rows}} JOIN {{as_of_days}} USING (period_kind, account_id)
+    WHERE period_kind = 'daily' AND train_mode AND day <= as_of AND series IS NOT NULL
 ), every_day AS (
     SELECT account_id, series, unnest(generate_series(min(dates), max(as_of), INTERVAL 1 DAY))::DATE AS dates
     FROM source GROUP BY account_id, series

@@ -28,7 +28,7 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # One report generates more classes than the default of 100, and they recur between tables.
+        # One publication generates more classes than the default of 100, and they recur between tables.
         "spark.sql.codegen.cache.maxEntries": "1000",
         # Adaptive execution describes the whole plan anew after every stage.
         "spark.sql.ui.explainMode": "simple",

@@ -1,4 +1,4 @@
-"""A report table as its readers see it: ordinary Parquet by period, holding each current row once."""
+"""A publication table as its readers see it: ordinary Parquet by period, holding each current row once."""
 
 import uuid
 from collections.abc import Collection

@@ -1,4 +1,4 @@
-"""Write a report out. Both ways return its tables as read back from the files."""
+"""Write a publication out. Both ways return its tables as read back from the files."""
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.config import ReportKind
+from pacewright.config import PeriodKind
 from pacewright.operators.joins import broadcast_if_small, lookup, without_keys
-from pacewright.operators.reports import PERIOD, Report
+from pacewright.operators.publications import PERIOD, Publication
 from pacewright.session import cached, run_side_by_side
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.published import PublishedTable
@@ -18,63 +18,62 @@ from pacewright.sinks.published import PublishedTable
 _READING_ORDER = ["row_no", "dates", "week_no", "month_category"]
 
 
-def saves_table(kind: ReportKind) -> str:
-    """Where the reports of a kind are recorded once they are stored."""
-    return f"report_saves/{kind.name}"
+def saves_table(kind: PeriodKind) -> str:
+    """Where the publications of a kind are recorded once they are stored."""
+    return f"publication_saves/{kind.name}"
 
 
 @contextmanager
-def sharing(report: Report) -> Iterator[None]:
+def sharing(publication: Publication) -> Iterator[None]:
     """Cache what the tables have in common, so that every series is fitted once.
 
     It is computed on first use, so the tables that need no forecast do not wait for one.
     """
     with ExitStack() as stack:
-        for rows in report.shared:
+        for rows in publication.shared:
             stack.enter_context(cached(rows))
         yield
 
 
-def publish(report: Report, outputs: Outputs) -> dict[str, DataFrame]:
-    """Store a report's tables by period, then record each account's save, and then queue its message.
+def publish(publication: Publication, outputs: Outputs) -> dict[str, DataFrame]:
+    """Store a publication's tables by period, then record each account's save, and then queue its message.
 
-    Each account's report replaces its earlier one of the same period label and leaves all others
+    Each account's publication replaces its earlier one of the same period label and leaves all others
     alone. Neither a save nor a message ever stands for tables that failed to be written.
     """
-    spark, folder = report.due.sparkSession, f"{outputs.path}/reports/{report.kind.name}"
-    starts = [
-        start for (start,) in report.due.select(F.col("period_start").cast("string")).distinct().collect()
-    ]
-    with_period = _filing(report)
+    spark, folder = publication.due.sparkSession, f"{outputs.path}/publications/{publication.kind.name}"
+    due_starts = publication.due.select(F.col("period_start").cast("string")).distinct()
+    starts = [start for (start,) in due_starts.collect()]
+    with_period = _filing(publication)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return PublishedTable(spark, folder, name).upsert(with_period(rows), report.periods, starts)
+        return PublishedTable(spark, folder, name).upsert(with_period(rows), publication.periods, starts)
 
-    steps = {name: partial(store, name, rows) for name, rows in report.tables.items()}
-    done = run_side_by_side(spark, lambda _, step: step(), steps | {"outbox": report.outbox})
-    saves = outputs.table(saves_table(report.kind), partition_by=["period_start"], rebalance=False)
-    saves.upsert(report.saves, keys=report.periods)
-    outbox = PublishedTable(spark, folder, "outbox").upsert(done["outbox"], report.announced, starts)
+    steps = {name: partial(store, name, rows) for name, rows in publication.tables.items()}
+    done = run_side_by_side(spark, lambda _, step: step(), steps | {"outbox": publication.outbox})
+    saves = outputs.table(saves_table(publication.kind), partition_by=["period_start"], rebalance=False)
+    saves.upsert(publication.saves, keys=publication.periods)
+    outbox = PublishedTable(spark, folder, "outbox").upsert(done["outbox"], publication.announced, starts)
     return done | {"outbox": outbox}
 
 
-def export_csv(report: Report, outputs: Outputs, folder: str) -> dict[str, DataFrame]:
-    """Write a report's tables as CSV files into a folder that does not exist yet."""
-    with_period = _filing(report)
+def export_csv(publication: Publication, outputs: Outputs, folder: str) -> dict[str, DataFrame]:
+    """Write a publication's tables as CSV files into a folder that does not exist yet."""
+    with_period = _filing(publication)
 
     def export(name: str, rows: DataFrame) -> DataFrame:
         return outputs.export_csv(f"{folder}/{name}", with_period(rows))
 
-    return run_side_by_side(report.due.sparkSession, export, report.tables)
+    return run_side_by_side(publication.due.sparkSession, export, publication.tables)
 
 
-def _filing(report: Report) -> Callable[[DataFrame], DataFrame]:
+def _filing(publication: Publication) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of the accounts that get tables, with their period and in order.
 
     Where all accounts have one period, only those that get no tables have to be looked up.
     """
-    common = report.common_period
-    accounts = broadcast_if_small(report.left_out if common else report.periods)
+    common = publication.common_period
+    accounts = broadcast_if_small(publication.left_out if common else publication.periods)
 
     def with_period(rows: DataFrame) -> DataFrame:
         if common:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, ReportKind
+from pacewright.config import DAILY, PeriodKind
 from pacewright.filesystem import Folder
 from pacewright.functions.numbers import parse_as
 from pacewright.sources.schemas import CSV_DIALECT, TABLES
@@ -41,7 +41,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_csv_extract(spark: SparkSession, path: str, kind: ReportKind = DAILY) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, kind: PeriodKind = DAILY) -> DataFrame:
     """An extract from CSV files of any size that share one header, through Spark's own reader.
 
     The files must hold `account_id` and `row_no`. Columns are matched by name. As in uploads,

@@ -81,7 +81,7 @@ TABLES: dict[str, Columns] = {
         "account_id": "bigint",
         "account_name": "string",
         "studio": "string",
-        "report_folder": "string",
+        "publication_folder": "string",
     },
     "daily_extract": {"account_id": "bigint", "row_no": "bigint", **DAILY_EXPORT},
     "weekly_extract": {"account_id": "bigint", "row_no": "bigint", **PERIOD_EXPORT},
@@ -109,16 +109,16 @@ TABLES: dict[str, Columns] = {
         **MEASURES,
         "is_deleted": "boolean",
     },
-    "report_archive": {
+    "archive": {
         "account_id": "bigint",
-        "report_kind": "string",
+        "period_kind": "string",
         "period_label": "string",
         "saved_at": "timestamp",
     },
     "message_receipts": {
         "receipt_id": "bigint",
         "account_id": "bigint",
-        "report_kind": "string",
+        "period_kind": "string",
         "period_label": "string",
         "sent_at": "timestamp",
         "http_status": "int",
@@ -126,6 +126,17 @@ TABLES: dict[str, Columns] = {
     },
 }
 
+# What the input files call the one table and the two columns that go by another name here.
+STORED_NAMES = {
+    "archive": "report_archive",
+    "period_kind": "report_kind",
+    "publication_folder": "report_folder",
+}
+
+
+def stored_name(name: str) -> str:
+    return STORED_NAMES.get(name, name)
+
 
 def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.sources.schemas import TABLES, ddl
+from pacewright.sources.schemas import TABLES, ddl, stored_name
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, keep_extras: bool = False) -> DataFrame:
     """Read a table's declared columns, or with `keep_extras` whatever columns its files have."""
-    reader = spark.read if keep_extras else spark.read.schema(ddl(TABLES[name]))
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    stored = {stored_name(column): data_type for column, data_type in TABLES[name].items()}
+    reader = spark.read if keep_extras else spark.read.schema(ddl(stored))
+    rows = reader.parquet(f"{data_dir}/{stored_name(name)}.parquet")
+    return rows.withColumnsRenamed(dict(zip(stored, TABLES[name])))
 
 
 def stream_table(

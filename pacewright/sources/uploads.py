@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pacewright.config import DAILY, REPORT_KINDS, ReportKind
+from pacewright.config import DAILY, PERIOD_KINDS, PeriodKind
 from pacewright.functions.dates import MONTH_SHEETS, parse_day, sheet_month
 from pacewright.functions.numbers import parse_as, total
 from pacewright.kernels import unpack
@@ -25,9 +25,9 @@ OTHER_ROLE = "other"
 # The exact file names that are loaded, and what each one holds.
 FILE_ROLES = {
     "投放计划与目标.xlsx": PLAN_ROLE,
-    **{f"data_{kind.name}.{form}": kind.name for kind in REPORT_KINDS for form in ("xlsx", "csv")},
+    **{f"data_{kind.name}.{form}": kind.name for kind in PERIOD_KINDS for form in ("xlsx", "csv")},
 }
-EXPORT_ROLES = tuple(kind.name for kind in REPORT_KINDS)
+EXPORT_ROLES = tuple(kind.name for kind in PERIOD_KINDS)
 
 FILE = ["account_id", "file_id", "file_name"]
 # A row's values under unknown headers, as a JSON object of texts; null if it has none.
@@ -64,7 +64,7 @@ def preferred_files(files: DataFrame, *roles: str) -> DataFrame:
     return candidates.join(winners.select("file_id"), "file_id", "left_semi")
 
 
-def unpack_exports(files: DataFrame, kind: ReportKind = DAILY) -> DataFrame:
+def unpack_exports(files: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """Unpack CSV files and the first sheet of workbooks; see `data_rows` and `unreadable`."""
     columns = DAILY_EXPORT if kind == DAILY else PERIOD_EXPORT
     return _unpack(files, columns, {name: name for name in columns})
@@ -92,14 +92,14 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
 def export_rows(files: DataFrame, strict: bool = False) -> DataFrame:
     """The rows of uploaded exports. Columns that a file lacks are null; unknown ones go to `EXTRAS`."""
     return data_rows(unpack_exports(files), strict).select(
-        "account_id", file_role().alias("report_kind"), "file_id", "row_no", *DAILY_EXPORT, EXTRAS
+        "account_id", file_role().alias("period_kind"), "file_id", "row_no", *DAILY_EXPORT, EXTRAS
     )
 
 
-def load_verdicts(unpacked: DataFrame, kind: ReportKind) -> DataFrame:
+def load_verdicts(unpacked: DataFrame, kind: PeriodKind) -> DataFrame:
     """One row per unpacked export, with the `reason` why it must not be loaded, if there is one.
 
-    An export without an as-of day would leave its account with no report at all.
+    An export without an as-of day would leave its account with no publication at all.
     """
     is_dated = F.col("category").isin(*kind.dated_categories) & parse_day("dates").isNotNull()
     undated = F.when(F.count_if(is_dated) == 0, "no row with a valid day")

@@ -41,7 +41,7 @@ def update_lags(updates: DataFrame) -> DataFrame:
 
 
 def hourly_lateness(lags: DataFrame) -> DataFrame:
-    """Count distinct `update_lags` per hour. One is late if it missed the next morning's report."""
+    """Count distinct `update_lags` per hour. One is late if it missed the next morning's publication."""
     lag = F.col("lag_days")
     return lags.groupBy("hour_start").agg(
         F.count("*").alias("updates"),

@@ -68,8 +68,8 @@ def write_tables(folder: Path, seed: int) -> str:
         "monthly_extract": _period_extract,
         "plan_rows": _plan,
         "daily_updates": _updates,
-        "report_archive": _report_events,
-        "message_receipts": _report_events,
+        "archive": _saves_and_receipts,
+        "message_receipts": _saves_and_receipts,
     }
     tables = {name: [] for name in builders}
     for account_id in range(ACCOUNTS):
@@ -89,7 +89,7 @@ def _account(dice: _Dice, as_of: date):
         yield {
             "account_name": dice.pick('Quest "II" \\ {x}', None),
             "studio": dice.mostly("North", "", None),
-            "report_folder": dice.pick("reports/%s {0}", None),
+            "publication_folder": dice.pick("publications/%s {0}", None),
         }
 
 
@@ -150,7 +150,7 @@ def _updates(dice: _Dice, as_of: date):
         }
 
 
-def _report_events(dice: _Dice, as_of: date):
+def _saves_and_receipts(dice: _Dice, as_of: date):
     for _ in dice.some(24):
         month = as_of - timedelta(dice.pick(0, 31))
         kind, label = dice.pick(
@@ -161,7 +161,7 @@ def _report_events(dice: _Dice, as_of: date):
         time = moment(f"{as_of} 0{dice.randrange(3)}:00")
         bodies = ['{"errcode": 0}', '{"errcode": 310000, "errmsg": "no"}', '{"errcode": 7}']
         yield {
-            "report_kind": kind,
+            "period_kind": kind,
             "period_label": label,
             "saved_at": dice.mostly(time, None),
             "sent_at": time,

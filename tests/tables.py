@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from pacewright.sources.schemas import TABLES
+from pacewright.sources.schemas import TABLES, stored_name
 
 PAID, ORGANIC = "广告", "自然"
 
@@ -37,14 +37,14 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
         | {column: Decimal(str(row[column])) for column in money if row.get(column) is not None}
         for number, row in enumerate(rows, start=1)
     ]
-    return pa.Table.from_pylist(complete, schema)
+    return pa.Table.from_pylist(complete, schema).rename_columns(list(map(stored_name, schema.names)))
 
 
 def write_data(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given tables. All others are empty."""
     folder.mkdir(exist_ok=True)
     for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{stored_name(name)}.parquet")
     return str(folder)
 
 
@@ -57,7 +57,7 @@ def plan_line(channel_name: str | None, sheet_name: str = "3月", **columns) ->
 
 
 def saved(kind: str, label: str | None, account_id: int = 1) -> dict:
-    return {"account_id": account_id, "report_kind": kind, "period_label": label}
+    return {"account_id": account_id, "period_kind": kind, "period_label": label}
 
 
 def history(series: str, amounts: Sequence, last_day: str, account_id: int = 1) -> list[dict]:
@@ -93,7 +93,7 @@ def only_row(result: DataFrame) -> dict:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in map(stored_name, TABLES):
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()

@@ -28,7 +28,7 @@ def test_help_and_readme_list_every_job(capsys):
 
 def test_job_without_any_folder_is_refused(capsys):
     with pytest.raises(SystemExit):
-        main(["daily_report"])
+        main(["daily_publication"])
     assert "nothing to read" in capsys.readouterr().err
 
 
@@ -38,7 +38,7 @@ def test_result_is_shown_with_the_given_labels(data, capsys):
 
 
 def test_result_is_saved_but_never_over_an_existing_folder(data, tmp_path):
-    arguments = ["report_calendar", "--data-dir", data, "--run-date", "2024-04-01", "--to-parquet"]
+    arguments = ["publication_calendar", "--data-dir", data, "--run-date", "2024-04-01", "--to-parquet"]
     main([*arguments, f"{tmp_path}/result"])
     assert pq.read_table(tmp_path / "result")["period_start"].to_pylist() == [date(2024, 3, 31)]
     with pytest.raises(AnalysisException, match="already exists"):

@@ -1,8 +1,8 @@
-"""Readiness, the report archive and message delivery, at their boundaries."""
+"""Readiness, the archive and message delivery, at their boundaries."""
 
 from datetime import date
 
-from pacewright.plans import extracts, reports
+from pacewright.plans import extracts, publications
 from tests.tables import daily, moment, plan_line, saved, values, write_data
 
 
@@ -15,16 +15,16 @@ def test_readiness_names_the_first_obstacle(spark, tmp_path):
         daily_extract=[*extract, {"account_id": 6, "category": "price"}],
         plan_rows=[plan_line("Alpha", account_id=account_id) for account_id in (5, 6)],
     )
-    result = extracts.report_readiness(spark, data).where("report_kind = 'daily'")
+    result = extracts.publication_readiness(spark, data).where("period_kind = 'daily'")
     statuses = ["no_extract", "no_valid_day", "stale", "no_plan", "no_history", "ready"]
     assert values(result, "account_id", "status") == list(enumerate(statuses, start=1))
 
 
-def test_daily_report_looks_sixteen_days_back(spark, tmp_path):
+def test_daily_publication_looks_sixteen_days_back(spark, tmp_path):
     archive = [saved("daily", "20240305"), saved("daily", "20240304", 2), saved("daily", "20240321", 2)]
     extract = [daily("2024-03-21", account_id=account_id) for account_id in (1, 2)]
-    data = write_data(tmp_path, daily_extract=extract, report_archive=archive)
-    result = reports.previous_reports(spark, data)
+    data = write_data(tmp_path, daily_extract=extract, archive=archive)
+    result = publications.previous_publications(spark, data)
     assert values(result, "account_id", "previous_label", "periods_back", "already_saved") == [
         (1, "20240305", 16, False),
         (2, None, None, True),
@@ -37,9 +37,10 @@ def test_unfinished_and_final_months_follow_each_other(spark, tmp_path):
     data = write_data(
         tmp_path,
         monthly_extract=[*extract, {"account_id": 1, "category": "price"}],
-        report_archive=[saved("monthly", label, account_id) for label in labels for account_id in (1, 2)],
+        archive=[saved("monthly", label, account_id) for label in labels for account_id in (1, 2)],
     )
-    assert values(reports.previous_reports(spark, data), "account_id", "period_label", "previous_label") == [
+    result = publications.previous_publications(spark, data)
+    assert values(result, "account_id", "period_label", "previous_label") == [
         (1, "2024年01月不完整", "2023年12月整月"),
         (2, "2024年01月整月", "2024年01月不完整"),
     ]
@@ -49,8 +50,8 @@ def test_misnamed_saves_do_not_close_a_break(spark, tmp_path):
     days = ["20240227", "20240228", "20240228", "20240229 copy", None, "20240302"]
     months = ["2023年12月整月", "2024年01月不完整", "2024年02月整月"]
     archive = [saved("daily", label) for label in days] + [saved("monthly", label) for label in months]
-    result = reports.skipped_reports(spark, write_data(tmp_path, report_archive=archive))
-    assert values(result, "report_kind", "last_saved", "periods_skipped") == [
+    result = publications.skipped_publications(spark, write_data(tmp_path, archive=archive))
+    assert values(result, "period_kind", "last_saved", "periods_skipped") == [
         ("daily", date(2024, 2, 28), 2),
         ("daily", date(2024, 3, 2), 18),
         ("monthly", date(2023, 12, 1), 1),
@@ -60,16 +61,16 @@ def test_misnamed_saves_do_not_close_a_break(spark, tmp_path):
 def test_series_that_has_stopped_is_closed_by_the_period_now_due(spark, tmp_path):
     current = [("daily", "20240320"), ("weekly", "20240310-20240316"), ("monthly", "2024年02月整月")]
     stopped = [("daily", "20240319"), ("weekly", "20240225-20240302"), ("monthly", "2023年11月整月")]
-    archive = [saved(*report) for report in current] + [saved(*report, 2) for report in stopped]
-    result = reports.skipped_reports(spark, write_data(tmp_path, report_archive=archive))
-    assert values(result, "account_id", "periods_skipped", "report_kind", "next_saved") == [
+    archive = [saved(*period) for period in current] + [saved(*period, 2) for period in stopped]
+    result = publications.skipped_publications(spark, write_data(tmp_path, archive=archive))
+    assert values(result, "account_id", "periods_skipped", "period_kind", "next_saved") == [
         (2, 1, "daily", None),
         (2, 2, "weekly", None),
         (2, 3, "monthly", None),
     ]
 
 
-def test_one_delivery_announces_a_report_whatever_follows(spark, tmp_path):
+def test_one_delivery_announces_a_publication_whatever_follows(spark, tmp_path):
     # The chat service's answers are made up for this test.
     attempts = [
         ("20240318", 200, '{"errcode": 0}'),
@@ -84,8 +85,9 @@ def test_one_delivery_announces_a_report_whatever_follows(spark, tmp_path):
         for label, status, body in attempts
     ]
     archive = [saved("daily", f"202403{day}") for day in range(18, 22)]
-    data = write_data(tmp_path, report_archive=archive, message_receipts=receipts)
-    assert values(reports.unannounced_reports(spark, data), "period_label", "attempts", "last_outcome") == [
+    data = write_data(tmp_path, archive=archive, message_receipts=receipts)
+    result = publications.unannounced_publications(spark, data)
+    assert values(result, "period_label", "attempts", "last_outcome") == [
         ("20240319", 2, "refused"),
         ("20240320", 1, "unreadable_answer"),
         ("20240321", 0, None),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pacewright import Settings
 from pacewright.kernels import stl
 from pacewright.operators import forecast
-from pacewright.plans import forecasts, media_plan, reports
+from pacewright.plans import forecasts, media_plan, publications
 from pacewright.plans.inputs import Inputs
 from pacewright.sinks.table import Table
 from tests import brute_force
@@ -147,7 +147,7 @@ def test_curve_is_actuals_followed_by_forecasts(run, series):
 
 
 def test_pace_and_projection_are_read_off_the_curve(run):
-    finished = run(forecasts.month_curve_actual).query("report_kind == 'daily'")
+    finished = run(forecasts.month_curve_actual).query("period_kind == 'daily'")
     curves = pd.concat([run(forecasts.month_curve_forecast), finished]).set_index(["account_id", "dates"])
 
     def totals_on(accounts: pd.DataFrame, days: pd.Series) -> np.ndarray:
@@ -162,7 +162,7 @@ def test_pace_and_projection_are_read_off_the_curve(run):
 
     pace = run(forecasts.expected_pace)
     shares = divide(totals_on(pace, pace["as_of"]), month_end(pace))
-    for result in (pace, run(reports.gross_summary_daily)):
+    for result in (pace, run(publications.gross_summary_daily)):
         actual = result.loc[:, "plan_spend_complete":].T
         np.testing.assert_allclose(actual, [*shares, divide(shares[1], shares[0])])
 

@@ -52,7 +52,7 @@ def test_month_and_week_bounds_on_every_day_of_two_years(spark):
         dates.time_progress("x"),
         dates.previous_month_start("x"),
         dates.week_start("x"),
-        dates.report_week_start("x", 2),
+        dates.trailing_week_start("x", 2),
     ]
     for day, actual in zip(days, evaluate(spark, list(map(str, days)), "date", *expressions)):
         length = calendar.monthrange(day.year, day.month)[1]

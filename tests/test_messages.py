@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pacewright import Settings
 from pacewright.functions.numbers import ratio, relative_change
 from pacewright.functions.text import fill_in, with_exact_ratios
-from pacewright.plans import reports
+from pacewright.plans import publications
 from tests.tables import ORGANIC, daily, history, only_row, plan_line, values, write_data
 
 
@@ -66,7 +66,7 @@ def test_huge_ratios_keep_all_their_digits_in_the_digest(spark, tmp_path):
     data = write_data(
         tmp_path, daily_extract=extract, plan_rows=[plan_line("Alpha", month_spend=1000, month_price=3)]
     )
-    line = only_row(reports.digest_month_lines(spark, data).where("line_no = 4"))["line_text"]
+    line = only_row(publications.digest_month_lines(spark, data).where("line_no = 4"))["line_text"]
     assert line.startswith("累计项目ROI 1763668414457.14%，完成度 587889471485714.3%；")
 
 
@@ -104,9 +104,9 @@ def test_digest_in_full(spark, tmp_path):
         plan_line("自然渠道", month_price=1200),
         plan_line("月流水", month_price=40_000),
     ]
-    accounts = [{"report_folder": "a\\b"}]
+    accounts = [{"publication_folder": "a\\b"}]
     data = write_data(tmp_path, daily_extract=extract, plan_rows=plan, ad_accounts=accounts)
-    assert only_row(reports.daily_digest(spark, data))["digest"].split("\n") == [
+    assert only_row(publications.daily_digest(spark, data))["digest"].split("\n") == [
         "[2024-03-22] 早安~打工人",
         "截至03-20，时间进度 64.5%，计划ROI完成度 132.1%，计划充值金额完成度 64.5%，计划花费完成度 48.8%;",
         "累计月流水$ 2.50W，完成度 62.5%;",
@@ -123,7 +123,7 @@ def test_digest_in_full(spark, tmp_path):
 
 def test_missing_figures_do_not_suppress_the_digest(spark, tmp_path):
     data = write_data(tmp_path, daily_extract=[daily("2024-03-20")])
-    digest = reports.daily_digest(spark, data, Settings(run_date=date(2025, 1, 2)))
+    digest = publications.daily_digest(spark, data, Settings(run_date=date(2025, 1, 2)))
     lines = only_row(digest)["digest"].split("\n")
     assert lines[0] == "[2025-01-02] 早安~打工人"
     assert lines[2] == "累计月流水$n/a，完成度n/a;"
@@ -132,27 +132,28 @@ def test_missing_figures_do_not_suppress_the_digest(spark, tmp_path):
 
 
 def test_digest_is_made_of_its_numbered_lines(spark, any_dir):
-    numbered = reports.digest_month_lines(spark, any_dir).union(reports.digest_day_lines(spark, any_dir))
+    month_lines = publications.digest_month_lines(spark, any_dir)
+    numbered = month_lines.union(publications.digest_day_lines(spark, any_dir))
     assert values(numbered, *numbered.columns) == [
         (account_id, line_no, line)
-        for account_id, body in values(reports.daily_digest(spark, any_dir), "account_id", "body")
+        for account_id, body in values(publications.daily_digest(spark, any_dir), "account_id", "body")
         for line_no, line in zip(range(3, 11), body.split("\n"))
     ]
 
 
-def test_outbox_holds_a_ready_payload_per_report(spark, tmp_path):
+def test_outbox_holds_a_ready_payload_per_publication(spark, tmp_path):
     period = [{"category": "this_month", "dates": "2024-03-17"}]
     data = write_data(
         tmp_path,
         daily_extract=[daily("2024-03-17")],
         weekly_extract=period,
         monthly_extract=[*period, {"category": "price"}],
-        ad_accounts=[{"account_name": 'Quest "II" \\', "report_folder": "reports"}],
+        ad_accounts=[{"account_name": 'Quest "II" \\', "publication_folder": "shared"}],
     )
-    messages = {row.report_kind: row for row in reports.message_outbox(spark, data).collect()}
+    messages = {row.period_kind: row for row in publications.message_outbox(spark, data).collect()}
 
-    assert messages["weekly"].content == '[2024-03-22] 【Quest "II" \\】市场周报已更新至：reports/周报/20240310-20240316'
-    assert messages["monthly"].content.endswith("市场月报已更新至：reports/月报/2024年03月不完整")
+    assert messages["weekly"].content == '[2024-03-22] 【Quest "II" \\】市场周报已更新至：shared/周报/20240310-20240316'
+    assert messages["monthly"].content.endswith("市场月报已更新至：publications/月报/2024年03月不完整")
     assert (messages["daily"].period_label, messages["daily"].content.count("\n")) == ("20240321", 10)
     for message in messages.values():
         expected = {"msgtype": "text", "text": {"content": message.content}, "isAtAll": True}

@@ -43,7 +43,7 @@ def tables(days: list[int], amount: int, accounts: range) -> dict[str, list[dict
             upload("data_daily.csv", csv_file(export), account_id=2),
             upload(PLAN_FILE, workbook({"3月": [["渠道", "月预算"], ["Beta", amount]]}), account_id=2),
         ],
-        "report_archive": [saved(*report, account) for report in labels.items() for account in accounts],
+        "archive": [saved(*publication, account) for publication in labels.items() for account in accounts],
     }
 
 

@@ -74,8 +74,8 @@ def test_lookup_spreads_a_hot_account_over_tasks(large, how):
 @pytest.mark.parametrize(
     ("name", "passes", "shuffles"),
     [
-        ("daily_report", 4, 0),
-        ("write_report_tables", 4, 0),
+        ("daily_publication", 4, 0),
+        ("write_publication_tables", 4, 0),
         ("daily_fact_upsert", 3, 2),
         ("kpi_backfill", 1, 0),
     ],
@@ -122,7 +122,7 @@ def test_tables_that_are_written_side_by_side_share_one_fit_of_each_series(spark
         return forecast.with_forecast(packed.mapInArrow(count, packed.schema))
 
     monkeypatch.setattr(curves, "with_forecast", with_counted_forecast)
-    JOBS["daily_report"](spark, messy_dir)
+    JOBS["daily_publication"](spark, messy_dir)
     assert fitted.value == Inputs(spark, messy_dir, DEFAULTS).packed_series().count() > 0
 
 

@@ -146,7 +146,7 @@ def test_workbook_beats_csv_and_newest_beats_older(spark, tmp_path):
         upload("data_daily.csv", csv_file(export(7)), account_id=2),
     ]
     result = ingest.scan_preferred_source(spark, write_data(tmp_path, landing_files=files))
-    assert values(result, "account_id", "report_kind", "spending") == [(1, "daily", 1), (1, "weekly", 4)]
+    assert values(result, "account_id", "period_kind", "spending") == [(1, "daily", 1), (1, "weekly", 4)]
 
 
 def test_strict_scan_names_the_unreadable_file(spark, tmp_path):
@@ -308,7 +308,7 @@ def test_weekly_and_monthly_exports_need_a_dated_period_row(spark, tmp_path):
     ]
     stored = [{"category": "last_month", "dates": "2024-02-02", "spending": 7}]
     data = write_data(tmp_path, monthly_extract=stored, landing_files=files)
-    result = values(ingest.period_extract_merge(spark, data), "report_kind", "action", "spending")
+    result = values(ingest.period_extract_merge(spark, data), "period_kind", "action", "spending")
     assert result == [("monthly", "kept", 7), ("weekly", "inserted", 5)]
 
 
