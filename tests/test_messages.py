@@ -153,7 +153,7 @@ def test_outbox_holds_a_ready_payload_per_publication(spark, tmp_path):
     messages = {row.period_kind: row for row in publications.message_outbox(spark, data).collect()}
 
     assert messages["weekly"].content == '[2024-03-22] 【Quest "II" \\】市场周报已更新至：shared/周报/20240310-20240316'
-    assert messages["monthly"].content.endswith("市场月报已更新至：publications/月报/2024年03月不完整")
+    assert messages["monthly"].content.endswith("市场月报已更新至：shared/月报/2024年03月不完整")
     assert (messages["daily"].period_label, messages["daily"].content.count("\n")) == ("20240321", 10)
     for message in messages.values():
         expected = {"msgtype": "text", "text": {"content": message.content}, "isAtAll": True}
