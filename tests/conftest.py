@@ -1,3 +1,4 @@
+import json
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -39,24 +40,39 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def work_done(spark):
-    """Run a function, and count the rows that the Spark stages it starts read, shuffle and write."""
-    context = spark.sparkContext._jsc.sc()
+def work_done(spark, tmp_path_factory):
+    """Run a function with Spark's event log on, and add up what its tasks read, shuffled and wrote."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false")
 
-    def jobs_so_far() -> int:
+    def measure(action) -> SimpleNamespace:
+        folder = tmp_path_factory.mktemp("events")
+        uri, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", no_attempt, uri, conf, context.hadoopConfiguration()
+        )
         context.listenerBus().waitUntilEmpty()
-        return context.dagScheduler().nextJobId()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+
+        lines = [line for file in folder.rglob("events_*") for line in file.read_bytes().splitlines()]
+        tasks = [json.loads(line)["Task Metrics"] for line in lines if b'"Task Metrics"' in line]
+        assert tasks, "no task was logged"
+
+        def total(group: str, metric: str) -> int:
+            return sum(task[group][metric] for task in tasks)
 
-    def measure(action) -> SimpleNamespace:
-        first_job = jobs_so_far()
-        action()
-        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-        ids = {stage for job in range(first_job, jobs_so_far()) for stage in tracker.getJobInfo(job).stageIds}
-        stages = [store.lastStageAttempt(stage) for stage in ids]
         return SimpleNamespace(
-            rows_read=sum(stage.inputRecords() for stage in stages),
-            rows_shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
-            rows_written=sum(stage.outputRecords() for stage in stages),
+            rows_read=total("Input Metrics", "Records Read"),
+            rows_shuffled=total("Shuffle Write Metrics", "Shuffle Records Written"),
+            bytes_shuffled=total("Shuffle Write Metrics", "Shuffle Bytes Written"),
+            rows_written=total("Output Metrics", "Records Written"),
         )
 
     return measure
