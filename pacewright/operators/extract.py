@@ -2,7 +2,8 @@
 
 An extract's `dates` holds a day, a week, a month name or a count of days, depending on the row's
 `category`, so it is only parsed after the split. A day that cannot be read becomes null. The
-detail, cohort and same-period tables keep any further columns that the extract has.
+detail, cohort and same-period tables keep any further columns that the extract has, under a spare
+name where they need that name themselves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from pacewright.config import COMPARED_MONTHS, DAILY, LABELS, WEEKLY, Labels, PeriodKind
 from pacewright.functions.dates import is_valid_day, is_week_label, parse_day, parse_elapsed_days
 from pacewright.functions.numbers import MONEY, money_total
-from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES
+from pacewright.operators.columns import column, other_columns, rename
+from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES, TABLES
+
+_PERIOD_FIGURES = ["channel_type", "spending", "num_dev", "price"]
 
 
 def in_category(*categories: str) -> Column:
@@ -40,9 +44,8 @@ def dated_daily_rows(extract: DataFrame) -> DataFrame:
 
 def cohort_rows(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """Devices by activation week: over five weeks in a daily extract, over one in a weekly."""
-    unused = ["num_rech_dev", "price"] if kind == DAILY else []
-    rows = extract.where(in_category("weekly")).drop("category", *unused)
-    return rows.withColumnRenamed("dates", "act_weeks").withColumn("spending", F.col("spending").cast(MONEY))
+    rows = extract.where(in_category("weekly")).drop("category", *_unused_by_cohorts(kind))
+    return rename(rows, "dates", "act_weeks").withColumn("spending", F.col("spending").cast(MONEY))
 
 
 def period_rows(extract: DataFrame) -> DataFrame:
@@ -52,17 +55,14 @@ def period_rows(extract: DataFrame) -> DataFrame:
         "row_no",
         F.col("category").alias("month_category"),
         parse_day("dates").alias("dates"),
-        "channel_type",
-        "spending",
-        "num_dev",
-        "price",
+        *_PERIOD_FIGURES,
     )
 
 
 def same_period_rows(extract: DataFrame) -> DataFrame:
     """Totals over the same elapsed days of the compared months, from a weekly or monthly extract."""
     rows = extract.where(in_category("now_month")).drop("category")
-    return rows.withColumnRenamed("dates", "month_category")
+    return rename(rows, "dates", "month_category")
 
 
 def gross_rows(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
@@ -143,5 +143,35 @@ def category_census(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     )
 
 
+def column_profile(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
+    """Per category and column with any value: its accounts and rows, and where those values are published.
+
+    `published_in` is null if they only enter sums, or no publication at all.
+    """
+    names = other_columns(extract, ["account_id", "row_no", "category"])
+    counts = F.create_map(*(part for name in names for part in (F.lit(name), F.count(column(name)))))
+    filled = (
+        extract.groupBy("account_id", "category")
+        .agg(counts.alias("counts"))
+        .select("category", F.explode("counts").alias("column_name", "filled_rows"))
+        .where(F.col("filled_rows") > 0)
+    )
+    name = F.col("column_name")
+    if kind == DAILY:
+        table = F.when(in_category("daily") & ~name.isin(*COHORT_COLUMNS), "daily_detail")
+    else:
+        is_period_figure = in_category(*COMPARED_MONTHS) & name.isin("dates", *_PERIOD_FIGURES)
+        table = F.when(is_period_figure, "period_daily").when(in_category("now_month"), "same_period_totals")
+    if kind in (DAILY, WEEKLY):
+        table = table.when(in_category("weekly") & ~name.isin(_unused_by_cohorts(kind)), "weekly_cohorts")
+    return filled.groupBy(
+        "category", name, name.isin(*TABLES[kind.table]).alias("is_declared"), table.alias("published_in")
+    ).agg(F.count("*").alias("accounts"), F.sum("filled_rows").alias("filled_rows"))
+
+
+def _unused_by_cohorts(kind: PeriodKind) -> list[str]:
+    return ["num_rech_dev", "price"] if kind == DAILY else []
+
+
 def _detail(extract: DataFrame) -> DataFrame:
     return extract.where(in_category("daily")).drop("category", *COHORT_COLUMNS)

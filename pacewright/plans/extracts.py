@@ -29,6 +29,14 @@ def split_by_category(spark: SparkSession, data_dir: str, settings: Settings = D
     return for_each_kind(PERIOD_KINDS, lambda kind: extract.category_census(inputs.extract(kind), kind))
 
 
+def extract_column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell which columns the extracts fill, unknown ones included, and which table publishes each."""
+    inputs = Inputs(spark, data_dir, settings)
+    return for_each_kind(
+        PERIOD_KINDS, lambda kind: extract.column_profile(inputs.extract(kind, keep_extras=True), kind)
+    )
+
+
 def daily_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the daily extract's campaign rows, with their days parsed."""
     return extract.daily_rows(Inputs(spark, data_dir, settings).extract(keep_extras=True))
@@ -48,7 +56,9 @@ def period_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def same_period_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the totals over the same elapsed days of the three compared months."""
     inputs = Inputs(spark, data_dir, settings)
-    return for_each_kind([WEEKLY, MONTHLY], lambda kind: extract.same_period_rows(inputs.extract(kind)))
+    return for_each_kind(
+        [WEEKLY, MONTHLY], lambda kind: extract.same_period_rows(inputs.extract(kind, keep_extras=True))
+    )
 
 
 def gross_revenue_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from pacewright.config import DAILY, PeriodKind, Settings
 from pacewright.operators import archive, calendars, curves, kpis, series, targets
+from pacewright.operators.columns import make_room, stack
 from pacewright.session import no_rows
 from pacewright.sinks.publishing import saves_table
 from pacewright.sinks.table import Table
@@ -106,5 +107,8 @@ class Inputs:
 
 def for_each_kind(kinds: Iterable[PeriodKind], build: Callable[[PeriodKind], DataFrame]) -> DataFrame:
     """The same result from several extracts, stacked and told apart by `period_kind`."""
-    parts = [build(kind).select(F.lit(kind.name).alias("period_kind"), "*") for kind in kinds]
-    return reduce(DataFrame.unionByName, parts)
+
+    def labelled(kind: PeriodKind) -> DataFrame:
+        return make_room(build(kind), "period_kind").select(F.lit(kind.name).alias("period_kind"), "*")
+
+    return stack(*map(labelled, kinds))

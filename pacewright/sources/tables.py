@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewright.sources import layouts
 from pacewright.sources.schemas import TABLES, ddl, stored_name
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, keep_extras: bool = False) -> DataFrame:
-    """Read a table's declared columns, or with `keep_extras` whatever columns its files have."""
-    stored = {stored_name(column): data_type for column, data_type in TABLES[name].items()}
-    reader = spark.read if keep_extras else spark.read.schema(ddl(stored))
-    rows = reader.parquet(f"{data_dir}/{stored_name(name)}.parquet")
-    return rows.withColumnsRenamed(dict(zip(stored, TABLES[name])))
+    """Read a table's declared columns, and with `keep_extras` also those that any one of its files has."""
+    declared = {stored_name(column): data_type for column, data_type in TABLES[name].items()}
+    if keep_extras:
+        rows = layouts.with_declared(layouts.read_all_columns(spark, table_path(data_dir, name)), declared)
+    else:
+        rows = spark.read.schema(ddl(declared)).parquet(table_path(data_dir, name))
+    renamed = {stored: column for stored, column in zip(declared, TABLES[name]) if stored != column}
+    return rows.withColumnsRenamed(renamed) if renamed else rows
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{stored_name(name)}.parquet"
 
 
 def stream_table(

@@ -48,6 +48,22 @@ def write_data(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_parts(folder: Path, **tables: dict[str, pa.Table] | list[dict]) -> str:
+    """Like `write_data`, but a table given as Arrow tables by file name becomes a folder of those files."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLES:
+        files = tables.get(name, [])
+        for file, rows in (files if isinstance(files, dict) else {"all": arrow_table(name, files)}).items():
+            path = folder / f"{stored_name(name)}.parquet" / f"{file}.parquet"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows, path)
+    return str(folder)
+
+
+def with_columns(rows: pa.Table, columns: dict[str, list | pa.Array]) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
 def daily(dates: str | None, channel_type: str | None = PAID, **columns) -> dict:
     return {"category": "daily", "dates": dates, "channel_type": channel_type, **columns}
 
