@@ -1,6 +1,8 @@
 """Listings and small metadata files on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,5 +57,17 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """Make a hidden subfolder that gets this name if the block succeeds, and is removed if it fails."""
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        self.make(draft)
+        try:
+            yield draft
+        except Exception:
+            self._files.delete(self._resolve(draft), True)
+            raise
+        self.move(draft, name)
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -6,6 +6,8 @@ detail, cohort and same-period tables keep any further columns that the extract
 name where they need that name themselves.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from pacewright.config import COMPARED_MONTHS, DAILY, LABELS, WEEKLY, Labels, Pe
 from pacewright.functions.dates import is_valid_day, is_week_label, parse_day, parse_elapsed_days
 from pacewright.functions.numbers import MONEY, money_total
 from pacewright.operators.columns import column, other_columns, rename
+from pacewright.operators.joins import shared_by_account
 from pacewright.sources.schemas import COHORT_COLUMNS, MEASURES, TABLES
 
 _PERIOD_FIGURES = ["channel_type", "spending", "num_dev", "price"]
@@ -87,27 +90,32 @@ def condensed(extract: DataFrame, kind: PeriodKind = DAILY, labels: Labels = LAB
     """An extract of a few rows per account and day, with the same calendar, curve and digest.
 
     Measures are summed, and labels that none of those tell apart are merged. Gross rows stay as they
-    are, and every account keeps at least one row.
+    are, and every account keeps at least one row. A query scans the extract once, however often it uses
+    the result.
     """
+    keys = [value.alias(name) for name, value in _condensed_keys(kind, labels).items()]
+    return shared_by_account(extract.groupBy(keys).agg(*_sums()))
 
-    def only(column: str, *values: str) -> Column:
-        return F.when(F.col(column).isin(*values), F.col(column))
 
-    used = [*kind.dated_categories, "price", "spending", "month_amount"]
-    is_gross, channel_type = in_category("month_amount"), F.col("channel_type")
-    is_other_type = ~is_gross & ~channel_type.isin(labels.paid_type, labels.organic_type)
-    keys = {
-        "account_id": F.col("account_id"),
-        "category": only("category", *used),
-        "dates": F.when(is_gross | (in_category(*used) & is_valid_day("dates")), F.col("dates")),
-        "row_no": F.when(is_gross, F.col("row_no")),
-        "channel_type": F.when(is_other_type, "").otherwise(channel_type),
-    }
-    if kind == DAILY:
-        keys["channel_name"] = only("channel_name", labels.business_channel)
-        keys["region"] = only("region", labels.core_region)
-    sums = [F.sum(name).alias(name) for name in MEASURES]
-    return extract.groupBy([value.alias(name) for name, value in keys.items()]).agg(*sums)
+class DailySums(NamedTuple):
+    """A daily extract's `condensed` rows, its sums by channel and region, and the source of `both`."""
+
+    condensed: DataFrame
+    by_line: DataFrame
+    both: DataFrame
+
+
+def daily_sums(extract: DataFrame, labels: Labels = LABELS) -> DailySums:
+    """All the sums that a daily publication needs. With `both` cached they take one pass."""
+    keys = _condensed_keys(DAILY, labels)
+    line = {name: F.col(name) for name in ("account_id", "category", "channel_name", "region")}
+    # A row of the detail is counted twice: for its day, and for its line.
+    is_line = F.explode(F.when(in_category("daily"), F.lit([False, True])).otherwise(F.lit([False])))
+    chosen = [F.when(F.col("is_line"), line.get(name)).otherwise(keys[name]).alias(name) for name in keys]
+    rows = extract.select(*keys, *MEASURES, is_line.alias("is_line"))
+    both = rows.groupBy("is_line", *chosen).agg(*_sums())
+    days, lines = (both.where(F.col("is_line") == wanted).drop("is_line") for wanted in (False, True))
+    return DailySums(shared_by_account(days), lines, both)
 
 
 def account_summary(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
@@ -169,6 +177,30 @@ def column_profile(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     ).agg(F.count("*").alias("accounts"), F.sum("filled_rows").alias("filled_rows"))
 
 
+def _condensed_keys(kind: PeriodKind, labels: Labels) -> dict[str, Column]:
+    def only(name: str, *values: str) -> Column:
+        return F.when(F.col(name).isin(*values), F.col(name))
+
+    used = [*kind.dated_categories, "price", "spending", "month_amount"]
+    is_gross, channel_type = in_category("month_amount"), F.col("channel_type")
+    is_other_type = ~is_gross & ~channel_type.isin(labels.paid_type, labels.organic_type)
+    keys = {
+        "account_id": F.col("account_id"),
+        "category": only("category", *used),
+        "dates": F.when(is_gross | (in_category(*used) & is_valid_day("dates")), F.col("dates")),
+        "row_no": F.when(is_gross, F.col("row_no")),
+        "channel_type": F.when(is_other_type, "").otherwise(channel_type),
+    }
+    if kind == DAILY:
+        keys["channel_name"] = only("channel_name", labels.business_channel)
+        keys["region"] = only("region", labels.core_region)
+    return keys
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in MEASURES]
+
+
 def _unused_by_cohorts(kind: PeriodKind) -> list[str]:
     return ["num_rech_dev", "price"] if kind == DAILY else []
 

@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 
 from pacewright.config import LABELS, Labels
 from pacewright.functions.dates import is_valid_day, month_start, parse_day
-from pacewright.functions.numbers import (
-    as_money,
-    first_by_row,
-    measure_totals,
-    money_total,
-    or_zero,
-    ratio,
-    total,
-)
+from pacewright.functions.numbers import as_money, measure_totals, money_total, or_zero, ratio, total
+from pacewright.operators.columns import agreed_value, make_room, other_columns, stack
 from pacewright.operators.extract import dated_daily_rows, in_category, on_valid_days
 from pacewright.operators.joins import lookup, without_keys
 from pacewright.operators.targets import with_month_targets
-from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
+from pacewright.sources.schemas import CAMPAIGN_LABELS, EXTRAS, MEASURES, TABLES
 
 CELL = ["account_id", "dates", *CAMPAIGN_LABELS]
 IS_PENDING = "awaits_next_extract"
@@ -96,13 +89,20 @@ def corrected_rows(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 def corrected_extract(extract: DataFrame, updates: DataFrame, calendar: DataFrame) -> DataFrame:
     """A daily extract whose dated detail gives way to one row per corrected cell.
 
-    A cell keeps the `row_no` and further columns of its first row. Cells after their account's as-of
-    day are marked `IS_PENDING`, and those of accounts that have none are left out. All other rows stay.
+    A cell has the `row_no` of its first row. It is not known how an unknown column adds up, so a cell
+    keeps the value that its rows agree on, and has none if they differ; likewise for each header in
+    `EXTRAS`. Cells after their account's as-of day are marked `IS_PENDING`, and those of accounts that
+    have none are left out. All other rows stay.
     """
-    further = F.struct("*").dropFields(*CELL, *MEASURES)
-    own = extract_versions(extract, first_by_row(further).alias("further"))
-    versions = own.unionByName(update_versions(updates), allowMissingColumns=True)
-    cells = live_cells(newest(versions, F.first("further", ignorenulls=True).alias("further")))
+    extract = make_room(extract, IS_PENDING)
+    unknown = other_columns(extract, TABLES["daily_extract"])
+    further = F.struct(F.min("row_no").alias("row_no"), *(agreed_value(name).alias(name) for name in unknown))
+    versions = stack(extract_versions(extract, further.alias("further")), update_versions(updates))
+    carried = F.first("further", ignorenulls=True)
+    if (EXTRAS, "string") in extract.dtypes:
+        versions = stack(versions, _agreed_extras(extract))
+        carried = carried.withField(EXTRAS, F.coalesce(carried[EXTRAS], F.first(EXTRAS, ignorenulls=True)))
+    cells = live_cells(newest(versions, carried.alias("further")))
     detail = lookup(cells, calendar.select("account_id", "as_of"), ["account_id"]).select(
         "account_id",
         F.lit("daily").alias("category"),
@@ -192,3 +192,11 @@ def cell_hash() -> Column:
     It only picks out candidates. A collision costs a little work and never changes a result.
     """
     return F.xxhash64(*CELL).alias("cell_hash")
+
+
+def _agreed_extras(extract: DataFrame) -> DataFrame:
+    """Per cell, the entries of `EXTRAS` on which its rows agree."""
+    entries = dated_daily_rows(extract).select(*CELL, F.explode(F.from_json(EXTRAS, "map<string,string>")))
+    agreed = entries.groupBy(*CELL, "key").agg(agreed_value("value").alias("value")).dropna(subset="value")
+    by_header = F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value"))))
+    return agreed.groupBy(CELL).agg(F.to_json(by_header).alias(EXTRAS))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewright.session import task_count
+
 # So many keys of a few numbers and dates take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -28,3 +30,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not among `keys`, a table of nothing but the key columns."""
     return lookup(rows, keys, keys.columns, "left_anti").to(rows.schema)
+
+
+def shared_by_account(rows: DataFrame) -> DataFrame:
+    """Prepare a table of few rows per account for a query that groups and joins it in many ways.
+
+    Spark computes a shuffle once if all its uses are alike, but pushing each use's filters and columns
+    down to the files makes them differ. Nothing is pushed through a generator, so behind one all uses
+    share a scan and a partitioning by account. Rows without an account are left out.
+    """
+    account = F.col("account_id")
+    placed = rows.where(account.isNotNull()).repartition(task_count(rows.sparkSession), account)
+    return placed.select(account, F.inline(F.array(F.struct(*rows.drop("account_id").columns))))

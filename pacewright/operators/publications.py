@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pacewright.config import DAILY, LABELS, WEEKLY, Labels, PeriodKind
 from pacewright.functions.numbers import as_money, money_total, total
 from pacewright.operators import archive, calendars, curves, gross, messages, targets, tracking
-from pacewright.operators.extract import cohort_rows, condensed, daily_rows, period_rows, same_period_rows
+from pacewright.operators.columns import has_any_value, other_columns
+from pacewright.operators.extract import (
+    cohort_rows,
+    condensed,
+    daily_rows,
+    daily_sums,
+    period_rows,
+    same_period_rows,
+)
 from pacewright.sources.schemas import TABLES
 
 # The key of an account's publication.
@@ -29,7 +37,12 @@ _SUMMARY = {
     "weekly_targets": ("target_rows", {}),
     "plan_lines": ("plan_lines", {"week_ad_price": "week_ad_price"}),
 }
-_PASSING_EXTRAS = ("daily_detail", "weekly_cohorts", "same_period_totals")
+# The tables that keep an extract's unknown columns, and what each calls its `dates`.
+_PASSING_EXTRAS = {
+    "daily_detail": "dates",
+    "weekly_cohorts": "act_weeks",
+    "same_period_totals": "month_category",
+}
 
 
 @dataclass(frozen=True)
@@ -37,6 +50,7 @@ class Publication:
     """One kind of publication for all accounts. Nothing in it has been computed yet.
 
     Attributes:
+        totals: The `condensed` extract.
         due: Each account that has an as-of day, with its calendar, its period and `held_back`.
         periods: The `PERIOD` of each account that gets tables.
         left_out: The extract's other accounts.
@@ -49,6 +63,7 @@ class Publication:
     """
 
     kind: PeriodKind
+    totals: DataFrame
     due: DataFrame
     periods: DataFrame
     left_out: DataFrame
@@ -74,7 +89,8 @@ def lay_out(
     Given the archive of `saved` publications, an account whose publication follows on none of them is held
     back: it gets no tables and no notice. The daily digest stands by itself and still goes out.
     """
-    totals = condensed(extract, kind, labels)
+    sums = daily_sums(extract, labels) if kind == DAILY else None
+    totals = sums.condensed if sums else condensed(extract, kind, labels)
     due = calendars.with_period(calendars.publication_calendar(totals, kind), kind, run_date)
     if saved is None:
         due = due.withColumn("held_back", F.lit(False))
@@ -95,7 +111,7 @@ def lay_out(
             ),
             "weekly_cohorts": cohort_rows(extract, kind),
             "month_curve": month_curve,
-            "plan_vs_actual": tracking.plan_vs_actual(extract, calendar, plan, labels),
+            "plan_vs_actual": tracking.plan_vs_actual(sums.by_line, calendar, plan, labels),
         }
         announced = due.select(PERIOD)
     else:
@@ -124,6 +140,7 @@ def lay_out(
     saved_at = F.lit(datetime.combine(run_date, time(), UTC))
     return Publication(
         kind=kind,
+        totals=totals,
         due=due,
         periods=periods,
         left_out=left_out,
@@ -132,7 +149,7 @@ def lay_out(
         saves=periods.withColumns({"period_kind": F.lit(kind.name), "saved_at": saved_at}),
         announced=announced,
         outbox=outbox,
-        shared=[totals, due, curve, left_out] if kind == DAILY else [totals, due, curve],
+        shared=[sums.both, totals, due, curve, left_out] if sums else [totals, due, curve],
     )
 
 
@@ -154,17 +171,14 @@ def summarise(publication: Publication, stored: Mapping[str, DataFrame]) -> Data
     account that is held back counts nothing, whatever an earlier run stored for it.
     """
     key = ["account_id", "period_label"]
-    declared = [*TABLES[publication.kind.table], *PERIOD, "act_weeks", "month_category"]
+    declared = [*TABLES[publication.kind.table], *PERIOD]
     parts, figures = [], {"stored_rows": F.count("table_name"), "extra_rows": F.count_if("has_extras")}
-    for name in publication.tables:
+    for name in (name for name in publication.tables if name in stored):
         rows, (count_name, sums) = stored[name], _SUMMARY[name]
-        has_extras = F.lit(False)
-        if name in _PASSING_EXTRAS and rows.drop(*declared).columns:
-            has_extras = F.to_json(F.struct("*").dropFields(*declared), {"ignoreNullFields": "true"}) != "{}"
+        unknown = other_columns(rows, [*declared, _PASSING_EXTRAS[name]]) if name in _PASSING_EXTRAS else []
+        has_extras = has_any_value(unknown).alias("has_extras")
         summed = [F.col(column).alias(figure) for figure, column in sums.items()]
-        parts.append(
-            rows.select(*key, F.lit(name).alias("table_name"), has_extras.alias("has_extras"), *summed)
-        )
+        parts.append(rows.select(*key, F.lit(name).alias("table_name"), has_extras, *summed))
         figures[count_name] = F.count_if(F.col("table_name") == name)
         figures |= {figure: (total if figure == "week_ad_price" else money_total)(figure) for figure in sums}
 

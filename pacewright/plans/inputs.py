@@ -1,7 +1,6 @@
 """What jobs start from: the input tables and the few results that many of them build on."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,9 @@ from pyspark.sql.types import StructType
 from pacewright.config import DAILY, PeriodKind, Settings
 from pacewright.operators import archive, calendars, curves, kpis, series, targets
 from pacewright.operators.columns import make_room, stack
+from pacewright.operators.extract import condensed
 from pacewright.session import no_rows
-from pacewright.sinks.publishing import saves_table
+from pacewright.sinks.published import SAVES, PublishedTables
 from pacewright.sinks.table import Table
 from pacewright.sources.folders import read_landing_folder
 from pacewright.sources.schemas import TABLES, ddl
@@ -32,6 +32,7 @@ class Inputs:
         self._data_dir = data_dir
         self._settings = settings
         self._opened: dict[tuple[str, bool], DataFrame] = {}
+        self._totals: dict[PeriodKind, DataFrame] = {}
 
     def table(self, name: str, keep_extras: bool = False) -> DataFrame:
         """A table is opened once, so all parts of a job see the same files."""
@@ -68,11 +69,10 @@ class Inputs:
 
     def archive(self, *kinds: PeriodKind) -> DataFrame:
         """The saves in the given archive, and those of these kinds that were published to `output_dir`."""
-        given = self.table("archive")
-        recorded = filter(None, (self._stored(saves_table(kind)) for kind in kinds))
-        return reduce(
-            DataFrame.unionByName, [saves.read().select(given.columns) for saves in recorded], given
-        )
+        given, output_dir = self.table("archive"), self._settings.output_dir
+        published = [PublishedTables(self._spark, output_dir, kind) for kind in kinds if output_dir]
+        recorded = [tables.read(SAVES, schema=given.schema).select(given.columns) for tables in published]
+        return stack(given, *recorded)
 
     def due(self, kind: PeriodKind) -> DataFrame:
         """Each account's publication for this run, and the saved one that it follows on."""
@@ -93,9 +93,15 @@ class Inputs:
         history = self.history()
         return series.pack(history.where(F.col("series").isin(*names)) if names else history)
 
+    def totals(self, kind: PeriodKind = DAILY) -> DataFrame:
+        """The `condensed` extract, on which all parts of a job share one pass."""
+        if kind not in self._totals:
+            self._totals[kind] = condensed(self.extract(kind), kind, self._settings.labels)
+        return self._totals[kind]
+
     def pace(self, kind: PeriodKind = DAILY) -> DataFrame:
-        calendar = self.calendar(kind)
-        curve = curves.month_curve(self.extract(kind), calendar, kind, self._settings.labels)
+        calendar = calendars.publication_calendar(self.totals(kind), kind)
+        curve = curves.month_curve(self.totals(kind), calendar, kind, self._settings.labels)
         return curves.expected_pace(curve, calendar)
 
     def _stored(self, name: str) -> Table | None:

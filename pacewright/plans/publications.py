@@ -47,7 +47,7 @@ def write_publication_tables(
 def gross_summary_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the daily publication's headline: gross revenue, its target and completion, and the pace."""
     inputs = Inputs(spark, data_dir, settings)
-    return gross.daily_summary(inputs.extract(), inputs.pace(), inputs.plan(), settings.labels)
+    return gross.daily_summary(inputs.totals(), inputs.pace(), inputs.plan(), settings.labels)
 
 
 def gross_summary_two_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,8 +55,8 @@ def gross_summary_two_months(spark: SparkSession, data_dir: str, settings: Setti
     inputs = Inputs(spark, data_dir, settings)
 
     def summary(kind: PeriodKind) -> DataFrame:
-        extract, pace = inputs.extract(kind), inputs.pace(kind)
-        return gross.two_month_summary(extract, pace, inputs.plan(), kind, settings.labels)
+        totals, pace = inputs.totals(kind), inputs.pace(kind)
+        return gross.two_month_summary(totals, pace, inputs.plan(), kind, settings.labels)
 
     return for_each_kind([WEEKLY, MONTHLY], summary)
 
@@ -66,7 +66,7 @@ def daily_digest(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     inputs = Inputs(spark, data_dir, settings)
     accounts = inputs.table("ad_accounts")
     return messages.daily_digest(
-        inputs.extract(), inputs.pace(), inputs.plan(), accounts, settings.run_date, settings.labels
+        inputs.totals(), inputs.pace(), inputs.plan(), accounts, settings.run_date, settings.labels
     )
 
 
@@ -86,7 +86,8 @@ def message_outbox(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     inputs = Inputs(spark, data_dir, settings)
 
     def outbox(kind: PeriodKind) -> DataFrame:
-        periods = calendars.due_periods(inputs.calendar(kind), kind, settings.run_date)
+        calendar = calendars.publication_calendar(inputs.totals()) if kind == DAILY else inputs.calendar(kind)
+        periods = calendars.due_periods(calendar, kind, settings.run_date)
         if kind == DAILY:
             rows = messages.outbox_rows(daily_digest(spark, data_dir, settings), "digest")
         else:
@@ -121,9 +122,10 @@ def unannounced_publications(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def _publish(spark: SparkSession, data_dir: str, settings: Settings, kind: PeriodKind) -> DataFrame:
-    publication = _build(spark, data_dir, settings, kind)
+    publication, outputs = _build(spark, data_dir, settings, kind), Outputs(spark, settings)
     with publishing.sharing(publication):
-        return row_counts(publishing.publish(publication, Outputs(spark, settings)))
+        stored = publishing.publish(publication, outputs)
+    return outputs.keep(f"publication_counts/{kind.name}", row_counts(stored))
 
 
 def _build(spark: SparkSession, data_dir: str, settings: Settings, kind: PeriodKind) -> Publication:

@@ -5,6 +5,7 @@ starts a series. Every job here writes under `publications/<kind>`, records its
 messages last, and returns per account what it reads back from the written tables.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 
 from pacewright.config import DAILY, DEFAULTS, MONTHLY, PERIOD_KINDS, WEEKLY, PeriodKind, Settings
 from pacewright.functions.numbers import as_money, or_zero
-from pacewright.operators import facts, kpis
-from pacewright.operators.publications import lay_out, summarise
+from pacewright.operators import calendars, facts, kpis
+from pacewright.operators.columns import make_room
+from pacewright.operators.extract import condensed
+from pacewright.operators.publications import Publication, lay_out, summarise
 from pacewright.plans import merges
 from pacewright.plans.inputs import Inputs, for_each_kind
-from pacewright.session import run_side_by_side
+from pacewright.session import cached, run_side_by_side
 from pacewright.sinks import publishing
 from pacewright.sinks.outputs import Outputs
+from pacewright.sinks.table import OWN_COLUMNS
 
 _DUE = ["account_id", "as_of", "period_label", "held_back"]
 _OUTLOOK = ["month_end_spend", "month_end_price", "message"]
@@ -63,14 +67,14 @@ def publish_from_uploads(spark: SparkSession, data_dir: str, settings: Settings
     settings = replace(settings, output_dir=outputs.path)
     merges.merge_plans(Inputs(spark, data_dir, settings), outputs, settings.run_date.year)
 
-    def merge_and_publish(_: str, kind: PeriodKind) -> DataFrame:
+    def merge_and_publish(kind: PeriodKind) -> DataFrame:
         loaded = merges.merge_exports(Inputs(spark, data_dir, settings), outputs, kind).uploaded
         price = F.col("detail_price" if kind == DAILY else "period_price").alias("detail_price")
         published = _publish(spark, data_dir, settings, kind).join(loaded, "account_id", "left")
         return published.select(*_DUE, "file_id", "stored_rows", "extra_rows", "plan_lines", price, "message")
 
-    results = run_side_by_side(spark, merge_and_publish, {kind.name: kind for kind in PERIOD_KINDS})
-    stacked = for_each_kind(PERIOD_KINDS, lambda kind: results[kind.name])
+    results = run_side_by_side(spark, merge_and_publish, PERIOD_KINDS)
+    stacked = for_each_kind(PERIOD_KINDS, results.get)
     return stacked.select("account_id", F.col("period_kind").alias("period_kind"), *stacked.columns[2:])
 
 
@@ -82,44 +86,54 @@ def publish_corrected_daily(spark: SparkSession, data_dir: str, settings: Settin
     """
     outputs = Outputs(spark, settings)
     settings = replace(settings, output_dir=outputs.path)
-    inputs, table = Inputs(spark, data_dir, settings), outputs.table("corrected_extract")
-    extract = inputs.extract(keep_extras=True)
-    table.replace_all(facts.corrected_extract(extract, inputs.table("daily_updates"), inputs.calendar()))
-    corrected = table.read().where(~F.col(facts.IS_PENDING)).drop(facts.IS_PENDING)
-    pending = table.read().where(facts.IS_PENDING).groupBy("account_id").count()
-
-    def sums(rows: DataFrame) -> DataFrame:
-        figures = kpis.account_figures(kpis.day_totals(rows, settings.labels))
+    inputs = Inputs(spark, data_dir, settings)
+    extract = make_room(inputs.extract(keep_extras=True), *OWN_COLUMNS)
+    table = outputs.table("corrected_extract", [facts.IS_PENDING], rebalance=False)
+
+    def sums(totals: DataFrame) -> DataFrame:
+        figures = kpis.account_figures(kpis.day_totals(totals, settings.labels))
         return figures.select("account_id", "cumulate_spend", "cumulate_all_price")
 
-    return (
-        _publish(spark, data_dir, settings, DAILY, corrected)
-        .join(sums(corrected), "account_id")
-        .join(sums(extract).toDF("account_id", "spend_before", "price_before"), "account_id")
-        .join(pending, "account_id", "left")
-        .select(
-            *_DUE,
-            "detail_rows",
-            "detail_price",
-            or_zero("count").alias("pending_cells"),
-            "cumulate_spend",
-            "cumulate_all_price",
-            as_money(F.col("cumulate_spend") - F.col("spend_before")).alias("spend_change"),
-            as_money(F.col("cumulate_all_price") - F.col("price_before")).alias("price_change"),
-            F.split("message", "\n", 3)[2].alias("body"),
-            "message",
+    def describe(publication: Publication, stored: dict[str, DataFrame]) -> DataFrame:
+        pending = table.read().where(facts.IS_PENDING).groupBy("account_id").count()
+        return (
+            summarise(publication, {name: stored[name] for name in ("daily_detail", "month_curve", "outbox")})
+            .join(sums(publication.totals), "account_id")
+            .join(sums(before).toDF("account_id", "spend_before", "price_before"), "account_id")
+            .join(pending, "account_id", "left")
+            .select(
+                *_DUE,
+                "detail_rows",
+                "detail_price",
+                or_zero("count").alias("pending_cells"),
+                "cumulate_spend",
+                "cumulate_all_price",
+                as_money(F.col("cumulate_spend") - F.col("spend_before")).alias("spend_change"),
+                as_money(F.col("cumulate_all_price") - F.col("price_before")).alias("price_change"),
+                F.split("message", "\n", 3)[2].alias("body"),
+                "message",
+            )
         )
-    )
+
+    with cached(condensed(extract, DAILY, settings.labels)) as before:
+        calendar = calendars.publication_calendar(before)
+        table.replace_all(facts.corrected_extract(extract, inputs.table("daily_updates"), calendar))
+        corrected = table.read().where(~F.col(facts.IS_PENDING)).drop(facts.IS_PENDING)
+        return _publish(spark, data_dir, settings, DAILY, corrected, describe)
 
 
 def _publish(
-    spark: SparkSession, data_dir: str, settings: Settings, kind: PeriodKind, extract: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    kind: PeriodKind,
+    extract: DataFrame | None = None,
+    describe: Callable[[Publication, dict[str, DataFrame]], DataFrame] = summarise,
 ) -> DataFrame:
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
     extract = inputs.extract(kind, keep_extras=True) if extract is None else extract
     accounts, saved = inputs.table("ad_accounts"), inputs.archive(kind)
     publication = lay_out(kind, extract, inputs.plan(), accounts, settings.run_date, settings.labels, saved)
-    summary = outputs.table(f"publication_summaries/{kind.name}")
     with publishing.sharing(publication):
-        summary.replace_all(summarise(publication, publishing.publish(publication, outputs)))
-    return summary.read()
+        stored = publishing.publish(publication, outputs)
+        return outputs.keep(f"publication_summaries/{kind.name}", describe(publication, stored))

@@ -1,6 +1,6 @@
 """Starting a Spark session and running work on it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -66,15 +66,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_side_by_side(
-    spark: SparkSession, action: Callable[[str, Item], Result], items: Mapping[str, Item]
-) -> dict[str, Result]:
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
     """Run an action on several items at once, so that small ones do not leave the cluster idle.
 
     Returns only when all have ended, and raises if any of them failed.
     """
     with ThreadPoolExecutor(len(items)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name, item)
-            for name, item in items.items()
-        }
-    return {name: task.result() for name, task in running.items()}
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: task.result() for item, task in running.items()}

@@ -1 +1 @@
-"""Where jobs keep their results. Nothing in this package deletes a file."""
+"""Where jobs keep their results. Only a job's own failed draft is ever deleted."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.config import Settings
 from pacewright.session import shared_folder
 from pacewright.sinks.table import Table
-from pacewright.sources.schemas import CSV_DIALECT
 
 logger = logging.getLogger(__name__)
 
@@ -26,8 +25,8 @@ class Outputs:
     def table(self, name: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> Table:
         return Table(self._spark, f"{self.path}/{name}", partition_by, self._buckets, rebalance)
 
-    def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write CSV files that a spreadsheet can open to a new folder, and read them back."""
-        path = f"{self.path}/{name}"
-        rows.write.options(**CSV_DIALECT).csv(path)
-        return self._spark.read.options(**CSV_DIALECT).csv(path, schema=rows.schema)
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a result as a table and read it back, so that it stays readable whatever runs later."""
+        table = self.table(name)
+        table.replace_all(rows)
+        return table.read()

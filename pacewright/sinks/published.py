@@ -1,62 +1,114 @@
-"""A publication table as its readers see it: ordinary Parquet by period, holding each current row once."""
+"""The tables of one kind of publication, which change all together or not at all.
+
+Each is ordinary Parquet by period, and holds each current row once:
+
+    daily/month_curve/period_start=2024-03-21/part-....parquet
+    daily/_drafts/5f0c.../month_curve/...     a revision that is being written
+    daily/_ready/month_curve/...              a complete revision that is being swapped in
+    daily/_history/9be1.../_replaced/...      what an earlier revision replaced
+
+A revision counts from the one rename that makes its draft `_ready`. If a job fails before that, no
+table has changed. If it dies after, `PublishedTables.read` already gives the whole new revision, and the
+next writer completes the swap for those who read the folders directly.
+"""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pacewright.config import PeriodKind
 from pacewright.filesystem import Folder
+from pacewright.operators.columns import stack
 from pacewright.operators.joins import without_keys
 from pacewright.session import no_rows
+from pacewright.sources.layouts import read_all_columns
+
+# These two vouch for the other tables, so they are swapped in last, in this order.
+SAVES, OUTBOX = "saves", "outbox"
 
 _PARTITION = "period_start"
+_READY = "_ready"
 
+# Writes a table's name, its new rows and the keys that they replace to a draft, and gives their schema.
+Stage = Callable[[str, DataFrame, DataFrame], StructType]
 
-class PublishedTable:
-    """The table `<folder>/<name>`. It takes one writer at a time.
 
-    New versions of periods are written under `<folder>/_work/<name>` and then swapped in by renaming.
-    A job that fails before the swap changes nothing, and the next one completes a swap that was
-    interrupted. The versions that were replaced are kept there under `history`.
-    """
+class PublishedTables:
+    """The tables in `<output_dir>/publications/<kind>`. They take one writer at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.path = f"{folder}/{name}"
+    def __init__(self, spark: SparkSession, output_dir: str, kind: PeriodKind):
         self._spark = spark
-        self._folder = Folder(spark, folder)
-        self._name, self._work, self._ready = name, f"_work/{name}", f"_work/{name}/ready"
+        self._folder = Folder(spark, f"{output_dir}/publications/{kind.name}")
+
+    def read(
+        self, name: str, period_starts: Collection[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame | None:
+        """A table's current rows, or those of some periods.
+
+        Without a `schema` they have the columns of all those periods, and the result is None if nothing
+        is stored for them.
+        """
+        wanted = None if period_starts is None else _folder_names(period_starts)
+        parts, overridden = [], set()
+        for table in (f"{_READY}/{name}", name):
+            periods = self._periods(table) - overridden
+            overridden |= periods
+            periods = sorted(periods if wanted is None else periods & wanted)
+            if table != name:
+                periods = [period for period in periods if self._folder.children(f"{table}/{period}")]
+            if periods:
+                parts.append(self._scan(f"{self._folder.path}/{table}", periods, schema))
+        if parts:
+            return stack(*parts)
+        return None if schema is None else no_rows(self._spark, schema)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, period_starts: Collection[str]) -> DataFrame:
-        """Replace the rows of `keys`, which lie in these periods, by `rows`, and read the periods back."""
+    @contextmanager
+    def revision(self, period_starts: Collection[str]) -> Iterator[Stage]:
+        """Stage changes to these periods of any tables, from any threads, and then apply them together."""
         self._swap_in()
-        periods = {f"{_PARTITION}={start}" for start in period_starts}
-        stored = self._read(periods, self._spark.read.option("mergeSchema", True))
-        if stored is not None:
-            others = without_keys(stored.withColumn(_PARTITION, stored[_PARTITION].cast("date")), keys)
-            rows = rows.unionByName(others, allowMissingColumns=True)
-
-        draft = f"{self._work}/drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder.path}/{draft}", partitionBy=_PARTITION)
-        for emptied in periods.difference(self._folder.children(draft)):
-            self._folder.make(f"{draft}/{emptied}")
-        self._folder.move(draft, self._ready)
+
+        def stage(name: str, rows: DataFrame, keys: DataFrame) -> StructType:
+            stored = self.read(name, period_starts)
+            if stored is not None:
+                rows = stack(rows, without_keys(stored, keys))
+            rows.write.parquet(f"{self._folder.path}/{draft}/{name}", partitionBy=_PARTITION)
+            # An empty folder says that a period has no rows any more.
+            for emptied in _folder_names(period_starts) - self._periods(f"{draft}/{name}"):
+                self._folder.make(f"{draft}/{name}/{emptied}")
+            return rows.schema
+
+        with self._folder.drafting(_READY) as draft:
+            yield stage
         self._swap_in()
-        written = self._read(periods, self._spark.read.schema(rows.schema))
-        return no_rows(self._spark, rows.schema) if written is None else written
 
-    def _read(self, periods: set[str], reader: DataFrameReader) -> DataFrame | None:
-        paths = [f"{self.path}/{name}" for name in self._folder.children(self._name) if name in periods]
-        return reader.option("basePath", self.path).parquet(*paths) if paths else None
+    def _scan(self, table: str, periods: list[str], schema: StructType | None) -> DataFrame:
+        if schema is None:
+            rows = read_all_columns(self._spark, table, periods)
+            return rows.withColumn(_PARTITION, F.col(_PARTITION).cast("date"))
+        reader = self._spark.read.schema(schema).option("basePath", table)
+        return reader.parquet(*(f"{table}/{period}" for period in periods))
+
+    def _periods(self, table: str) -> set[str]:
+        return {child for child in self._folder.children(table) if child.startswith(f"{_PARTITION}=")}
 
     def _swap_in(self) -> None:
-        """Put the periods that are ready in place. Repeating this from any point does no harm."""
-        folder, ready = self._folder, self._ready
-        if not folder.exists(ready):
+        """Put the revision that is ready in place. Repeating this from any point does no harm."""
+        folder = self._folder
+        if not folder.exists(_READY):
             return
-        for period in folder.children(ready):
-            if period.startswith(_PARTITION):
-                if folder.exists(f"{self._name}/{period}"):
-                    folder.move(f"{self._name}/{period}", f"{ready}/replaced/{period}")
-                if folder.children(f"{ready}/{period}"):
-                    folder.move(f"{ready}/{period}", f"{self._name}/{period}")
-        folder.move(ready, f"{self._work}/history/{uuid.uuid4().hex}")
+        names = [name for name in folder.children(_READY) if not name.startswith("_")]
+        for name in sorted(names, key=lambda name: (name == OUTBOX, name == SAVES, name)):
+            for place in sorted(f"{name}/{period}" for period in self._periods(f"{_READY}/{name}")):
+                if folder.exists(place):
+                    folder.move(place, f"{_READY}/_replaced/{place}")
+                if folder.children(f"{_READY}/{place}"):
+                    folder.move(f"{_READY}/{place}", place)
+        folder.move(_READY, f"_history/{uuid.uuid4().hex}")
+
+
+def _folder_names(period_starts: Collection[str]) -> set[str]:
+    return {f"{_PARTITION}={start}" for start in period_starts}

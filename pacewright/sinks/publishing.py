@@ -1,28 +1,25 @@
-"""Write a publication out. Both ways return its tables as read back from the files."""
+"""Write all of a publication's tables, or none. Both ways return them as read back from the files."""
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pacewright.config import PeriodKind
+from pacewright.filesystem import Folder
+from pacewright.operators.columns import flattened, make_room
 from pacewright.operators.joins import broadcast_if_small, lookup, without_keys
 from pacewright.operators.publications import PERIOD, Publication
 from pacewright.session import cached, run_side_by_side
 from pacewright.sinks.outputs import Outputs
-from pacewright.sinks.published import PublishedTable
+from pacewright.sinks.published import OUTBOX, SAVES, PublishedTables
+from pacewright.sources.schemas import CSV_DIALECT
 
 # Within an account, a table is sorted by the first of these columns that it has.
 _READING_ORDER = ["row_no", "dates", "week_no", "month_category"]
 
 
-def saves_table(kind: PeriodKind) -> str:
-    """Where the publications of a kind are recorded once they are stored."""
-    return f"publication_saves/{kind.name}"
-
-
 @contextmanager
 def sharing(publication: Publication) -> Iterator[None]:
     """Cache what the tables have in common, so that every series is fitted once.
@@ -36,35 +33,46 @@ def sharing(publication: Publication) -> Iterator[None]:
 
 
 def publish(publication: Publication, outputs: Outputs) -> dict[str, DataFrame]:
-    """Store a publication's tables by period, then record each account's save, and then queue its message.
+    """Store a publication's tables by period, each account's save and its message, as one revision.
 
     Each account's publication replaces its earlier one of the same period label and leaves all others
-    alone. Neither a save nor a message ever stands for tables that failed to be written.
+    alone. If any table fails, readers keep the old version of all, and no save or message appears.
     """
-    spark, folder = publication.due.sparkSession, f"{outputs.path}/publications/{publication.kind.name}"
+    spark = publication.due.sparkSession
+    published = PublishedTables(spark, outputs.path, publication.kind)
     due_starts = publication.due.select(F.col("period_start").cast("string")).distinct()
     starts = [start for (start,) in due_starts.collect()]
     with_period = _filing(publication)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return PublishedTable(spark, folder, name).upsert(with_period(rows), publication.periods, starts)
+    def write(name: str) -> StructType:
+        if name == OUTBOX:
+            return stage(name, publication.outbox(), publication.announced)
+        rows = publication.saves if name == SAVES else with_period(publication.tables[name])
+        return stage(name, rows, publication.periods)
 
-    steps = {name: partial(store, name, rows) for name, rows in publication.tables.items()}
-    done = run_side_by_side(spark, lambda _, step: step(), steps | {"outbox": publication.outbox})
-    saves = outputs.table(saves_table(publication.kind), partition_by=["period_start"], rebalance=False)
-    saves.upsert(publication.saves, keys=publication.periods)
-    outbox = PublishedTable(spark, folder, "outbox").upsert(done["outbox"], publication.announced, starts)
-    return done | {"outbox": outbox}
+    with published.revision(starts) as stage:
+        schemas = run_side_by_side(spark, write, [*publication.tables, SAVES, OUTBOX])
+    return {name: published.read(name, starts, schemas[name]) for name in [*publication.tables, OUTBOX]}
 
 
 def export_csv(publication: Publication, outputs: Outputs, folder: str) -> dict[str, DataFrame]:
-    """Write a publication's tables as CSV files into a folder that does not exist yet."""
-    with_period = _filing(publication)
+    """Write a publication's tables for spreadsheets, into a new folder that appears once it is complete.
+
+    Nested columns of an export are written as JSON.
+    """
+    spark, with_period = publication.due.sparkSession, _filing(publication)
 
-    def export(name: str, rows: DataFrame) -> DataFrame:
-        return outputs.export_csv(f"{folder}/{name}", with_period(rows))
+    def write(name: str) -> StructType:
+        rows = flattened(with_period(publication.tables[name]))
+        rows.write.options(**CSV_DIALECT).csv(f"{outputs.path}/{draft}/{name}")
+        return rows.schema
 
-    return run_side_by_side(publication.due.sparkSession, export, publication.tables)
+    with Folder(spark, outputs.path).drafting(folder) as draft:
+        schemas = run_side_by_side(spark, write, publication.tables)
+    return {
+        name: spark.read.options(**CSV_DIALECT).csv(f"{outputs.path}/{folder}/{name}", schema=schema)
+        for name, schema in schemas.items()
+    }
 
 
 def _filing(publication: Publication) -> Callable[[DataFrame], DataFrame]:
@@ -76,10 +84,11 @@ def _filing(publication: Publication) -> Callable[[DataFrame], DataFrame]:
     accounts = broadcast_if_small(publication.left_out if common else publication.periods)
 
     def with_period(rows: DataFrame) -> DataFrame:
+        rows = make_room(rows, *PERIOD[1:])
         if common:
             filed = without_keys(rows, accounts).withColumns(common)
         else:
-            filed = lookup(rows.drop(*PERIOD[1:]), accounts, ["account_id"])
+            filed = lookup(rows, accounts, ["account_id"])
         order = [name for name in _READING_ORDER if name in rows.columns]
         return filed.sortWithinPartitions("period_start", "account_id", *order[:1])
 

@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewright.filesystem import Folder
+from pacewright.operators.columns import other_columns, stack
 from pacewright.operators.joins import without_keys
 from pacewright.session import no_rows
 
 # Name this among a table's partition columns to divide it by a hash of `account_id`.
 ACCOUNT_BUCKET = "account_bucket"
+# The names that a table uses for its folders, and that its rows therefore cannot have.
+OWN_COLUMNS = (ACCOUNT_BUCKET, "write_id")
 
 _COMMITS = "_commits"
 _VERSIONS = "_versions"
@@ -126,6 +129,8 @@ class Table:
         built_from: str | None = None,
     ) -> None:
         """Replace every partition that `rows` has a row in, and clear the others of `emptied`."""
+        if other_columns(rows, OWN_COLUMNS) != rows.columns:
+            raise ValueError(f"the rows for {self.path} must have no column named like {OWN_COLUMNS}")
         before, folder = self._commit, f"{_VERSIONS}/write_id={uuid.uuid4()}"
         placed = self._with_bucket(rows)
         if self._rebalance and before.partition_by:
@@ -179,7 +184,7 @@ class Table:
         touched = self.partitions_of(keys) if self.exists else set()
         stored = self.read(touched) if self.exists else seed
         if stored is not None:
-            rows = without_keys(stored, keys.distinct()).unionByName(rows, allowMissingColumns=True)
+            rows = stack(without_keys(stored, keys.distinct()), rows)
         self.replace_partitions(rows, touched)
 
     def unused_folders(self) -> list[str]:

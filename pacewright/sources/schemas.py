@@ -40,6 +40,9 @@ PERIOD_EXPORT: Columns = {
     **MEASURES,
 }
 
+# An uploaded row's values under unknown headers, as a JSON object of texts; null if it has none.
+EXTRAS = "extras"
+
 PLAN_SHEET: Columns = {
     "channel_name": "string",
     "region": "string",

@@ -75,7 +75,8 @@ def test_lookup_spreads_a_hot_account_over_tasks(large, how):
     ("name", "passes", "shuffles"),
     [
         ("daily_publication", 4, 0),
-        ("write_publication_tables", 4, 0),
+        ("write_publication_tables", 3, 0),
+        ("publish_corrected_daily", 5, 2),
         ("daily_fact_upsert", 3, 2),
         ("kpi_backfill", 1, 0),
     ],
@@ -99,9 +100,20 @@ def test_kpis_read_only_their_rows_and_columns(large, sample_dir):
     assert columns == ["account_id", "category", "dates", "channel_type", "spending", "price"]
 
 
-@pytest.mark.parametrize(
-    "name", ["daily_digest", "forecast_ad_revenue", "series_outliers", "forecast_backtest"]
-)
+@pytest.mark.parametrize("name", ["daily_digest", "gross_summary_daily", "expected_pace", "message_outbox"])
+def test_figures_and_pace_share_one_pass_over_the_extract(large, many_campaigns, work_done, name):
+    work = work_done(lambda: JOBS[name](large, many_campaigns).collect())
+    assert work.rows_read == 42_000 and work.rows_shuffled < 1000
+
+
+def test_digest_scans_and_fits_once_when_joins_are_broadcast(spark, messy_dir):
+    result = JOBS["daily_digest"](spark, messy_dir)
+    result.collect()
+    plan = plan_of(result)
+    assert plan.count("seasonal_model(") == len(re.findall(r"FileScan parquet \[[^]]*category#", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["forecast_ad_revenue", "series_outliers", "forecast_backtest"])
 def test_series_are_fitted_once_and_the_calendar_is_scanned_once(spark, messy_dir, name):
     result = JOBS[name](spark, messy_dir)
     result.collect()

@@ -194,6 +194,6 @@ def test_corrections_show_in_the_detail_and_the_digest(spark, tmp_path, settings
     assert untouched[:-2] == (2, MARCH_21, "20240321", True, 0, 0, 0, 8, 0, 0, 0)
     assert "累计花费$ 177.00" in corrected[-2] and corrected[-1].split("\n")[2:] == corrected[-2].split("\n")
     assert untouched[-1] == before[2]
-    assert values(published("daily/daily_detail"), "spending", "remark") == [(77, "row 1"), (100, "row 4")]
+    assert values(published("daily/daily_detail"), "spending", "remark") == [(77, None), (100, "row 4")]
     queued = values(published("daily/outbox"), "account_id", "content")
     assert queued == [(1, corrected[-1]), (2, before[2]), (3, before[3])]

@@ -1,19 +1,21 @@
 """Stored tables change wholly or not at all, and only where they have to."""
 
 from datetime import date
-from itertools import count
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pacewright import Settings
+from pacewright.config import DAILY
 from pacewright.filesystem import Folder
+from pacewright.session import run_side_by_side
 from pacewright.sinks import journal
 from pacewright.sinks.outputs import Outputs
-from pacewright.sinks.published import PublishedTable
+from pacewright.sinks.published import PublishedTables
 from pacewright.sinks.table import ACCOUNT_BUCKET, Table
 from tests.tables import values
 
@@ -22,7 +24,10 @@ FEBRUARY, MARCH = date(2024, 2, 1), date(2024, 3, 1)
 
 @pytest.fixture
 def rows(spark):
-    return lambda *tuples: spark.createDataFrame(list(tuples), "account_id long, month date, amount long")
+    schema = pa.schema({"account_id": pa.int64(), "month": pa.date32(), "amount": pa.int64()})
+    return lambda *tuples: spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in tuples], schema)
+    )
 
 
 @pytest.fixture
@@ -92,31 +97,40 @@ def test_journal_folds_its_segments_and_counts_each_batch_once(spark, rows, tmp_
     assert values(sums.read(), "amount") == [11_111]
 
 
-@pytest.mark.parametrize("moves_before_the_crash", range(5))
-def test_interrupted_publication_is_completed_or_never_shows(
+@pytest.mark.parametrize("moves_before_the_crash", range(8))
+def test_interrupted_revision_shows_in_all_tables_or_in_none(
     spark, rows, tmp_path, monkeypatch, moves_before_the_crash
 ):
-    def upsert(new_rows, *keys):
+    published, names = PublishedTables(spark, str(tmp_path), DAILY), ("outbox", "sums")
+
+    def revise(new_rows, *keys):
         named = [
             part.withColumnRenamed("month", "period_start") for part in (new_rows, rows(*keys).drop("amount"))
         ]
-        PublishedTable(spark, str(tmp_path), "sums").upsert(*named, {str(month) for _, month, _ in keys})
+        with published.revision({str(month) for _, month, _ in keys}) as stage:
+            run_side_by_side(spark, lambda name: stage(name, *named), names)
 
     first = [(1, FEBRUARY, 10), (1, MARCH, 20), (2, MARCH, 30)]
-    upsert(rows(*first), *first)
-    move, moves = Folder.move, count()
+    revise(rows(*first), *first)
+    move, moved_to = Folder.move, []
 
-    def move_or_crash(*arguments):
-        if next(moves) == moves_before_the_crash:
+    def move_or_crash(folder, name, new_name):
+        if len(moved_to) == moves_before_the_crash:
             raise RuntimeError("power cut")
-        move(*arguments)
+        moved_to.append(new_name)
+        move(folder, name, new_name)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         patch.setattr(Folder, "move", move_or_crash)
-        upsert(rows((1, MARCH, 21)), *first[:2])
-    upsert(rows((3, MARCH, 40)), (3, MARCH, 0))
-    expected = [21, 30, 40] if moves_before_the_crash else [10, 20, 30, 40]
-    assert values(spark.read.parquet(f"{tmp_path}/sums"), "amount") == expected
+        revise(rows((1, MARCH, 21)), *first[:2])
+    expected = [21, 30] if moves_before_the_crash else [10, 20, 30]
+    assert [values(published.read(name), "amount") for name in names] == [expected] * 2
+    assert moved_to == sorted(moved_to, key=lambda name: "outbox" in name)
+
+    revise(rows((3, MARCH, 40)), (3, MARCH, 0))
+    for name in names:
+        in_place = spark.read.parquet(f"{tmp_path}/publications/daily/{name}")
+        assert values(in_place, "amount") == [*expected, 40]
 
 
 def test_failed_write_changes_nothing(spark, rows, table):
