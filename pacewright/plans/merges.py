@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pacewright.config import PeriodKind
 from pacewright.functions.numbers import checksum
 from pacewright.operators import targets
+from pacewright.operators.columns import make_room, stack
 from pacewright.operators.joins import lookup
 from pacewright.plans.inputs import MERGED_PLAN, Inputs
-from pacewright.session import cached
+from pacewright.session import cached, no_rows
 from pacewright.sinks.outputs import Outputs
-from pacewright.sinks.table import ACCOUNT_BUCKET
+from pacewright.sinks.table import ACCOUNT_BUCKET, OWN_COLUMNS
 from pacewright.sources import uploads
-from pacewright.sources.schemas import TABLES
+from pacewright.sources.schemas import EXTRAS, TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +41,8 @@ def merge_exports(inputs: Inputs, outputs: Outputs, kind: PeriodKind) -> Merged:
             outputs,
             kind.table,
             ACCOUNT_BUCKET,
-            given=inputs.given(kind.table, keep_extras=True),
-            rows=rows.select(*TABLES[kind.table], uploads.EXTRAS),
+            given=make_room(inputs.given(kind.table, keep_extras=True), EXTRAS, *OWN_COLUMNS),
+            rows=rows.select(*TABLES[kind.table], EXTRAS),
             keys=loaded.read().select("account_id"),
         )
     return Merged(merged, loaded.read())
@@ -75,20 +76,20 @@ def _merge(
 ) -> DataFrame:
     """Replace the stored rows of `keys` by the uploaded `rows`, in a table that starts as `given`.
 
-    A key that is new or has changed in `given` since the last merge is taken from there again, unless
-    it is among `keys`. Any other keeps its rows, even if the file they came from is long gone.
+    Any other key keeps the rows of its last upload, even if that file is long gone. Only one that never
+    had an upload follows `given`, and is taken from there again if it is new or has changed.
     """
-    stored, taken = outputs.table(name, partition_by=[partition]), outputs.table(f"merged_from/{name}")
-    checksums = given.groupBy(keys.columns).agg(checksum().alias("checksum"))
+    key = keys.columns
+    stored, origins = outputs.table(name, partition_by=[partition]), outputs.table(f"merged_from/{name}")
+    # Per key, the checksum of its rows in `given` when they were taken, or null if they were uploaded.
+    checksums = given.groupBy(key).agg(checksum().alias("checksum"))
+    earlier = origins.read() if origins.exists else no_rows(given.sparkSession, checksums.schema)
+    uploaded = earlier.where(F.col("checksum").isNull()).select(key).unionByName(keys).distinct()
+    following = checksums.join(uploaded, key, "left_anti")
     if stored.exists:
-        changed = checksums.join(taken.read(), checksums.columns, "left_anti") if taken.exists else checksums
-        renewed = changed.select(keys.columns).join(keys, keys.columns, "left_anti")
-        rows = lookup(given, renewed, keys.columns, "left_semi").unionByName(rows, allowMissingColumns=True)
+        renewed = following.join(earlier, following.columns, "left_anti").select(key)
+        rows = stack(lookup(given, renewed, key, "left_semi"), rows)
         keys = keys.unionByName(renewed)
     stored.upsert(rows, keys, seed=given)
-    taken.replace_all(checksums if not taken.exists else _updated(taken.read(), checksums, keys.columns))
+    origins.replace_all(stack(following, uploaded))
     return stored.read()
-
-
-def _updated(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    return new.unionByName(old.join(new, key, "left_anti"))

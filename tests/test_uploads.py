@@ -338,3 +338,18 @@ def test_extract_survives_bulk_csv(spark, messy_dir, tmp_path):
     expected = extract.withColumn("num_dev", F.lit(None).cast("bigint")).replace("", None)
     read_back = read_csv_extract(spark, f"{tmp_path}/csv").select(extract.columns)
     assert_same_table(read_back.toArrow(), expected.toArrow())
+
+
+def test_uploaded_rows_outlive_a_change_to_the_given_ones(spark, tmp_path):
+    settings = Settings(output_dir=f"{tmp_path}/out")
+
+    def merge(given_day: str, uploaded: list) -> list:
+        stored = [daily(given_day, account_id=account_id) for account_id in (1, 2)]
+        files = [upload("data_daily.csv", csv_file(uploaded))]
+        data = write_data(tmp_path / given_day, daily_extract=stored, landing_files=files)
+        return values(ingest.extract_snapshot_merge(spark, data, settings), "account_id", "action", "as_of")
+
+    merge("2024-03-08", export(1, "2024-03-10"))
+    for day in (9, 11):
+        expected = [(1, "kept", date(2024, 3, 10)), (2, "kept", date(2024, 3, day))]
+        assert merge(f"2024-03-{day:02}", [HEADER]) == expected
