@@ -21,6 +21,10 @@ class Text(str):
     """A workbook cell that is stored as text, so it is no number even if it looks like one."""
 
 
+class Error(str):
+    """What a failed formula shows, such as #DIV/0!. It is no value in any column."""
+
+
 def workbook_sheets(content: bytes, names: Collection[str] | None) -> Iterator[tuple[str, Rows]]:
     """The sheets with the given names, or the first sheet in tab order if there are none."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
@@ -58,13 +62,15 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, shared_texts: list[Text]) -> R
 
 
 def _cell_value(cell: Element, namespace: str, shared_texts: list[Text]) -> str:
-    """A formula gives its stored result, and an error such as #DIV/0! gives nothing."""
+    """A formula gives its stored result."""
     cell_type = cell.get("t", "n")
     if cell_type == "inlineStr":
         return next(map(_text, cell.findall(namespace + "is")), "")
     stored = cell.findtext(namespace + "v")
-    if not stored or cell_type == "e":
+    if not stored:
         return ""
+    if cell_type == "e":
+        return Error(stored)
     if cell_type == "n":
         # The shortest form of a double is what was typed: 2.675 for 2.6749999999999998.
         return stored if stored.isdigit() else repr(float(stored)).removesuffix(".0")

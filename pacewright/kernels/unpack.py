@@ -9,7 +9,8 @@ import csv
 import io
 import re
 import zlib
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -23,24 +24,24 @@ from pacewright.kernels import sheets
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 
+# `header` names all columns, and `untitled` those that had no name. `refused` cells are blank in `records`.
 PIECE = pa.schema(
     {
         "problem": pa.string(),
         "sheet_name": pa.string(),
         "header": pa.list_(pa.string()),
+        "untitled": pa.list_(pa.string()),
         "row_numbers": pa.list_(pa.int64()),
         "records": pa.string(),
+        "refused": pa.list_(pa.struct({"row_no": pa.int64(), "header": pa.string(), "text": pa.string()})),
     }
 )
 RECORDS_PER_PIECE = 5_000
 
 _RECORD_END = r"(?:[\r\n]++|\Z)"
 
-# Gives the pieces of a file from its content and the names of the sheets to read.
-Reader = Callable[[bytes, list[str] | None], Iterator[dict]]
 
-
-def cut_files(batches: Iterator[pa.RecordBatch], workbooks: bool, read: Reader) -> Iterator[pa.RecordBatch]:
+def cut_files(batches: Iterator[pa.RecordBatch], workbooks: bool) -> Iterator[pa.RecordBatch]:
     """Replace either each workbook or each CSV file by its pieces, and pass all other rows on.
 
     Every file ends in a row without records, which names its `problem` if it has one.
@@ -54,7 +55,11 @@ def cut_files(batches: Iterator[pa.RecordBatch], workbooks: bool, read: Reader)
             try:
                 if not content:
                     raise ValueError("the file has no content")
-                pieces = read(content, file["sheet_names"])
+                if workbooks:
+                    numeric = {name for name, data_type in file["types"] if data_type != "string"}
+                    pieces = workbook_pieces(content, file["sheet_names"], numeric)
+                else:
+                    pieces = csv_pieces(content)
             except MemoryError:
                 raise
             except Exception as error:
@@ -64,7 +69,21 @@ def cut_files(batches: Iterator[pa.RecordBatch], workbooks: bool, read: Reader)
                 yield pa.RecordBatch.from_pylist([file | piece], files.schema)
 
 
-def csv_pieces(content: bytes, _: list[str] | None = None) -> Iterator[dict]:
+def column_names(titles: list[str]) -> dict[str, list[str]]:
+    """A piece's `header` and `untitled`. A made-up name is never one that the file has itself."""
+    names, taken, unclaimed, repeats = [], set(titles), set(titles) - {""}, Counter()
+    for place, title in enumerate(titles):
+        name = stem = title or f"Unnamed: {place}"
+        while title not in unclaimed and name in taken:
+            repeats[stem] += 1
+            name = f"{stem}.{repeats[stem]}"
+        unclaimed.discard(title)
+        taken.add(name)
+        names.append(name)
+    return {"header": names, "untitled": [name for name, title in zip(names, titles) if not title]}
+
+
+def csv_pieces(content: bytes) -> Iterator[dict]:
     """Cut a UTF-8 CSV file between records. Empty lines are no records."""
     any_record = re.compile(rf"[\r\n]*+({FIELD}(?:,{FIELD})*+){_RECORD_END}".encode())
     first = any_record.match(content, len(codecs.BOM_UTF8) * content.startswith(codecs.BOM_UTF8))
@@ -88,10 +107,10 @@ def csv_pieces(content: bytes, _: list[str] | None = None) -> Iterator[dict]:
     for start, stop in spans:
         content[start:stop].decode()
 
-    numbers = range(1, records + 1)
+    numbers, names = range(1, records + 1), column_names(header)
     return (
         {
-            "header": header,
+            **names,
             "row_numbers": list(numbers[index * RECORDS_PER_PIECE :][:RECORDS_PER_PIECE]),
             "records": content[start:stop],
         }
@@ -102,28 +121,32 @@ def csv_pieces(content: bytes, _: list[str] | None = None) -> Iterator[dict]:
 def workbook_pieces(
     content: bytes, sheet_names: list[str] | None, numeric: Collection[str]
 ) -> Iterator[dict]:
-    """Turn sheets into CSV text. Cells that are stored as text do not count under a `numeric` header."""
+    """Turn sheets into CSV text. Error cells are refused, as is text under a `numeric` header."""
     pieces = []
     for sheet_name, rows in sheets.workbook_sheets(content, sheet_names):
-        header = []
+        titles = []
         while chunk := list(islice(rows, RECORDS_PER_PIECE)):
             if chunk[0][0] == 0:
-                header = chunk.pop(0)[1]
-            numbers = {place for place, name in enumerate(header) if name in numeric}
-            text = io.StringIO()
-            csv.writer(text).writerows(
-                [
-                    "" if type(cell) is sheets.Text and place in numbers else cell
-                    for place, cell in enumerate(cells)
-                ]
-                for _, cells in chunk
-            )
-            pieces.append(
-                {
-                    "sheet_name": sheet_name,
-                    "header": header,
-                    "row_numbers": np.array([number for number, _ in chunk], np.int64),
-                    "records": zlib.compress(text.getvalue().encode(), level=1),
-                }
-            )
+                titles = ["" if type(cell) is sheets.Error else cell for cell in chunk.pop(0)[1]]
+            pieces.append({"sheet_name": sheet_name, **_sheet_piece(titles, chunk, numeric)})
     return (piece | {"records": zlib.decompress(piece["records"])} for piece in pieces)
+
+
+def _sheet_piece(titles: list[str], rows: list[tuple[int, list[str]]], numeric: Collection[str]) -> dict:
+    """Cells may lie beyond the last title. A row of nothing but error cells is no record."""
+    width = max((len(cells) for _, cells in rows), default=0)
+    names = column_names(titles + [""] * (width - len(titles)))
+    unfit = [(sheets.Error, sheets.Text) if name in numeric else sheets.Error for name in names["header"]]
+    text, numbers, refused = io.StringIO(), [], []
+    writer = csv.writer(text)
+    for number, cells in rows:
+        places = [place for place, cell in enumerate(cells) if cell and isinstance(cell, unfit[place])]
+        is_record = not places or any(cell and type(cell) is not sheets.Error for cell in cells)
+        for place in places:
+            refused.append((number, names["header"][place], cells[place]))
+            cells[place] = ""
+        if is_record:
+            numbers.append(number)
+            writer.writerow(cells)
+    records = zlib.compress(text.getvalue().encode(), level=1)
+    return names | {"row_numbers": np.array(numbers, np.int64), "records": records, "refused": refused}

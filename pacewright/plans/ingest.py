@@ -9,20 +9,22 @@ from pacewright.operators.extract import account_summary
 from pacewright.operators.targets import SHEET
 from pacewright.plans import merges
 from pacewright.plans.inputs import Inputs, for_each_kind
+from pacewright.session import cached
 from pacewright.sinks.outputs import Outputs
-from pacewright.sources import uploads
+from pacewright.sources import audits, uploads
+from pacewright.sources.cells import FILE, is_workbook
 
 
 def scan_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the rows of every uploaded CSV export; `landing_file_audit` lists the unreadable."""
     files = uploads.files_for(Inputs(spark, data_dir, settings).landing_files(), *uploads.EXPORT_ROLES)
-    return uploads.export_rows(files.where(~uploads.is_workbook()))
+    return uploads.export_rows(files.where(~is_workbook()))
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the first sheet of every uploaded workbook export."""
     files = uploads.files_for(Inputs(spark, data_dir, settings).landing_files(), *uploads.EXPORT_ROLES)
-    return uploads.export_rows(files.where(uploads.is_workbook()))
+    return uploads.export_rows(files.where(is_workbook()))
 
 
 def scan_preferred_source(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,6 +33,11 @@ def scan_preferred_source(spark: SparkSession, data_dir: str, settings: Settings
     return uploads.export_rows(uploads.preferred_files(files, *uploads.EXPORT_ROLES))
 
 
+def superseded_uploads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the uploads that another one beats, such as a fresh CSV file behind a forgotten workbook."""
+    return uploads.superseded(Inputs(spark, data_dir, settings).landing_files())
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every uploaded file, and copy those that cannot be used to a quarantine.
 
@@ -38,11 +45,23 @@ def landing_file_audit(spark: SparkSession, data_dir: str, settings: Settings =
     """
     files = Inputs(spark, data_dir, settings).landing_files()
     outputs = Outputs(spark, settings)
-    audit = outputs.table("landing_audit")
-    audit.replace_all(uploads.audit(files))
-    faults = audit.read().where(F.col("reason").isNotNull()).select("file_id", "status", "reason")
+    audit = outputs.keep("landing_audit", audits.file_statuses(files))
+    faults = audit.where(F.col("reason").isNotNull()).select("file_id", "status", "reason")
     merges.quarantine(outputs, "landing_files", files.join(faults, "file_id"))
-    return audit.read().drop("reason")
+    return audit.drop("reason")
+
+
+def export_column_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Account for every column of every readable export: known, unknown or missing, and what is lost.
+
+    A value is lost if loading reads it as null, as it does "$12" under `price`. Writes
+    `export_columns`, and the lost values to `quarantine/export_values`; a rerun replaces both.
+    """
+    exports = uploads.files_for(Inputs(spark, data_dir, settings).landing_files(), *uploads.EXPORT_ROLES)
+    outputs = Outputs(spark, settings)
+    with cached(uploads.cut(exports.select(*FILE, "content"))) as pieces:
+        outputs.table("quarantine/export_values").replace_all(audits.lost_values(pieces))
+        return outputs.keep("export_columns", audits.column_statuses(exports, pieces))
 
 
 def ingest_plan_workbooks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

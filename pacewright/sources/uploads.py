@@ -1,23 +1,19 @@
 """Uploaded exports and plan workbooks: which file counts, and what rows it holds.
 
 `files` is always a table like `landing_files`, with one whole file per row. Files are chosen on
-their names and times alone. Python checks them and cuts them into pieces, which are spread over the
-cluster and parsed by Spark's own functions, so a large CSV file is parsed by many tasks.
+their names and times alone, and only the chosen ones leave the task that reads them.
 """
 
-from collections.abc import Collection
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from pacewright.config import DAILY, PERIOD_KINDS, PeriodKind
 from pacewright.functions.dates import MONTH_SHEETS, parse_day, sheet_month
-from pacewright.functions.numbers import parse_as, total
-from pacewright.kernels import unpack
-from pacewright.session import task_count
-from pacewright.sources.schemas import DAILY_EXPORT, PERIOD_EXPORT, PLAN_HEADERS, PLAN_SHEET, Columns
+from pacewright.operators.joins import MAX_BROADCAST_KEYS, lookup
+from pacewright.operators.sieve import with_keys
+from pacewright.sources import cells
+from pacewright.sources.cells import FILE, Wanted, is_workbook
+from pacewright.sources.schemas import DAILY_EXPORT, EXTRAS, PERIOD_EXPORT, PLAN_HEADERS, PLAN_SHEET
 
 PLAN_ROLE = "plan"
 OTHER_ROLE = "other"
@@ -29,18 +25,11 @@ FILE_ROLES = {
 }
 EXPORT_ROLES = tuple(kind.name for kind in PERIOD_KINDS)
 
-FILE = ["account_id", "file_id", "file_name"]
-# A row's values under unknown headers, as a JSON object of texts; null if it has none.
-EXTRAS = "extras"
+_PLAN_COLUMNS = {name: Wanted(PLAN_HEADERS[name], data_type) for name, data_type in PLAN_SHEET.items()}
 
 
 def file_role() -> Column:
-    roles = F.create_map(*(F.lit(text) for entry in FILE_ROLES.items() for text in entry))
-    return F.coalesce(roles[F.col("file_name")], F.lit(OTHER_ROLE))
-
-
-def is_workbook() -> Column:
-    return F.col("file_name").endswith(".xlsx")
+    return F.coalesce(_text_map(FILE_ROLES)[F.col("file_name")], F.lit(OTHER_ROLE))
 
 
 def files_for(files: DataFrame, *roles: str) -> DataFrame:
@@ -49,30 +38,70 @@ def files_for(files: DataFrame, *roles: str) -> DataFrame:
     return files.where(F.col("file_name").isin(names))
 
 
-def preferred_files(files: DataFrame, *roles: str) -> DataFrame:
-    """The one upload that counts per account and role.
+def choices(files: DataFrame) -> DataFrame:
+    """Per account and `file_role`, the `chosen` upload's format, time and id.
 
     A workbook beats a CSV file however old it is, then the latest upload wins, then the highest
     id. Whether the file can be read plays no part, so a broken upload is never quietly replaced
     by an outdated one.
     """
+    precedence = F.struct(is_workbook().alias("is_workbook"), "modified_at", "file_id")
+    return files.groupBy("account_id", file_role().alias("file_role")).agg(F.max(precedence).alias("chosen"))
+
+
+def preferred_files(files: DataFrame, *roles: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The one upload per account and role that `choices` picks. No file's content is shuffled for it."""
     candidates = files_for(files, *roles)
-    precedence = F.struct(is_workbook(), "modified_at", "file_id")
-    winners = candidates.groupBy("account_id", file_role()).agg(
-        F.max_by("file_id", precedence).alias("file_id")
+    return with_keys(candidates, choices(candidates).select("chosen.file_id"), max_broadcast)
+
+
+def superseded(files: DataFrame) -> DataFrame:
+    """The uploads that another one beats, and on what ground.
+
+    One that `is_newer` than the chosen file needs attention: a forgotten workbook hides a fresh CSV file.
+    """
+    candidates = files_for(files, *FILE_ROLES.values())
+    described = candidates.withColumn("file_role", file_role())
+    chosen_at = F.col("chosen.modified_at")
+    reason = (
+        F.when(F.col("chosen.is_workbook") != is_workbook(), "workbook")
+        .when(chosen_at > F.col("modified_at"), "later_upload")
+        .otherwise("higher_id")
     )
-    return candidates.join(winners.select("file_id"), "file_id", "left_semi")
+    return (
+        lookup(described, choices(candidates), ["account_id", "file_role"])
+        .where(F.col("file_id") != F.col("chosen.file_id"))
+        .select(
+            *FILE,
+            "modified_at",
+            F.col("chosen.file_id").alias("chosen_file_id"),
+            reason.alias("beaten_by"),
+            (F.col("modified_at") > chosen_at).alias("is_newer"),
+        )
+    )
+
+
+def cut(files: DataFrame) -> DataFrame:
+    """The `cells.pieces` of files, each read with the sheets and columns of its role."""
+    role = file_role()
+    types = (
+        F.when(role == PLAN_ROLE, _text_map(dict(_PLAN_COLUMNS.values())))
+        .when(role == DAILY.name, _text_map(DAILY_EXPORT))
+        .otherwise(_text_map(PERIOD_EXPORT))
+    )
+    return cells.pieces(files, types, sheet_names=F.when(role == PLAN_ROLE, F.lit(MONTH_SHEETS)))
 
 
 def unpack_exports(files: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     """Unpack CSV files and the first sheet of workbooks; see `data_rows` and `unreadable`."""
     columns = DAILY_EXPORT if kind == DAILY else PERIOD_EXPORT
-    return _unpack(files, columns, {name: name for name in columns})
+    wanted = {name: Wanted(name, data_type) for name, data_type in columns.items()}
+    return cells.typed_rows(cut(files.select(*FILE, "content")), wanted)
 
 
 def unpack_plans(files: DataFrame) -> DataFrame:
     """Unpack the month sheets of plan workbooks; see `plan_sheet_rows` and `unreadable`."""
-    return _unpack(files, PLAN_SHEET, PLAN_HEADERS)
+    return cells.typed_rows(cut(files.select(*FILE, "content")), _PLAN_COLUMNS)
 
 
 def data_rows(unpacked: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,7 +119,10 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
 
 
 def export_rows(files: DataFrame, strict: bool = False) -> DataFrame:
-    """The rows of uploaded exports. Columns that a file lacks are null; unknown ones go to `EXTRAS`."""
+    """The rows of uploaded exports. Columns that a file lacks are null; unknown ones go to `EXTRAS`.
+
+    What is unknown depends on the kind: a weekly extract has no `region`, so that is one of its extras.
+    """
     return data_rows(unpack_exports(files), strict).select(
         "account_id", file_role().alias("period_kind"), "file_id", "row_no", *DAILY_EXPORT, EXTRAS
     )
@@ -112,121 +144,6 @@ def plan_sheet_rows(unpacked: DataFrame, year: int) -> DataFrame:
     return data_rows(unpacked).select("account_id", plan_month, "row_no", "file_id", *PLAN_SHEET)
 
 
-def audit(files: DataFrame) -> DataFrame:
-    """Whether each upload could be loaded, with its number of rows or the `reason` why not."""
-    role = F.col("file_role")
-    described = files.select(
-        *FILE,
-        file_role().alias("file_role"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.when(role != OTHER_ROLE, F.col("content")).alias("content"),
-    )
-    has_required = F.array_contains("header", "category") & F.array_contains("header", "dates")
-    findings = (
-        _pieces(described)
-        .groupBy(*FILE, "file_role", "size_bytes")
-        .agg(
-            total(F.array_size("row_numbers")).alias("row_count"),
-            F.count_if(has_required).alias("full_headers"),
-            F.max("problem").alias("problem"),
-        )
-    )
-    status = (
-        F.when(role == OTHER_ROLE, "ignored")
-        .when(F.col("problem").isNotNull(), "unreadable")
-        .when((role != PLAN_ROLE) & (F.col("full_headers") == 0), "missing_columns")
-        .when(F.col("row_count") == 0, "empty")
-        .otherwise("ok")
-    )
-    reason = F.when(status == "unreadable", F.col("problem")).when(
-        status == "missing_columns", "the header lacks category or dates"
-    )
-    return findings.select(
-        "file_id",
-        "account_id",
-        "file_name",
-        "file_role",
-        status.alias("status"),
-        F.when(status.isin("empty", "ok"), F.col("row_count")).alias("data_rows"),
-        "size_bytes",
-        reason.alias("reason"),
-    )
-
-
-def _pieces(files: DataFrame, numeric_headers: Collection[str] = ()) -> DataFrame:
-    """Replace each file by rows of `unpack.PIECE`.
-
-    One shuffle spreads out both the pieces of CSV files, which are quick to cut, and whole workbooks,
-    which cannot be cut and are slow to read.
-    """
-    blanks = {field.name: F.lit(None).cast(field.dataType) for field in from_arrow_schema(unpack.PIECE)}
-    month_sheets = F.when(file_role() == PLAN_ROLE, F.lit(MONTH_SHEETS))
-    whole = files.withColumns({"is_workbook": is_workbook(), "sheet_names": month_sheets, **blanks})
-    read_workbook = partial(unpack.workbook_pieces, numeric=numeric_headers)
-    return (
-        whole.mapInArrow(partial(unpack.cut_files, workbooks=False, read=unpack.csv_pieces), whole.schema)
-        .repartition(task_count(files.sparkSession), "file_id", F.get("row_numbers", 0))
-        .mapInArrow(partial(unpack.cut_files, workbooks=True, read=read_workbook), whole.schema)
-    )
-
-
-def _unpack(files: DataFrame, columns: Columns, headers: dict[str, str]) -> DataFrame:
-    """Replace each file by its typed rows, and at least one closing row without a `row_no`.
-
-    If a header occurs twice, the leftmost counts. A column without a header is dropped.
-    """
-    header, record = F.col("header"), F.col("record")
-    numeric = {headers[name] for name, data_type in columns.items() if data_type != "string"}
-
-    def places(names: Column) -> Column:
-        return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
-
-    def cell(place: Column) -> Column:
-        text = F.get("cells", place)
-        return F.when(text != "", text)
-
-    unknown = F.array_except(header, F.lit(["", *headers.values()]))
-    records = F.regexp_extract_all("records", F.lit(rf"(?=[^\r\n]){unpack.FIELD}(?:,{unpack.FIELD})*+"), 0)
-    rows = (
-        _pieces(files.select(*FILE, "content"), numeric)
-        .withColumns(
-            {
-                "known": places(F.lit(list(headers.values()))),
-                "unknown": F.map_from_arrays(unknown, places(unknown)),
-            }
-        )
-        .select(*FILE, "problem", "sheet_name", "known", "unknown", "row_numbers", records.alias("record"))
-        .select(
-            *FILE,
-            "problem",
-            "sheet_name",
-            "known",
-            "unknown",
-            F.inline_outer(F.arrays_zip("row_numbers", "record")),
-        )
-        # As the result of a generator, the cells are split once however many columns read them.
-        .withColumn("cells", F.explode(F.array(_split(record))))
-    )
-    filled = F.map_filter(
-        F.transform_values("unknown", lambda _, place: cell(place)), lambda _, text: text.isNotNull()
-    )
-    return rows.select(
-        *FILE,
-        "problem",
-        "sheet_name",
-        F.col("row_numbers").alias("row_no"),
-        *(parse_as(cell(F.col("known")[n]), columns[name]).alias(name) for n, name in enumerate(headers)),
-        F.when((F.size("unknown") > 0) & (F.size(filled) > 0), F.to_json(filled)).alias(EXTRAS),
-    )
-
-
-def _split(record: Column) -> Column:
-    """The texts of a CSV record's fields."""
-
-    def unquoted(field: Column) -> Column:
-        inside, after = (F.regexp_extract(field, f'(?s)^"({unpack.QUOTED_TEXT})"(.*)', n) for n in (1, 2))
-        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-        return F.when(field.startswith('"'), plain).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({unpack.FIELD}),"))
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+def _text_map(entries: dict[str, str]) -> Column:
+    """A constant map, sent to the JVM as one literal instead of one call per key and value."""
+    return F.str_to_map(F.lit(";".join(map("=".join, entries.items()))), F.lit(";"), F.lit("="))

@@ -81,7 +81,18 @@ def write_tables(folder: Path, seed: int) -> str:
         tables[name] = numbered + dice.sample(numbered, len(numbered) // 5)
     for rows in tables.values():
         dice.shuffle(rows)
-    return write_data(folder, **tables)
+    return write_data(folder, landing_files=_uploads(dice), **tables)
+
+
+def _uploads(dice: _Dice):
+    """Files without content, among which names and times repeat."""
+    for _ in range(200):
+        name = dice.pick("data_daily", "data_weekly", "data_monthly", "投放计划与目标", "DATA_DAILY")
+        yield {
+            "account_id": dice.randrange(8),
+            "file_name": name + dice.mostly(dice.pick(".csv", ".xlsx"), ".csv.tmp"),
+            "modified_at": moment(f"2024-03-22 0{dice.randrange(3)}:00"),
+        }
 
 
 def _account(dice: _Dice, as_of: date):
