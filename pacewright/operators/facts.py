@@ -121,6 +121,7 @@ def day_shares(rows: DataFrame, labels: Labels = LABELS, sign: int = 1) -> DataF
     channel_type = F.col("channel_type")
     return rows.select(
         "account_id",
+        month_start("dates").alias("month_start"),
         "dates",
         F.lit(sign).cast("bigint").alias("row_count"),
         as_money(F.when(channel_type == labels.paid_type, sign * F.col("spending"))).alias("spending"),
@@ -130,14 +131,15 @@ def day_shares(rows: DataFrame, labels: Labels = LABELS, sign: int = 1) -> DataF
 
 def day_sums(shares: DataFrame) -> DataFrame:
     """Add up `day_shares`, or earlier sums of them."""
-    return shares.groupBy("account_id", "dates").agg(*measure_totals("row_count", "spending", "price"))
+    sums = measure_totals("row_count", "spending", "price")
+    return shares.groupBy("account_id", "month_start", "dates").agg(*sums)
 
 
 def month_kpis(days: DataFrame, plan: DataFrame, labels: Labels = LABELS) -> DataFrame:
     """Paid spend, revenue, ROI and completion of every month in which `day_sums` counts rows."""
     months = (
         days.where(F.col("row_count") > 0)
-        .groupBy("account_id", month_start("dates").alias("month_start"))
+        .groupBy("account_id", "month_start")
         .agg(
             F.max("dates").alias("as_of"),
             money_total("spending").alias("cumulate_spend"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewright.config import DAILY, PeriodKind, Settings
+from pacewright.functions.numbers import checksum
 from pacewright.operators import archive, calendars, curves, kpis, series, targets
 from pacewright.operators.columns import make_room, stack
 from pacewright.operators.extract import condensed
@@ -14,8 +15,9 @@ from pacewright.session import no_rows
 from pacewright.sinks.published import SAVES, PublishedTables
 from pacewright.sinks.table import Table
 from pacewright.sources.folders import read_landing_folder
+from pacewright.sources.layouts import list_files
 from pacewright.sources.schemas import TABLES, ddl
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import read_table, table_path
 
 MERGED_PLAN = "media_plan"
 
@@ -50,6 +52,14 @@ class Inputs:
             return no_rows(self._spark, StructType.fromDDL(ddl(TABLES[name])))
         return read_table(self._spark, self._data_dir, name, keep_extras)
 
+    def version(self, name: str) -> str:
+        """A text that changes with a table. It is made from names, sizes and times, so no row is read."""
+        if merged := self._stored(MERGED_PLAN if name == "plan_rows" else name):
+            return f"merge-{merged.version}"
+        if self._data_dir is None:
+            return "empty"
+        return list_files(self._spark, table_path(self._data_dir, name)).agg(checksum()).first()[0]
+
     def landing_files(self) -> DataFrame:
         if self._settings.landing_dir:
             return read_landing_folder(self._spark, self._settings.landing_dir)

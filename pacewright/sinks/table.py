@@ -79,6 +79,11 @@ class Table:
     def exists(self) -> bool:
         return self._commit.number > 0
 
+    @property
+    def version(self) -> int:
+        """How many changes the table has seen."""
+        return self._commit.number
+
     @property
     def partitions(self) -> list[str]:
         return list(self._commit.folders)
@@ -89,7 +94,7 @@ class Table:
 
     @property
     def built_from(self) -> str | None:
-        """The checksum of the inputs that the table was last built from, if its writer gave one."""
+        """The version of the inputs that the table was last built from, if its writer gave one."""
         return self._commit.built_from
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from pacewright.operators.targets import budgets
 
 WEEK = ["account_id", "week_start", "channel_type"]
 CHANNEL_MONTH = ["account_id", "month_start", "channel_name"]
+ALERT = [*CHANNEL_MONTH, "threshold_pct"]
+HOUR = ["updated_on", "hour_start"]
+THRESHOLDS = (80, 100)
 
 _TOTALS = {"spending": "spend_all", "num_dev": "num_dev_all", "price": "price_all"}
 
@@ -29,35 +32,25 @@ def weekly_totals(extract: DataFrame) -> DataFrame:
     )
 
 
-def update_lags(updates: DataFrame) -> DataFrame:
-    """Each update's UTC day and hour, and how many days back it reaches; null without a valid day."""
-    return updates.select(
-        "update_id",
-        utc_day("updated_at").alias("updated_on"),
-        F.window("updated_at", "1 hour")["start"].alias("hour_start"),
-        "is_deleted",
-        F.datediff(utc_day("updated_at"), parse_day("dates")).alias("lag_days"),
-    )
-
-
-def hourly_lateness(lags: DataFrame) -> DataFrame:
-    """Count distinct `update_lags` per hour. One is late if it missed the next morning's publication."""
-    lag = F.col("lag_days")
-    return lags.groupBy("hour_start").agg(
-        F.count("*").alias("updates"),
-        F.count_if("is_deleted").alias("deletions"),
-        F.count_if(lag.isNull()).alias("bad_days"),
-        F.count_if(lag > 1).alias("late_updates"),
-        F.max(lag).alias("max_lag_days"),
+def hourly_lateness(updates: DataFrame) -> DataFrame:
+    """Count distinct updates per UTC hour. One is late if it missed the next morning's publication."""
+    lag = F.datediff(utc_day("updated_at"), parse_day("dates"))
+    hour_start = F.window("updated_at", "1 hour")["start"].alias("hour_start")
+    return (
+        updates.select("update_id", "updated_at", "dates", "is_deleted")
+        .dropDuplicates(["update_id"])
+        .select(utc_day("updated_at").alias("updated_on"), hour_start, "is_deleted", lag.alias("lag"))
+        .groupBy(HOUR)
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if("is_deleted").alias("deletions"),
+            F.count_if(F.col("lag").isNull()).alias("bad_days"),
+            F.count_if(F.col("lag") > 1).alias("late_updates"),
+            F.max("lag").alias("max_lag_days"),
+        )
     )
 
 
-def add_hours(hours: DataFrame) -> DataFrame:
-    """Combine results of `hourly_lateness` that count different updates."""
-    counts = [F.sum(name).alias(name) for name in ("updates", "deletions", "bad_days", "late_updates")]
-    return hours.groupBy("hour_start").agg(*counts, F.max("max_lag_days").alias("max_lag_days"))
-
-
 def day_lines(extract: DataFrame) -> DataFrame:
     """The lines and columns that `latest_days` needs."""
     return dated_daily_rows(extract).select("account_id", "dates", *_TOTALS)
@@ -106,8 +99,13 @@ def channel_spend(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*CHANNEL_MONTH, "dates").agg(*measure_totals("spending"))
 
 
+def watched(spend: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """The key of every alert that the channels of `channel_spend` may raise."""
+    return spend.select(CHANNEL_MONTH).distinct().withColumn("threshold_pct", F.explode(F.lit([*thresholds])))
+
+
 def budget_alerts(
-    spend: DataFrame, plan: DataFrame, labels: Labels = LABELS, thresholds: Sequence[int] = (80, 100)
+    spend: DataFrame, plan: DataFrame, labels: Labels = LABELS, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
     """The first day on which `channel_spend` reaches each percentage of its monthly budget."""
     channel_budgets = budgets(plan, ["channel_name"], labels).withColumnRenamed("plan_month", "month_start")

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from pacewright.config import DEFAULTS, Settings
 from pacewright.functions.dates import month_start
-from pacewright.functions.numbers import checksum
 from pacewright.operators import facts
 from pacewright.operators.extract import dated_daily_rows
 from pacewright.operators.joins import broadcast_if_small
 from pacewright.plans.inputs import Inputs
 from pacewright.session import cached, no_rows
-from pacewright.sinks.journal import Journal, KeyedResults, Transform
-from pacewright.sinks.table import ACCOUNT_BUCKET
+from pacewright.sinks.table import ACCOUNT_BUCKET, Table
 from pacewright.sources.schemas import MEASURES
 from pacewright.streaming import increments
+from pacewright.streaming.appends import Transform, latest_per
 from pacewright.streaming.runner import StreamJob
 
 _ACCOUNT_MONTH = ["account_id", "month_start"]
+# How the tables that a batch looks into are divided, so that it only opens the parts it touches.
+_MONTH_AND_BUCKET = ["month_start", ACCOUNT_BUCKET]
 
 
 def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,8 +30,7 @@ def stream_daily_facts(spark: SparkSession, data_dir: str, settings: Settings =
     Updates without a valid day go to the stream's `quarantine` table.
     """
     job = StreamJob(spark, data_dir, settings, "daily_facts")
-    cells = Journal(job.segmented_table("cells"), facts.newest)
-    quarantine = Journal(job.segmented_table("quarantine"))
+    cells, quarantine = job.appends("cells", ["month_start"], facts.newest), job.appends("quarantine")
 
     def take_in(updates: DataFrame, batch_id: int) -> None:
         quarantine.append(facts.without_valid_day(updates), batch_id)
@@ -49,29 +49,30 @@ def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Sett
     """
     job, labels = StreamJob(spark, data_dir, settings, "month_to_date_kpis"), settings.labels
     stream = facts.update_versions(job.read("daily_updates"))
-    extracted = job.table("extracted", ["month_start", ACCOUNT_BUCKET])
-    corrections = Journal(job.segmented_table("corrections"), facts.newest)
-    days = Journal(job.segmented_table("days"), facts.day_sums)
-    kpis = KeyedResults(job.segmented_table("kpis"), _ACCOUNT_MONTH)
+    extracted, plan = (job.table(name, _MONTH_AND_BUCKET) for name in ("extracted", "plan"))
+    corrections = job.appends("corrections", _MONTH_AND_BUCKET, facts.newest)
+    days = job.appends("days", _MONTH_AND_BUCKET, facts.day_sums)
+    kpis = job.appends("kpis", ["month_start"], latest_per(*_ACCOUNT_MONTH))
 
     def refresh() -> None:
         inputs = Inputs(spark, data_dir, settings)
-        detail = dated_daily_rows(inputs.extract()).select(*facts.CELL, "spending", "price")
+        _copy_plan(inputs, plan)
         corrections.append(no_rows(spark, stream.schema), batch_id=-1)
-        version, last_batch_id = _checksum_of(detail), corrections.table.last_batch_id
+        version, last_batch_id = inputs.version("daily_extract"), corrections.table.last_batch_id
         if extracted.built_from != version:
+            detail = dated_daily_rows(inputs.extract()).select(*facts.CELL, "spending", "price")
             extracted.replace_all(detail.withColumn("month_start", month_start("dates")), version)
         if days.table.built_from != version:
             shares = facts.day_shares(facts.corrected_rows(extracted.read(), corrections.read()), labels)
             days.reset(facts.day_sums(shares), last_batch_id, version)
-        if kpis.table.built_from != (both := f"{version} {_checksum_of(inputs.plan())}"):
-            kpis.reset(facts.month_kpis(days.read(), inputs.plan(), labels), last_batch_id, both)
+        if kpis.table.built_from != (both := f"{version} {plan.built_from}"):
+            kpis.reset(facts.month_kpis(days.read(), _sheets(plan), labels), last_batch_id, both)
 
     def take_in(versions: DataFrame, batch_id: int) -> None:
         with cached(versions):
             its_cells = _sharing(versions, facts.cell_hash())
             rows = its_cells(extracted.read(extracted.partitions_of(versions)))
-            before = corrections.read(its_cells)
+            before = corrections.read(versions, its_cells)
             old = facts.corrected_rows(rows, before)
             new = facts.corrected_rows(rows, facts.newest(before.unionByName(versions)))
             # The sums go first: after a crash, their change can only be redone from the old corrections.
@@ -79,12 +80,14 @@ def stream_month_to_date_kpis(spark: SparkSession, data_dir: str, settings: Sett
             corrections.append(versions, batch_id)
 
             its_accounts = _sharing(versions, F.col("account_id"))
-            plan = its_accounts(Inputs(spark, data_dir, settings).plan())
+            sheets = its_accounts(_sheets(plan, versions))
+            figures = facts.month_kpis(days.read(versions, its_accounts), sheets, labels)
             months = versions.select(_ACCOUNT_MONTH).distinct()
-            kpis.replace(months, facts.month_kpis(days.read(its_accounts), plan, labels), batch_id)
+            kpis.append(months.join(figures, _ACCOUNT_MONTH, "left"), batch_id)
 
     job.run(stream, take_in, refresh)
-    return kpis.read()
+    # A month whose last cell was deleted has no latest day.
+    return kpis.read().where(F.col("as_of").isNotNull())
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,28 +95,29 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str, settings: Settings
 
     Alerts are derived anew from the stored days, so a late line or a new plan can move or withdraw one.
     """
-    job = StreamJob(spark, data_dir, settings, "budget_alerts")
-    stream = increments.spend_lines(job.read("daily_extract"), settings.labels)
-    spend = Journal(job.segmented_table("channel_spend"), increments.channel_spend)
-    alerts = KeyedResults(job.segmented_table("alerts"), increments.CHANNEL_MONTH)
+    job, labels = StreamJob(spark, data_dir, settings, "budget_alerts"), settings.labels
+    stream = increments.spend_lines(job.read("daily_extract"), labels)
+    plan = job.table("plan", _MONTH_AND_BUCKET)
+    spend = job.appends("channel_spend", _MONTH_AND_BUCKET, increments.channel_spend)
+    alerts = job.appends("alerts", ["month_start"], latest_per(*increments.ALERT))
 
     def refresh() -> None:
-        plan = Inputs(spark, data_dir, settings).plan()
+        _copy_plan(Inputs(spark, data_dir, settings), plan)
         spend.append(no_rows(spark, stream.schema), batch_id=-1)
-        if alerts.table.built_from != (version := _checksum_of(plan)):
-            raised = increments.budget_alerts(spend.read(), plan, settings.labels)
-            alerts.reset(raised, spend.table.last_batch_id, version)
+        if alerts.table.built_from != plan.built_from:
+            raised = increments.budget_alerts(spend.read(), _sheets(plan), labels)
+            alerts.reset(raised, spend.table.last_batch_id, plan.built_from)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         with cached(increments.channel_spend(lines)) as new_spend:
             spend.append(new_spend, batch_id)
             its_accounts = _sharing(new_spend, F.col("account_id"))
-            plan = its_accounts(Inputs(spark, data_dir, settings).plan())
-            raised = increments.budget_alerts(spend.read(its_accounts), plan, settings.labels)
-            alerts.replace(new_spend.select(increments.CHANNEL_MONTH).distinct(), raised, batch_id)
+            sheets = its_accounts(_sheets(plan, new_spend))
+            raised = increments.budget_alerts(spend.read(new_spend, its_accounts), sheets, labels)
+            alerts.append(increments.watched(new_spend).join(raised, increments.ALERT, "left"), batch_id)
 
     job.run(stream, take_in, refresh)
-    return alerts.read()
+    return alerts.read().where(F.col("reached_on").isNotNull())
 
 
 def stream_latest_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,33 +150,32 @@ def stream_weekly_totals(spark: SparkSession, data_dir: str, settings: Settings
 def stream_update_lateness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monitor the correction feed by the hour: how many updates come, and how far back they go.
 
-    The ids seen are stored, so a copy is found however late it comes, without holding them in memory.
+    Spark keeps the ids seen in its state store on disk, so a copy is found however late it comes.
     """
     job = StreamJob(spark, data_dir, settings, "update_lateness")
-    seen = Journal(job.segmented_table("seen"))
-    hours = Journal(job.segmented_table("hours"), increments.add_hours)
+    hours = job.table("hours", ["updated_on"])
+
+    def take_in(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            hours.upsert(changed, keys=changed.select(increments.HOUR))
+
+    job.run(increments.hourly_lateness(job.read("daily_updates")), take_in)
+    return hours.read().drop("updated_on")
 
-    def take_in(lags: DataFrame, batch_id: int) -> None:
-        new = lags.distinct()
-        if seen.table.exists:
-            # A copy was made on the same day, so files of other days are skipped by their statistics.
-            first, last = lags.agg(F.min("updated_on"), F.max("updated_on")).first()
-            known = seen.read(_sharing(lags, F.col("update_id")))
-            new = new.join(known.where(F.col("updated_on").between(first, last)), "update_id", "left_anti")
-        with cached(new):
-            # The counts go first: after a crash, they can only be redone while the ids are still new.
-            hours.append(increments.hourly_lateness(new), batch_id)
-            seen.append(new.select("update_id", "updated_on"), batch_id)
 
-    job.run(increments.update_lags(job.read("daily_updates")), take_in)
-    return hours.read()
+def _copy_plan(inputs: Inputs, copy: Table) -> None:
+    """Keep a copy of the plan that is divided like the stream's own tables."""
+    if copy.built_from != (version := inputs.version("plan_rows")):
+        copy.replace_all(inputs.plan().withColumnRenamed("plan_month", "month_start"), version)
+
+
+def _sheets(copy: Table, batch: DataFrame | None = None) -> DataFrame:
+    """The copied plan, or the parts of it that a batch touches."""
+    touched = None if batch is None else copy.partitions_of(batch)
+    return copy.read(touched).withColumnRenamed("month_start", "plan_month")
 
 
 def _sharing(batch: DataFrame, key: Column) -> Transform:
     """A filter for the rows whose numeric `key` occurs in a batch. For a small batch it needs no shuffle."""
     keys = broadcast_if_small(batch.select(key.alias("batch_key")).distinct())
     return lambda rows: rows.join(keys, key == F.col("batch_key"), "left_semi")
-
-
-def _checksum_of(rows: DataFrame) -> str:
-    return rows.agg(checksum()).first()[0]

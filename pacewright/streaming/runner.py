@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.config import Settings
 from pacewright.filesystem import Folder
 from pacewright.session import no_rows
-from pacewright.sinks.journal import SEGMENT
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.table import Table
 from pacewright.sources.tables import stream_table
+from pacewright.streaming.appends import BATCH, Appends, Transform, unchanged
 
 # Spark writes the query's id to the first of these files. The second is a copy beside the tables.
 _QUERY_ID, _OWNER = "checkpoint/metadata", "owner.json"
@@ -42,9 +42,8 @@ class StreamJob:
         self._tables.append(self._outputs.table(f"{self._folder}/{name}", partition_by))
         return self._tables[-1]
 
-    def segmented_table(self, name: str) -> Table:
-        """A table for a journal to keep its segments in."""
-        return self.table(name, [SEGMENT])
+    def appends(self, name: str, partition_by: Sequence[str] = (), current: Transform = unchanged) -> Appends:
+        return Appends(self.table(name, [*partition_by, BATCH]), current)
 
     def run(
         self,

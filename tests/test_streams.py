@@ -17,9 +17,9 @@ from pacewright import Settings
 from pacewright.catalog import JOBS
 from pacewright.crosscheck import job_statements
 from pacewright.filesystem import Folder
-from pacewright.sinks.journal import Journal
 from pacewright.sinks.table import Table
 from pacewright.streaming import jobs
+from pacewright.streaming.appends import Appends
 from tests.tables import (
     arrow_table,
     assert_same_table,
@@ -145,15 +145,15 @@ def test_extract_may_change_while_a_batch_is_half_done(
         tmp_path,
     )
     feed.deliver([update(1, "2024-03-21 10:00", spending=77)])
-    append, commits = Journal.append, count()
+    append, commits = Appends.append, count()
 
-    def append_or_crash(journal, changes, batch_id):
+    def append_or_crash(table, changes, batch_id):
         if batch_id == 0 and next(commits) == commits_before_the_crash:
             raise RuntimeError("power cut")
-        append(journal, changes, batch_id)
+        append(table, changes, batch_id)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Journal, "append", append_or_crash)
+        patch.setattr(Appends, "append", append_or_crash)
         jobs.stream_month_to_date_kpis(spark, feed.data_dir, feed.settings)
     extract = [daily("2024-03-20", spending=20), daily("2024-03-21", spending=100)]
     pq.write_table(arrow_table("daily_extract", extract), f"{feed.data_dir}/daily_extract.parquet")
@@ -179,6 +179,10 @@ def test_small_batch_costs_little_however_much_is_stored(spark, tmp_path, work_d
     work = work_done(lambda: JOBS[name](unbroadcast, feed.data_dir, feed.settings))
     assert 0 < work.rows_written <= 60 and work.rows_shuffled < 1000
 
+    # All that is stored, the extract and the plan included, belongs to March.
+    feed.deliver([line | {"dates": "2024-04-01"} for line in lines(range(6010, 6030))])
+    assert work_done(lambda: JOBS[name](unbroadcast, feed.data_dir, feed.settings)).rows_read < 200
+
 
 def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     feed = Feed(write_data(tmp_path / "data"), "daily_extract", tmp_path)

@@ -13,10 +13,10 @@ from pacewright import Settings
 from pacewright.config import DAILY
 from pacewright.filesystem import Folder
 from pacewright.session import run_side_by_side
-from pacewright.sinks import journal
 from pacewright.sinks.outputs import Outputs
 from pacewright.sinks.published import PublishedTables
 from pacewright.sinks.table import ACCOUNT_BUCKET, Table
+from pacewright.streaming import appends
 from tests.tables import values
 
 FEBRUARY, MARCH = date(2024, 2, 1), date(2024, 3, 1)
@@ -87,14 +87,15 @@ def test_plain_readers_cannot_mix_the_versions(spark, rows, table):
         spark.read.parquet(table.path)
 
 
-def test_journal_folds_its_segments_and_counts_each_batch_once(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "_FAN_IN", 2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        table = Table(spark, str(tmp_path), [journal.SEGMENT])
-        sums = journal.Journal(table, lambda changes: add_up(changes, changes.limit(0)))
-        sums.append(rows((1, MARCH, 10**batch_id)), batch_id)
-    assert amounts(spark, table) == [1111, 10_000]
-    assert values(sums.read(), "amount") == [11_111]
+def test_batches_count_once_and_only_crowded_months_are_rewritten(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(appends, "REWRITE_EVERY", 4)
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5):
+        table = Table(spark, str(tmp_path), ["month", appends.BATCH])
+        sums = appends.Appends(table, lambda changes: add_up(changes, changes.limit(0)))
+        sums.append(rows((1, MARCH if batch_id else FEBRUARY, 10**batch_id)), batch_id)
+    assert values(table.read(), appends.BATCH, "amount") == [(0, 1), (4, 11_110), (5, 100_000)]
+    assert values(sums.read(), "amount") == [1, 111_110]
+    assert values(sums.read(beside=rows((2, FEBRUARY, 0))), "amount") == [1]
 
 
 @pytest.mark.parametrize("moves_before_the_crash", range(8))
