@@ -1,9 +1,12 @@
 """Slow and obvious versions of the operators, written from their definitions."""
 
+import hashlib
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import regex
 import xxhash
 
 
@@ -203,3 +206,97 @@ def line_templates(texts: list[str | None], tree, count_copies: bool = False) ->
         }
         for text in set(texts)
     }
+
+
+def hard_negatives(rows: list[tuple], anchor_ids, top: int = 5, percents: tuple = (80, 100)) -> list[tuple]:
+    """From rows of id, label and finite components: every anchor against every row."""
+    labels = {vec_id: label for vec_id, label, _ in rows}
+    vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, _, vector in rows}
+    found = []
+    for anchor in anchor_ids:
+        score = {other: sum(a * b for a, b in zip(vectors[anchor], vectors[other])) for other in vectors}
+        ranking = sorted(vectors.keys() - {anchor}, key=lambda other: (-score[other], other))
+        for place, positive in enumerate([n for n in ranking if labels[n] == labels[anchor]][:top], 1):
+            low, high = (percent * score[positive] for percent in percents)
+            band = [n for n in ranking if labels[n] != labels[anchor] and low <= 100 * score[n] <= high]
+            for rank, negative in enumerate(band[:top], 1):
+                found.append((anchor, positive, rank, negative, score[positive], score[negative], place))
+    return sorted(found)
+
+
+def importance_weights(texts: list[str | None], target: list[str | None], max_words: int = 1) -> list[tuple]:
+    """Each text's number of features and its weight."""
+
+    def buckets(text: str | None) -> list[int]:
+        runs = [run for width in range(1, max_words + 1) for run in windows(letter_words(text), width)]
+        return [zlib.crc32(" ".join(run).encode()) % 10_000 for run in runs]
+
+    own = list(map(buckets, texts))
+    raw, wanted = (Counter(b for each in side for b in each) for side in (own, map(buckets, target)))
+    n_raw, n_wanted = raw.total() + 10_000, wanted.total() + 10_000
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * n_raw / ((raw[b] + 1) * n_wanted))) for b in raw}
+    return [(len(each), sum(map(gains.get, each)) // max(len(each), 1)) for each in own]
+
+
+def gumbel_noise(doc_id: int | None) -> int:
+    digest = hashlib.sha256(f"2024:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    return math.floor(-1000 * math.log(-math.log((int(digest[:8], 16) + 0.5) / 2**32)))
+
+
+def identifier_spans(text: str | None) -> list[tuple[str, int, int]]:
+    def digits(value: str) -> list[int]:
+        return [int(character) for character in value if character.isdigit()]
+
+    def is_card(value: str) -> bool:
+        terms = [sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(value)[::-1])]
+        return 14 <= len(terms) <= 19 and sum(terms) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(float, value.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
+    }
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def discovered_spans(texts: list[str], candidate: str, rounds: int = 4) -> list[list[tuple[str, int, int]]]:
+    """For each text, the matches of `candidate` that patterns of a confidence from 0.7 on lead to."""
+    word, glue, members = r"(?:\p{Han}|[^\P{L}\p{Han}]++)", r"\P{L}{0,4}+", defaultdict(set)
+    for text in texts:
+        gaps = re.split(candidate, text, flags=re.ASCII)
+        for before, value, after in zip(gaps, re.findall(candidate, text, re.ASCII), gaps[1:]):
+            left, right = (re.sub(r"(?a)\s+", " ", lower(near)) for near in (before[-64:], after[:64]))
+            contexts = [("left", regex.search(rf"(?:{word}{glue}){{{n}}}\Z", left)) for n in (1, 2, 3)]
+            for side, match in [*contexts, ("right", regex.match(glue + word, right))]:
+                if match:
+                    members[side, match[0]].add(value)
+            if len(value) <= 64:
+                members["shape", re.sub("[0-9]", "9", re.sub("[A-Za-z]+", "a", value))].add(value)
+
+    known = {}
+    for value in set().union(*members.values()):
+        if kinds := {kind for kind, *_ in identifier_spans(value)}:
+            known[value] = (10**6, min(kinds, key=["email", "ip", "card", "phone"].index))
+    seeds = set(known)
+    for _ in range(rounds):
+        offers = defaultdict(list)
+        for (side, _), values in members.items():
+            votes = Counter()
+            for score, kind in map(known.get, values & known.keys()):
+                votes[kind] += score
+            for value in values - known.keys() if votes else ():
+                usual = max(votes, key=lambda kind: (votes[kind], kind))
+                offers[value].append((side == "shape", votes.total() // (len(values) + 1), usual))
+        for value, offered in offers.items():
+            if (best := max(confidence for _, confidence, _ in offered)) >= 700_000:
+                known[value] = (best, max(offered)[2])
+    found = known.keys() - seeds
+    matches = [re.finditer(candidate, text, re.ASCII) for text in texts]
+    return [[(known[match[0]][1], *match.span()) for match in each if match[0] in found] for each in matches]
