@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from pacewright.llm import (
     decontamination,
+    identifiers,
+    importance,
     language,
     licenses,
     line_templates,
+    personal_data,
     quality,
     resharding,
     scoring,
@@ -35,7 +38,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table with every column that any one of its files has."""
+    return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
 
 
 def production_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
@@ -162,6 +166,33 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of them."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    weighted = importance.weigh_documents(docs, importance.fit_gains(docs, benchmark))
+    drawn = importance.draw(weighted.select("doc_id", "n_words", "n_features", "weight"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's identifiers by kind, and list their spans with those that bootstrapping adds."""
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span["end"]))
+        return F.array_join(texts, ",")
+
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(counted, identifiers.RULES),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (_count("spans") - _count("base_spans")).alias("n_discovered"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the document's id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
