@@ -58,16 +58,21 @@ class Folder:
         self.move(draft, name)
 
     @contextmanager
-    def drafting(self, name: str) -> Iterator[str]:
-        """Make a hidden subfolder that gets this name if the block succeeds, and is removed if it fails."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        self.make(draft)
+    def scratch(self) -> Iterator[str]:
+        """Make a hidden subfolder of a new name for this block, and remove what is left of it afterwards."""
+        name = f"_drafts/{uuid.uuid4().hex}"
+        self.make(name)
         try:
+            yield name
+        finally:
+            self._files.delete(self._resolve(name), True)
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """Like `scratch`, but if the block succeeds, the subfolder stays and gets this name."""
+        with self.scratch() as draft:
             yield draft
-        except Exception:
-            self._files.delete(self._resolve(draft), True)
-            raise
-        self.move(draft, name)
+            self.move(draft, name)
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
