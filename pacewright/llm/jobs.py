@@ -108,11 +108,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, new_folder: str | None = None) -> DataFrame:
-    """Reshard the documents' files into eight shards of equal bytes, and tell where each row now lies."""
+    """Reshard the documents' files into eight shards of equal bytes, and tell where each row now lies.
+
+    Any later job can read the shards through the `resharding.stored_layout` of `new_folder`.
+    """
     old = resharding.layout_of(read_table(spark, data_dir, "documents"))
     new_folder = new_folder or f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
-    new = resharding.reshard(spark, old, SHARDS, new_folder, keep_copies_together=True)
-    return resharding.read_shards(spark, new).select(
+    resharding.reshard(spark, old, SHARDS, new_folder, keep_copies_together=True)
+    return resharding.read_shards(spark, resharding.stored_layout(spark, new_folder)).select(
         "doc_id",
         resharding.row_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

@@ -1,10 +1,13 @@
 """Resharding a Parquet corpus so that the fewest bytes move and only affected files are rewritten."""
 
+import json
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -14,13 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pacewright.filesystem import Folder
 from pacewright.llm import frames, transfers
 from pacewright.session import no_rows
 
 # Bounds the tables of files and of blocks, which are broadcast.
 MAX_PLANNED = 1 << 21
-# The text that one task sorts while copies are taken out of their blocks.
-_TASK_BYTES = 1 << 26
+# The text that one task sorts and writes.
+_TASK_BYTES = 1 << 25
+# A group of copies is large if fewer than this many like it would fill an average shard.
+_LARGE_GROUPS_PER_SHARD = 64
+# A large group prefers so many of the shards that hold most of it.
+_HOMES = 8
+_LAYOUT_FILE = "layout.json"
 
 
 class ShardFile(NamedTuple):
@@ -46,12 +55,20 @@ def layout_of(docs: DataFrame, shard: str | None = None) -> Layout:
     """The layout of a table just read from Parquet: by the partition column `shard`, else one per file."""
     uri = docs.metadataColumn("_metadata").file_path.alias("uri")
     located = docs.select((F.col(shard) if shard else F.lit(0)).alias("shard"), uri)
-    files = sorted(ShardFile(*row) for row in located.groupBy("shard", "uri").count().collect())
+    counted = located.groupBy("shard", "uri").count().limit(MAX_PLANNED + 1)
+    files = sorted(ShardFile(*row) for row in counted.collect())
+    _check_size(len(files))
     if not shard:
         files = [file._replace(shard=number) for number, file in enumerate(files)]
     return Layout(docs.drop(shard).schema if shard else docs.schema, tuple(files))
 
 
+def stored_layout(spark: SparkSession, folder: str) -> Layout:
+    """The layout that `reshard` left in a folder. It also names the old files that are still part of it."""
+    stored = json.loads(Folder(spark, folder).read_text(_LAYOUT_FILE))
+    return Layout(StructType.fromJson(stored["schema"]), tuple(ShardFile(*file) for file in stored["files"]))
+
+
 def read_shards(spark: SparkSession, layout: Layout) -> DataFrame:
     """All rows with their `shard` and their `slot` in it, counted from 0, without a shuffle."""
     first_slots, filled = [], Counter()
@@ -77,26 +94,40 @@ def reshard(
     keep_copies_together: bool = False,
     n_blocks: int = 1 << 16,
 ) -> Layout:
-    """Fit a table into new shards, numbered from 0, and return the new layout.
+    """Fit a table into new shards, numbered from 0, and store and return the new layout.
 
     Files are divided into blocks of consecutive rows. A minimum-cost flow from the old shards' sizes
     to the new capacities decides which blocks move. A file that loses no row is not read again and
     stays part of the layout; the others are rewritten. No old file is changed or removed. Every row is
-    kept with all of its columns, nulls and repeats included, and an empty table stays empty.
+    kept, nulls and repeats included, with all of its columns, even those that only its folder's name
+    gave it. An empty table stays empty.
 
     Args:
         spark: The session.
         layout: The old shards.
         capacities: The bytes of each new shard, by `row_size`, or a number of equal shards. A shard
             exceeds its capacity by less than one block.
-        new_folder: Where rewritten files go. It must not exist yet.
-        keep_copies_together: Equal texts join the block of one of them, unless they would fill over
-            half of the smallest shard. Such a group is split like any other rows. Rewritten rows
-            then keep their old order only within each new file.
+        new_folder: Where rewritten files go, and last of all the layout. It must not exist yet.
+        keep_copies_together: Equal texts share a shard, if possible the one that holds most of them.
+            A group for which no shard has room is put into the fewest that do. Rewritten rows then
+            keep their old order only within each new file.
         n_blocks: About how many blocks to plan with. Each file has at least one.
     """
-    if not layout.files:
-        return layout
+    if layout.files:
+        layout = _rearranged(spark, layout, capacities, f"{new_folder}/files", keep_copies_together, n_blocks)
+    stored = {"schema": layout.schema.jsonValue(), "files": layout.files}
+    Folder(spark, new_folder).create_text(_LAYOUT_FILE, json.dumps(stored))
+    return layout
+
+
+def _rearranged(
+    spark: SparkSession,
+    layout: Layout,
+    capacities: int | Sequence[int],
+    folder: str,
+    keep_copies_together: bool,
+    n_blocks: int,
+) -> Layout:
     rows_per_block = math.ceil(sum(file.rows for file in layout.files) / n_blocks)
     block_counts = [math.ceil(file.rows / rows_per_block) for file in layout.files]
     first_blocks = np.cumsum([0, *block_counts])[:-1]
@@ -112,18 +143,23 @@ def reshard(
     total_size = sized.agg(F.sum("size")).first()[0]
     if isinstance(capacities, int):
         capacities = [-(-total_size // capacities)] * capacities
+    if total_size > sum(capacities):
+        raise ValueError(f"{total_size} bytes do not fit into a capacity of {sum(capacities)}")
+    room = np.array(capacities, np.int64)
     if keep_copies_together:
-        hosted = _with_hosts(sized, max_group_size=min(filter(None, capacities), default=0) // 2)
+        hosted = _with_hosts(sized, room, min_large_size=total_size / (_LARGE_GROUPS_PER_SHARD * len(room)))
     else:
-        hosted = sized.withColumn("host", F.col("block"))
+        hosted = sized.withColumns({"host": F.col("block"), "group_shard": F.lit(None).cast("long")})
 
-    block_sizes = dict(hosted.groupBy("host").agg(F.sum("size")).collect())
+    block_sizes = dict(hosted.where(F.col("group_shard").isNull()).groupBy("host").sum("size").collect())
     blocks = range(sum(block_counts))
+    sizes = [block_sizes.get(block, 0) for block in blocks]
     old_shards = np.repeat([file.shard for file in layout.files], block_counts).tolist()
-    placed = transfers.place_blocks(old_shards, [block_sizes.get(block, 0) for block in blocks], capacities)
+    placed = transfers.place_blocks(old_shards, sizes, np.maximum(room, 0).tolist())
     plan = _broadcast_table(spark, block=blocks, new_shard=placed)
 
     routed = hosted.join(plan.toDF("host", "host_shard"), "host")
+    routed = routed.withColumn("host_shard", F.coalesce("group_shard", "host_shard"))
     moving = routed.where(F.col("host_shard") != F.col("shard"))
     affected = {row.file_no for row in moving.select("file_no").distinct().collect()}
     if not affected:
@@ -131,34 +167,85 @@ def reshard(
     rows = in_blocks(affected).join(plan, "block").select("new_shard", "block", "row_no", "row")
     if keep_copies_together:
         strays = routed.join(plan, "block").where(F.col("host_shard") != F.col("new_shard"))
-        tasks = max(math.ceil(total_size / _TASK_BYTES), spark.sparkContext.defaultParallelism)
-        rows = _redirected(rows, strays.select("new_shard", "block", "row_no", "host_shard"), tasks)
-    else:
-        rows = rows.hint("rebalance", "new_shard")
-    rewritten = _write(rows, layout.schema, new_folder)
+        rows = rows.unionByName(strays.select("new_shard", "block", "row_no", "host_shard"), True)
+
+    # A task takes a run of blocks that lie side by side in the new shards, and so writes few files.
+    tasks = max(math.ceil(total_size / _TASK_BYTES), spark.sparkContext.defaultParallelism)
+    new_places = np.argsort(np.argsort(placed, stable=True))
+    runs = _broadcast_table(spark, block=blocks, task=(new_places * tasks // len(blocks)).astype(np.int32))
+    rows = rows.join(runs, "block").repartitionById(tasks, "task")
+    if keep_copies_together:
+        rows = _redirected(rows, len(room), tasks_per_shard=math.ceil(tasks / len(room)))
+    rewritten = _write(rows, layout.schema, folder)
     untouched = [file for number, file in enumerate(layout.files) if number not in affected]
     return Layout(layout.schema, tuple(sorted([*untouched, *rewritten], key=lambda file: file.shard)))
 
 
-def _with_hosts(sized: DataFrame, max_group_size: int) -> DataFrame:
-    """Add the `host` block that a row travels with: for copies one of theirs, picked by a hash."""
-    picked = F.min_by("block", F.xxhash64("copies", "block"))
-    host = F.when(F.sum("size") <= max_group_size, picked).alias("host")
-    grouped = frames.with_group_values(sized, "copies", [host], spread_by="block")
-    return frames.checkpoint(grouped.withColumn("host", F.coalesce("host", "block")).drop("copies"))
+def _with_hosts(sized: DataFrame, room: np.ndarray, min_large_size: float) -> DataFrame:
+    """Add the `host` block that a row travels with, which lies in the shard with most of its copies.
+
+    Large groups are instead placed before all blocks, the largest first. Their rows get a `group_shard`,
+    and their bytes are taken off `room`.
+    """
+    salted = sized.withColumn("salt", frames.salt("block"))
+    home = F.struct(
+        (F.col("shard") < len(room)).alias("remains"),
+        F.sum("size").alias("held"),
+        F.xxhash64("copies", "shard").alias("lot"),
+        "shard",
+        F.min_by("block", F.xxhash64("copies", "block")).alias("block"),
+    )
+    per_shard = salted.groupBy("copies", "size", "shard").agg(home.alias("home"), frames.salts_seen())
+    groups = frames.checkpoint(
+        per_shard.groupBy("copies", "size").agg(
+            F.sum("home.held").alias("total"),
+            F.max("home")["block"].alias("host"),
+            F.bit_or("salts").alias("salts"),
+        )
+    )
+    is_large = (F.col("total") > min_large_size) & (F.col("total") > F.col("size"))
+    large = F.broadcast(groups.where(is_large).select("copies", "size", "total"))
+    held = sized.join(large, ["copies", "size"]).groupBy(*large.columns, "shard").agg(home.alias("home"))
+    best = held.withColumn("place", F.row_number().over(Window.partitionBy("copies").orderBy(F.desc("home"))))
+    homed = best.where(F.col("place") <= _HOMES).groupBy(large.columns).agg(F.collect_list("home"))
+
+    runs = []
+    for copies, size, total, homes in sorted(homed.collect(), key=lambda group: (-group.total, group.copies)):
+        shards = transfers.fewest_shards(total, size, {h.shard: h.held for h in homes if h.remains}, room)
+        if len(shards) == 1:
+            room[shards] -= total
+            runs.append((copies, 0, MAX_PLANNED, *shards))
+        else:
+            runs += [(copies, *run) for run in _split(sized.where(F.col("copies") == copies), shards, room)]
+    columns = zip(("group", "first", "last", "group_shard"), np.array(runs, np.int64).reshape(-1, 4).T)
+    is_in_run = (F.col("copies") == F.col("group")) & F.col("block").between(F.col("first"), F.col("last"))
+    hosted = salted.join(frames.per_salt(groups), ["copies", "size", "salt"]).join(
+        _broadcast_table(sized.sparkSession, **dict(columns)), is_in_run, "left"
+    )
+    return frames.checkpoint(hosted.select(*sized.drop("copies").columns, "host", "group_shard"))
+
+
+def _split(group: DataFrame, shards: list[int], room: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Deal a group out block by block. Gives the first and last block of each run, and its shard."""
+    blocks, old_shards, sizes = zip(*sorted(group.groupBy("block", "shard").sum("size").collect()))
+    placed = dict(zip(blocks, transfers.deal_pieces(old_shards, sizes, shards, room)))
+    for shard, run in groupby(blocks, key=placed.get):
+        run = list(run)
+        yield run[0], run[-1], shard
 
 
-def _redirected(rows: DataFrame, strays: DataFrame, tasks: int) -> DataFrame:
-    """Send the rows that `strays` names to their `host_shard`, and leave the others with their blocks.
+def _redirected(rows: DataFrame, n_shards: int, tasks_per_shard: int) -> DataFrame:
+    """Send on the rows for which a note names another `host_shard`, and leave the others with their blocks.
 
-    Strays are too many to broadcast, and a join would scatter the blocks, so that all texts needed a
-    second shuffle. They therefore meet their rows in the block's task, and only they travel on.
+    Such notes are too many to broadcast, and a join would scatter the blocks, so that all texts needed a
+    second shuffle. They therefore meet their rows in the block's task, and only those rows travel on.
     """
-    together = rows.unionByName(strays, allowMissingColumns=True).repartition(tasks, "block")
-    host_shard = F.max("host_shard").over(Window.partitionBy("new_shard", "block", "row_no"))
-    marked = together.withColumn("host_shard", host_shard).where(F.col("row").isNotNull())
+    host_shard = F.max("host_shard").over(Window.partitionBy("task", "block", "row_no"))
+    marked = rows.withColumn("host_shard", host_shard).where(F.col("row").isNotNull())
     leaving = marked.where(F.col("host_shard").isNotNull()).withColumn("new_shard", F.col("host_shard"))
-    return marked.where(F.col("host_shard").isNull()).unionByName(leaving.hint("rebalance", "new_shard"))
+    task = F.col("new_shard") * tasks_per_shard + F.col("block") % tasks_per_shard
+    sent_on = leaving.repartitionById(n_shards * tasks_per_shard, task.cast("int"))
+    return marked.where(F.col("host_shard").isNull()).unionByName(sent_on)
 
 
 def _write(rows: DataFrame, schema: StructType, folder: str) -> tuple[ShardFile, ...]:
@@ -180,20 +267,29 @@ def _scan(
     if not layout.files:
         zeros = [F.lit(0).cast("long").alias(name) for name in ("row_no", *columns)]
         return no_rows(spark, layout.schema).select(F.struct("*").alias("row"), *zeros)
-    # Spark names files as URIs, but expects paths and expands the patterns in them.
-    paths = [
-        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(layout.files[number].uri)) for number in file_numbers
-    ]
-    stored = spark.read.schema(layout.schema).parquet(*paths)
-    metadata = stored.metadataColumn("_metadata")
-    rows = stored.select(
-        F.struct("*").alias("row"), metadata.file_path.alias("uri"), metadata.row_index.alias("row_no")
-    )
+    tables = defaultdict(list)
+    for number in file_numbers:
+        # Spark names files as URIs, but expects paths and expands the patterns in them.
+        path = unquote(layout.files[number].uri)
+        above_partitions = re.sub(r"(/[^/=]+=[^/]*)*/[^/]+$", "", path)
+        tables[above_partitions].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+
+    def read(root: str) -> DataFrame:
+        stored = spark.read.schema(layout.schema).option("basePath", root).parquet(*tables[root])
+        metadata = stored.metadataColumn("_metadata")
+        row = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in layout.schema.names))
+        return stored.select(row, metadata.file_path, metadata.row_index).toDF("row", "uri", "row_no")
+
+    rows = reduce(DataFrame.union, map(read, tables))
     return rows.join(_broadcast_table(spark, uri=[file.uri for file in layout.files], **columns), "uri")
 
 
 def _broadcast_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     table = pa.table(columns)
-    if len(table) > MAX_PLANNED:
-        raise ValueError(f"at most {MAX_PLANNED} files and blocks can be planned at once, not {len(table)}")
+    _check_size(len(table))
     return F.broadcast(spark.createDataFrame(table))
+
+
+def _check_size(n_planned: int) -> None:
+    if n_planned > MAX_PLANNED:
+        raise ValueError(f"at most {MAX_PLANNED} files and blocks can be planned at once")

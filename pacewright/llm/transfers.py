@@ -118,3 +118,29 @@ def place_blocks(old_shards: Sequence[int], sizes: Sequence[int], capacities: Se
             quotas[old][new] -= size
             reserved[new] -= size * (old == new)
     return placed
+
+
+def fewest_shards(size: int, row_size: int, held: Mapping[int, int], room: np.ndarray) -> list[int]:
+    """The fewest shards with `room` for a group of equal rows, or all if even they have too little.
+
+    Where there is a choice, it falls on the shard that has `held` most of the group, then on the roomiest.
+    """
+    usable = np.maximum(room, 0) // row_size * row_size
+    at_home = np.zeros(len(room), np.int64)
+    at_home[list(held)] = list(held.values())
+    best_first = np.lexsort((-room, -at_home, -np.minimum(usable, size)))
+    return best_first[: np.searchsorted(np.cumsum(usable[best_first]), size) + 1].tolist()
+
+
+def deal_pieces(
+    old_shards: Sequence[int], sizes: Sequence[int], shards: Sequence[int], room: np.ndarray
+) -> list[int]:
+    """Give each piece of a group one of `shards`, its old one if possible, and take it off their `room`."""
+    placed, allowed = [0] * len(sizes), set(shards)
+    for piece in sorted(range(len(sizes)), key=lambda piece: old_shards[piece] not in allowed):
+        old, size = old_shards[piece], sizes[piece]
+        # Filling one shard after the other keeps neighbouring pieces together.
+        fitting = (shard for shard in ([old] if old in allowed else []) + [*shards] if room[shard] >= size)
+        placed[piece] = new = next(fitting, shards[room[shards].argmax()])
+        room[new] -= size
+    return placed

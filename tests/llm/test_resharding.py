@@ -1,4 +1,5 @@
 import itertools
+import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pacewright.llm.resharding import layout_of, read_shards, reshard
+from pacewright.llm.resharding import layout_of, read_shards, reshard, stored_layout
 from pacewright.llm.transfers import Arc, min_cost_flow, place_blocks, plan_transfers
 from tests.llm.corpus import ODD_TEXTS, prose
 
@@ -46,7 +47,7 @@ def test_only_the_overflow_moves_and_only_its_file_is_rewritten(spark, tmp_path)
     assert shard_texts(spark, old) == {0: a + b, 1: c}
 
     assert reshard(spark, new, [700, 300, 999], str(tmp_path / "unneeded")) == new
-    assert not (tmp_path / "unneeded").exists()
+    assert not list(tmp_path.glob("unneeded/**/*.parquet"))
 
 
 def test_copies_stay_together_unless_they_would_unbalance_the_shards(spark, tmp_path):
@@ -62,7 +63,7 @@ def test_copies_stay_together_unless_they_would_unbalance_the_shards(spark, tmp_
     sizes = [size(shards[shard]) for shard in range(4)]
     assert max(sizes) - min(sizes) < 200
     assert sum(pair in texts for texts in shards.values()) == 1
-    assert sum(hot in texts for texts in shards.values()) > 1
+    assert sum(hot in texts for texts in shards.values()) == math.ceil(size([hot] * 600) / max(sizes)) > 1
 
 
 def test_gathering_copies_moves_whole_rows_and_spares_the_files_that_lose_none(spark, tmp_path):
@@ -80,6 +81,41 @@ def test_gathering_copies_moves_whole_rows_and_spares_the_files_that_lose_none(s
     assert [file in new.files for file in old.files] in ([True, True, False], [True, False, True])
 
 
+def test_a_group_that_fits_stays_whole_and_folder_columns_survive(spark, tmp_path):
+    def texts(name: str) -> list[str]:
+        return [*ten_bytes_each(name, 230), *["same text"] * 20]
+
+    files = {"lang=de/a.parquet": ["a"], **{f"lang=en/{name}.parquet": texts(name) for name in "bcde"}}
+    old = layout_of(stored(spark, tmp_path / "old", files))
+    reshard(spark, old, 8, str(tmp_path / "new"), keep_copies_together=True)
+
+    later = spark.newSession()
+    layout = stored_layout(later, str(tmp_path / "new"))
+    rows = read_shards(later, layout).collect()
+    expected = Counter((name[5:7], text) for name in files for text in files[name])
+    assert Counter((row.lang, row.text) for row in rows) == expected and old.files[0] in layout.files
+    assert len({row.shard for row in rows if row.text == "same text"}) == 1
+    assert set(Counter(row.shard for row in rows).values()) == {125, 126}
+
+
+@pytest.mark.parametrize("filler", [0, 3000], ids=["large groups", "small groups"])
+def test_copies_move_the_fewest_bytes_that_bring_them_together(spark, tmp_path, filler):
+    copies = {"x" * 9: (1, 4, 2), "y" * 19: (3, 0, 2), "z" * 4: (1, 1, 5), "w": (0, 2, 1)}
+    held = [[text for text in copies for _ in range(copies[text][shard])] for shard in range(3)]
+    files = {f"part={n}/a.parquet": [*texts, *ten_bytes_each(str(n), filler)] for n, texts in enumerate(held)}
+    old, capacity = layout_of(stored(spark, tmp_path / "old", files), shard="part"), 10 * filler + 110
+    shards = shard_texts(spark, reshard(spark, old, [capacity] * 3, str(tmp_path / "new"), True))
+
+    def moved(homes: dict[str, int]) -> float:
+        sizes = [size([text for texts in held for text in texts if homes[text] == n]) for n in range(3)]
+        leaving = [text for shard, texts in enumerate(held) for text in texts if homes[text] != shard]
+        return size(leaving) if max(sizes) <= 110 else math.inf
+
+    places = {(text, shard) for shard, texts in shards.items() for text in texts if text in copies}
+    fewest = min(moved(dict(zip(copies, homes))) for homes in itertools.product(range(3), repeat=4))
+    assert (len(places), moved(dict(places))) == (4, fewest)
+
+
 def test_too_little_capacity_is_refused():
     with pytest.raises(ValueError, match="do not fit"):
         plan_transfers({0: 10}, [4, 5])
