@@ -1,6 +1,7 @@
 """Benchmark decontamination with an FM-index per shard of the training text."""
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 from pacewright.llm import frames
 from pacewright.llm.kernels import fm_index
 
-_MATCHES = """n_words long,
-    spans array<struct<start_word: long, stop_word: long, start_byte: long, stop_byte: long>>,
-    item_ids array<string>"""
+_SPANS = "array<struct<start_word: long, stop_word: long, start_byte: long, stop_byte: long>>"
+_MATCHES = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>>"
 
 
 def find_contamination(
@@ -35,28 +35,20 @@ def find_contamination(
         window: Words in a phrase.
         min_hit_percent: The share of hit words from which on a document is contaminated.
         shard_bytes: Text per index. A longer document is indexed whole.
-        block_bytes: Benchmark text that is broadcast at once, beside its largest item. A larger
-            benchmark takes a pass over the documents per block and a join, with the same result.
+        block_bytes: Benchmark text that is broadcast at once, beside its largest item. For a larger
+            benchmark the shards' indexes are stored, and searched once per block, with the same result.
 
     Adds `n_words`; `spans`, the merged occurrences as half-open ranges of words and of UTF-8 bytes;
     `n_hit`, the words in them; `item_ids`, sorted as strings; `contaminated`; and `clean_text`, the
     text without the spans, which is null for a null text.
     """
-
-    def search(block: Broadcast) -> Column:
+    n_blocks, blocks = _broadcast_blocks(benchmark, block_bytes)
+    if n_blocks == 1:
+        (block,) = blocks
         matches = frames.text_udf(lambda: fm_index.WindowSearch(*block.value, window), _MATCHES, shard_bytes)
-        return matches("text")
-
-    blocks = _broadcast_blocks(benchmark, block_bytes)
-    found = frames.with_fields(docs, search(next(blocks)))
-    key, further = frames.row_key("doc_id", "text"), None
-    for block in blocks:
-        searched = docs.select(key, search(block).alias("matches"))
-        matched = frames.checkpoint(searched.where(F.size("matches.spans") > 0).distinct())
-        further = matched if further is None else further.union(matched)
-        block.unpersist()
-    if further is not None:
-        found = _with_further_matches(found, further, key)
+        found = frames.with_fields(docs, matches("text"))
+    else:
+        found = _with_matches_of_blocks(docs, blocks, window, shard_bytes)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop_word - span.start_word)
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
@@ -69,8 +61,20 @@ def find_contamination(
     )
 
 
-def _broadcast_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """Deal the items into blocks that are measured to be small enough, and broadcast one at a time."""
+def remove_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """The rows of `find_contamination`, whose `options` it takes, that are left without any window.
+
+    Contaminated documents go. So do the few in which the two sides of a removed span form a new window,
+    as they do where one item was quoted inside another. Only changed texts are searched a second time.
+    """
+    found = find_contamination(docs, benchmark, **options).where(~F.col("contaminated"))
+    changed = F.when(F.size("spans") > 0, F.col("clean_text"))
+    packed = found.select("doc_id", changed.alias("text"), F.struct("*").alias("row"))
+    return find_contamination(packed, benchmark, **options).where(F.col("n_hit") == 0).select("row.*")
+
+
+def _broadcast_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[int, Iterator[Broadcast]]:
+    """Deal the items into some blocks that are measured to be small enough, and broadcast one at a time."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
 
@@ -81,25 +85,43 @@ def _broadcast_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadc
         sizes = items.groupBy(block_no(blocks)).agg((F.sum(size) - F.max(size)).alias("size"))
         return not sizes.where(F.col("size") > block_bytes).isEmpty()
 
+    def broadcast(number: int) -> Broadcast:
+        rows = items.where(block_no(blocks) == number).collect()
+        columns = [row.item_id for row in rows], [row.text for row in rows]
+        return benchmark.sparkSession.sparkContext.broadcast(columns)
+
     blocks = 1
     while overflows(blocks):
         blocks *= 2
-    for number in range(blocks):
-        rows = items.where(block_no(blocks) == number).collect()
-        columns = [row.item_id for row in rows], [row.text for row in rows]
-        yield benchmark.sparkSession.sparkContext.broadcast(columns)
+    return blocks, map(broadcast, range(blocks))
 
 
-def _with_further_matches(found: DataFrame, further: DataFrame, key: Column) -> DataFrame:
-    """Merge into each document's matches those of the other blocks, of which it has at most one each."""
-    name = frames.spare_name(found, "_further")
-    per_doc = further.groupBy("row_key").agg(F.collect_list("matches").alias(name))
+def _with_matches_of_blocks(
+    docs: DataFrame, blocks: Iterator[Broadcast], window: int, shard_bytes: int
+) -> DataFrame:
+    """Index every shard once, and merge each document's matches, of which it has at most one per block."""
+    key, name = frames.row_key("doc_id", "text"), frames.spare_name(docs, "_matches")
+    index = partial(fm_index.stored_shards, shard_bytes=shard_bytes)
+    texts = docs.select(key, "text")
+    shards = frames.checkpoint(texts.mapInArrow(index, "row_keys array<binary>, shard binary"))
+
+    def search(block: Broadcast) -> DataFrame:
+        matches = shards.mapInArrow(
+            lambda batches: fm_index.stored_matches(batches, fm_index.WindowSearch(*block.value, window)),
+            f"row_key binary, matches {_MATCHES}",
+        )
+        saved = frames.checkpoint(matches.distinct())
+        block.unpersist()
+        return saved
 
     def combined(field: str) -> Column:
-        return F.concat(field, F.coalesce(F.flatten(F.col(name)[field]), F.array()))
+        return F.coalesce(F.flatten(F.col(name)[field]), F.array())
 
+    matched = reduce(DataFrame.union, map(search, blocks))
+    per_doc = matched.groupBy("row_key").agg(F.collect_list("matches").alias(name))
+    counted = docs.withColumn("n_words", frames.text_udf(lambda: fm_index.word_counts, "long")("text"))
     merged = {"spans": frames.let(F.sort_array(combined("spans")), _merged), "item_ids": combined("item_ids")}
-    return frames.attach(found, per_doc, row_key=key).withColumns(merged).drop(name)
+    return frames.attach(counted, per_doc, row_key=key).withColumns(merged).drop(name)
 
 
 def _merged(spans: Column) -> Column:

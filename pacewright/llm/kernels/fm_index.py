@@ -1,8 +1,11 @@
 """An FM-index over the words of one shard (Ferragina and Manzini, 2000), searched many phrases at a time."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 
 from pacewright.llm.kernels import text
 
@@ -103,6 +106,17 @@ class FmIndex:
         return positions
 
 
+class Shard:
+    """The `index` and `vocabulary` of some texts, and where their words lie, as in `text.Words`."""
+
+    def __init__(self, texts: pa.Array):
+        words = text.Words(pc.ascii_lower(texts), text.ALPHANUMERIC)
+        self.vocabulary, codes = words.vocabulary()
+        self.index = FmIndex(np.insert(codes + _FIRST_WORD, words.offsets[1:], _SEPARATOR))
+        self.starts, self.stops = words.starts.astype(np.uint32), words.stops.astype(np.uint32)
+        self.offsets, self.counts, self.text_offsets = words.offsets, words.counts, words.text_offsets
+
+
 class WindowSearch:
     """Finds the word windows of some test items in one shard of texts after another."""
 
@@ -117,33 +131,60 @@ class WindowSearch:
         self._lengths = lengths[self._items]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        return self.matches(Shard(texts))
+
+    def matches(self, shard: Shard) -> pa.Array:
         """For each text: its number of words, the merged spans that windows cover, and their items."""
-        words = text.Words(pc.ascii_lower(texts), text.ALPHANUMERIC)
-        vocabulary, codes = words.vocabulary()
-        index = FmIndex(np.insert(codes + _FIRST_WORD, words.offsets[1:], _SEPARATOR))
-        symbols = pc.add(pc.index_in(self._vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
-        first_rows, stop_rows = index.search(symbols[self._codes], self._stops, self._lengths)
+        known = pc.add(pc.index_in(self._vocabulary, shard.vocabulary), _FIRST_WORD).fill_null(-1)
+        symbols = known.to_numpy()[self._codes]
+        # Most windows have a word that the shard lacks, and need not be searched for.
+        absent = text.offsets_of(symbols < 0)
+        possible = np.flatnonzero(absent[self._stops] == absent[self._stops - self._lengths])
+        first_rows, stop_rows = shard.index.search(symbols, self._stops[possible], self._lengths[possible])
 
         # Items may share a phrase, which is then located once.
         found = np.flatnonzero(first_rows < stop_rows)
-        phrases = np.stack([first_rows, stop_rows - first_rows, self._lengths])[:, found]
+        phrases = np.stack([first_rows, stop_rows - first_rows, self._lengths[possible]])[:, found]
         (first_rows, counts, lengths), phrase_of_window = np.unique(phrases, axis=1, return_inverse=True)
         phrase = text.owners(text.offsets_of(counts))
-        positions = index.locate(text.ranges(first_rows, counts))
-        owner = np.searchsorted(text.offsets_of(words.counts + 1), positions, "right") - 1
+        positions = shard.index.locate(text.ranges(first_rows, counts))
+        owner = np.searchsorted(text.offsets_of(shard.counts + 1), positions, "right") - 1
 
         in_texts = pa.table({"phrase": phrase, "text": owner}).group_by(["phrase", "text"]).aggregate([])
-        in_items = pa.table({"phrase": phrase_of_window.ravel(), "item": self._items[found]})
+        in_items = pa.table({"phrase": phrase_of_window.ravel(), "item": self._items[possible[found]]})
         pairs = in_texts.join(in_items, "phrase").group_by(["text", "item"]).aggregate([]).sort_by("text")
-        item_offsets = np.searchsorted(pairs["text"].to_numpy(), np.arange(len(texts) + 1))
+        item_offsets = np.searchsorted(pairs["text"].to_numpy(), np.arange(len(shard.offsets)))
         return text.record(
-            n_words=words.counts,
-            spans=_merged_spans(words, positions - owner, lengths[phrase]),
+            n_words=shard.counts,
+            spans=_merged_spans(shard, positions - owner, lengths[phrase]),
             item_ids=text.lists(self._item_ids.take(pairs["item"].to_numpy()), item_offsets),
         )
 
 
-def _merged_spans(words: text.Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def word_counts(texts: pa.Array) -> pa.Array:
+    return pa.array(text.Words(texts, text.ALPHANUMERIC).counts)
+
+
+def stored_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `row_key` and `text` into one row of `row_keys` and a serialised `shard` each."""
+    for batch in batches:
+        first = 0
+        for texts in text.in_chunks(batch["text"], shard_bytes):
+            keys = batch["row_key"].slice(first, len(texts)).to_pylist()
+            yield pa.record_batch({"row_keys": [keys], "shard": [cloudpickle.dumps(Shard(texts))]})
+            first += len(texts)
+
+
+def stored_matches(batches: Iterator[pa.RecordBatch], search: WindowSearch) -> Iterator[pa.RecordBatch]:
+    """The `row_key` and `matches` of each text in `stored_shards` that has any."""
+    for batch in batches:
+        for keys, shard in zip(batch["row_keys"], batch["shard"]):
+            matches = search.matches(cloudpickle.loads(shard.as_py()))
+            rows = pa.record_batch({"row_key": keys.values, "matches": matches})
+            yield rows.filter(pc.greater(matches.field("spans").value_lengths(), 0))
+
+
+def _merged_spans(words: Shard, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Merge overlapping runs of words, and give them in words and bytes from the start of their text."""
     starts, stops = np.sort(starts), np.sort(starts + lengths)
     is_gap = np.append(starts, len(words.starts)) >= np.append(0, stops)
