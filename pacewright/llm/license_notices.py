@@ -36,16 +36,51 @@ _CREATIVE_COMMONS = {
     "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
     "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# SPDX identifiers, without the endings -only and -or-later, and their labels.
+_SPDX_IDS = {
+    "0BSD": "bsd",
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "Artistic-2.0": "artistic-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "BSL-1.0": "boost-1",
+    "EPL-1.0": "epl-1",
+    "EPL-2.0": "epl-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+
+
+def _verbatim(label: str, text: str) -> Notice:
+    return Notice(label, text, (text,))
+
 
 NOTICES = (
     Notice("all-rights-reserved", "All rights reserved", ("All rights reserved",)),
     Notice("apache-2", "under the Apache License, Version 2.0", ("Apache License", "2.0")),
+    Notice(
+        "apache-2",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        ("apache.org/licenses/LICENSE-2.0",),
+    ),
+    Notice("boost-1", "under the Boost Software License, Version 1.0", ("Boost Software License",)),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         ("source and binary forms", "are permitted"),
     ),
     Notice("cc0", "CC0 1.0 Universal", ("CC0 1.0",)),
+    Notice("epl-2", "the terms of the Eclipse Public License 2.0", ("Eclipse Public License", "2.0")),
     Notice(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
@@ -70,8 +105,16 @@ NOTICES = (
         for wording in _GNU_WORDINGS
     ),
     *(
-        Notice(label, wording, (wording,))
+        _verbatim(label, f"{name} {version.replace('version ', 'v')}")
+        for label, (name, version) in _GNU_LICENSES.items()
+    ),
+    *(
+        _verbatim(label, f"{name} {version}")
         for label, terms in _CREATIVE_COMMONS.items()
-        for wording in (f"{label} 4.0", f"Creative Commons {terms} 4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
+        # Before version 4.0 the last term had a shorter name.
+        for spelling in [terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")]
+        for name in (label, f"Creative Commons {spelling}")
     ),
+    *(_verbatim(label, f"SPDX-License-Identifier: {name}") for name, label in _SPDX_IDS.items()),
 )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pacewright.llm import frames
 from pacewright.llm.license_notices import BASE_PHRASES, NOTICES, Notice
 
+# Bounds the index, which every task gets with its plan.
+MAX_NOTICE_WORDS = 100_000
 # Every ASCII character but digits and lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS = "map<string, array<struct<template: int, offset: long>>>"
@@ -69,12 +71,16 @@ def scan_licenses(
 def build_index(notices: Sequence[Notice]) -> tuple[list[dict], dict[str, list[dict]]]:
     """The templates, and the postings (template and offset) of their rare words.
 
-    A word's IDF is taken over the templates. Each template is posted under the two highest-IDF words
-    of its rarest key phrase. Since that phrase is mandatory, the index misses no notice.
+    A word's IDF is taken over the licences, so that many wordings of one do not make its words common.
+    Each template is posted under the two highest-IDF words of its rarest key phrase. Since that phrase is
+    mandatory, the index misses no notice.
     """
     texts = [_words(notice.text) for notice in notices]
-    frequencies = Counter(word for words in texts for word in set(words))
-    idf = {word: math.log(1 + len(texts) / frequency) for word, frequency in frequencies.items()}
+    if sum(map(len, texts)) > MAX_NOTICE_WORDS:
+        raise ValueError(f"the notices may have {MAX_NOTICE_WORDS} words in all; scan for the others apart")
+    uses = {(notice.label, word) for notice, words in zip(notices, texts) for word in words}
+    frequencies, n_licenses = Counter(word for _, word in uses), len({notice.label for notice in notices})
+    idf = {word: math.log(1 + n_licenses / frequency) for word, frequency in frequencies.items()}
 
     def rarest_two(offset: int, words: list[str]) -> list[tuple[float, int, int]]:
         return sorted((idf[word], len(word), at) for at, word in enumerate(words, offset))[-2:]

@@ -300,3 +300,63 @@ def discovered_spans(texts: list[str], candidate: str, rounds: int = 4) -> list[
     found = known.keys() - seeds
     matches = [re.finditer(candidate, text, re.ASCII) for text in texts]
     return [[(known[match[0]][1], *match.span()) for match in each if match[0] in found] for each in matches]
+
+
+def notice_labels(text: str | None, templates: list[dict], slack: int = 3) -> set[str]:
+    words = letter_words(text)
+
+    def is_near(phrase: list[str], place: int) -> bool:
+        places = range(max(place - slack, 0), place + slack + 1)
+        return any(words[at : at + len(phrase)] == phrase for at in places)
+
+    def stands_at(template: dict, start: int) -> bool:
+        weighted = enumerate(zip(template["words"], template["weights"]), start)
+        return (
+            all(is_near(phrase["words"], start + phrase["offset"]) for phrase in template["phrases"])
+            and sum(weight for place, (word, weight) in weighted if is_near([word], place)) >= 0.75
+        )
+
+    return {
+        template["label"]
+        for template in templates
+        if any(stands_at(template, start) for start in range(-len(template["words"]), len(words)))
+    }
+
+
+def frequent_lines(docs: list[tuple[str | None, str]], rules) -> list[list[str]]:
+    """For each host and text, the lines that too many texts of that host have."""
+
+    def normalised(line: str) -> str:
+        return " ".join(spaced_words(re.sub("[0-9]", "0", lower(line))))
+
+    sizes = Counter(host for host, _ in docs)
+    users = Counter((host, line) for host, text in docs for line in set(map(normalised, text.split("\n"))))
+
+    def is_frequent(host: str | None, line: str) -> bool:
+        limit = max(rules.free_docs, min(rules.max_host_share * sizes[host], rules.max_docs))
+        return line != "" and users[host, line] > limit
+
+    return [[line for line in text.split("\n") if is_frequent(host, normalised(line))] for host, text in docs]
+
+
+def gram_shares(labelled: list[tuple[str, str]], texts: list[str]) -> list[dict[str, float]]:
+    """For each text, the share of its byte 4-grams that lies in each language's exact set."""
+
+    def grams(text: str) -> Counter:
+        data = b" ".join([b"", *re.findall(rb"[a-z\x80-\xff]+", lower(text).encode()), b""])
+        return Counter(data[at : at + 4] for at in range(len(data) - 3))
+
+    counts = defaultdict(Counter)
+    for lang, text in labelled:
+        counts[lang].update(grams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def contains(lang: str, gram: bytes) -> bool:
+        highest = max(counts[other][gram] / total for other, total in totals.items())
+        return counts[lang][gram] / totals[lang] >= max(2e-6, 0.1 * highest)
+
+    sets = {lang: {gram for gram in own if contains(lang, gram)} for lang, own in counts.items()}
+    return [
+        {lang: sum(own[gram] for gram in own.keys() & known) / own.total() for lang, known in sets.items()}
+        for own in map(grams, texts)
+    ]
