@@ -10,33 +10,43 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacewright.filesystem import Folder
 from pacewright.llm import decontamination, jobs, language, line_templates, simhash, tokens
 from pacewright.session import shared_folder
 
 # A document needs this share of its n-grams to be part of one language.
 MIN_LANGUAGE_SCORE = 0.3
+# It needs this share of its bytes to be left once recurring lines are gone.
+MIN_KEPT_SHARE = 0.5
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learned from the labelled ones.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, filters: language.LanguageFilters | None = None
+) -> DataFrame:
+    """Drop the documents that are in none of the languages of `filters`, or else of the labelled ones.
 
-    Null texts and those without a letter go. A document without a label is judged like any other,
-    but if no document has one, no language is known and all go.
+    Null texts and those without a letter go. A document without a label is judged like any other. If no
+    language is known, as in a raw crawl without filters from elsewhere, all other documents pass.
     """
-    identified = language.identify_language(_packed(docs), language.train_filters(docs))
+    filters = filters or language.train_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify_language(_packed(docs), filters)
     return _unpacked(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each recurring line template from all but its first document, and drop those it empties.
+    """Remove each recurring line template from all but its first document, and drop those it depletes.
 
-    Exact copies stay equal, for the next stage to find. Null and blank texts pass unchanged.
+    A near copy loses most of its text here, and the next stage could not tell that the rest is one.
+    Exact copies stay equal, for that stage to find. Null and blank texts pass unchanged.
     """
     cleaned = line_templates.drop_recurring_lines(_packed(docs), keep_first=True)
-    is_left = (F.size("removed_lines") == 0) | F.col("clean_text").rlike(r"[^\x20\x09-\x0D]")
-    return _unpacked(cleaned.where(is_left), docs)
+    is_enough = F.octet_length("clean_text") >= MIN_KEPT_SHARE * F.octet_length("text")
+    has_word = F.col("clean_text").rlike(r"[^\x20\x09-\x0D]")
+    return _unpacked(cleaned.where((F.size("removed_lines") == 0) | (is_enough & has_word)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +57,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut the benchmark passages out of those that are not.
 
-    Null texts pass unchanged, as does everything if the benchmark is empty.
+    No text that is left holds a passage. Null texts pass unchanged, as do all if the benchmark is empty.
     """
-    found = decontamination.find_contamination(_packed(docs), jobs.read_table(spark, sf_dir, "benchmark"))
-    return _unpacked(found.where(~F.col("contaminated")), docs)
+    benchmark = jobs.read_table(spark, sf_dir, "benchmark")
+    return _unpacked(decontamination.remove_contamination(_packed(docs), benchmark), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,13 +84,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, saving each one's result in a new folder that executors share."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to `documents`, saving each one's result in a new folder that executors share.
+
+    Only the last result outlives the run.
+    """
+    folder = Folder(spark, f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}")
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    with folder.scratch() as scratch:
+        for name, stage in STAGES:
+            path = f"{folder.path}/{name}" if name == STAGES[-1][0] else f"{folder.path}/{scratch}/{name}"
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 
