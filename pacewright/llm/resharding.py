@@ -240,7 +240,8 @@ def _redirected(rows: DataFrame, n_shards: int, tasks_per_shard: int) -> DataFra
     Such notes are too many to broadcast, and a join would scatter the blocks, so that all texts needed a
     second shuffle. They therefore meet their rows in the block's task, and only those rows travel on.
     """
-    host_shard = F.max("host_shard").over(Window.partitionBy("task", "block", "row_no"))
+    # With `new_shard` in the window both branches need the same columns, and so share the first shuffle.
+    host_shard = F.max("host_shard").over(Window.partitionBy("task", "new_shard", "block", "row_no"))
     marked = rows.withColumn("host_shard", host_shard).where(F.col("row").isNotNull())
     leaving = marked.where(F.col("host_shard").isNotNull()).withColumn("new_shard", F.col("host_shard"))
     task = F.col("new_shard") * tasks_per_shard + F.col("block") % tasks_per_shard
