@@ -16,6 +16,7 @@ from pacewright.functions.numbers import as_money, or_zero
 from pacewright.operators import calendars, facts, kpis
 from pacewright.operators.columns import make_room
 from pacewright.operators.extract import condensed
+from pacewright.operators.joins import broadcast_if_small
 from pacewright.operators.publications import Publication, lay_out, summarise
 from pacewright.plans import merges
 from pacewright.plans.inputs import Inputs, for_each_kind
@@ -116,7 +117,7 @@ def publish_corrected_daily(spark: SparkSession, data_dir: str, settings: Settin
         )
 
     with cached(condensed(extract, DAILY, settings.labels)) as before:
-        calendar = calendars.publication_calendar(before)
+        calendar = broadcast_if_small(calendars.publication_calendar(before))
         table.replace_all(facts.corrected_extract(extract, inputs.table("daily_updates"), calendar))
         corrected = table.read().where(~F.col(facts.IS_PENDING)).drop(facts.IS_PENDING)
         return _publish(spark, data_dir, settings, DAILY, corrected, describe)
