@@ -21,6 +21,7 @@ def find_contamination(
     min_hit_percent: int = 5,
     shard_bytes: int = 1 << 21,
     block_bytes: int = 1 << 23,
+    drop_rejoined: bool = False,
 ) -> DataFrame:
     """Find every place where a document repeats `window` consecutive words of a benchmark item.
 
@@ -37,6 +38,8 @@ def find_contamination(
         shard_bytes: Text per index. A longer document is indexed whole.
         block_bytes: Benchmark text that is broadcast at once, beside its largest item. For a larger
             benchmark the shards' indexes are stored, and searched once per block, with the same result.
+        drop_rejoined: Leave out the rows whose `clean_text` holds a window, because the two sides of a
+            span form one. Only changed texts are searched again.
 
     Adds `n_words`; `spans`, the merged occurrences as half-open ranges of words and of UTF-8 bytes;
     `n_hit`, the words in them; `item_ids`, sorted as strings; `contaminated`; and `clean_text`, the
@@ -45,32 +48,42 @@ def find_contamination(
     n_blocks, blocks = _broadcast_blocks(benchmark, block_bytes)
     if n_blocks == 1:
         (block,) = blocks
-        matches = frames.text_udf(lambda: fm_index.WindowSearch(*block.value, window), _MATCHES, shard_bytes)
-        found = frames.with_fields(docs, matches("text"))
+
+        # Both searches share one function, as a second would need another Python process per task.
+        def prepare():
+            search = fm_index.WindowSearch(*block.value, window)
+            return search.unless_rejoined if drop_rejoined else search
+
+        found = frames.with_fields(docs, frames.text_udf(prepare, _MATCHES, shard_bytes)("text"))
     else:
         found = _with_matches_of_blocks(docs, blocks, window, shard_bytes)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop_word - span.start_word)
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
-    return found.withColumn("n_hit", n_hit).withColumns(
+    judged = found.withColumn("n_hit", n_hit).withColumns(
         {
             "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
             "contaminated": is_contaminated,
             "clean_text": _without_spans(F.col("text"), F.col("spans")),
         }
     )
+    if not drop_rejoined:
+        return judged
+    if n_blocks == 1:
+        return judged.where(F.col("n_words").isNotNull())
+    changed = F.when(F.size("spans") > 0, F.col("clean_text"))
+    packed = judged.select("doc_id", changed.alias("text"), F.struct("*").alias("row"))
+    again = find_contamination(packed, benchmark, window, min_hit_percent, shard_bytes, block_bytes)
+    return again.where(F.col("n_hit") == 0).select("row.*")
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of `find_contamination`, whose `options` it takes, that are left without any window.
 
     Contaminated documents go. So do the few in which the two sides of a removed span form a new window,
-    as they do where one item was quoted inside another. Only changed texts are searched a second time.
+    as they do where one item was quoted inside another.
     """
-    found = find_contamination(docs, benchmark, **options).where(~F.col("contaminated"))
-    changed = F.when(F.size("spans") > 0, F.col("clean_text"))
-    packed = found.select("doc_id", changed.alias("text"), F.struct("*").alias("row"))
-    return find_contamination(packed, benchmark, **options).where(F.col("n_hit") == 0).select("row.*")
+    return find_contamination(docs, benchmark, drop_rejoined=True, **options).where(~F.col("contaminated"))
 
 
 def _broadcast_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[int, Iterator[Broadcast]]:

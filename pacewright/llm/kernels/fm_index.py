@@ -133,6 +133,15 @@ class WindowSearch:
     def __call__(self, texts: pa.Array) -> pa.Array:
         return self.matches(Shard(texts))
 
+    def unless_rejoined(self, texts: pa.Array) -> pa.Array:
+        """Each text's matches, or null if it holds a window again once their spans are cut out."""
+        found = self(texts)
+        spans, rejoined = found.field("spans"), np.zeros(len(texts), bool)
+        if len(changed := np.flatnonzero(spans.value_lengths().to_numpy())):
+            cut = map(_cut_out, texts.take(changed).to_pylist(), spans.take(changed).to_pylist())
+            rejoined[changed] = self(pa.array(list(cut))).field("spans").value_lengths().to_numpy() > 0
+        return found.take(pa.array(np.arange(len(texts)), mask=rejoined))
+
     def matches(self, shard: Shard) -> pa.Array:
         """For each text: its number of words, the merged spans that windows cover, and their items."""
         known = pc.add(pc.index_in(self._vocabulary, shard.vocabulary), _FIRST_WORD).fill_null(-1)
@@ -184,6 +193,13 @@ def stored_matches(batches: Iterator[pa.RecordBatch], search: WindowSearch) -> I
             yield rows.filter(pc.greater(matches.field("spans").value_lengths(), 0))
 
 
+def _cut_out(value: str, spans: list[dict]) -> str:
+    data = value.encode()
+    starts = [0, *(span["stop_byte"] for span in spans)]
+    stops = [*(span["start_byte"] for span in spans), len(data)]
+    return b"".join(data[start:stop] for start, stop in zip(starts, stops)).decode()
+
+
 def _merged_spans(words: Shard, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Merge overlapping runs of words, and give them in words and bytes from the start of their text."""
     starts, stops = np.sort(starts), np.sort(starts + lengths)
