@@ -32,16 +32,22 @@ def with_keys(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCA
     if n_rows <= max_broadcast:
         return rows.join(F.broadcast(keys), key, "left_semi")
 
-    passed = _bloom_filtered(rows, keys, n_words=min(n_rows // _KEYS_PER_WORD + 1, max_broadcast))
+    passed = bloom_filtered(rows, keys, n_rows, max_broadcast)
     exceptions = passed.select(key).join(keys, key, "left_anti")
     if exceptions.count() <= max_broadcast:
         return passed.join(F.broadcast(exceptions), key, "left_anti")
     return passed.join(keys, key, "left_semi")
 
 
-def _bloom_filtered(rows: DataFrame, keys: DataFrame, n_words: int) -> DataFrame:
-    """Each key sets some bits in one 64-bit word, so the filter is a table and a lookup is a join."""
-    key = F.col(keys.columns[0])
+def bloom_filtered(
+    rows: DataFrame, keys: DataFrame, n_keys: int, max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """All rows whose key is among about `n_keys` `keys`, and a few others, without shuffling any.
+
+    Each key sets some bits in one 64-bit word, so the filter is a table and a lookup is a join. It has at
+    most `max_broadcast` words; with more keys than fit in them, more rows pass wrongly.
+    """
+    key, n_words = F.col(keys.columns[0]), min(n_keys // _KEYS_PER_WORD + 1, max_broadcast)
     word = F.pmod(F.xxhash64(key), F.lit(n_words))
     one = F.lit(1).cast("bigint")
     # A shift only uses the lowest six bits of its distance.
