@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.llm.kernels import counting, text
+from pacewright.operators.sieve import bloom_filtered
 from pacewright.session import shared_folder
 
 # A hot key is split this many ways, one per bit of a positive long. Adaptive execution splits further.
@@ -51,6 +52,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(per_salt(saved), [key, "salt"]).drop("salt")
 
 
+def join_sieved(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join heavy rows with a `salt` to groups with `salts`, by the same plan at every size.
+
+    A Bloom filter of bounded size keeps most rows without a group out of the shuffle.
+    """
+    saved = checkpoint(groups)
+    likely = bloom_filtered(rows, saved.select(key), saved.count(), max(MAX_BROADCAST_ROWS, 1))
+    return likely.join(per_salt(saved).hint("merge"), [key, "salt"]).drop("salt")
+
+
 def join_counted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join rows to fixed-width groups that know their `n_rows`: hot keys by broadcast, others by shuffle.
 

@@ -4,6 +4,9 @@ The tree routes a line by its number of tokens and then by its leading tokens. W
 tokens that most lines share at a position are constant, and the others are variable fields. Those
 are told apart by counting, not by inserting line after line, so the result does not depend on the
 order of the lines and no leaf has to fit into one task.
+
+A line may also begin with a variable field, as in `ada wrote this post`. So each token count has a
+wildcard branch too, which skips the leading tokens and routes by those that follow.
 """
 
 from dataclasses import dataclass
@@ -16,6 +19,9 @@ from pacewright.llm import frames
 WILDCARD = "<*>"
 # An ASCII token with a digit, an at sign or a URL scheme: numbers, dates, ids and addresses.
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[!-~]*?(?:[0-9@]|://))[!-~]++(?![^ ])"
+# Other tokens may be whole sentences, as Chinese has no spaces, so only their numbers are variable.
+_NUMBER = r"\p{Nd}++"
+_MAY_VARY = r"[\p{Nd}@/]"
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,7 @@ class TemplateTree:
         leading_tokens: Levels of the tree below the token count.
         similarity: The share of a line's tokens that its template must keep, and
         min_constants: how many at least. A line that is no longer is only generalised by masking.
+            The wildcard branch routes by this many tokens.
         min_docs: The template of a short line recurs if this many documents have it.
         max_local_tokens: A leaf with more tokens is counted across tasks. This changes no result.
         max_short_tokens: A line with more tokens is long. Documents do not share one by chance, so
@@ -70,9 +77,11 @@ def recurring_lines(
     """List every line whose template recurs across documents.
 
     Lines end at `\\n` and tokens at ASCII white space; case matters. A blank line has no template.
-    Tokens that look like numbers, ids or addresses are masked first, unless the line has no others.
+    Numbers, and tokens that look like ids or addresses, are masked first, unless the line has nothing else.
     Exact copies of a text count as one document, so they alone never make a line recur. With
-    `count_copies`, each copy that has an id of its own is a document.
+    `count_copies`, each copy that has an id of its own is a document. Rows that agree in id and text are
+    listed once. Of a line's templates in the two branches, that with more documents counts, and in a tie
+    that of its leading tokens.
 
     Returns `doc_id`, `row_key` (of id and text), `line_no` (from 0), `template`, its `n_docs`, and
     `in_first_text`: whether the document is that of the template's smallest id, with null last.
@@ -80,21 +89,23 @@ def recurring_lines(
     document = "row_key" if count_copies else "text_hash"
     n_docs = F.count_distinct(document).alias("n_docs")
     lines = frames.checkpoint(_lines_in_shared_leaves(docs, tree)).withColumn("salt", frames.salt("row_key"))
-    shapes = lines.groupBy("leaf", "leaf_lines", "min_docs", "shape").agg(
-        n_docs, F.count("*").alias("n_lines"), frames.salts_seen()
-    )
-    templates = frames.checkpoint(_generalise(frames.checkpoint(shapes), tree))
-    matched = lines.withColumn("shape_id", F.xxhash64("shape")).join(
-        frames.per_salt(templates), ["shape_id", "salt"]
-    )
+    counts = lines.groupBy("shape_id").agg(n_docs, F.count("*").alias("n_lines"), frames.salts_seen())
+    shapes = lines.select("shape_id", "leaf", "leaf_lines", "min_docs", "shape").dropDuplicates(["shape_id"])
+    templates = _generalise(frames.checkpoint(shapes.join(counts.hint("merge"), "shape_id")), tree)
+    # From here on lines and templates meet by their ids, and a text moves only if the caller selects it.
+    templates = frames.checkpoint(templates.withColumn("template_id", F.xxhash64("template")))
+    matched = lines.join(frames.per_salt(templates), ["shape_id", "salt"])
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", document)).alias("first")
-    return frames.with_group_values(
-        matched.withColumn("template_id", F.xxhash64("template")),
+    recurring = frames.with_group_values(
+        matched,
         "template_id",
         [n_docs, F.min("min_docs").alias("needed"), first],
         spread_by="row_key",
         having=F.col("n_docs") >= F.col("needed"),
-    ).select(
+    )
+    widest_first = Window.partitionBy("row_key", "line_no").orderBy(F.desc("n_docs"), "in_wildcard_branch")
+    ranked = recurring.withColumn("choice", F.row_number().over(widest_first))
+    return ranked.where(F.col("choice") == 1).select(
         "doc_id",
         "row_key",
         "line_no",
@@ -105,9 +116,10 @@ def recurring_lines(
 
 
 def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Route all lines, and keep those whose leaf has enough lines for a template to recur in it.
+    """Route all lines, and keep each once for every leaf with enough lines for a template to recur in it.
 
-    Leaves are counted by hash in a pass of their own, which spares most prose from being masked.
+    A leaf of the wildcard branch exists only if the leading tokens of its lines do vary. Leaves are counted
+    by hash in a pass of their own, which spares most prose from being shuffled and masked.
     """
     keyed = docs.select(
         "doc_id", frames.row_key("doc_id", "text"), F.xxhash64("text").alias("text_hash"), "text"
@@ -116,22 +128,41 @@ def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         "doc_id", "row_key", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     tokens = F.array_remove(F.split(F.regexp_replace("line", r"[\x09-\x0D]", " "), " "), "")
-
-    def leaf_of(tokens: Column) -> Column:
-        leading = _masked(F.array_join(F.slice(tokens, 1, tree.leading_tokens), " "))
-        size = F.size(tokens)
-        leaf = F.struct(F.xxhash64(size, leading).alias("leaf"), _min_docs(size, tree).alias("min_docs"))
-        return F.when(size > 0, F.array(leaf))
-
-    routed = lines.select("*", F.inline(frames.let(tokens, leaf_of)))
+    routed = lines.select("*", F.inline(frames.let(tokens, lambda tokens: _leaves(tokens, tree))))
     salted = routed.withColumn("salt", frames.salt("doc_id", "text_hash"))
-    sizes = salted.groupBy("leaf", "min_docs").agg(F.count("*").alias("leaf_lines"), frames.salts_seen())
-    shared = sizes.where(F.col("leaf_lines") >= F.col("min_docs")).drop("min_docs")
+    exists = F.coalesce(F.min("skipped") < F.max("skipped"), F.lit(True)).alias("exists")
+    n_lines = F.count("*").alias("leaf_lines")
+    sizes = salted.groupBy("leaf", "min_docs").agg(n_lines, frames.salts_seen(), exists)
+    shared = sizes.where(F.col("exists") & (F.col("leaf_lines") >= F.col("min_docs")))
     plain = F.array_join(tokens, " ")
     shape = frames.let(
         _masked(plain), lambda masked: F.when(masked.rlike(r"[^<*> ]"), masked).otherwise(plain)
     )
-    return frames.join_groups(salted, shared, "leaf").withColumn("shape", shape).drop("line")
+    return (
+        frames.join_sieved(salted, shared.select("leaf", "leaf_lines", "salts"), "leaf")
+        .withColumns({"shape": shape, "in_wildcard_branch": F.col("skipped").isNotNull()})
+        .withColumn("shape_id", F.xxhash64("leaf", "shape"))
+        .drop("line", "skipped")
+    )
+
+
+def _leaves(tokens: Column, tree: TemplateTree) -> Column:
+    """A line's `leaf` in each branch, with its `min_docs` and the hash of any tokens that were `skipped`."""
+    size = F.size(tokens)
+
+    def path(first: int, depth: int) -> Column:
+        return F.xxhash64(size, F.lit(first), _masked(F.array_join(F.slice(tokens, first, depth), " ")))
+
+    def leaf(path: Column, skipped: Column) -> Column:
+        return F.struct(path.alias("leaf"), _min_docs(size, tree).alias("min_docs"), skipped.alias("skipped"))
+
+    def branches(leading: Column) -> Column:
+        own = leaf(leading, F.lit(None).cast("long"))
+        wildcard = leaf(path(tree.leading_tokens + 1, tree.min_constants), leading)
+        may_skip = size > max(tree.min_constants, tree.leading_tokens)
+        return F.when(may_skip, F.array(own, wildcard)).when(size > 0, F.array(own))
+
+    return frames.let(path(1, tree.leading_tokens), branches)
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -141,13 +172,9 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     too few supported tokens cannot share a recurring template, and gets none. Where a leaf holds only
     copies of one line, all tokens tie, so the line is its own template and need not be split.
     """
-    shapes = shapes.withColumn("shape_id", F.xxhash64("shape"))
     fills_leaf = F.col("n_lines") == F.col("leaf_lines")
     alone = shapes.where(fills_leaf & (F.col("n_docs") >= F.col("min_docs")))
-    supported = _supported_tokens(shapes.where(~fills_leaf), tree)
-    per_shape = supported.groupBy("shape_id", "salts", "n_tokens").agg(
-        F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields")
-    )
+    per_shape = _supported_fields(shapes.where(~fills_leaf), tree)
     n_tokens = F.col("n_tokens")
     needed = F.least(
         n_tokens, F.greatest(F.ceil(tree.similarity * n_tokens).cast("int"), F.lit(tree.min_constants))
@@ -172,11 +199,11 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     return generalised.unionByName(alone.select("shape_id", "salts", F.col("shape").alias("template")))
 
 
-def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per token with as much support as a line of its length needs to recur.
+def _supported_fields(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line's `fields`: its tokens with as much support as a line of its length needs to recur.
 
-    Most tokens of a small leaf occur once. Its lines are therefore brought together before they are
-    split, and those tokens are never shuffled.
+    The lines of a small leaf are brought together, split and put together again within one task, so
+    their tokens are never shuffled.
     """
     sized = shapes.withColumn("n_tokens", F.size(F.split("shape", " ")))
     is_small = F.col("leaf_lines") * F.col("n_tokens") <= tree.max_local_tokens
@@ -187,13 +214,18 @@ def _supported_tokens(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         tokens = lines.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
         return tokens.withColumn("field", F.xxhash64("leaf", "position", "token"))
 
+    def fields_of(tokens: DataFrame, *dealt_by: str) -> DataFrame:
+        fields = F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields")
+        return tokens.groupBy(*dealt_by, "shape_id", "salts", "n_tokens").agg(fields).drop(*dealt_by)
+
     together = tokens_of(sized.where(is_small).repartition("leaf"))
     small = together.withColumn("support", support.over(Window.partitionBy("field", "leaf")))
     values = [support.alias("support"), F.min(needed).alias("needed")]
     large = frames.with_group_values(
         tokens_of(sized.where(~is_small)), "field", values, "shape_id", is_supported
     )
-    return small.withColumn("needed", needed).where(is_supported).unionByName(large)
+    small = small.withColumn("needed", needed).where(is_supported)
+    return fields_of(small, "leaf").unionByName(fields_of(large))
 
 
 def _min_docs(n_tokens: Column, tree: TemplateTree) -> Column:
@@ -203,4 +235,8 @@ def _min_docs(n_tokens: Column, tree: TemplateTree) -> Column:
 
 
 def _masked(tokens: Column) -> Column:
-    return F.regexp_replace(tokens, _VARIABLE_TOKEN, WILDCARD)
+    def mask(tokens: Column) -> Column:
+        masked = F.regexp_replace(tokens, f"{_VARIABLE_TOKEN}|{_NUMBER}", WILDCARD)
+        return F.when(tokens.rlike(_MAY_VARY), masked).otherwise(tokens)
+
+    return frames.let(tokens, mask)

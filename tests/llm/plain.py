@@ -175,37 +175,42 @@ def line_templates(texts: list[str | None], tree, count_copies: bool = False) ->
 
     def masked(tokens: list[str]) -> tuple[str, ...]:
         is_variable = [re.fullmatch(r"[!-~]+", token) and re.search(r"[0-9@]|://", token) for token in tokens]
-        return tuple("<*>" if variable else token for token, variable in zip(tokens, is_variable))
+        numberless = [re.sub(r"\d+", "<*>", token) for token in tokens]
+        return tuple("<*>" if variable else token for token, variable in zip(numberless, is_variable))
 
     def min_docs(n_tokens: int) -> int:
         return min(tree.min_docs_long, tree.min_docs) if n_tokens > tree.max_short_tokens else tree.min_docs
 
-    lines = []
+    lines, beginnings = [], defaultdict(set)
     for text in set(texts) - {None}:
         for number, line in enumerate(text.split("\n")):
             if tokens := spaced_words(line):
                 shape = masked(tokens) if "".join(masked(tokens)).strip("<*>") else tuple(tokens)
-                lines.append((text, number, (len(tokens), masked(tokens[: tree.leading_tokens])), shape))
+                leading, rest = masked(tokens[: tree.leading_tokens]), masked(tokens[tree.leading_tokens :])
+                lines.append((text, number, (len(tokens), leading), shape))
+                if rest and len(tokens) > tree.min_constants:
+                    wildcard_leaf = (len(tokens), "<*>", rest[: tree.min_constants])
+                    lines.append((text, number, wildcard_leaf, shape))
+                    beginnings[wildcard_leaf].add(leading)
+    lines = [line for line in lines if len(beginnings[line[2]]) != 1]
     once_per_text = {(text, leaf, shape) for text, _, leaf, shape in lines}
     n_docs, support = Counter(texts if count_copies else set(texts)), Counter()
     for text, leaf, shape in once_per_text:
         support.update({(leaf, *field): n_docs[text] for field in enumerate(shape)})
-    templates, users = defaultdict(dict), defaultdict(set)
+    templates, users = defaultdict(list), defaultdict(set)
     for text, number, leaf, shape in lines:
         counts = [support[leaf, *field] for field in enumerate(shape)]
         needed = min(len(shape), max(math.ceil(tree.similarity * len(shape)), tree.min_constants))
         if (least := sorted(counts)[-needed]) >= min_docs(len(shape)):
             template = " ".join(token if count >= least else "<*>" for token, count in zip(shape, counts))
-            templates[text][number] = template
+            templates[text, number].append(template)
             users[template].add(text)
-    return {
-        text: {
-            number: found
-            for number, found in templates[text].items()
-            if sum(n_docs[user] for user in users[found]) >= min_docs(len(found.split(" ")))
-        }
-        for text in set(texts)
-    }
+    reach = {template: sum(n_docs[user] for user in users[template]) for template in users}
+    recurring = {text: {} for text in texts}
+    for (text, number), found in templates.items():
+        if reach[widest := max(found, key=reach.get)] >= min_docs(len(widest.split(" "))):
+            recurring[text][number] = widest
+    return recurring
 
 
 def hard_negatives(rows: list[tuple], anchor_ids, top: int = 5, percents: tuple = (80, 100)) -> list[tuple]:

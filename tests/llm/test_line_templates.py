@@ -59,6 +59,37 @@ def test_a_long_line_recurs_from_two_texts_and_stays_in_the_first(spark, tree, k
     assert dict(found.collect()) == dict(enumerate(texts)) | {n: prose(n, 9) for n in (1, 7, 8)}
 
 
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(max_local_tokens=0)])
+def test_variable_fields_may_lead_a_line_or_stand_inside_a_token(spark, tree):
+    names = [*NAMES, "di", "ed", "flo"]
+    forms = {
+        "发布于2024年3月{n}日，阅读量{n}85次": "发布于<*>年<*>月<*>日，阅读量<*>次",
+        "第{wide}页": "第<*>页",
+        "{name} wrote this post in the general section": "<*> wrote this post in the general section",
+        "{name} {name}son left a comment on this page": "<*> <*> left a comment on this page",
+        "Editor {name} approved this story": "Editor <*> approved this story",
+    }
+    too_varied = "{name} {name}son said so too\n{name}说{n}次"
+    page = "\n".join([*forms, too_varied, "{own}"])
+    texts = [page.format(n=n, wide="０１２３４５"[n], name=name, own=prose(n, 8)) for n, name in enumerate(names)]
+    found = recurring_lines(documents(spark, texts), tree).select("doc_id", "line_no", "template", "n_docs")
+    assert sorted(found.collect()) == [(n, *line, 6) for n in range(6) for line in enumerate(forms.values())]
+
+
+def test_a_frequent_leading_token_shares_the_template_of_the_rare_ones(spark):
+    names = ["bo", *["ada"] * 5, "cy"]
+    texts = [f"{prose(n, 9)}\n{name} wrote this post in the general section" for n, name in enumerate(names)]
+    found = drop_recurring_lines(documents(spark, texts), keep_first=True).select("doc_id", "removed_lines")
+    assert dict(found.collect()) == {n: [1] if n else [] for n in range(7)}
+
+
+def test_lines_of_unshared_leaves_stay_out_of_the_shuffle(spark, work_done):
+    texts = [f"{prose(n, 2000 + n)}\nall rights are kept by the authors" for n in range(100)]
+    docs = documents(spark, texts)
+    work = work_done(lambda: recurring_lines(docs).select("doc_id", "line_no").collect())
+    assert work.bytes_shuffled < sum(map(len, texts)) / 10
+
+
 def test_the_job_counts_exact_copies_and_the_pipeline_stage_leaves_them_equal(spark, tmp_path):
     footer = prose("footer", 8)
     with_footer = [f"{prose(n, 9)}\n{footer}" for n in (0, 0, 0, 1, 1)]
