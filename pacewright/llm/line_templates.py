@@ -10,6 +10,8 @@ wildcard branch too, which skips the leading tokens and routes by those that fol
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _VARIABLE_TOKEN = r"(?<![^ ])(?=[!-~]*?(?:[0-9@]|://))[!-~]++(?![^ ])"
 # Other tokens may be whole sentences, as Chinese has no spaces, so only their numbers are variable.
 _NUMBER = r"\p{Nd}++"
 _MAY_VARY = r"[\p{Nd}@/]"
+# ASCII white space other than the space and the line feed.
+_OTHER_SPACES = "\t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -124,45 +128,45 @@ def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     keyed = docs.select(
         "doc_id", frames.row_key("doc_id", "text"), F.xxhash64("text").alias("text_hash"), "text"
     )
-    lines = keyed.select(
-        "doc_id", "row_key", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    tokens = F.array_remove(F.split(F.regexp_replace("line", r"[\x09-\x0D]", " "), " "), "")
-    routed = lines.select("*", F.inline(frames.let(tokens, lambda tokens: _leaves(tokens, tree))))
-    salted = routed.withColumn("salt", frames.salt("doc_id", "text_hash"))
+    lines = keyed.select("*", F.posexplode(F.split(_single_spaced("text"), "\n")).alias("line_no", "line"))
+    filled = lines.drop("text").withColumn("line", F.trim("line")).where(F.col("line") != "")
+    salted = _routed(filled, tree).withColumn("salt", frames.salt("doc_id", "text_hash"))
     exists = F.coalesce(F.min("skipped") < F.max("skipped"), F.lit(True)).alias("exists")
     n_lines = F.count("*").alias("leaf_lines")
     sizes = salted.groupBy("leaf", "min_docs").agg(n_lines, frames.salts_seen(), exists)
     shared = sizes.where(F.col("exists") & (F.col("leaf_lines") >= F.col("min_docs")))
-    plain = F.array_join(tokens, " ")
-    shape = frames.let(
-        _masked(plain), lambda masked: F.when(masked.rlike(r"[^<*> ]"), masked).otherwise(plain)
-    )
+    masked = F.col("masked")
+    shape = F.when(masked.rlike(r"[^<*> ]"), masked).otherwise(F.col("line"))
     return (
         frames.join_sieved(salted, shared.select("leaf", "leaf_lines", "salts"), "leaf")
-        .withColumns({"shape": shape, "in_wildcard_branch": F.col("skipped").isNotNull()})
+        .withColumns({"masked": _masked(F.col("line")), "in_wildcard_branch": F.col("skipped").isNotNull()})
+        .withColumn("shape", shape)
         .withColumn("shape_id", F.xxhash64("leaf", "shape"))
-        .drop("line", "skipped")
+        .drop("line", "masked", "skipped")
     )
 
 
-def _leaves(tokens: Column, tree: TemplateTree) -> Column:
-    """A line's `leaf` in each branch, with its `min_docs` and the hash of any tokens that were `skipped`."""
-    size = F.size(tokens)
-
-    def path(first: int, depth: int) -> Column:
-        return F.xxhash64(size, F.lit(first), _masked(F.array_join(F.slice(tokens, first, depth), " ")))
+def _routed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Repeat each `line` per branch, with its `leaf`, its `min_docs` and a hash of any `skipped` tokens.
 
-    def leaf(path: Column, skipped: Column) -> Column:
-        return F.struct(path.alias("leaf"), _min_docs(size, tree).alias("min_docs"), skipped.alias("skipped"))
+    Tokens are counted by their spaces and only the first few are looked at, so no line is split.
+    """
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    head = _masked(F.substring_index("line", " ", tree.leading_tokens + tree.min_constants))
+    n_tokens, leading = F.col("n_tokens"), F.substring_index("head", " ", tree.leading_tokens)
 
-    def branches(leading: Column) -> Column:
-        own = leaf(leading, F.lit(None).cast("long"))
-        wildcard = leaf(path(tree.leading_tokens + 1, tree.min_constants), leading)
-        may_skip = size > max(tree.min_constants, tree.leading_tokens)
-        return F.when(may_skip, F.array(own, wildcard)).when(size > 0, F.array(own))
+    def branch(path: Column, skipped: Column) -> Column:
+        return F.struct(F.xxhash64(n_tokens, path).alias("leaf"), skipped.alias("skipped"))
 
-    return frames.let(path(1, tree.leading_tokens), branches)
+    own = branch(leading, F.lit(None).cast("long"))
+    wildcard = branch(F.substr("head", F.length(leading) + 1), F.xxhash64(n_tokens, leading))
+    may_skip = n_tokens > max(tree.min_constants, tree.leading_tokens)
+    return (
+        lines.withColumns({"n_tokens": n_spaces + 1, "head": head})
+        .select("*", F.inline(F.when(may_skip, F.array(own, wildcard)).otherwise(F.array(own))))
+        .withColumn("min_docs", _min_docs(n_tokens, tree))
+        .drop("n_tokens", "head")
+    )
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -234,9 +238,14 @@ def _min_docs(n_tokens: Column, tree: TemplateTree) -> Column:
     return F.when(n_tokens > tree.max_short_tokens, for_long).otherwise(tree.min_docs)
 
 
-def _masked(tokens: Column) -> Column:
-    def mask(tokens: Column) -> Column:
-        masked = F.regexp_replace(tokens, f"{_VARIABLE_TOKEN}|{_NUMBER}", WILDCARD)
-        return F.when(tokens.rlike(_MAY_VARY), masked).otherwise(tokens)
+def _single_spaced(name: str) -> Column:
+    """A text column with one space between the tokens of each line. Most texts need no change."""
+    text = F.col(name)
+    is_uneven = reduce(or_, [text.contains(gap) for gap in ("  ", *_OTHER_SPACES)])
+    evened = F.regexp_replace(text, f"[ {_OTHER_SPACES}]{{2,}}|[{_OTHER_SPACES}]", " ")
+    return F.when(is_uneven, evened).otherwise(text)
 
-    return frames.let(tokens, mask)
+
+def _masked(tokens: Column) -> Column:
+    masked = F.regexp_replace(tokens, f"{_VARIABLE_TOKEN}|{_NUMBER}", WILDCARD)
+    return F.when(tokens.rlike(_MAY_VARY), masked).otherwise(tokens)

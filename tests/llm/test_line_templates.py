@@ -83,6 +83,13 @@ def test_a_frequent_leading_token_shares_the_template_of_the_rare_ones(spark):
     assert dict(found.collect()) == {n: [1] if n else [] for n in range(7)}
 
 
+def test_only_ascii_white_space_parts_tokens_and_its_amount_does_not_matter(spark):
+    gaps = [" ", "   ", "\t", " \v\f", "\r", "\u00a0"]
+    texts = [gap.join([f"{prose(n, 9)}\n", "back", "to", "top", "\n", ""]) for n, gap in enumerate(gaps)]
+    found = recurring_lines(documents(spark, texts)).select("doc_id", "line_no", "template")
+    assert sorted(found.collect()) == [(n, 1, "back to top") for n in range(5)]
+
+
 def test_lines_of_unshared_leaves_stay_out_of_the_shuffle(spark, work_done):
     texts = [f"{prose(n, 2000 + n)}\nall rights are kept by the authors" for n in range(100)]
     docs = documents(spark, texts)
