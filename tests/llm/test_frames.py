@@ -66,3 +66,13 @@ def test_kernels_load_where_the_library_is_not_installed():
     executor = "import pickle, sys; sys.modules['pacewright'] = None; pickle.load(sys.stdin.buffer)"
     task = cloudpickle.dumps([adaptive, bloom, bpe, counting, fm_index, hamming, measures])
     subprocess.run([sys.executable, "-c", executor], input=task, check=True)
+
+
+@pytest.mark.parametrize("join", [frames.join_groups, frames.join_sieved])
+@pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, 1])
+def test_joins_to_groups_are_exact_however_little_is_broadcast(spark, monkeypatch, join, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(900).select("id", F.greatest("id", F.lit(300)).alias("key"), frames.salt("id"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), frames.salts_seen()).where("key % 2 = 0")
+    expected = [(n, 301) for n in range(301)] + [(n, 1) for n in range(302, 900, 2)]
+    assert sorted(join(rows, groups, "key").select("id", "n").collect()) == expected
