@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewright.filesystem import Folder
-from pacewright.llm import decontamination, jobs, language, line_templates, simhash, tokens
+from pacewright.llm import decontamination, frames, jobs, language, line_templates, simhash, tokens
 from pacewright.session import shared_folder
 
 # A document needs this share of its n-grams to be part of one language.
@@ -86,15 +86,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, saving each one's result in a new folder that executors share.
 
-    Only the last result outlives the run.
+    A stage's checkpoints go as soon as its result is saved, and only the last result outlives the run.
     """
     folder = Folder(spark, f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}")
     docs = jobs.read_table(spark, sf_dir, "documents")
     with folder.scratch() as scratch:
         for name, stage in STAGES:
             path = f"{folder.path}/{name}" if name == STAGES[-1][0] else f"{folder.path}/{scratch}/{name}"
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
+            with frames.temporary_checkpoints():
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(path)
             docs = spark.read.schema(result.schema).parquet(path)
     return docs
 

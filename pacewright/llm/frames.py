@@ -1,6 +1,8 @@
 """DataFrame helpers shared by the operators: checkpoints, salted joins and adding result columns."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,13 +19,33 @@ MAX_BROADCAST_ROWS = 500_000
 # A key is hot if it has more than one in this many rows, so fewer keys than this are.
 HOT_KEYS = 1 << 16
 
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary checkpoints")
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where no lost executor takes them along."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _temporary.get([]).append(saved)
+    return saved
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that this thread makes in the block when it ends, also if it fails.
+
+    An operator's result reads its checkpoints, so write it inside the block. Older checkpoints stay.
+    """
+    made = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for saved in made:
+            _remove_files(saved)
 
 
 def salt(*spread_by: Column | str) -> Column:
@@ -158,6 +180,13 @@ def key_counts(labelled: DataFrame, keys_of: counting.KeyFunction) -> DataFrame:
     return partial_counts.groupBy("label", "key").agg(F.sum("count").alias("count"))
 
 
+def _remove_files(saved: DataFrame) -> None:
+    """Spark removes a checkpoint only if the cluster is set up to, and only after a garbage collection."""
+    spark = saved.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up, including the deliberately broken parts."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,8 @@ def by_id(rows: DataFrame) -> dict:
 
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def checkpoints(spark: SparkSession) -> set[Path]:
+    """The folders of all checkpoints that the session has on disk."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))

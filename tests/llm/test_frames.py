@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pacewright.llm import frames
 from pacewright.llm.kernels import adaptive, bloom, bpe, counting, fm_index, hamming, measures
+from tests.llm.corpus import checkpoints
 
 
 @pytest.fixture
@@ -76,3 +77,17 @@ def test_joins_to_groups_are_exact_however_little_is_broadcast(spark, monkeypatc
     groups = rows.groupBy("key").agg(F.count("*").alias("n"), frames.salts_seen()).where("key % 2 = 0")
     expected = [(n, 301) for n in range(301)] + [(n, 1) for n in range(302, 900, 2)]
     assert sorted(join(rows, groups, "key").select("id", "n").collect()) == expected
+
+
+def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
+    older = frames.checkpoint(spark.range(3))
+    before = checkpoints(spark)
+    with frames.temporary_checkpoints():
+        outer = frames.checkpoint(older)
+        with pytest.raises(ZeroDivisionError), frames.temporary_checkpoints():
+            frames.checkpoint(outer)
+            frames.checkpoint(outer.where(F.lit(False)))
+            assert len(checkpoints(spark) - before) == 3
+            raise ZeroDivisionError
+        assert (len(checkpoints(spark) - before), outer.count()) == (1, 3)
+    assert (checkpoints(spark), older.count()) == (before, 3)
