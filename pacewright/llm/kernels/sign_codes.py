@@ -10,6 +10,8 @@ code leaves a residual of 0.6 |y|, too much to rule anything out unless neighbou
 residual is rotated and coded again, and each further level narrows the interval by that factor.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,24 +50,40 @@ class SignCodec:
         return np.stack(codes, axis=1), np.hstack(alignments), np.linalg.norm(rest, axis=1)
 
     def intervals(
-        self, query: np.ndarray, codes: np.ndarray, alignments: np.ndarray, residuals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Bounds that hold for certain on the inner product of `query` with each encoded vector."""
-        rotated = self._padded(query[None])
-        length = np.linalg.norm(rotated)
-        estimates, radii = np.zeros(len(codes)), (1 + _SLACK) * length * residuals
-        for level in range(self.levels):
-            rotated = self._rotated(rotated, level)
-            low, step = rotated.min(), np.ptp(rotated) / ((1 << self._query_bits) - 1) or 1.0
-            steps = np.rint((rotated - low) / step).astype(np.int64)
-            rounded = low + step * steps
-            code = np.ascontiguousarray(codes[:, level].T)
-            planes = _packed((steps >> np.arange(self._query_bits)[:, None]) & 1)
-            steps_under_ones = sum(_ones(code & plane[:, None]) << bit for bit, plane in enumerate(planes))
-            along_code = 2 * (step * steps_under_ones + low * _ones(code)) - rounded.sum()
-            estimates += alignments[:, level] * along_code / np.sqrt(self.width)
-            radii += alignments[:, level] * (np.linalg.norm(rotated - rounded) + _SLACK * length)
-        return estimates - radii, estimates + radii
+        self, queries: np.ndarray, codes: np.ndarray, alignments: np.ndarray, residuals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one query after the other, certain bounds on its inner product with each encoded vector."""
+        codes, alignments = np.ascontiguousarray(codes.transpose(1, 2, 0)), np.ascontiguousarray(alignments.T)
+        sizes = alignments / np.sqrt(self.width)
+        sized_ones = sizes * [_ones(code) for code in codes]
+        for length, planes, lows, steps, sums, errors in self._rounded(queries):
+            estimates = (2 * lows) @ sized_ones - sums @ sizes
+            for code, size, own_planes, step in zip(codes, sizes, planes, steps):
+                under_ones = sum(_ones(code & plane[:, None]) << bit for bit, plane in enumerate(own_planes))
+                estimates += 2 * step * size * under_ones
+            radii = (1 + _SLACK) * length * residuals + (errors + _SLACK * length) @ alignments
+            yield estimates - radii, estimates + radii
+
+    def _rounded(self, queries: np.ndarray) -> Iterator[tuple]:
+        """Rotate many queries at once, and round each to whole steps above its lowest component.
+
+        Gives a query's length, and per level the bit planes of its numbers of steps, its lowest
+        component, the step, the sum of the rounded components and the length of the rounding error.
+        """
+        at_once = max(text.CHUNK_BYTES // (8 * self._query_bits * self.width), 1)
+        for first in range(0, len(queries), at_once):
+            rotated, levels = self._padded(queries[first : first + at_once]), []
+            lengths = np.linalg.norm(rotated, axis=1)
+            for level in range(self.levels):
+                rotated = self._rotated(rotated, level)
+                low, spread = rotated.min(axis=1), np.ptp(rotated, axis=1)
+                step = np.where(spread > 0, spread / ((1 << self._query_bits) - 1), 1.0)
+                counts = np.rint((rotated - low[:, None]) / step[:, None]).astype(np.int64)
+                rounded = low[:, None] + step[:, None] * counts
+                planes = _packed((counts[:, None] >> np.arange(self._query_bits)[:, None]) & 1)
+                error = np.linalg.norm(rotated - rounded, axis=1)
+                levels.append((planes, low, step, rounded.sum(axis=1), error))
+            yield from zip(lengths, *(np.stack(part, axis=1) for part in zip(*levels)))
 
     def _padded(self, vectors: np.ndarray) -> np.ndarray:
         return np.pad(vectors.astype(np.float64), ((0, 0), (0, self.width - self.dimensions)))
@@ -112,14 +130,24 @@ def search_tile(tile: pa.Table, codec: SignCodec, same_label: bool, top: int) ->
     bands, n_bands = column["bands"].flatten(), column["bands"].value_lengths().fill_null(0).to_numpy()
     limits = list(zip(bands.field("lowest").to_pylist(), bands.field("highest").to_pylist()))
     first_bands, found = text.offsets_of(n_bands), []
-
-    for anchor in np.flatnonzero(n_bands):
-        fits = (n_bands == 0) & ((labels == labels[anchor]) == same_label) & (ids != ids[anchor])
-        rows, own_bands = np.flatnonzero(fits), range(first_bands[anchor], first_bands[anchor + 1])
-        stored = (part.take(rows, axis=0) for part in (codes, alignments, residuals))
-        lows, highs = codec.intervals(vectors[anchor], *stored)
+    anchors, is_row = np.flatnonzero(n_bands), n_bands == 0
+
+    def bounded() -> Iterator[tuple]:
+        """Each anchor with its candidates and their intervals. Anchors of one label share candidates."""
+        for label in np.unique(labels[anchors]):
+            alike = anchors[labels[anchors] == label]
+            rows = np.flatnonzero(is_row & ((labels == label) == same_label))
+            stored = (part.take(rows, axis=0) for part in (codes, alignments, residuals))
+            for anchor, (lows, highs) in zip(alike, codec.intervals(vectors[alike], *stored)):
+                yield anchor, rows, lows, highs
+
+    for anchor, rows, lows, highs in bounded():
+        own_bands = range(first_bands[anchor], first_bands[anchor + 1])
+        lowest, highest = zip(*(limits[band] for band in own_bands))
+        near = np.flatnonzero((highs >= min(lowest)) & (lows <= max(highest)) & (ids[rows] != ids[anchor]))
+        rows, lows, highs = rows[near], lows[near], highs[near]
         rows = rows[np.any([may_be_among_best(lows, highs, *limits[band], top) for band in own_bands], 0)]
-        scores = vectors[rows].astype(np.int64) @ vectors[anchor].astype(np.int64)
+        scores = vectors.take(rows, axis=0).astype(np.int64) @ vectors[anchor].astype(np.int64)
         for band in own_bands:
             inside = np.flatnonzero((scores >= limits[band][0]) & (scores <= limits[band][1]))
             best = inside[np.lexsort((ids[rows[inside]], -scores[inside]))[:top]]
@@ -132,7 +160,7 @@ def search_tile(tile: pa.Table, codec: SignCodec, same_label: bool, top: int) ->
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=1).view(np.uint64)
+    return np.packbits(bits, axis=-1).view(np.uint64)
 
 
 def _ones(words: np.ndarray) -> np.ndarray:
