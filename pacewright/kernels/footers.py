@@ -1,9 +1,17 @@
-"""Tell which Parquet files have the same columns, from their footers alone."""
+"""Tell which files have the same columns, from their Parquet footers or CSV headers alone."""
 
+import codecs
 import hashlib
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+
+from pacewright.kernels.unpack import FIELD
+
+_HEADER = re.compile(rf"[\r\n]*+({FIELD}(?:,{FIELD})*+)[\r\n]".encode())
+_HEAD_BYTES = 1 << 16
 
 
 def layout_keys(paths: pa.Array) -> pa.Array:
@@ -11,11 +19,30 @@ def layout_keys(paths: pa.Array) -> pa.Array:
     return pa.array(map(_layout_key, paths.to_pylist()), pa.string())
 
 
+def header_keys(paths: pa.Array) -> pa.Array:
+    """A text per CSV file that only files with the same header share."""
+    return pa.array(map(_header_key, paths.to_pylist()), pa.string())
+
+
+def _address(path: str) -> str:
+    """Hadoop and Arrow spell two schemes differently."""
+    return path.removeprefix("file:").replace("s3a://", "s3://", 1)
+
+
+def _header_key(path: str) -> str:
+    """A file stands alone if Arrow cannot reach it, or if its header does not end within the bytes read."""
+    try:
+        files, name = FileSystem.from_uri(_address(path))
+        with files.open_input_stream(name) as stream:
+            header = _HEADER.match(stream.read(_HEAD_BYTES).removeprefix(codecs.BOM_UTF8))
+    except (OSError, pa.ArrowException):
+        return path
+    return hashlib.sha256(header[1]).hexdigest() if header else path
+
+
 def _layout_key(path: str) -> str:
-    # Hadoop and Arrow spell two schemes differently.
-    address = path.removeprefix("file:").replace("s3a://", "s3://", 1)
     try:
-        schema = pq.read_schema(address)
+        schema = pq.read_schema(_address(path))
     except (OSError, pa.ArrowException):
         # Arrow cannot reach every file system. Such a file stands alone, and Spark reads its footer.
         return path

@@ -58,7 +58,8 @@ class Inputs:
             return f"merge-{merged.version}"
         if self._data_dir is None:
             return "empty"
-        return list_files(self._spark, table_path(self._data_dir, name)).agg(checksum()).first()[0]
+        files = list_files(self._spark, table_path(self._spark, self._data_dir, name))
+        return files.agg(checksum()).first()[0]
 
     def landing_files(self) -> DataFrame:
         if self._settings.landing_dir:

@@ -7,10 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.config import DAILY, PeriodKind
 from pacewright.filesystem import Folder
-from pacewright.functions.numbers import parse_as
-from pacewright.sources.schemas import CSV_DIALECT, TABLES
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
@@ -39,22 +36,3 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
-
-
-def read_csv_extract(spark: SparkSession, path: str, kind: PeriodKind = DAILY) -> DataFrame:
-    """An extract from CSV files of any size that share one header, through Spark's own reader.
-
-    The files must hold `account_id` and `row_no`. Columns are matched by name. As in uploads,
-    absent columns and empty fields are null; unknown columns are kept as text. A file with another
-    header fails the job, as does a malformed record.
-    """
-    texts = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST").csv(path)
-    missing = {"account_id", "row_no", "category", "dates"} - set(texts.columns)
-    if missing:
-        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return texts.withColumns(
-        {
-            name: parse_as(name, data_type) if name in texts.columns else F.lit(None).cast(data_type)
-            for name, data_type in TABLES[kind.table].items()
-        }
-    )

@@ -8,7 +8,7 @@ row is shuffled, and filters and column lists still reach the files.
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def read_all_columns(spark: SparkSession, root: str, parts: Sequence[str] = ())
     paths = [f"{root}/{part}" for part in parts] or [root]
 
     def scan(files: Sequence[str]) -> DataFrame:
-        return spark.read.option("basePath", root).parquet(*map(_literal, files))
+        return spark.read.option("basePath", root).parquet(*map(literal, files))
 
     try:
         reader = spark.read.option("basePath", root) if parts else spark.read
@@ -37,11 +37,22 @@ def read_all_columns(spark: SparkSession, root: str, parts: Sequence[str] = ())
         if "CANNOT_MERGE" not in str(error):
             raise
 
-    layout = F.arrow_udf(footers.layout_keys, "string")("path")
-    by_schema = defaultdict(list)
-    for _, files in list_files(spark, *paths).groupBy(layout).agg(F.collect_list("path")).collect():
-        by_schema[scan(files[:1]).schema.json()] += files
-    return stack(*map(scan, sorted(by_schema.values(), key=min)))
+    by_schema = files_by_layout(spark, paths, footers.layout_keys, lambda file: scan([file]).schema.json())
+    return stack(*map(scan, by_schema.values()))
+
+
+def files_by_layout(
+    spark: SparkSession, paths: Sequence[str], keys_of: Callable, layout_of: Callable[[str], Hashable]
+) -> dict[Hashable, list[str]]:
+    """The data files in these places by layout, in the order of each layout's first file name.
+
+    `keys_of` runs on executors, over an Arrow array of paths. `layout_of` is asked for one file per key.
+    """
+    keyed = list_files(spark, *paths).groupBy(F.arrow_udf(keys_of, "string")("path"))
+    groups = defaultdict(list)
+    for files in sorted(sorted(files) for _, files in keyed.agg(F.collect_list("path")).collect()):
+        groups[layout_of(files[0])] += files
+    return groups
 
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -62,6 +73,6 @@ def with_declared(rows: DataFrame, declared: Columns) -> DataFrame:
     return rows.select(*typed, *map(column, other_columns(rows, declared)))
 
 
-def _literal(path: str) -> str:
+def literal(path: str) -> str:
     """Keep Spark from taking brackets and stars in a file's name for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,23 +1,39 @@
-"""The input tables: `<name>.parquet`, a file or a folder, inside one data folder."""
+"""The input tables: `<name>.parquet`, a file or a folder, inside one data folder.
+
+An extract that is not there as Parquet is read from `<name>.csv`; see `sources.csv_extracts`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewright.config import PERIOD_KINDS
+from pacewright.filesystem import Folder
 from pacewright.sources import layouts
+from pacewright.sources.csv_extracts import read_csv_extract
 from pacewright.sources.schemas import TABLES, ddl, stored_name
 
+_EXTRACTS = {kind.table: kind for kind in PERIOD_KINDS}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, keep_extras: bool = False) -> DataFrame:
     """Read a table's declared columns, and with `keep_extras` also those that any one of its files has."""
     declared = {stored_name(column): data_type for column, data_type in TABLES[name].items()}
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        rows = read_csv_extract(spark, path, _EXTRACTS[name])
+        return rows if keep_extras else rows.select(*declared)
     if keep_extras:
-        rows = layouts.with_declared(layouts.read_all_columns(spark, table_path(data_dir, name)), declared)
+        rows = layouts.with_declared(layouts.read_all_columns(spark, path), declared)
     else:
-        rows = spark.read.schema(ddl(declared)).parquet(table_path(data_dir, name))
+        rows = spark.read.schema(ddl(declared)).parquet(path)
     renamed = {stored: column for stored, column in zip(declared, TABLES[name]) if stored != column}
     return rows.withColumnsRenamed(renamed) if renamed else rows
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    if name in _EXTRACTS:
+        folder = Folder(spark, data_dir)
+        if folder.exists(f"{name}.csv") and not folder.exists(f"{name}.parquet"):
+            return f"{data_dir}/{name}.csv"
     return f"{data_dir}/{stored_name(name)}.parquet"
 
 
@@ -25,6 +41,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that are in it now or are added later."""
+    if table_path(spark, data_dir, name).endswith(".csv"):
+        raise ValueError(f"{name} is in CSV files, and only Parquet tables can be streamed")
     # Going through the batch reader makes a missing table an error and not an empty stream.
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # By default a file is skipped if it is a week older than the newest one seen.

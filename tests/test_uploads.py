@@ -21,7 +21,7 @@ from pacewright.kernels import sheets
 from pacewright.plans import ingest, media_plan, performance
 from pacewright.sinks.table import Table
 from pacewright.sources import uploads
-from pacewright.sources.folders import read_csv_extract
+from pacewright.sources.csv_extracts import read_csv_extract
 from pacewright.sources.schemas import CSV_DIALECT, DAILY_EXPORT, PLAN_HEADERS, TABLES
 from pacewright.sources.tables import read_table
 from tests.files import PLAN_FILE, RawCell, csv_file, upload, workbook
