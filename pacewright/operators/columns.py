@@ -4,7 +4,7 @@ An export may bring any column under any name, and two exports need not agree on
 these helpers take names that differ only in case for the same.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,11 +52,19 @@ def common_type(types: Collection[T.DataType]) -> T.DataType:
     """A type that holds every value of all `types`: the narrowest number that does, or else text.
 
     Spark's own rules would not do. They turn text into numbers, which fails on "n/a", and long ids
-    into doubles, which rounds them.
+    into doubles, which rounds them. Arrays, maps and structs stay such, with the common types inside.
     """
     distinct = {data_type for data_type in types if data_type != T.NullType()}
     if len(distinct) <= 1:
         return next(iter(distinct), T.StringType())
+    in_order, kinds = [each for each in types if each in distinct], set(map(type, distinct))
+    if kinds == {T.StructType}:
+        return _all_fields(in_order)
+    if kinds == {T.ArrayType}:
+        return T.ArrayType(common_type([each.elementType for each in in_order]))
+    if kinds == {T.MapType}:
+        keys, values = zip(*((each.keyType, each.valueType) for each in in_order))
+        return T.MapType(common_type(keys), common_type(values))
     if distinct <= _DIGITS.keys():
         return max(distinct, key=_DIGITS.get)
     if distinct <= _EXACT_AS_DOUBLE:
@@ -72,11 +80,7 @@ def common_type(types: Collection[T.DataType]) -> T.DataType:
 
 def as_text(field: T.StructField) -> Column:
     """A column as text: nested values as JSON, and bytes in hexadecimal."""
-    if isinstance(field.dataType, _NESTED):
-        return F.to_json(column(field.name))
-    if field.dataType == T.BinaryType():
-        return F.hex(column(field.name))
-    return column(field.name).cast("string")
+    return _converted(column(field.name), field.dataType, T.StringType())
 
 
 def flattened(rows: DataFrame) -> DataFrame:
@@ -93,24 +97,13 @@ def stack(*tables: DataFrame) -> DataFrame:
     """
     if len(tables) == 1:
         return tables[0]
-    schemas = [{field.name.lower(): field for field in rows.schema.toNullable()} for rows in tables]
-    target = {}
-    for key in dict.fromkeys(key for schema in schemas for key in schema):
-        fields = [schema[key] for schema in schemas if key in schema]
-        target[key] = T.StructField(fields[0].name, common_type([field.dataType for field in fields]))
-
-    def converted(own: T.StructField | None, data_type: T.DataType) -> Column:
-        if own and data_type == T.StringType():
-            return as_text(own)
-        return (column(own.name) if own else F.lit(None)).cast(data_type)
-
-    def aligned(rows: DataFrame, own: dict[str, T.StructField]) -> DataFrame:
-        changes = {
-            field.name: converted(own.get(key), field.dataType)
-            for key, field in target.items()
-            if key not in own or own[key].dataType != field.dataType
-        }
-        return rows.withColumns(changes) if changes else rows
+    schemas = [rows.schema.toNullable() for rows in tables]
+    target = _all_fields(schemas)
+
+    def aligned(rows: DataFrame, schema: T.StructType) -> DataFrame:
+        own = {field.name.lower(): field.dataType for field in schema}
+        changed = [field for field in target if own.get(field.name.lower()) != field.dataType]
+        return rows.withColumns(_converted_fields(column, schema, changed)) if changed else rows
 
     return reduce(DataFrame.unionByName, map(aligned, tables, schemas))
 
@@ -127,3 +120,43 @@ def agreed_value(name: str) -> Column:
     value = column(name)
     digest = F.when(value.isNotNull(), F.xxhash64(F.to_json(F.array(value)), value.cast("string")))
     return F.when(F.min(digest) == F.max(digest), F.first(value, ignorenulls=True))
+
+
+def _all_fields(structs: Iterable[T.StructType]) -> T.StructType:
+    """Every field of any struct in its `common_type`, spelt and placed as where it first appears."""
+    alike = {}
+    for struct in structs:
+        for field in struct:
+            alike.setdefault(field.name.lower(), (field.name, []))[1].append(field.dataType)
+    return T.StructType([T.StructField(name, common_type(types)) for name, types in alike.values()])
+
+
+def _converted_fields(
+    value_of: Callable[[str], Column], own: T.StructType, wanted: Iterable[T.StructField]
+) -> dict[str, Column]:
+    """The `wanted` fields of a row or struct of the type `own`, null where it lacks one."""
+    present = {field.name.lower(): field for field in own}
+
+    def converted(field: T.StructField) -> Column:
+        if source := present.get(field.name.lower()):
+            return _converted(value_of(source.name), source.dataType, field.dataType)
+        return F.lit(None).cast(field.dataType)
+
+    return {field.name: converted(field) for field in wanted}
+
+
+def _converted(value: Column, own: T.DataType, wanted: T.DataType) -> Column:
+    """A value in a type that `common_type` gave. A cast would match the fields of structs by position."""
+    if wanted == T.StringType() and isinstance(own, _NESTED):
+        return F.to_json(value)
+    if wanted == T.StringType() and own == T.BinaryType():
+        return F.hex(value)
+    if isinstance(own, T.ArrayType):
+        return F.transform(value, lambda item: _converted(item, own.elementType, wanted.elementType))
+    if isinstance(own, T.MapType):
+        keyed = F.transform_keys(value, lambda key, _: _converted(key, own.keyType, wanted.keyType))
+        return F.transform_values(keyed, lambda _, item: _converted(item, own.valueType, wanted.valueType))
+    if isinstance(own, T.StructType):
+        fields = _converted_fields(value.getField, own, wanted)
+        return F.when(value.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
+    return value.cast(wanted)

@@ -41,8 +41,7 @@ def test_column_of_any_one_file_reaches_the_result(spark, tmp_path, job, table):
 @pytest.mark.parametrize("arrow_reaches_the_files", [True, False])
 def test_files_may_disagree_on_types_and_case(spark, tmp_path, monkeypatch, arrow_reaches_the_files):
     if not arrow_reaches_the_files:
-        key_of = footers._layout_key
-        monkeypatch.setattr(footers, "_layout_key", lambda path: key_of(f"elsewhere://host/{path}"))
+        monkeypatch.setattr(footers, "layout_keys", lambda paths: paths)
     files = {
         "a [1]": export(1, clicks=pa.scalar(3, pa.int32()), ad_id=2**60 + 1, tags=["x"]),
         "b 广": export(2, Clicks=4.5, ad_id=0.5, tags="none"),
@@ -61,6 +60,30 @@ def test_files_may_disagree_on_types_and_case(spark, tmp_path, monkeypatch, arro
     assert plan.count("EqualTo(category,daily)") == 3 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("keys_of", [footers.layout_keys, footers.header_keys])
+def test_a_file_that_arrow_cannot_reach_stands_alone(keys_of):
+    paths = pa.array(["elsewhere://host/a", "elsewhere://host/b"])
+    assert keys_of(paths) == paths
+
+
+def test_nested_columns_stay_nested_when_their_insides_differ(spark, tmp_path):
+    def bids(key, value) -> pa.Scalar:
+        return pa.scalar([(key, value)], pa.map_(pa.scalar(key).type, pa.scalar(value).type))
+
+    files = {
+        "a": export(1, ad={"id": 7, "size": {"w": 3}}, tags=[{"x": 1}, None], bids=bids(1, [2])),
+        "b": export(2, ad={"size": {"h": 4}, "ID": "n/a"}, tags=[{"y": "z"}], bids=bids("k", ["v"])),
+        "c": export(3),
+    }
+    result = extracts.daily_detail(spark, write_parts(tmp_path, daily_extract=files))
+    rows = result.orderBy("account_id").select("ad", "tags", "bids").collect()
+    assert [tuple(row.asDict(recursive=True).values()) for row in rows] == [
+        ({"id": "7", "size": {"w": 3, "h": None}}, [{"x": 1, "y": None}, None], {"1": ["2"]}),
+        ({"id": "n/a", "size": {"w": None, "h": 4}}, [{"x": None, "y": "z"}], {"k": ["v"]}),
+        (None, None, None),
+    ]
+
+
 @pytest.mark.parametrize("second_note", ["b", 2])
 def test_declared_columns_may_be_absent_narrower_or_folder_names(spark, tmp_path, second_note):
     def file(note, **known) -> pa.Table:
