@@ -19,6 +19,10 @@ from pacewright.sources.schemas import CSV_DIALECT
 # Within an account, a table is sorted by the first of these columns that it has.
 _READING_ORDER = ["row_no", "dates", "week_no", "month_category"]
 
+# A CSV file whose fields may hold line breaks is read whole by one task, and a spreadsheet opens about a
+# million rows at most. A longer table goes on in further files.
+ROWS_PER_CSV_FILE = 200_000
+
 
 @contextmanager
 def sharing(publication: Publication) -> Iterator[None]:
@@ -58,13 +62,15 @@ def publish(publication: Publication, outputs: Outputs) -> dict[str, DataFrame]:
 def export_csv(publication: Publication, outputs: Outputs, folder: str) -> dict[str, DataFrame]:
     """Write a publication's tables for spreadsheets, into a new folder that appears once it is complete.
 
-    Nested columns of an export are written as JSON.
+    Nested columns of an export are written as JSON. Every file has a header and at most
+    `ROWS_PER_CSV_FILE` rows.
     """
     spark, with_period = publication.due.sparkSession, _filing(publication)
 
     def write(name: str) -> StructType:
         rows = flattened(with_period(publication.tables[name]))
-        rows.write.options(**CSV_DIALECT).csv(f"{outputs.path}/{draft}/{name}")
+        writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+        writer.csv(f"{outputs.path}/{draft}/{name}")
         return rows.schema
 
     with Folder(spark, outputs.path).drafting(folder) as draft:
