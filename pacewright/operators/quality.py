@@ -10,6 +10,7 @@ from pacewright.functions.dates import days_left
 from pacewright.functions.numbers import as_money, measure_totals, or_zero, sum_where
 from pacewright.operators.calendars import publication_calendar
 from pacewright.operators.extract import daily_rows, in_category, on_valid_days
+from pacewright.operators.spreading import spread
 from pacewright.operators.targets import LINE_LABELS, is_line, with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, MEASURES
 
@@ -45,10 +46,11 @@ def readiness(
 def repeated_lines(extract: DataFrame) -> DataFrame:
     """Detail lines that occur more than once, and how much their copies add to the totals."""
     line = ["dates", *CAMPAIGN_LABELS]
+    key = ["account_id", *line, *MEASURES]
     copies = F.count("*") - 1
     return (
-        extract.where(in_category("daily"))
-        .groupBy("account_id", *line, *MEASURES)
+        spread(extract.where(in_category("daily")), *key)
+        .groupBy(key)
         .agg(F.min("row_no").alias("row_no"), copies.alias("copies"))
         .where(F.col("copies") > 0)
         .select(

@@ -73,6 +73,7 @@ def work_done(spark, tmp_path_factory):
             rows_shuffled=total("Shuffle Write Metrics", "Shuffle Records Written"),
             bytes_shuffled=total("Shuffle Write Metrics", "Shuffle Bytes Written"),
             rows_written=total("Output Metrics", "Records Written"),
+            most_rows_received=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         )
 
     return measure
