@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacewright.functions.numbers import as_money, measure_totals, money_total, ratio
 from pacewright.operators.extract import daily_rows, dated_daily_rows
+from pacewright.operators.spreading import spread
 from pacewright.sources.schemas import MEASURES
 
 DIMENSIONS = ["channel_type", "channel_name", "region", "dates"]
@@ -23,6 +24,7 @@ GRAINS = {
 }
 
 _ACCOUNT_PARTS = 256
+_ROWS_PER_STRETCH = 20_000
 
 
 def totals_by(extract: DataFrame, *dimensions: str) -> DataFrame:
@@ -47,8 +49,11 @@ def grain_name(grains: Mapping[str, Iterable[str]], dimensions: Sequence[str]) -
 
 def segment_totals(extract: DataFrame) -> DataFrame:
     """`totals_by` for all of `GRAINS` in one pass. The grand total is the sum of the types."""
+    # A small account is summed by one task, and a large one by many, each taking stretches of its export.
+    stretch = F.floor(F.col("row_no") / _ROWS_PER_STRETCH)
+    detail = spread(daily_rows(extract).withColumn("stretch", stretch), "account_id", "stretch")
     # Summing to the finest grain first keeps the detail from being repeated for every grain.
-    finest = daily_rows(extract).groupBy("account_id", *DIMENSIONS).agg(*measure_totals(*MEASURES))
+    finest = detail.groupBy("account_id", "stretch", *DIMENSIONS).agg(*measure_totals(*MEASURES))
     rows = finest.withColumn("has_type", F.when(F.col("channel_type").isNotNull(), True))
     grains = GRAINS | {"total": ["has_type"]}
     keys = [*DIMENSIONS, "has_type"]

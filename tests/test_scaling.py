@@ -92,6 +92,20 @@ def test_spend_movers_shuffles_only_the_last_days(large, many_campaigns, work_do
     assert work_done(lambda: JOBS["spend_movers"](large, many_campaigns).collect()).rows_shuffled < 42_000 / 3
 
 
+def test_segments_are_summed_near_their_rows_and_a_large_account_in_parts(large, tmp_path, work_done):
+    rows = [
+        daily(f"2024-03-{day:02}", channel_name=str(channel), region=str(region), spending=1)
+        for day in range(1, 11)
+        for channel in range(6)
+        for region in range(6)
+    ]
+    small = [row | {"account_id": account_id} for account_id in range(2, 22) for row in rows]
+    far_apart = [rows[0] | {"row_no": row_no} for row_no in (None, -5, 1, 10**6, 10**12)]
+    result = JOBS["segment_totals"](large, write_data(tmp_path, daily_extract=[*small, *far_apart]))
+    assert work_done(result.collect).rows_shuffled < len(small) + 1.1 * result.count()
+    assert [row.spending for row in result.where("account_id = 1").collect()] == [5] * 8
+
+
 def test_kpis_read_only_their_rows_and_columns(large, sample_dir):
     plan = plan_of(JOBS["month_to_date_kpis"](large, sample_dir))
     (scan,) = [line for line in plan.splitlines() if "daily_extract" in line]
