@@ -122,6 +122,19 @@ def agreed_value(name: str) -> Column:
     return F.when(F.min(digest) == F.max(digest), F.first(value, ignorenulls=True))
 
 
+def rows_checksum(rows: DataFrame) -> Column:
+    """An aggregate of these rows that changes with any value, but not with their order.
+
+    Only nested values are turned into text. A hash skips nulls, so each value follows a mark of its column.
+    """
+    parts = []
+    for field in rows.schema:
+        value, mark = column(field.name), F.xxhash64(F.lit(field.simpleString()))
+        parts.append(F.when(value.isNotNull(), mark))
+        parts.append(as_text(field) if isinstance(field.dataType, _NESTED) else value)
+    return F.sum(F.xxhash64(*parts).cast("decimal(20,0)")).cast("string")
+
+
 def _all_fields(structs: Iterable[T.StructType]) -> T.StructType:
     """Every field of any struct in its `common_type`, spelt and placed as where it first appears."""
     alike = {}

@@ -86,15 +86,24 @@ def gross_rows(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     return rows.where(differs_from("month_category", "last_year_month"))
 
 
-def condensed(extract: DataFrame, kind: PeriodKind = DAILY, labels: Labels = LABELS) -> DataFrame:
+def condensed(
+    extract: DataFrame, kind: PeriodKind = DAILY, labels: Labels = LABELS, for_curve: bool = True
+) -> DataFrame:
     """An extract of a few rows per account and day, with the same calendar, curve and digest.
 
     Measures are summed, and labels that none of those tell apart are merged. Gross rows stay as they
     are, and every account keeps at least one row. A query scans the extract once, however often it uses
     the result.
+
+    Most of those days are read by the curve alone. Unless the result is `for_curve`, only the daily detail
+    keeps its days: a history becomes undated, and a compared month is summed under its latest day.
     """
-    keys = [value.alias(name) for name, value in _condensed_keys(kind, labels).items()]
-    return shared_by_account(extract.groupBy(keys).agg(*_sums()))
+    keys = [value.alias(name) for name, value in _condensed_keys(kind, labels, for_curve).items()]
+    if for_curve or kind == DAILY:
+        return shared_by_account(extract.groupBy(keys).agg(*_sums()))
+    latest = F.max(F.when(in_category(*kind.dated_categories), parse_day("dates"))).cast("string")
+    sums = extract.groupBy(keys).agg(*_sums(), latest.alias("latest"))
+    return shared_by_account(sums.withColumn("dates", F.coalesce("dates", "latest")).drop("latest"))
 
 
 class DailySums(NamedTuple):
@@ -106,8 +115,8 @@ class DailySums(NamedTuple):
 
 
 def daily_sums(extract: DataFrame, labels: Labels = LABELS) -> DailySums:
-    """All the sums that a daily publication needs. With `both` cached they take one pass."""
-    keys = _condensed_keys(DAILY, labels)
+    """The sums that a daily publication needs besides its curve. With `both` cached they take one pass."""
+    keys = _condensed_keys(DAILY, labels, for_curve=False)
     line = {name: F.col(name) for name in ("account_id", "category", "channel_name", "region")}
     # A row of the detail is counted twice: for its day, and for its line.
     is_line = F.explode(F.when(in_category("daily"), F.lit([False, True])).otherwise(F.lit([False])))
@@ -177,17 +186,18 @@ def column_profile(extract: DataFrame, kind: PeriodKind = DAILY) -> DataFrame:
     ).agg(F.count("*").alias("accounts"), F.sum("filled_rows").alias("filled_rows"))
 
 
-def _condensed_keys(kind: PeriodKind, labels: Labels) -> dict[str, Column]:
+def _condensed_keys(kind: PeriodKind, labels: Labels, for_curve: bool) -> dict[str, Column]:
     def only(name: str, *values: str) -> Column:
         return F.when(F.col(name).isin(*values), F.col(name))
 
     used = [*kind.dated_categories, "price", "spending", "month_amount"]
+    by_day = used if for_curve else DAILY.dated_categories
     is_gross, channel_type = in_category("month_amount"), F.col("channel_type")
     is_other_type = ~is_gross & ~channel_type.isin(labels.paid_type, labels.organic_type)
     keys = {
         "account_id": F.col("account_id"),
         "category": only("category", *used),
-        "dates": F.when(is_gross | (in_category(*used) & is_valid_day("dates")), F.col("dates")),
+        "dates": F.when(is_gross | (in_category(*by_day) & is_valid_day("dates")), F.col("dates")),
         "row_no": F.when(is_gross, F.col("row_no")),
         "channel_type": F.when(is_other_type, "").otherwise(channel_type),
     }

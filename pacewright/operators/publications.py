@@ -50,7 +50,7 @@ class Publication:
     """One kind of publication for all accounts. Nothing in it has been computed yet.
 
     Attributes:
-        totals: The `condensed` extract.
+        totals: The `condensed` extract, without the days that only the curve reads.
         due: Each account that has an as-of day, with its calendar, its period and `held_back`.
         periods: The `PERIOD` of each account that gets tables.
         left_out: The extract's other accounts.
@@ -90,7 +90,7 @@ def lay_out(
     back: it gets no tables and no notice. The daily digest stands by itself and still goes out.
     """
     sums = daily_sums(extract, labels) if kind == DAILY else None
-    totals = sums.condensed if sums else condensed(extract, kind, labels)
+    totals = sums.condensed if sums else condensed(extract, kind, labels, for_curve=False)
     due = calendars.with_period(calendars.publication_calendar(totals, kind), kind, run_date)
     if saved is None:
         due = due.withColumn("held_back", F.lit(False))
@@ -98,7 +98,8 @@ def lay_out(
         due = archive.with_previous(due, kind, saved)
     calendar = due.select("account_id", "as_of", "train_mode")
     periods = due.where(~F.col("held_back")).select(PERIOD)
-    curve = curves.month_curve(totals, calendar, kind, labels)
+    # Histories already have about a row per day, so condensing and caching them would only copy them.
+    curve = curves.month_curve(extract, calendar, kind, labels)
     pace = curves.expected_pace(curve, calendar)
     month_curve = curve.select("account_id", "dates", *curves.CURVE_COLUMNS)
 

@@ -59,8 +59,18 @@ def pack(history: DataFrame) -> DataFrame:
 
     The array holds one number per calendar day, so it does not grow with the account.
     """
+
+    def with_gap(day: Column, place: Column) -> Column:
+        next_day = F.coalesce(F.get("days", place + 1)["dates"], F.date_add("as_of", 1))
+        zeros = F.array_repeat(as_money(F.lit(0)), F.datediff(next_day, day["dates"]) - 1)
+        return F.concat(F.array(day["amount"]), zeros)
+
     in_order = F.sort_array(F.collect_list(F.struct("dates", "amount")))
-    return fill_gaps(history).groupBy(*SERIES, "as_of").agg(in_order["amount"].alias("amounts"))
+    # Filling gaps inside the array spares every day a sort, and most series have none to fill.
+    has_gaps = F.size("days") <= F.datediff("as_of", F.get("days", 0)["dates"])
+    amounts = F.when(has_gaps, F.flatten(F.transform("days", with_gap))).otherwise(F.col("days.amount"))
+    days = history.groupBy(*SERIES, "as_of").agg(in_order.alias("days"))
+    return days.select(*SERIES, "as_of", amounts.alias("amounts"))
 
 
 def gaps(history: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.config import PeriodKind
-from pacewright.functions.numbers import checksum
 from pacewright.operators import targets
-from pacewright.operators.columns import make_room, stack
+from pacewright.operators.columns import make_room, rows_checksum, stack
 from pacewright.operators.joins import lookup
 from pacewright.plans.inputs import MERGED_PLAN, Inputs
 from pacewright.session import cached, no_rows
@@ -82,7 +81,7 @@ def _merge(
     key = keys.columns
     stored, origins = outputs.table(name, partition_by=[partition]), outputs.table(f"merged_from/{name}")
     # Per key, the checksum of its rows in `given` when they were taken, or null if they were uploaded.
-    checksums = given.groupBy(key).agg(checksum().alias("checksum"))
+    checksums = given.groupBy(key).agg(rows_checksum(given).alias("checksum"))
     earlier = origins.read() if origins.exists else no_rows(given.sparkSession, checksums.schema)
     uploaded = earlier.where(F.col("checksum").isNull()).select(key).unionByName(keys).distinct()
     following = checksums.join(uploaded, key, "left_anti")
