@@ -12,28 +12,24 @@ from pyspark.sql import functions as F
 from pacewright.config import LABELS, Labels
 from pacewright.functions.dates import is_valid_day, month_start, parse_day
 from pacewright.functions.numbers import as_money, measure_totals, money_total, or_zero, ratio, total
-from pacewright.operators.columns import agreed_value, make_room, other_columns, stack
+from pacewright.operators.columns import agreed_value, column, make_room, other_columns
 from pacewright.operators.extract import dated_daily_rows, in_category, on_valid_days
 from pacewright.operators.joins import lookup, without_keys
+from pacewright.operators.spreading import spread
 from pacewright.operators.targets import with_month_targets
 from pacewright.sources.schemas import CAMPAIGN_LABELS, EXTRAS, MEASURES, TABLES
 
 CELL = ["account_id", "dates", *CAMPAIGN_LABELS]
 IS_PENDING = "awaits_next_extract"
 
+# A cell's versions are ranked by these columns, in this order.
+_VERSION = ["updated_at", "update_id", "is_deleted", *MEASURES]
 
-def extract_versions(extract: DataFrame, *carried: Column) -> DataFrame:
+
+def extract_versions(extract: DataFrame) -> DataFrame:
     """The cells of a daily extract. They have no update time, which ranks below any update."""
-    cells = dated_daily_rows(extract).groupBy(CELL).agg(*measure_totals(*MEASURES), *carried)
-    return cells.withColumns(
-        {
-            "updated_at": F.lit(None).cast("timestamp"),
-            "update_id": F.lit(None).cast("bigint"),
-            "is_deleted": F.lit(False),
-            "in_extract": F.lit(True),
-            "month_start": month_start("dates"),
-        }
-    )
+    cells = dated_daily_rows(extract).groupBy(CELL).agg(*measure_totals(*MEASURES), *_never_updated())
+    return cells.withColumns({"in_extract": F.lit(True), "month_start": month_start("dates")})
 
 
 def update_versions(updates: DataFrame) -> DataFrame:
@@ -58,12 +54,12 @@ def without_valid_day(rows: DataFrame) -> DataFrame:
     return rows.where(parse_day("dates").isNull()).withColumn("reason", reason)
 
 
-def newest(versions: DataFrame, *carried: Column) -> DataFrame:
+def newest(versions: DataFrame) -> DataFrame:
     """One row per cell: its version with the latest `updated_at`, then the highest `update_id`."""
-    winner = F.max(F.struct("updated_at", "update_id", "is_deleted", *MEASURES))
+    winner = F.max(F.struct(*_VERSION))
     return (
         versions.groupBy(cell_hash(), *CELL)
-        .agg(winner.alias("winner"), F.bool_or("in_extract").alias("in_extract"), *carried)
+        .agg(winner.alias("winner"), F.bool_or("in_extract").alias("in_extract"))
         .select("*", "winner.*", month_start("dates").alias("month_start"))
         .drop("cell_hash", "winner")
     )
@@ -95,14 +91,7 @@ def corrected_extract(extract: DataFrame, updates: DataFrame, calendar: DataFram
     have none are left out. All other rows stay.
     """
     extract = make_room(extract, IS_PENDING)
-    unknown = other_columns(extract, TABLES["daily_extract"])
-    further = F.struct(F.min("row_no").alias("row_no"), *(agreed_value(name).alias(name) for name in unknown))
-    versions = stack(extract_versions(extract, further.alias("further")), update_versions(updates))
-    carried = F.first("further", ignorenulls=True)
-    if (EXTRAS, "string") in extract.dtypes:
-        versions = stack(versions, _agreed_extras(extract))
-        carried = carried.withField(EXTRAS, F.coalesce(carried[EXTRAS], F.first(EXTRAS, ignorenulls=True)))
-    cells = live_cells(newest(versions, carried.alias("further")))
+    cells = live_cells(_corrected_cells(extract, newest(update_versions(updates))))
     detail = lookup(cells, calendar.select("account_id", "as_of"), ["account_id"]).select(
         "account_id",
         F.lit("daily").alias("category"),
@@ -196,6 +185,48 @@ def cell_hash() -> Column:
     return F.xxhash64(*CELL).alias("cell_hash")
 
 
+def _never_updated() -> list[Column]:
+    return [
+        F.lit(None).cast("timestamp").alias("updated_at"),
+        F.lit(None).cast("bigint").alias("update_id"),
+        F.lit(False).alias("is_deleted"),
+    ]
+
+
+def _corrected_cells(extract: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The newest version of every cell, with the `further` columns that its rows in the extract give it.
+
+    `corrections` has at most one version per cell, so `max` carries each of its values on its own. The
+    detail is thus summed and corrected in one shuffle, without the sort that ranking versions takes.
+    """
+    # An unknown column may have any name, also one that is used here.
+    unknown = other_columns(extract, TABLES["daily_extract"])
+    spare = {name: f"unknown_{place}" for place, name in enumerate(unknown)}
+    renamed = [column(name).alias(spare[name]) for name in unknown]
+    detail = dated_daily_rows(extract).select(*CELL, "row_no", *MEASURES, *renamed)
+    new = corrections.select(*CELL, *(F.col(name).alias(f"new_{name}") for name in _VERSION))
+    rows = detail.withColumn("in_extract", F.lit(True)).unionByName(new, allowMissingColumns=True)
+
+    further = {"row_no": F.min("row_no"), **{name: agreed_value(spare[name]) for name in unknown}}
+    if (EXTRAS, "string") in extract.dtypes:
+        rows = rows.unionByName(_agreed_extras(extract), allowMissingColumns=True)
+        further[EXTRAS] = F.coalesce(further[EXTRAS], F.first(EXTRAS, ignorenulls=True))
+
+    in_extract, is_updated = F.count("in_extract") > 0, F.max("new_is_deleted").isNotNull()
+    exported = F.when(in_extract, F.struct(*_never_updated(), *measure_totals(*MEASURES)))
+    updated = F.when(is_updated, F.struct(*(F.max(f"new_{name}").alias(name) for name in _VERSION)))
+    return (
+        spread(rows, *CELL)
+        .groupBy(CELL)
+        .agg(
+            F.greatest(exported, updated).alias("winner"),
+            in_extract.alias("in_extract"),
+            F.struct(*(value.alias(name) for name, value in further.items())).alias("further"),
+        )
+        .select(*CELL, "in_extract", "further", "winner.*")
+    )
+
+
 def _agreed_extras(extract: DataFrame) -> DataFrame:
     """Per cell, the entries of `EXTRAS` on which its rows agree."""
     entries = dated_daily_rows(extract).select(*CELL, F.explode(F.from_json(EXTRAS, "map<string,string>")))

@@ -116,7 +116,7 @@ def publish_corrected_daily(spark: SparkSession, data_dir: str, settings: Settin
             )
         )
 
-    with cached(condensed(extract, DAILY, settings.labels)) as before:
+    with cached(condensed(extract, DAILY, settings.labels, for_curve=False)) as before:
         calendar = broadcast_if_small(calendars.publication_calendar(before))
         table.replace_all(facts.corrected_extract(extract, inputs.table("daily_updates"), calendar))
         corrected = table.read().where(~F.col(facts.IS_PENDING)).drop(facts.IS_PENDING)
